@@ -1,0 +1,147 @@
+"""Finding beds in gamma logs and correlating wells by their shape.
+
+Spark first reduces each well to depth bins. A task then holds one binned log at a time, whose size
+depends on the length of the well and not on its number of samples.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sondeline.operators.groups import attach
+from sondeline.operators.view import gamma_bins
+from sondeline.workspace import materialize
+
+_BED_SCHEMA = (
+    "well_id string, bed_no int, top_depth double, base_depth double, bins bigint, mean_dgrc double"
+)
+_PATH_SCHEMA = (
+    "well_id string, tops array<double>, type_well_id string, type_tops array<double>, "
+    "path_cost double"
+)
+
+# Gains closer than this share differ only by floating-point error, and count as a tie.
+_TIE = 1e-12
+
+
+def _binned_logs(log: DataFrame, metres: int) -> DataFrame:
+    """One row per well, with the ``tops`` and ``gammas`` of its bins from the top down."""
+    return (
+        gamma_bins(log, metres)
+        .groupBy("well_id")
+        .agg(F.expr("sort_array(collect_list(struct(bin_top, gamma))) AS bins"))
+        .selectExpr("well_id", "bins.bin_top AS tops", "bins.gamma AS gammas")
+    )
+
+
+def _over_all_cores(wells: DataFrame) -> DataFrame:
+    """Spread wells evenly. They are small in bytes, so Spark would otherwise pack them together."""
+    return wells.repartition(wells.sparkSession.sparkContext.defaultParallelism, "well_id")
+
+
+def bed_boundaries(log: DataFrame, min_gain: float = 1000.0, min_bins: int = 3) -> DataFrame:
+    """Block each well's one-metre gamma bins into beds by binary segmentation.
+
+    A bed is cut where that most lowers the squared deviations from the beds' means, as long as
+    they fall by more than ``min_gain`` and ``min_bins`` remain on both sides.
+    """
+    wells = _over_all_cores(_binned_logs(log, 1))
+    return wells.mapInPandas(partial(_beds, min_gain, min_bins), _BED_SCHEMA)
+
+
+def _best_cut(gammas: np.ndarray, min_gain: float, min_bins: int) -> int | None:
+    size = len(gammas)
+    above = np.arange(min_bins, size - min_bins + 1)
+    if len(above) == 0:
+        return None
+    excess = np.cumsum(gammas - gammas.mean())[above - 1]
+    gains = excess * excess * size / (above * (size - above))
+    best = gains.max()
+    if not best > min_gain * (1 + _TIE):
+        return None
+    return int(above[np.argmax(gains >= best * (1 - _TIE))])
+
+
+def _segments(gammas: np.ndarray, min_gain: float, min_bins: int) -> Iterator[tuple[int, int]]:
+    pending = [(0, len(gammas))]
+    while pending:
+        start, end = pending.pop()
+        cut = _best_cut(gammas[start:end], min_gain, min_bins)
+        if cut is None:
+            yield start, end
+        else:
+            pending += [(start + cut, end), (start, start + cut)]
+
+
+def _beds(
+    min_gain: float, min_bins: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    for wells in batches:
+        yield pd.DataFrame(
+            (well_id, bed_no, tops[start], tops[end - 1] + 1, end - start, gammas[start:end].mean())
+            for well_id, tops, gammas in wells.itertuples(index=False)
+            for bed_no, (start, end) in enumerate(_segments(gammas, min_gain, min_bins), 1)
+        )
+
+
+def align_wells(log: DataFrame, wells: DataFrame, bin_metres: int = 5) -> DataFrame:
+    """Warp each well's gamma log onto that of its field's type well, the one with the most bins.
+
+    This is subsequence dynamic time warping: the whole well is matched to any part of the type log.
+    """
+    fields = wells.where("field_name IS NOT NULL").select("well_id", "field_name")
+    logs = materialize(_binned_logs(log, bin_metres).join(fields, "well_id"))
+    longest = """
+        min_by(struct(well_id AS type_well_id, tops AS type_tops, gammas AS type_gammas),
+               struct(-size(tops), well_id)) AS longest
+    """
+    type_logs = logs.groupBy("field_name").agg(F.expr(longest)).select("field_name", "longest.*")
+    pairs = attach(logs, type_logs, ["field_name"]).where("well_id <> type_well_id")
+    return (
+        _over_all_cores(pairs)
+        .mapInPandas(_align, _PATH_SCHEMA)
+        .selectExpr("*", "inline(arrays_zip(tops, type_tops)) AS (bin_top, type_bin_top)")
+        .select("well_id", "bin_top", "type_well_id", "type_bin_top", "path_cost")
+    )
+
+
+def _path_costs(gammas: np.ndarray, type_gammas: np.ndarray) -> np.ndarray:
+    """The cost of the cheapest path to each pair of bins."""
+    costs = np.square(gammas[:, None] - type_gammas)
+    for above, row in zip(costs, costs[1:]):
+        passage = row.copy()
+        row[0] += above[0]
+        row[1:] += np.minimum(above[1:], above[:-1])
+        # Steps along the type log alone are taken in strides of 1, 2, 4 and so on.
+        stride = 1
+        while ((sideways := row[:-stride] + passage[stride:]) < row[stride:]).any():
+            np.minimum(row[stride:], sideways, out=row[stride:])
+            passage[stride:] = passage[stride:] + passage[:-stride]
+            stride *= 2
+    return costs
+
+
+def _shallowest_partners(costs: np.ndarray) -> np.ndarray:
+    """Trace one cheapest path back, and give each bin the first type bin that it is paired with."""
+    partners = np.empty(len(costs), dtype=int)
+    row, column = len(costs) - 1, int(costs[-1].argmin())
+    partners[row] = column
+    while row > 0:
+        steps = [(row - 1, column - 1), (row - 1, column), (row, column - 1)]
+        row, column = min((step for step in steps if step[1] >= 0), key=costs.item)
+        partners[row] = column
+    return partners
+
+
+def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pairs in batches:
+        paths = []
+        for pair in pairs.itertuples():
+            costs = _path_costs(pair.gammas, pair.type_gammas)
+            type_tops = pair.type_tops[_shallowest_partners(costs)]
+            paths.append((pair.well_id, pair.tops, pair.type_well_id, type_tops, costs[-1].min()))
+        yield pd.DataFrame(paths)
