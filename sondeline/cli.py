@@ -24,7 +24,6 @@ from sondeline.sources.las_folder import export_logs, read_data_lines, watch_fol
 from sondeline.sources.tables import read_table
 from sondeline.sources.topic import open_topic
 from sondeline.streaming import consumer, delivery, live_view, monitors, per_well
-from sondeline.streaming.job import StreamJob
 from sondeline.streaming.replay import RELEASES, ThrottledBackfill, stream_folder
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -92,10 +91,6 @@ def _arriving_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.broker, args.topic).subscribe(args.batch_limit)
 
 
-def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, args.every).awaitTermination()
-
-
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save is None:
         result.show(truncate=False)
@@ -133,7 +128,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's messages in daily raw and enriched tables."""
     tables = (args.raw_table, args.enriched_table, args.warehouse)
-    _run(consumer.TopicConsumer(spark, args.folder, *tables), _arriving_messages(spark, args), args)
+    job = consumer.TopicConsumer(spark, args.folder, *tables)
+    job.run(_arriving_messages(spark, args), args.every)
 
 
 @_command("run-all", "--las --folder --raw-table --enriched-table --save")
@@ -146,34 +142,38 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
 @_command("watch-las", "--las --folder --warehouse --las-table --every --batch-limit")
 def _watch_las(spark: SparkSession, args: Namespace) -> None:
     """Append the samples of each new LAS file to a daily table."""
-    loader = consumer.LasFolderLoader(spark, args.folder, args.las_table, args.warehouse)
-    _run(loader, watch_folder(spark, args.las, args.batch_limit), args)
+    job = consumer.LasFolderLoader(spark, args.folder, args.las_table, args.warehouse)
+    job.run(watch_folder(spark, args.las, args.batch_limit), args.every)
 
 
 @_command("watch-samples", "sample_job --samples --folder --every")
 def _watch_samples(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over samples as they are stored."""
-    _run(_SAMPLE_JOBS[args.sample_job](spark, args.folder), _arriving_samples(spark, args), args)
+    job = _SAMPLE_JOBS[args.sample_job](spark, args.folder)
+    job.run(_arriving_samples(spark, args), args.every)
 
 
 @_command("watch-topic", "message_job --broker --topic --folder --every --batch-limit")
 def _watch_topic(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the topic's messages."""
-    _run(_MESSAGE_JOBS[args.message_job](spark, args.folder), _arriving_messages(spark, args), args)
+    job = _MESSAGE_JOBS[args.message_job](spark, args.folder)
+    job.run(_arriving_messages(spark, args), args.every)
 
 
 @_command("watch-scales", "--samples --data --folder --every")
 def _watch_scales(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for readings outside the chart axes that the data folder describes."""
     styles = (read_table(spark, args.data, name) for name in ("curve_catalog", "track_axes"))
-    _run(monitors.OffScaleAlerts(spark, args.folder, *styles), _arriving_samples(spark, args), args)
+    job = monitors.OffScaleAlerts(spark, args.folder, *styles)
+    job.run(_arriving_samples(spark, args), args.every)
 
 
 @_command("watch-latency", "--broker --topic --samples --folder --every --batch-limit")
 def _watch_latency(spark: SparkSession, args: Namespace) -> None:
     """Measure how long each message takes to reach the store."""
-    events = delivery.sent_and_stored(_arriving_messages(spark, args), _arriving_samples(spark, args))
-    _run(delivery.StoreLatency(spark, args.folder), events, args)
+    sent, stored = _arriving_messages(spark, args), _arriving_samples(spark, args)
+    job = delivery.StoreLatency(spark, args.folder)
+    job.run(delivery.sent_and_stored(sent, stored), args.every)
 
 
 @_command("release", "--samples --folder --topic --releases")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"(?U:\s)"
 TOKEN = r"(?U:\S++)"
-LINE_START = r"(?<![^\r\n])(?U:[^\S\r\n]*+)"
+INDENT = r"(?U:[^\S\r\n]*+)"
+LINE_START = rf"(?<![^\r\n]){INDENT}"
 DATA_MARKER = "~A"
 
 _GAP = r"(?U:\s++)"
@@ -35,27 +36,34 @@ def content_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_CONTENT_LINE), 1)
 
 
-def around_line(text: Column, prefix: str) -> Column:
-    """The text before and after the first line that starts with ``prefix``.
+def _lines_before(prefix: str) -> str:
+    """A pattern for the text up to the first line that starts with ``prefix``, or to its end."""
+    return rf"\A(?:(?!{INDENT}{prefix})[^\r\n]*+(?:[\r\n]|\z))*+"
 
-    Without such a line the array holds only the whole text.
-    """
-    return F.split(text, rf"{LINE_START}{prefix}[^\r\n]*", 2)
+
+def text_before(text: Column, prefix: str) -> Column:
+    """What precedes the first line that starts with ``prefix``, or everything if none does."""
+    return F.regexp_extract(text, _lines_before(prefix), 0)
+
+
+def text_after(text: Column, prefix: str) -> Column:
+    """What follows the first line that starts with ``prefix``, or nothing if none does."""
+    return F.regexp_replace(text, rf"{_lines_before(prefix)}[^\r\n]*+", "")
 
 
 def has_data_marker(text: Column) -> Column:
     """Whether the text has a ``~A`` line."""
-    return text.rlike(LINE_START + DATA_MARKER)
+    return text.rlike(_lines_before(DATA_MARKER) + INDENT + DATA_MARKER)
 
 
 def header_text(text: Column) -> Column:
-    """What precedes the ``~A`` line, or null if there is none."""
-    return F.try_element_at(around_line(text, DATA_MARKER), F.lit(-2))
+    """What precedes the ``~A`` line, or nothing if there is none."""
+    return F.regexp_extract(text, rf"{_lines_before(DATA_MARKER)}(?!\z)", 0)
 
 
 def data_text(text: Column) -> Column:
     """What follows the ``~A`` line, or everything if there is none."""
-    return F.element_at(around_line(text, DATA_MARKER), -1)
+    return F.regexp_replace(text, rf"{_lines_before(DATA_MARKER)}[^\r\n]++", "")
 
 
 def tokens(line: Column) -> Column:

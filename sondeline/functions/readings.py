@@ -1,5 +1,7 @@
 """Telling readings from the four forms of "missing": null, NaN, infinity and ``-999.25``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,23 +13,15 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def _finite(name: str) -> str:
-    # Spark sorts NaN above infinity, so two comparisons exclude it too, and both reach the scan.
-    return f"{name} > double('-inf') AND {name} < double('inf')"
-
-
-def _present(name: str) -> str:
-    return f"{_finite(name)} AND {name} <> {sql_double(NO_READING)}"
-
-
 def is_finite(name: str) -> Column:
     """A filter that passes finite numbers, the no-reading marker among them."""
-    return F.expr(_finite(name))
+    # Spark sorts NaN above infinity, so two comparisons exclude it too, and both reach the scan.
+    return F.expr(f"{name} > double('-inf') AND {name} < double('inf')")
 
 
 def is_present(name: str) -> Column:
     """A filter that passes real readings. Zero is one."""
-    return F.expr(_present(name))
+    return is_finite(name) & (F.col(name) != NO_READING)
 
 
 def is_positive(name: str) -> Column:
@@ -42,7 +36,13 @@ def is_comparable(name: str) -> Column:
 
 def reading(name: str) -> Column:
     """The column's value, or null where it is missing in any form."""
-    return F.expr(f"IF({_present(name)}, {name}, NULL)")
+    is_missing = f"{name} = {sql_double(NO_READING)} OR abs({name}) >= double('inf')"
+    return F.expr(f"IF({is_missing}, NULL, {name})")
+
+
+def reading_bits(names: Sequence[str]) -> Column:
+    """An integer whose bit i is set if the i-th of these cleaned columns is not null."""
+    return F.expr(" | ".join(f"IF({name} IS NULL, 0, {1 << i})" for i, name in enumerate(names)))
 
 
 def positive_reading(name: str) -> Column:
@@ -55,6 +55,11 @@ def without_marker(name: str) -> Column:
     return F.expr(f"nullif({name}, {sql_double(NO_READING)})")
 
 
+def whole_part(value: str) -> Column:
+    """The floor of a SQL expression as a double. Spark's own is an integer, which can overflow."""
+    return F.expr(f"rint({value}) - int(rint({value}) > {value})")
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` limited to a range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

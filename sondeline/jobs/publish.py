@@ -70,6 +70,6 @@ def run_all_stages(
     topic = FolderTopic(spark, f"{folder}/topic")
     publish_las_folder(spark, las_folder, topic)
     consumer = TopicConsumer(spark, folder, raw_table, enriched_table)
-    consumer.catch_up(topic.subscribe())
+    consumer.run(topic.subscribe())
     # Offsets rise in delivery order, so they decide which sample of a depth is the last.
     return curve_statistics(current_view(consumer.result().withColumnRenamed("msg_offset", "seq")))

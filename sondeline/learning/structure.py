@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.learning.moments import moment_aggregates
-from sondeline.operators.groups import attach, with_register
+from sondeline.operators.groups import look_up, with_register
 from sondeline.schema import FEATURES
 from sondeline.workspace import materialize
 
@@ -75,7 +75,7 @@ def multivariate_outliers(
     ]
     score = " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
     return (
-        attach(placed, fields, ["field_name"])
+        look_up(placed, fields, ["field_name"])
         .selectExpr("well_id", "depth", "field_name", f"{score} AS score")
         .where(F.col("score") > min_score)
     )

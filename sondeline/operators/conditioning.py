@@ -1,22 +1,15 @@
-"""Preparing clean logs for interpretation: resampling, gap filling, despiking and smoothing."""
+"""Preparing clean logs for interpretation: resampling, gap filling, smoothing and rescaling."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondeline.functions.barrier import once
-from sondeline.functions.readings import is_positive, sql_double
-from sondeline.operators.groups import attach, stack
+from sondeline.functions.readings import is_positive, sql_double, whole_part
+from sondeline.operators.groups import attach, look_up, stack
 from sondeline.operators.quantiles import summarize
-from sondeline.operators.series import (
-    BLOCK,
-    DOWN_THE_BLOCK,
-    depth_block,
-    with_margin,
-    without_margin,
-)
-from sondeline.schema import PLOTTED_CURVES, SENSOR_CURVES
+from sondeline.operators.series import BLOCK, DOWN_THE_BLOCK, with_margin, without_margin
+from sondeline.schema import PLOTTED_CURVES
 from sondeline.workspace import materialize
 
 NOISY_CURVES = ("dgrc", "alcdlc", "tnps")
@@ -37,98 +30,51 @@ def resample(log: DataFrame, step: float = 0.5, max_jump: float = 2.0) -> DataFr
         for c in PLOTTED_CURVES
     ]
     top = f"IF(depth - above.depth <= {sql_double(max_jump)}, above.depth, depth)"
-    # Counting up from the grid depth at or above the row keeps absurd depths out of integers.
-    lowest = f"depth / {size} - pmod(depth / {size}, 1)"
     return (
         pairs.withColumn("top", F.expr(top))
         .withColumn("up", F.expr(f"explode(sequence(0, floor((depth - top) / {size})))"))
-        .withColumn("grid_depth", F.expr(f"(rint({lowest}) - up) * {size}"))
+        .withColumn("grid_depth", (whole_part(f"depth / {size}") - F.col("up")) * step)
         .where("grid_depth = depth OR (grid_depth > top AND grid_depth < depth)")
         .selectExpr("well_id", "grid_depth", *values)
     )
 
 
 def fill_short_gaps(log: DataFrame, max_gap: float = 5.0) -> DataFrame:
-    """Interpolate each missing value whose nearest readings lie at most ``max_gap`` apart."""
-    neighbours = [
-        f"{look}(IF({c} IS NULL, NULL, struct(depth, {c} AS value))) IGNORE NULLS "
-        f"OVER ({DOWN_THE_BLOCK}) AS {side}_{c}"
-        for c in PLOTTED_CURVES
-        for side, look in (("above", "lag"), ("below", "lead"))
-    ]
-    rows = with_margin(log.selectExpr("well_id", "depth", *PLOTTED_CURVES), max_gap)
-    incomplete = without_margin(rows.selectExpr("*", *neighbours)).where(
-        " OR ".join(f"{c} IS NULL" for c in PLOTTED_CURVES)
-    )
-    cells = {"value": "{c}", "a": "above_{c}", "b": "below_{c}"}
-    return (
-        stack(incomplete, ["well_id", "depth"], PLOTTED_CURVES, cells)
-        .where(f"value IS NULL AND b.depth - a.depth <= {sql_double(max_gap)}")
-        .selectExpr(
-            "well_id",
-            "curve",
-            "depth",
-            "a.depth AS depth_above",
-            "b.depth AS depth_below",
-            "a.value + (b.value - a.value) * (depth - a.depth) / (b.depth - a.depth) AS reading",
-        )
-    )
+    """Interpolate each missing value whose nearest readings lie at most ``max_gap`` apart.
 
-
-def find_spikes(log: DataFrame, half_window: int = 5, threshold: float = 8.0) -> DataFrame:
-    """Readings more than ``threshold`` median deviations from the median of their neighbours.
-
-    The neighbours are the ``half_window`` readings on either side, however far away. Most readings
-    have them in their own block. The few at the blocks' ends are strung together per curve and
-    judged in a second step.
+    Only the missing values are followed curve by curve. The two at a gap's ends know the readings
+    next to them, and hand those on to the rest.
     """
-    readings = (
-        log.withColumn(BLOCK, depth_block())
-        .repartition(BLOCK, "well_id")
-        .unpivot([BLOCK, "well_id", "depth"], list(SENSOR_CURVES), "curve", "reading")
-        .where("reading IS NOT NULL")
-    )
-    is_spike = f"spread > 0 AND abs(reading - local_median) > {sql_double(threshold)} * spread"
-
-    in_block = f"PARTITION BY {BLOCK}, well_id, curve ORDER BY depth"
-    near_end = " OR ".join(
-        f"{look}(reading, {2 * half_window}) OVER ({in_block}) IS NULL" for look in ("lag", "lead")
+    whole_row = f"struct(depth, {', '.join(PLOTTED_CURVES)})"
+    rows = with_margin(log.selectExpr("well_id", "depth", *PLOTTED_CURVES), max_gap).selectExpr(
+        "*",
+        f"lag({whole_row}) OVER ({DOWN_THE_BLOCK}) AS above",
+        f"lead({whole_row}) OVER ({DOWN_THE_BLOCK}) AS below",
     )
-    first = (
-        _with_local_spread(readings.withColumn("near_end", F.expr(near_end)), in_block, half_window)
-        .where(f"near_end OR ({is_spike})")
-        .withColumnsRenamed({"local_median": "block_median", "spread": "block_spread"})
+    incomplete = rows.where(" OR ".join(f"{c} IS NULL" for c in PLOTTED_CURVES))
+    keep = [BLOCK, "well_id", "depth", "above.depth AS top", "below.depth AS base"]
+    cells = {"value": "{c}", "upper": "above.{c}", "lower": "below.{c}"}
+    down_the_curve = f"PARTITION BY {BLOCK}, well_id, curve ORDER BY depth"
+    a, b = "IF(upper IS NULL, NULL, struct(top, upper))", "IF(lower IS NULL, NULL, struct(base, lower))"
+    gaps = (
+        stack(incomplete, keep, PLOTTED_CURVES, cells)
+        .where("value IS NULL")
+        .selectExpr(
+            "*",
+            f"coalesce({a}, lag({a}) IGNORE NULLS OVER ({down_the_curve})) AS a",
+            f"coalesce({b}, lead({b}) IGNORE NULLS OVER ({down_the_curve})) AS b",
+        )
     )
-    across_blocks = f"PARTITION BY well_id, curve, IF(near_end, NULL, {BLOCK}) ORDER BY depth"
     return (
-        _with_local_spread(first, across_blocks, half_window)
+        without_margin(gaps)
+        .where(f"b.base - a.top <= {sql_double(max_gap)}")
         .selectExpr(
             "well_id",
             "curve",
             "depth",
-            "reading",
-            "coalesce(block_median, local_median) AS local_median",
-            "coalesce(block_spread, spread) AS spread",
-        )
-        .where(is_spike)
-    )
-
-
-def _with_local_spread(readings: DataFrame, window: str, half: int) -> DataFrame:
-    """Add the median and median absolute deviation of each full window; null for the others."""
-    neighbours = ", ".join(f"lead(reading, {k}) OVER ({window})" for k in range(-half, half + 1))
-    # The values nearest to the median are consecutive once sorted, so no second sort is needed.
-    radii = ", ".join(
-        f"greatest(ascending[{half}] - ascending[{i}], ascending[{i + half}] - ascending[{half}])"
-        for i in range(half + 1)
-    )
-    return (
-        readings.withColumn("ascending", F.expr(f"array({neighbours})"))
-        .withColumn("ascending", once(F.sort_array("ascending")))
-        .selectExpr(
-            *readings.columns,
-            f"IF(ascending[0] IS NULL, NULL, ascending[{half}]) AS local_median",
-            f"IF(ascending[0] IS NULL, NULL, least({radii})) AS spread",
+            "a.top AS depth_above",
+            "b.base AS depth_below",
+            "a.upper + (b.lower - a.upper) * (depth - a.top) / (b.base - a.top) AS reading",
         )
     )
 
@@ -174,7 +120,7 @@ def smooth(log: DataFrame, curves: Sequence[str] = NOISY_CURVES, width: float =
 
 def gamma_ranges(gamma: DataFrame) -> DataFrame:
     """Each well's clean-rock and shale gamma levels: its 5th and 95th percentile of ``dgrc``."""
-    return summarize(gamma, ["well_id"], ["dgrc"], {"p5": 0.05, "p95": 0.95}).drop("curve")
+    return summarize(gamma, ["well_id"], ["dgrc"], {"p5": 0.05, "p95": 0.95}).drop("curve", "n")
 
 
 def normalize_gamma(log: DataFrame, wells: DataFrame) -> DataFrame:
@@ -187,7 +133,7 @@ def normalize_gamma(log: DataFrame, wells: DataFrame) -> DataFrame:
         .groupBy("field_name")
         .agg(*(F.expr(f"max(IF(curve = '{p}', median, NULL)) AS field_{p}") for p in ("p5", "p95")))
     )
-    return attach(gamma, attach(per_well, per_field, ["field_name"]), ["well_id"], "left").selectExpr(
+    return look_up(gamma, attach(per_well, per_field, ["field_name"]), ["well_id"]).selectExpr(
         "well_id",
         "depth",
         "dgrc",

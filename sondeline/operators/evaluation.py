@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sondeline.functions.petrophysics import MATRIX_DENSITY
 from sondeline.functions.readings import clamp, is_positive, positive_reading, sql_double
 from sondeline.operators.conditioning import gamma_ranges
-from sondeline.operators.groups import attach, with_register
+from sondeline.operators.groups import look_up, with_register
 from sondeline.operators.series import (
     DOWN_THE_BLOCK,
     Series,
@@ -45,7 +45,7 @@ def archie_evaluation(
     phi_density = clamp((matrix - F.col("alcdlc")) / (matrix - WATER_DENSITY), 0.0, 1.0)
     archie = F.try_divide(F.lit(water_resistivity), F.expr("phi_density * phi_density * r39p"))
     return (
-        attach(rows, gamma_ranges(rows), ["well_id"])
+        look_up(rows, gamma_ranges(rows), ["well_id"])
         .withColumns({"shale_volume": shale_volume, "phi_density": phi_density})
         .withColumn("sw_archie", clamp(F.sqrt(archie), 0.0, 1.0))
         .select("well_id", "depth", "shale_volume", "phi_density", "sw_archie")

@@ -87,7 +87,7 @@ def with_nearest_row(
         .where(f"abs(row.log_depth - plug_depth) <= {sql_double(reach)}")
         .select("well_id", "plug_depth", "row.*")
     )
-    return attach(plugs, matches, ["well_id", "plug_depth"], "left")
+    return attach(plugs, matches, ["well_id", "plug_depth"])
 
 
 def core_log_match(plugs: DataFrame, log: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ from sondeline.workspace import materialize
 # The most rows of one group that an operator handles inside a single task.
 GROUP_LIMIT = 25_000
 
+# The most rows of facts that are broadcast. None of those rows is wider than a kilobyte or so.
+BROADCAST_ROWS = 100_000
+
+_LISTED_GROUPS = 1000
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's last row by ``order``, taken whole. Rows that tie must be copies.
@@ -26,36 +31,49 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*").selectExpr(*rows.columns)
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table of facts about their keys. Null keys match each other.
 
-    Such a table grows with the data, so whether to broadcast it is left to Spark, which checks its
-    size. Otherwise adaptive execution splits a hot key's partition, but only if no neighbouring
-    operator shares the join's shuffle. Null-safe keys give the join a shuffle of its own.
+    Adaptive execution splits the partition of a hot key, but only if no neighbouring operator
+    shares the join's shuffle. Null-safe keys give the join a shuffle of its own.
     """
     renamed = facts.withColumnsRenamed({key: f"_their_{key}" for key in keys})
     same_keys = F.expr(" AND ".join(f"{key} <=> _their_{key}" for key in keys))
     return rows.join(renamed, same_keys, how).drop(*(f"_their_{key}" for key in keys))
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``attach``, for facts that are computed and far fewer than the rows.
+
+    Spark cannot foresee their size, and would shuffle the rows before finding out. So the facts are
+    computed and counted at once, and broadcast only if they prove few enough.
+    """
+    facts = materialize(facts)
+    return attach(rows, F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts, keys, how)
+
+
 def with_register(rows: DataFrame, wells: DataFrame, *names: str) -> DataFrame:
     """Add names from the well register; ``unknown`` where it has none or lacks the well."""
-    joined = attach(rows, wells.select("well_id", *names), ["well_id"], "left")
+    joined = attach(rows, wells.select("well_id", *names), ["well_id"])
     return joined.fillna(UNKNOWN, subset=list(names))
 
 
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups, if there are any.
-
-    This counts the groups at once.
-    """
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    large = materialize(large)
-    if large.isEmpty():
+    """Count the groups, and return the rows of those within ``limit`` and of any that exceed it."""
+    # A small group that shares a large one's hash is merely treated as large.
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    large = hashed.groupBy("_group").count().where(F.col("count") > limit).select("_group")
+    listed = [f"{group}L" for (group,) in large.limit(_LISTED_GROUPS + 1).collect()]
+    if not listed:
         return rows, None
-    return attach(rows, large, keys, "left_anti"), attach(rows, large, keys, "left_semi")
+    if len(listed) <= _LISTED_GROUPS:
+        # Unlike a join, a filter is pushed down to the scan.
+        is_large = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(listed)})")
+        return rows.where(~is_large), rows.where(is_large)
+    flagged = look_up(hashed, large.withColumn("_large", F.lit(True)), ["_group"])
+    return tuple(flagged.where(test).select(rows.columns) for test in ("_large IS NULL", "_large"))
 
 
 def stack(
@@ -63,8 +81,11 @@ def stack(
 ) -> DataFrame:
     """Turn each row into one row per ``curve``.
 
-    ``columns`` maps the new columns to SQL expressions in which ``{c}`` stands for the curve.
+    ``columns`` maps the new columns to SQL expressions in which ``{c}`` stands for the curve, and
+    ``{i}`` for its index.
     """
     fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    structs = ", ".join(f"struct('{c}' AS curve, {fields.format(c=c)})" for c in curves)
+    structs = ", ".join(
+        f"struct('{c}' AS curve, {fields.format(c=c, i=i)})" for i, c in enumerate(curves)
+    )
     return rows.selectExpr(*keep, f"inline(array({structs}))")

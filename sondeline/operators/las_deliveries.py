@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sondeline.functions import las_text
 from sondeline.functions.aggregates import correlation
-from sondeline.functions.readings import is_positive
+from sondeline.functions.readings import is_positive, whole_part
 from sondeline.operators.groups import attach, keep_last
 from sondeline.operators.las_data import FILE_COLUMNS
 from sondeline.operators.series import Series, number_overlaps
@@ -57,8 +57,7 @@ def depth_coverage(file_samples: DataFrame) -> DataFrame:
 
 
 def _gamma_bins(samples: DataFrame, keys: list[str], name: str) -> DataFrame:
-    # Bins stay doubles, so that adding a lag to an absurd depth cannot overflow.
-    bin_no = F.expr(f"{_BINS_PER_METRE} * depth - {_BINS_PER_METRE} * depth % 1")
+    bin_no = whole_part(f"{_BINS_PER_METRE} * depth")
     return (
         samples.where(is_positive("depth") & is_positive("dgrc"))
         .groupBy(*keys, bin_no.alias(f"{name}_bin"))
@@ -82,7 +81,7 @@ def depth_shifts(
         "stretch", F.expr(f"explode(sequence({ends}))")
     )
     lags = (
-        attach(in_files, in_log, ["well_id", "stretch"])
+        attach(in_files, in_log, ["well_id", "stretch"], "inner")
         .withColumn("lag", F.expr("log_bin - file_bin"))
         .where(F.abs("lag") <= max_lag)
         .groupBy("file_id", "well_id", "lag")

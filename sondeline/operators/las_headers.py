@@ -15,7 +15,7 @@ ITEM_SECTIONS = ("V", "W", "C", "P")
 # MNEMONIC.UNIT VALUE : DESCRIPTION, cut at the first dot and the last colon.
 _ITEM = r"(?Us)\A([^.]*+)\.(\S*)(.*):([^:]*+)\z"
 
-_NULL_ITEM = las_text.LINE_START + r"(?i:NULL)(?U:[^\S\r\n]*+)(?:\.([^:\r\n]*+)|(?![^\r\n]))"
+_NULL_ITEM = rf"{las_text.LINE_START}(?i:NULL){las_text.INDENT}(?:\.([^:\r\n]*+)|(?![^\r\n]))"
 
 
 def _header() -> Column:
@@ -58,9 +58,8 @@ def declared_curves() -> Column:
     def name(line: Column) -> Column:
         return F.regexp_replace(F.lower(strip(F.substring_index(line, ".", 1))), "^dept$", "depth")
 
-    after_title = F.get(las_text.around_line(_header(), "~C"), 1)
-    section = F.get(las_text.around_line(after_title, "~"), 0)
-    return F.transform(las_text.content_lines(F.coalesce(section, F.lit(""))), name)
+    section = las_text.text_before(las_text.text_after(_header(), "~C"), "~")
+    return F.transform(las_text.content_lines(section), name)
 
 
 def declared_null() -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sondeline.functions.clock import time_slot, utc_date
 from sondeline.functions.petrophysics import porosity, water_saturation
-from sondeline.functions.readings import reading, sql_double
-from sondeline.operators.groups import attach, stack
+from sondeline.functions.readings import reading, reading_bits, sql_double
+from sondeline.operators.groups import attach, look_up, stack
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import Series, max_before, previous
 from sondeline.operators.view import located
@@ -93,10 +93,9 @@ def depth_conflicts(samples: DataFrame) -> DataFrame:
         .groupBy("well_id", *MEASURES)
         .agg(F.count_distinct("seq").alias("arrivals"), F.max("seq").alias("seq"))
     )
-    bit_per_reading = " + ".join(f"IF({c} IS NULL, 0, {1 << i})" for i, c in enumerate(CURVES))
     return (
         versions.withColumns({curve: reading(curve) for curve in CURVES})
-        .selectExpr("well_id", "depth", "arrivals", "seq", f"{bit_per_reading} AS held")
+        .withColumn("held", reading_bits(CURVES))
         .groupBy("well_id", "depth")
         .agg(
             F.sum("arrivals").alias("arrivals"),
@@ -153,9 +152,9 @@ def depth_gaps(samples: DataFrame, factor: float = 2.5) -> DataFrame:
         .rows.where("gap_top IS NOT NULL")
         .selectExpr("well_id", "gap_top", "depth AS gap_base", "depth - gap_top AS gap_length")
     )
-    usual = summarize(steps, ["well_id"], ["gap_length"], {"usual_step": 0.5}).drop("curve")
+    usual = summarize(steps, ["well_id"], ["gap_length"], {"usual_step": 0.5}).drop("curve", "n")
     is_gap = F.col("gap_length") > factor * F.col("usual_step")
-    return attach(steps, usual, ["well_id"]).where(is_gap)
+    return look_up(steps, usual, ["well_id"]).where(is_gap)
 
 
 def stuck_sensor_runs(log: DataFrame, min_points: int = 10) -> DataFrame:

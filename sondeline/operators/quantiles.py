@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import sql_double
-from sondeline.operators.groups import GROUP_LIMIT, attach, split_by_size, stack
+from sondeline.operators.groups import GROUP_LIMIT, attach, look_up, split_by_size, stack
+from sondeline.workspace import materialize
 
 # Rises with the value. A band spans 1/128 of a power of two, or at most 91,000 distinct 32-bit
 # floats. No double is smaller than 2^-1074, so the offset keeps the two signs apart.
@@ -28,23 +29,41 @@ def summarize(
 ) -> DataFrame:
     """One row per group and ``curve``, summarising the curve's values, which are finite or null.
 
-    ``quantiles`` maps output columns to probabilities: quantile p lies at position p * (n - 1)
-    among the sorted values. ``aggregates`` maps further output columns to SQL aggregate functions.
+    ``n`` counts the values. ``quantiles`` maps output columns to probabilities: quantile p lies at
+    position p * (n - 1) among the sorted values. ``aggregates`` maps further output columns to SQL
+    aggregates of the curve ``{c}``.
     """
-    aggregates = aggregates or {}
+    aggregates = {"n": "count({c})", **(aggregates or {})}
     small, large = split_by_size(rows.selectExpr(*keys, *curves), keys, group_limit)
     summary = _by_sorting(small, keys, curves, quantiles, aggregates)
-    if large is not None:
-        summary = summary.unionByName(_by_selection(large, keys, curves, quantiles, aggregates))
-    return summary
+    if large is None:
+        return summary
+    large = materialize(large)
+    selected = _by_selection(large, keys, curves, quantiles)
+    return summary.unionByName(
+        attach(_per_curve(large, keys, curves, aggregates), selected, [*keys, "curve"])
+    )
 
 
-def _ranks(probability: float, size: str) -> tuple[str, str, str]:
+def _ranks(probability: float) -> tuple[str, str, str]:
     """SQL for the two ranks around a quantile, and for how far it lies from the lower one."""
-    position = f"{sql_double(probability)} * ({size} - 1)"
+    position = f"{sql_double(probability)} * (n - 1)"
     return f"floor({position})", f"ceil({position})", f"({position} - floor({position}))"
 
 
+def _per_curve(
+    rows: DataFrame, keys: Sequence[str], curves: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """Aggregate all curves side by side, and only then give each curve a row of its own."""
+    columns = [
+        F.expr(f"{aggregate.format(c=curve)} AS {name}_{curve}")
+        for curve in curves
+        for name, aggregate in aggregates.items()
+    ]
+    groups = rows.groupBy(*keys).agg(*columns)
+    return stack(groups, keys, curves, {name: f"{name}_{{c}}" for name in aggregates})
+
+
 def _by_sorting(
     rows: DataFrame,
     keys: Sequence[str],
@@ -52,51 +71,41 @@ def _by_sorting(
     quantiles: Mapping[str, float],
     aggregates: Mapping[str, str],
 ) -> DataFrame:
-    templates = {name: f"{function}({{c}})" for name, function in aggregates.items()}
-    templates["ascending"] = "sort_array(collect_list({c}))"
-    columns = [
-        F.expr(f"{template.format(c=curve)} AS {name}_{curve}")
-        for curve in curves
-        for name, template in templates.items()
-    ]
-    groups = rows.repartition(*keys).groupBy(*keys).agg(*columns)
     picks = []
     for name, probability in quantiles.items():
-        lower, upper, weight = _ranks(probability, "size(ascending)")
+        lower, upper, weight = _ranks(probability)
         low, high = f"get(ascending, int({lower}))", f"get(ascending, int({upper}))"
         picks.append(f"{low} + ({high} - {low}) * {weight} AS {name}")
-    per_curve = stack(groups, keys, curves, {name: f"{name}_{{c}}" for name in templates})
-    return per_curve.selectExpr(*keys, "curve", *aggregates, *picks)
+    with_values = {**aggregates, "ascending": "sort_array(collect_list({c}))"}
+    groups = _per_curve(rows.repartition(*keys), keys, curves, with_values)
+    return groups.selectExpr(*keys, "curve", *aggregates, *picks)
 
 
 def _by_selection(
-    rows: DataFrame,
-    keys: Sequence[str],
-    curves: Sequence[str],
-    quantiles: Mapping[str, float],
-    aggregates: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], curves: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     group = [*keys, "curve"]
     same_group = f"PARTITION BY {', '.join(group)}"
-    cells = materialize(rows).unpivot(list(keys), list(curves), "curve", "value")
-    values = cells.where("value IS NOT NULL").withColumn("band", F.expr(_BAND))
-    ranks = {name: _ranks(probability, "total") for name, probability in quantiles.items()}
+    values = stack(rows, keys, curves, {"value": "{c}"}).where("value IS NOT NULL")
+    values = values.withColumn("band", F.expr(_BAND))
+    ranks = {name: _ranks(probability) for name, probability in quantiles.items()}
     holds = "({} BETWEEN below AND below + count - 1)".format
 
-    histogram = values.groupBy(*group, "band").count()
     wanted_bands = (
-        histogram.selectExpr(
+        values.groupBy(*group, "band")
+        .count()
+        .selectExpr(
             "*",
-            f"sum(count) OVER ({same_group}) AS total",
+            f"sum(count) OVER ({same_group}) AS n",
             f"sum(count) OVER ({same_group} ORDER BY band) - count AS below",
         )
-        .where(" OR ".join(holds(rank) for both in ranks.values() for rank in both[:2]))
+        .where(" OR ".join(holds(rank) for *both, _ in ranks.values() for rank in both))
         .drop("count")
     )
     in_band = f"sum(count) OVER ({same_group}, band ORDER BY value) - count"
     candidates = (
-        attach(values, wanted_bands, [*group, "band"])
-        .groupBy(*group, "band", "below", "total", "value")
+        look_up(values, wanted_bands, [*group, "band"], "inner")
+        .groupBy(*group, "band", "below", "n", "value")
         .count()
         .withColumn("below", F.expr(f"below + {in_band}"))
     )
@@ -104,8 +113,4 @@ def _by_selection(
     for name, (lower, upper, weight) in ranks.items():
         low, high = (f"max(value) FILTER (WHERE {holds(rank)})" for rank in (lower, upper))
         picks.append(F.expr(f"{low} + ({high} - {low}) * {weight} AS {name}"))
-    found = candidates.groupBy(*group, "total").agg(*picks)
-
-    others = [F.expr(f"{function}(value) AS {name}") for name, function in aggregates.items()]
-    every_curve = cells.groupBy(*group).agg(F.count("*"), *others)
-    return attach(every_curve, found, group, "left").selectExpr(*group, *aggregates, *quantiles)
+    return candidates.groupBy(*group, "n").agg(*picks).drop("n")

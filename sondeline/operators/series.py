@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import sql_double
-from sondeline.operators.groups import attach
+from sondeline.operators.groups import look_up
 from sondeline.workspace import materialize
 
 BLOCK = "_block"
@@ -86,9 +86,9 @@ def running_sum(value: str) -> Step:
 
 
 def series_sum(value: str) -> Step:
-    """The sum of ``value`` over the row's whole series."""
+    """The sum of ``value`` over the row's whole series; zero if there is nothing to add."""
     whole = f"sum({{value}}) OVER ({{window}} {_ALL})"
-    return Step(value, whole, "sum({value})", whole, "coalesce({across}, {inside})")
+    return Step(value, whole, "sum({value})", whole, "coalesce({across}, {inside}, 0)")
 
 
 def max_before(value: str) -> Step:
@@ -162,7 +162,8 @@ class Series:
         ]
         rows = self.rows.selectExpr("*", *inside)
         if is_cut:
-            rows = rows.join(self._carries(steps), group)
+            # The rows are already partitioned and sorted for a merge join, so only digests move.
+            rows = rows.join(self._carries(steps).hint("merge"), group)
         combined = [
             step.combine.format(
                 inside=f"_inside_{name}", across=f"_across_{name}" if is_cut else "NULL"
@@ -215,7 +216,7 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
         F.min("table_row").alias("_first"), F.count("*").alias("group_rows")
     )
     within_group = F.expr("table_row - _first + 1")
-    return attach(placed, groups, keys).withColumn("rank_no", within_group).drop("_first")
+    return look_up(placed, groups, keys).withColumn("rank_no", within_group).drop("_first")
 
 
 def number_overlaps(intervals: Series, start: str, end: str) -> DataFrame:

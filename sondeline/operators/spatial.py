@@ -52,7 +52,7 @@ def nearest_wells(
     )
     by_distance = ["distance_m", "offset_well_id"]
     nearest = _first(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
-    others = attach(placed, nearest, spot).where("well_id <> offset_well_id")
+    others = attach(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
     return _first(others, ["well_id"], by_distance, count).select(
         "well_id", "rank_no", "offset_well_id", "distance_m"
     )
@@ -99,14 +99,14 @@ def _search(
         is_last = side <= _SMALLEST_CELL or crowded.isEmpty()
         sparse = targets if is_last else attach(targets, crowded, cell, "left_anti")
         found.append(
-            attach(visits, sparse, cell)
+            attach(visits, sparse, cell, "inner")
             .withColumn("distance_m", F.expr(_length("east_m - x", "north_m - y")))
             .where("distance_m <= reach")
         )
         if is_last:
             return reduce(DataFrame.unionByName, found)
         side /= _PARTS
-        visits = materialize(_descend(attach(visits, crowded, cell), spots.columns, side))
+        visits = materialize(_descend(attach(visits, crowded, cell, "inner"), spots.columns, side))
         targets = materialize(attach(targets, crowded, cell, "left_semi"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.aggregates import correlation
-from sondeline.operators.groups import GROUP_LIMIT, attach, stack, with_register
+from sondeline.operators.groups import GROUP_LIMIT, attach, look_up, stack, with_register
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import by_depth_block
 from sondeline.schema import CURVES, ENRICHED, PLOTTED_CURVES
@@ -27,11 +27,10 @@ PANEL_ROWS = {
 }
 
 _MOMENTS = {
-    "n": "count",
-    "mean": "avg",
-    "std": "stddev_samp",
-    "min_value": "min",
-    "max_value": "max",
+    "mean": "avg({c})",
+    "std": "stddev_samp({c})",
+    "min_value": "min({c})",
+    "max_value": "max({c})",
 }
 
 # Pairs of curves that share one aggregate. More would exceed what Spark compiles into one loop.
@@ -49,8 +48,9 @@ def statistics_panel(statistics: DataFrame) -> DataFrame:
 
     Cells have two decimals, taken from the exact binary value with ties going to the even digit.
     """
+    # Adding zero drops the sign of -0.0, which would otherwise depend on the order of the rows.
     cells = ", ".join(
-        f"'{label}', format_number(double({column}), '0.00')" for label, column in PANEL_ROWS.items()
+        f"'{label}', format_number({column} + 0D, '0.00')" for label, column in PANEL_ROWS.items()
     )
     per_well = statistics.groupBy("well_id").agg(
         F.expr(f"map_from_entries(collect_list(struct(curve, map({cells})))) AS cells")
@@ -99,7 +99,8 @@ def field_rollup(log: DataFrame, wells: DataFrame) -> DataFrame:
 
 def curve_histograms(log: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histograms of each well's plotted curves, between the curve's own extremes."""
-    ranges = log.groupBy("well_id").agg(
+    rows = materialize(by_depth_block(log).selectExpr("well_id", *PLOTTED_CURVES))
+    ranges = rows.groupBy("well_id").agg(
         *(F.expr(f"{f}({c}) AS {f}_{c}") for c in PLOTTED_CURVES for f in ("min", "max"))
     )
     cells = {"value": "{c}", "lo": "min_{c}", "hi": "max_{c}"}
@@ -107,7 +108,7 @@ def curve_histograms(log: DataFrame, bins: int = 20) -> DataFrame:
     curve = Window.partitionBy("well_id", "curve")
     share = F.sum("points").over(curve.orderBy("bin_no")) / F.sum("points").over(curve)
     return (
-        stack(attach(log, ranges, ["well_id"]), ["well_id"], PLOTTED_CURVES, cells)
+        stack(look_up(rows, ranges, ["well_id"]), ["well_id"], PLOTTED_CURVES, cells)
         .where("value IS NOT NULL")
         .groupBy("well_id", "curve", F.expr(bin_no).alias("bin_no"))
         .agg(F.min("lo").alias("lo"), F.min("hi").alias("hi"), F.count("*").alias("points"))

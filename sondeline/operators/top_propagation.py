@@ -71,8 +71,8 @@ def propagate_tops(
     for hops in count(1):
         known = reduce(DataFrame.unionByName, accepted)
         sources = accepted[-1].selectExpr("well_id AS source_well_id", "formation", "top_depth")
-        offers = attach(links, sources, ["source_well_id"]).join(known, _TOP, "left_anti")
-        new_votes = _votes(offers, windows, matching)
+        offers = attach(links, sources, ["source_well_id"], "inner")
+        new_votes = _votes(offers.join(known, _TOP, "left_anti"), windows, matching)
         # Votes that found no majority stay, since a further neighbour may settle the matter.
         if votes is not None:
             new_votes = new_votes.unionByName(votes.join(accepted[-1], _TOP, "left_anti"))
@@ -105,10 +105,11 @@ def _votes(offers: DataFrame, windows: DataFrame, matching: Matching) -> DataFra
         return pd.DataFrame(fits, columns=["shift", "correlation"])
 
     source_windows = windows.selectExpr("well_id AS source_well_id", BLOCK, "gamma AS source_gamma")
-    offers = attach(offers.withColumn(BLOCK, depth_block("top_depth")), windows, ["well_id", BLOCK])
+    offers = offers.withColumn(BLOCK, depth_block("top_depth"))
+    offers = attach(offers, windows, ["well_id", BLOCK], "inner")
     metre = F.expr(f"int(pmod(floor(top_depth), {BLOCK_METRES})) + {matching.margin}")
     return (
-        attach(offers, source_windows, ["source_well_id", BLOCK])
+        attach(offers, source_windows, ["source_well_id", BLOCK], "inner")
         .withColumn("fit", fit.asNondeterministic()(metre, "source_gamma", "gamma"))
         .where(F.col("fit.correlation") >= matching.min_correlation)
         .selectExpr(*_TOP, "source_well_id", "top_depth + fit.shift AS depth", "fit.correlation")

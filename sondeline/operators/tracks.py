@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.operators.groups import attach, stack
-from sondeline.operators.series import Series, running_sum
+from sondeline.functions.readings import reading_bits
+from sondeline.operators.groups import look_up, stack
+from sondeline.operators.series import Series, following, previous, running_sum
 from sondeline.schema import CURVES, PLOTTED_CURVES, VIEW_WINDOW, DepthWindow
 from sondeline.workspace import materialize
 
@@ -59,47 +60,44 @@ def track_layout(view: DataFrame, catalog: DataFrame, axes: DataFrame) -> DataFr
 
 def curve_tracks(view: DataFrame, catalog: DataFrame) -> DataFrame:
     """The depth series to draw. Missing readings stay as nulls, because they break the line."""
+    # The catalog lists a curve once, which bounds the broadcast at 13 rows.
     tracks = catalog.where(F.col("curve").isin(*CURVES)).selectExpr(
         "curve", "coalesce(track_no, 1) AS track_no", "upper(curve) AS trace_name"
     )
-    # Each well's list holds at most the 13 curves, and so does the broadcast side.
-    drawn = (
-        curve_presence(view)
-        .join(F.broadcast(tracks), "curve")
-        .withColumn("slot", F.expr(f"int(array_position(array{CURVES}, curve))"))
-        .groupBy("well_id")
-        .agg(F.collect_list(F.struct("curve", "slot", "track_no", "trace_name")).alias("traces"))
-    )
-    rows = view.selectExpr("well_id", "depth", f"array({', '.join(CURVES)}) AS readings")
+    rows = materialize(view.selectExpr("well_id", "depth", *CURVES))
+    present = rows.groupBy("well_id").agg(F.bit_or(reading_bits(CURVES)).alias("held"))
+    cells = {"reading": "{c}", "is_drawn": "getbit(held, {i}) = 1"}
     return (
-        attach(rows, drawn, ["well_id"])
-        .selectExpr("well_id", "depth", "readings", "inline(traces)")
-        .selectExpr(
-            "well_id", "curve", "depth", "track_no", "trace_name", "readings[slot - 1] AS reading"
-        )
+        stack(look_up(rows, present, ["well_id"]), ["well_id", "depth"], CURVES, cells)
+        .where("is_drawn")
+        .join(F.broadcast(tracks), "curve")
+        .select("well_id", "curve", "depth", "track_no", "trace_name", "reading")
     )
 
 
 def curve_segments(view: DataFrame) -> DataFrame:
-    """The unbroken runs of each plotted curve. Only a missing value ends one, not a depth jump."""
-    breaks = {f"breaks_{c}": running_sum(f"int({c} IS NULL)") for c in PLOTTED_CURVES}
-    counted = Series.by_depth(view.selectExpr("well_id", "depth", *PLOTTED_CURVES)).scan(**breaks)
-    cells = {"value": "{c}", "breaks": "breaks_{c}"}
-    segments = (
-        stack(counted.rows, ["well_id", "depth"], PLOTTED_CURVES, cells)
-        .where("value IS NOT NULL")
-        .groupBy("well_id", "curve", "breaks")
+    """The unbroken runs of each plotted curve. Only a missing value ends one, not a depth jump.
+
+    A row is reduced to one bit per curve, and only the rows at a run's ends are followed further.
+    """
+    rows = (
+        Series.by_depth(view.select("well_id", "depth", reading_bits(PLOTTED_CURVES).alias("held")))
+        .scan(place=running_sum("1"), above=previous("held"), below=following("held"))
+        .rows.selectExpr("*", "held & ~nvl(above, 0) AS opens", "held & ~nvl(below, 0) AS closes")
+        .where("opens | closes <> 0")
+    )
+    cells = {"is_top": "getbit(opens, {i})", "is_base": "getbit(closes, {i})"}
+    ends = stack(rows, ["well_id", "depth", "place"], PLOTTED_CURVES, cells)
+    return (
+        Series.by_depth(materialize(ends.where("is_top + is_base > 0")), keys=["well_id", "curve"])
+        .scan(segment_no=running_sum("is_top"))
+        .rows.groupBy("well_id", "curve", "segment_no")
         .agg(
             F.min("depth").alias("top_depth"),
             F.max("depth").alias("base_depth"),
-            F.count("*").alias("points"),
+            F.expr("max(place) - min(place) + 1").alias("points"),
         )
     )
-    return (
-        Series.by_depth(materialize(segments), ["top_depth"], ["well_id", "curve"])
-        .scan(segment_no=running_sum("1"))
-        .rows.select("well_id", "curve", "segment_no", "top_depth", "base_depth", "points")
-    )
 
 
 def decimate(

@@ -1,6 +1,6 @@
 """From stored samples to logs: one row per well and depth, with derived values."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sondeline.functions.clock import falls_on, utc_date
 from sondeline.functions.petrophysics import porosity, water_saturation
-from sondeline.functions.readings import is_present, reading, without_marker
+from sondeline.functions.readings import is_present, reading, whole_part, without_marker
 from sondeline.operators.groups import keep_last
 from sondeline.schema import CURVES, DERIVED, FEATURES, MEASURES, VIEW_WINDOW, DepthWindow
 
@@ -73,10 +73,19 @@ def gamma_bins(log: DataFrame, metres: int) -> DataFrame:
 
     However densely a well was sampled, it has no more bins than its length allows.
     """
-    bin_top = F.expr(f"{metres} * double(floor(depth / {metres}))").alias("bin_top")
+    bin_top = (metres * whole_part(f"depth / {metres}")).alias("bin_top")
     return log.where("dgrc > 0").groupBy("well_id", bin_top).agg(F.avg("dgrc").alias("gamma"))
 
 
+def packed_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group of ``gamma_bins``, with its ``tops`` and ``gammas`` from the top down."""
+    return (
+        bins.groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(bin_top, gamma))) AS bins"))
+        .selectExpr(*keys, "bins.bin_top AS tops", "bins.gamma AS gammas")
+    )
+
+
 def logged_ranges(samples: DataFrame) -> DataFrame:
     """Each well's least and greatest real depth, as ``top_depth`` and ``base_depth``."""
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeline.operators import evaluation, geology, minerals, spatial, stratigraphy
+from sondeline.operators import beds, evaluation, geology, minerals, spatial, warping
 from sondeline.operators.top_propagation import propagate_tops
 from sondeline.operators.view import feature_rows
 from sondeline.plans import inputs
@@ -173,12 +173,12 @@ NEAREST_WELLS_SQL = f"""
 
 def bed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's gamma log blocked into beds, by splitting it where its level changes most."""
-    return stratigraphy.bed_boundaries(inputs.log(spark, data_dir))
+    return beds.bed_boundaries(inputs.log(spark, data_dir))
 
 
 def well_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well correlated with its field's type well by stretching and squeezing its gamma log."""
-    return stratigraphy.align_wells(inputs.log(spark, data_dir), inputs.wells(spark, data_dir))
+    return warping.align_wells(inputs.log(spark, data_dir), inputs.wells(spark, data_dir))
 
 
 def formation_top_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sondeline.operators import conditioning
+from sondeline.operators.spikes import find_spikes
 from sondeline.plans import inputs
 from sondeline.plans.shared_sql import WITH_LOG, each, unpivoted
 from sondeline.schema import PLOTTED_CURVES, SENSOR_CURVES
@@ -49,7 +50,7 @@ FILLED_GAPS_SQL = f"""
 
 def despike_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes in the sensor curves, each with the local median that could replace it."""
-    return conditioning.find_spikes(inputs.log(spark, data_dir))
+    return find_spikes(inputs.log(spark, data_dir))
 
 
 SPIKES_SQL = f"""

@@ -32,7 +32,7 @@ STATISTICS_PANEL_SQL = f"""
                unnest([n, mean, std, min_value, p25, p50, p75, max_value]) AS figure
         FROM ({statistics_of("view_rows")}))
     SELECT well_id, statistic,
-           {each("max(printf('%.2f', figure)) FILTER (curve = '{c}') AS {c}", ENRICHED)}
+           {each("max(printf('%.2f', if(figure = 0, 0, figure))) FILTER (curve = '{c}') AS {c}", ENRICHED)}
     FROM cells GROUP BY ALL
 """
 

@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs in."""
+"""Spark sessions and their settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -28,3 +31,16 @@ def build_session(app_name: str = "sondeline") -> SparkSession:
         return active
     conf = SparkConf().setAll(list(_DEFAULTS.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, while the block runs, those of ``settings`` that the user has not set."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -1,9 +1,9 @@
 """A relational database reached over JDBC, such as PostgreSQL. Its jar must be on the class path."""
 
 import logging
-import time
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ class Database:
                 if attempt == self._attempts:
                     raise ConnectionError(f"No database after {attempt} attempts.") from error
                 logger.warning("No database on attempt %d of %d.", attempt, self._attempts)
-                time.sleep(self._pause)
+                sleep(self._pause)
         with closing(connection):
             yield connection
 

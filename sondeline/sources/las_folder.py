@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions import las_text
+from sondeline.functions.barrier import once
+from sondeline.operators.groups import look_up
 from sondeline.operators.series import depth_block
 from sondeline.operators.view import logged_ranges
 from sondeline.schema import CURVES, MEASURES, NO_READING
+from sondeline.session import tuned
+from sondeline.workspace import materialize
 
 # The units that an exported header declares. The velocity ratio and the flag have none.
 UNITS = {
@@ -61,7 +65,7 @@ def _label(well_id: Column) -> Column:
 def _identity(path: Column, modified_at: Column) -> list[Column]:
     """The ``file_id``, ``well_id`` and ``delivered_at`` of the file at a URI."""
     label, micros, file_id = (F.regexp_extract(path, _LABEL, group) for group in (1, 2, 3))
-    stem = F.regexp_extract(path, r"/([^/]+?)(?:\.[^./]*)?\z", 1)
+    stem = F.regexp_extract(path, r"/([^/]+?)(?:\.[^./]*)?(?:\.(?:gz|bz2|zst))?\z", 1)
     well_id = (
         F.when(label == "", F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))))
         .when(label == _EMPTY, "")
@@ -92,45 +96,55 @@ def watch_folder(spark: SparkSession, folder: str, batch_limit: int | None = Non
     return _text_lines(reader.option("maxFileAge", "36500d"), folder)
 
 
+def scan_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings for reading many small text files and a few large ones, all costly to parse."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.minPartitionNum": 2 * cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files under ``folder``, as ``operators.las_data`` takes them."""
-    return number_data_lines(_text_lines(spark.read, folder))
+    with tuned(spark, scan_settings(spark)):
+        return number_data_lines(_text_lines(spark.read, folder))
 
 
 def number_data_lines(text: DataFrame) -> DataFrame:
     """Keep each file's data lines and number them from 1.
 
-    Files are read in splits, so that none has to fit in a task. A split cannot know whether the
-    ``~A`` line lies before it, or how many lines do; both come from one summary row per split.
+    Files are read in splits, so that none has to fit in a task, and a split's lines get consecutive
+    places. A split cannot know whether the ``~A`` line lies before it, or how many lines do; both
+    come from one summary row per split.
     """
-    split = ["path_hash", "path", "modified_at", "split"]
-    in_split = Window.partitionBy(*split).orderBy("place")
-    lines = (
-        text.withColumns(
-            {
-                "path_hash": F.xxhash64("path"),
-                "place": F.monotonically_increasing_id(),
-                "line": las_text.strip(F.col("value")),
-            }
-        )
+    lines = materialize(
+        text.select("path", "split", "modified_at", once(las_text.strip(F.col("value"))).alias("line"))
         .where("line <> '' AND NOT startswith(line, '#')")
-        .withColumn("place", F.row_number().over(in_split))
+        .withColumn("place", F.monotonically_increasing_id())
     )
     is_marker = F.col("line").startswith(las_text.DATA_MARKER)
     file = Window.partitionBy("path")
     splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min(F.when(is_marker, F.col("place"))).alias("marker"))
-        .withColumn("above", F.sum("lines").over(file.orderBy("split")) - F.col("lines"))
-        .withColumn("header_lines", F.min(F.col("above") + F.col("marker")).over(file))
+        lines.groupBy("path", "split", "modified_at")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("place").alias("last"),
+            F.min(F.when(is_marker, F.col("place"))).alias("marker"),
+        )
+        .withColumn("shift", F.sum("lines").over(file.orderBy("split")) - F.col("last"))
+        .withColumn("header_lines", F.min(F.col("marker") + F.col("shift")).over(file))
         .select(
-            *split,
-            F.expr("above - coalesce(header_lines, 0)").alias("shift"),
+            "path",
+            "split",
+            F.expr("shift - coalesce(header_lines, 0)").alias("shift"),
             *_identity(F.col("path"), F.col("modified_at")),
         )
     )
     return (
-        lines.join(splits, split)
+        look_up(lines, splits, ["split", "path"])
         .selectExpr("file_id", "well_id", "delivered_at", "place + shift AS line_no", "line")
         .where("line_no > 0")
     )

@@ -105,7 +105,7 @@ class StoreLatency(LoggingJob):
         related = materialize(attach(recent, touched, ["well_id", "depth"], "left_semi"))
 
         sent = related.where("msg_offset IS NOT NULL")
-        matched = attach(sent, self._matches(related), ["well_id", "depth", "seen_at"], "left")
+        matched = attach(sent, self._matches(related), ["well_id", "depth", "seen_at"])
         news = matched.where(F.lit(batch_id).isin(F.col("batch_id"), F.col("stored_in")))
         self.output.put(news.drop("ingest_date", "stored_in"), batch_id)
 

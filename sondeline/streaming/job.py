@@ -47,9 +47,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait for it. Without an interval it catches up and returns."""
+        self.start(stream, every).awaitTermination()
 
 
 class LoggingJob(StreamJob):

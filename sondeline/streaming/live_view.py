@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeline.operators.groups import attach
+from sondeline.operators.groups import look_up
 from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
 from sondeline.operators.view import (
     blank_markers,
@@ -60,7 +60,7 @@ class LiveStatistics(LiveView):
         wells = materialize(batch.select("well_id").distinct())
         top, base = (int(depth // BAND_METRES) * BAND_METRES for depth in self.window)
         bands = wells.withColumn("depth", F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))"))
-        logs = attach(self.view.read(self.view.partitions_of(bands)), wells, ["well_id"], "left_semi")
+        logs = look_up(self.view.read(self.view.partitions_of(bands)), wells, ["well_id"], "left_semi")
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
             untouched = stored.join(touched, "well_id", "left_anti")

@@ -55,7 +55,7 @@ class DepthTail(_PerWellJob, LoggingJob):
 
     def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         deeper = (
-            attach(with_depth_marks(batch), state, ["well_id"], "left")
+            attach(with_depth_marks(batch), state, ["well_id"])
             .selectExpr(*batch.columns, "greatest(mark_depth, deepest) AS mark_depth")
             .where("mark_depth IS NULL OR depth > mark_depth")
         )
@@ -146,7 +146,7 @@ class SensorOutages(_PerWellJob, LoggingJob):
         arrival = "struct(ingested_at, seq)"
         counted = state.groupBy("well_id").agg(F.max("counted").alias("counted"))
         new_rows = (
-            attach(batch.distinct(), counted, ["well_id"], "left")
+            attach(batch.distinct(), counted, ["well_id"])
             .where(f"counted IS NULL OR {arrival} > counted")
             .selectExpr(*batch.columns, f"{arrival} AS counted", "true AS is_new")
         )

@@ -15,9 +15,9 @@ class InterruptedConsumer(TopicConsumer):
     def store_enriched(self, rows: DataFrame) -> None:
         raise InterruptedError(_PLANNED_STOP)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
         try:
-            super().catch_up(stream)
+            super().run(stream, every)
         except StreamingQueryException as stop:
             if _PLANNED_STOP not in str(stop):
                 raise
@@ -35,10 +35,10 @@ def restart_drill(
     consumer = TopicConsumer(*settings)
 
     replay.release()
-    consumer.catch_up(stream)
+    consumer.run(stream)
     replay.release()
-    InterruptedConsumer(*settings).catch_up(stream)
+    InterruptedConsumer(*settings).run(stream)
     run_waves(consumer, stream, replay)
     # Completes the interrupted batch if no wave was left to do so, and otherwise finds nothing new.
-    consumer.catch_up(stream)
+    consumer.run(stream)
     return consumer.tally()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeline.operators.groups import attach, keep_last
+from sondeline.operators.groups import keep_last, look_up
 from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.series import ranked
 from sondeline.schema import DEFAULT_TOPIC
@@ -40,7 +40,7 @@ def waves_by_offset(messages: DataFrame, waves: int = WAVES) -> DataFrame:
         F.expr("double(min(msg_offset)) AS lowest"), F.expr("double(max(msg_offset)) AS highest")
     )
     wave = f"floor((msg_offset - lowest) / (highest - lowest + 1) * {waves}) AS wave"
-    return attach(messages, spans, keys).selectExpr(*messages.columns, wave)
+    return look_up(messages, spans, keys).selectExpr(*messages.columns, wave)
 
 
 class Replay:
@@ -80,7 +80,7 @@ class Replay:
 def run_waves(job: StreamJob, stream: DataFrame, *replays: Replay) -> DataFrame:
     """Release the replays' waves side by side, restarting the job for each, and return its result."""
     while sum(replay.release() for replay in replays):
-        job.catch_up(stream)
+        job.run(stream)
     return job.result()
 
 

@@ -50,6 +50,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = _plain(result.toArrow()), _plain(run_sql(sql, data_dir))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for ours, theirs in zip(_rows(actual), _rows(expected)):
         assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} != {theirs}"
