@@ -3,11 +3,11 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.functions.clock import end_of
-from sondeline.operators.groups import keep_last
+from sondeline.operators.groups import first_rows, keep_last
 from sondeline.operators.versions import HISTORY_SCHEMA, extend_history
 from sondeline.operators.view import by_day, latest_per_depth, located
 from sondeline.schema import CURVES, MEASURES, SAMPLE_SCHEMA, doubles
@@ -32,10 +32,8 @@ class RawStore:
         and well's rows before and after.
         """
         before = self.table.read()
-        # Spark applies this limit in every task before the shuffle, so a flood of copies stays there.
-        copies = Window.partitionBy(*MEASURES, "well_id").orderBy(F.desc("seq"))
-        kept = before.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1")
-        self.table.replace(kept.drop("copy_no"), self.table.current.folders)
+        kept = first_rows(before, [*MEASURES, "well_id"], [F.desc("seq")]).drop("rank_no")
+        self.table.replace(kept, self.table.current.folders)
 
         keys = ["ingest_date", "well_id"]
         after = (
@@ -54,7 +52,7 @@ class RawStore:
 class MergedLog:
     """One row per well and depth, in which readings from delivered files replace streamed ones.
 
-    ``outcome`` says what the last merge that reached a row did to it, and is ``kept`` until one does.
+    ``outcome`` says what the last merge to reach a row did to it, and is ``kept`` until one does.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -31,11 +31,9 @@ def publish_las_folder(spark: SparkSession, las_folder: str, topic: Topic) -> Pu
     A message's time is its file's delivery time, and its headers name the file and the line.
     """
     counts = Observation()
-    lines = (
-        read_data_lines(spark, las_folder)
-        .orderBy("delivered_at", "file_id", "line_no")
-        .observe(counts, F.count("*").alias("data_lines"), F.count_if(is_sample()).alias("messages"))
-    )
+    figures = [F.count("*").alias("data_lines"), F.count_if(is_sample()).alias("messages")]
+    in_order = read_data_lines(spark, las_folder).orderBy("delivered_at", "file_id", "line_no")
+    lines = in_order.observe(counts, *figures)
     topic.publish(encode(parse_samples(lines), "delivered_at", ["file_id", "line_no"]))
     published = Published(**counts.get)
     logger.info("Loaded %d data lines and published %d messages.", *published)

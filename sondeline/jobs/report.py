@@ -8,7 +8,7 @@ from sondeline.workspace import materialize
 
 
 def write_statistics_report(log: DataFrame, path: str) -> DataFrame:
-    """Write every well's panel to a new CSV folder, headed by upper-case curve names, and return it."""
+    """Write and return every well's panel, as a new CSV folder with upper-case curve headings."""
     panel = materialize(statistics_panel(curve_statistics(log)))
     headings = ["Well", "Statistic", *(curve.upper() for curve in ENRICHED)]
     panel.toDF(*headings).write.csv(path, header=True)

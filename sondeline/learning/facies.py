@@ -63,7 +63,7 @@ def _nearest(centres: np.ndarray) -> Column:
 def _cluster_means(
     points: DataFrame, centres: np.ndarray, former: np.ndarray
 ) -> tuple[dict[int, list[float]], int]:
-    """The mean of each non-empty cluster, and how many rows the ``former`` centres put elsewhere."""
+    """The mean of each non-empty cluster, and how many rows ``former`` centres put elsewhere."""
     clusters = (
         points.withColumns({"cluster": _nearest(centres), "former": _nearest(former)})
         .groupBy("cluster")
@@ -90,7 +90,7 @@ def _starting_centres(points: DataFrame, count: int, random: np.random.Generator
     # Remote cells matter more than their number of rows suggests.
     remoteness = " + ".join(f"{name} * {name}" for name in FEATURES)
     cells = (
-        points.groupBy(*(F.expr(f"floor({f} * {_CELLS_PER_DEVIATION}) AS at_{f}") for f in FEATURES))
+        points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in FEATURES))
         .agg(
             F.expr(f"sum({len(FEATURES)} + {remoteness}) AS importance"),
             F.count("*").alias("weight"),

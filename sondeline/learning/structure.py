@@ -58,7 +58,7 @@ def multivariate_outliers(
 
     @F.pandas_udf("array<double>")
     def whiten(covariances: pd.Series) -> pd.Series:
-        return pd.Series([_whitener(flat.reshape(size, size)) for flat in covariances], dtype=object)
+        return covariances.map(lambda flat: _whitener(flat.reshape(size, size)))
 
     placed = materialize(
         with_register(rows.select("well_id", "depth", *FEATURES), wells, "field_name")

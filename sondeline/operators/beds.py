@@ -78,7 +78,7 @@ def _as_beds(bins: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Rule:
-    """A cut with k of n bins above it gains e * e * n / (k * (n - k)), if they exceed the mean by e."""
+    """If the k of n bins above a cut exceed the mean by e in all, it gains e²n / (k(n - k))."""
 
     min_gain: float
     min_bins: int
@@ -109,9 +109,9 @@ class _Rule:
     def _segment_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for stretches in batches:
             beds = [
-                (s.well_id, s.tops[start], s.tops[end - 1] + 1, end - start, s.gammas[start:end].mean())
-                for s in stretches.itertuples()
-                for start, end in self._beds(s.gammas)
+                (well_id, tops[start], tops[end - 1] + 1, end - start, gammas[start:end].mean())
+                for well_id, _, tops, gammas in stretches.itertuples(index=False)
+                for start, end in self._beds(gammas)
             ]
             yield pd.DataFrame(beds, columns=list(_BED_COLUMNS))
 

@@ -23,10 +23,12 @@ def resample(log: DataFrame, step: float = 0.5, max_jump: float = 2.0) -> DataFr
     size = sql_double(step)
     whole_row = f"struct(depth, {', '.join(PLOTTED_CURVES)})"
     rows = with_margin(log.selectExpr("well_id", "depth", *PLOTTED_CURVES), max_jump)
-    pairs = without_margin(rows.selectExpr("*", f"lag({whole_row}) OVER ({DOWN_THE_BLOCK}) AS above"))
+    above = F.expr(f"lag({whole_row}) OVER ({DOWN_THE_BLOCK})")
+    pairs = without_margin(rows.withColumn("above", above))
     values = [
         f"""IF(grid_depth = depth, {c},
-               above.{c} + ({c} - above.{c}) * (grid_depth - top) / nullif(depth - top, 0)) AS {c}"""
+               above.{c} + try_divide(({c} - above.{c}) * (grid_depth - top), depth - top))
+               AS {c}"""
         for c in PLOTTED_CURVES
     ]
     top = f"IF(depth - above.depth <= {sql_double(max_jump)}, above.depth, depth)"
@@ -55,7 +57,8 @@ def fill_short_gaps(log: DataFrame, max_gap: float = 5.0) -> DataFrame:
     keep = [BLOCK, "well_id", "depth", "above.depth AS top", "below.depth AS base"]
     cells = {"value": "{c}", "upper": "above.{c}", "lower": "below.{c}"}
     down_the_curve = f"PARTITION BY {BLOCK}, well_id, curve ORDER BY depth"
-    a, b = "IF(upper IS NULL, NULL, struct(top, upper))", "IF(lower IS NULL, NULL, struct(base, lower))"
+    a = "IF(upper IS NULL, NULL, struct(top, upper))"
+    b = "IF(lower IS NULL, NULL, struct(base, lower))"
     gaps = (
         stack(incomplete, keep, PLOTTED_CURVES, cells)
         .where("value IS NULL")

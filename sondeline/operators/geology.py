@@ -34,7 +34,11 @@ def with_formation(log: DataFrame, picks: DataFrame) -> DataFrame:
     tops at one depth, that with the higher ``pick_id`` counts.
     """
     tops = current_tops(picks).selectExpr(
-        "well_id", "top_depth AS depth", "0 AS turn", "pick_id", "struct(formation, top_depth) AS top"
+        "well_id",
+        "top_depth AS depth",
+        "0 AS turn",
+        "pick_id",
+        "struct(formation, top_depth) AS top",
     )
     merged = log.withColumn("turn", F.lit(1)).unionByName(tops, allowMissingColumns=True)
     return (

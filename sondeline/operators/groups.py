@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.schema import UNKNOWN
@@ -15,6 +15,7 @@ GROUP_LIMIT = 25_000
 BROADCAST_ROWS = 100_000
 
 _LISTED_GROUPS = 1000
+_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,6 +32,20 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*").selectExpr(*rows.columns)
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """Each group's first ``count`` rows in ``order``, numbered by ``rank_no``.
+
+    Spark applies the limit in every task before the shuffle, so a large group is never gathered.
+    It does so only up to a configured count, and a greater one is refused.
+    """
+    if count > int(rows.sparkSession.conf.get(_TOP_K_SETTING)):
+        raise ValueError(f"Raise {_TOP_K_SETTING} to keep {count} rows per group.")
+    rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table of facts about their keys. Null keys match each other.
 

@@ -162,7 +162,8 @@ def stuck_sensor_runs(log: DataFrame, min_points: int = 10) -> DataFrame:
     if min_points < 2:
         raise ValueError("A stuck run has at least two points.")
     whole_row = f"struct({', '.join(SENSOR_CURVES)})"
-    last_change = {f"top_{c}": max_before(f"IF({c} = above.{c}, NULL, depth)") for c in SENSOR_CURVES}
+    changed = "IF({c} = above.{c}, NULL, depth)"
+    last_change = {f"top_{c}": max_before(changed.format(c=c)) for c in SENSOR_CURVES}
     rows = (
         Series.by_depth(log.selectExpr("well_id", "depth", *SENSOR_CURVES))
         .scan(above=previous(whole_row))

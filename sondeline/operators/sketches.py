@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.clock import utc_date
@@ -77,11 +77,16 @@ def approx_distinct_depths(samples: DataFrame) -> DataFrame:
     return days.select(
         "ingest_date",
         "row_count",
-        F.hll_sketch_estimate("sketch").alias("depths_today"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("depths_to_date"),
+        _distinct(F.col("sketch")).alias("depths_today"),
+        _distinct(F.hll_union_agg("sketch").over(to_date)).alias("depths_to_date"),
     )
 
 
+def _distinct(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from its history, which depends on the row order.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def frequent_readings(samples: DataFrame, share: float = 0.005) -> DataFrame:
     """Finite values that make up at least ``share`` of a plotted curve, by lossy counting.
 

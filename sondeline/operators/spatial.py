@@ -8,11 +8,11 @@ search. It is then divided, and only the parts still within reach are visited.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_finite, sql_double
-from sondeline.operators.groups import attach
+from sondeline.operators.groups import attach, first_rows
 from sondeline.operators.view import logged_ranges
 from sondeline.workspace import materialize
 
@@ -44,16 +44,16 @@ def nearest_wells(
 
     # Wells on one spot share a search, which asks for one more in case it finds the well itself.
     wanted = count + 1
-    targets = _first(candidates.where(is_placed), spot, ["well_id"], wanted).selectExpr(
+    targets = first_rows(candidates.where(is_placed), spot, ["well_id"], wanted).selectExpr(
         *within, "well_id AS offset_well_id", "east_m AS x", "north_m AS y"
     )
     pairs = _search(
         placed.select(*spot).distinct(), targets, radius, within, max(cell_capacity, wanted)
     )
     by_distance = ["distance_m", "offset_well_id"]
-    nearest = _first(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
+    nearest = first_rows(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
     others = attach(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
-    return _first(others, ["well_id"], by_distance, count).select(
+    return first_rows(others, ["well_id"], by_distance, count).select(
         "well_id", "rank_no", "offset_well_id", "distance_m"
     )
 
@@ -67,12 +67,6 @@ def nearest_logged_wells(
     return attach(nearest_wells(wells, logged, count, radius), ranges, ["offset_well_id"])
 
 
-def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """Each group's first rows. Spark applies such a limit in every task before the shuffle."""
-    rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
-
-
 def _length(east: str, north: str) -> str:
     return f"sqrt(({east}) * ({east}) + ({north}) * ({north}))"
 

@@ -1,7 +1,7 @@
 """Finding spikes with a Hampel filter: a running median and the median deviation from it.
 
-A reading's neighbours are the nearest readings of its curve, however far away, so no margin of depth
-is sure to hold them. Instead each piece of a log is judged on its own, which settles all but the few
+A reading's neighbours are the nearest readings of its curve, however far away, so no depth margin
+is sure to hold them. Instead each piece of a log is judged on its own, which settles all but a few
 readings at its ends. The ends of the pieces are then strung together and judged in turn.
 
 Running medians are about twenty times faster in NumPy than as window expressions.
@@ -115,6 +115,8 @@ class _Hampel:
     def _is_spike(self, readings: np.ndarray, median: np.ndarray, spread: np.ndarray) -> np.ndarray:
         return (spread > 0) & (np.abs(readings - median) > self.threshold * spread)
 
-    def _spikes(self, batch: pa.RecordBatch, median: np.ndarray, spread: np.ndarray) -> pa.RecordBatch:
+    def _spikes(
+        self, batch: pa.RecordBatch, median: np.ndarray, spread: np.ndarray
+    ) -> pa.RecordBatch:
         judged = pa.record_batch([*batch.columns[:-2], median, spread], schema=batch.schema)
         return judged.filter(self._is_spike(batch["reading"].to_numpy(), median, spread))

@@ -140,7 +140,8 @@ def _best_fit(
     ours, theirs = centred(pattern), centred(candidates)
     spread = np.sqrt((ours * ours).sum(axis=1) * (theirs * theirs).sum(axis=1))
     is_telling = (overlap >= 0.7 * len(pattern)) & (spread > 1e-9)
-    correlations = np.where(is_telling, (ours * theirs).sum(axis=1), -1) / np.where(is_telling, spread, 1)
+    correlations = np.full(len(candidates), -1.0)
+    np.divide((ours * theirs).sum(axis=1), spread, out=correlations, where=is_telling)
     best = int(correlations.argmax())
     return float(best - matching.max_shift), min(float(correlations[best]), 1.0)
 
@@ -149,7 +150,8 @@ def _agreed(votes: DataFrame, matching: Matching, hops: int) -> DataFrame:
     """The tops on which most votes lie near the median. A top has one vote per neighbour."""
     ballot = Window.partitionBy(*_TOP)
     return (
-        votes.withColumns({"middle": F.median("depth").over(ballot), "cast": F.count("*").over(ballot)})
+        votes.withColumn("middle", F.median("depth").over(ballot))
+        .withColumn("cast", F.count("*").over(ballot))
         .where(f"abs(depth - middle) <= {sql_double(matching.agreement)}")
         .groupBy(*_TOP, "cast")
         .agg(

@@ -51,7 +51,8 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pairs in batches:
         costs, partners = zip(*map(cheapest_path, pairs["gammas"], pairs["type_gammas"]))
         type_tops = [tops[chosen] for tops, chosen in zip(pairs["type_tops"], partners)]
-        yield pairs[["well_id", "tops", "type_well_id"]].assign(type_tops=type_tops, path_cost=costs)
+        wells = pairs[["well_id", "tops", "type_well_id"]]
+        yield wells.assign(type_tops=type_tops, path_cost=costs)
 
 
 def cheapest_path(
@@ -67,7 +68,9 @@ def cheapest_path(
     return float(last_costs.min()), [first, *partners]
 
 
-def _cost_rows(above: np.ndarray, series: np.ndarray, type_series: np.ndarray) -> Iterator[np.ndarray]:
+def _cost_rows(
+    above: np.ndarray, series: np.ndarray, type_series: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each bin of ``series`` in turn, the cost of the cheapest path to every type bin."""
     for value in series:
         passage = np.square(value - type_series)

@@ -11,7 +11,7 @@ _ARRIVALS = f"(SELECT DISTINCT * FROM log_samples WHERE {present('depth')})"
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each form of missing reading counted per well and measure, flagging curves with none at all."""
+    """Each form of missing reading, counted per well and measure; flags wholly missing curves."""
     return quality.missing_value_profile(inputs.samples(spark, data_dir))
 
 

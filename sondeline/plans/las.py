@@ -23,7 +23,8 @@ from sondeline.plans.shared_sql import (
 from sondeline.schema import CURVES, MEASURES
 from sondeline.sources.las_folder import export_logs, read_data_lines, unpack_files
 from sondeline.sources.topic import FolderTopic
-from sondeline.workspace import scratch_folder, unique_name
+from sondeline.streaming.consumer import ENRICHED_TABLE, RAW_TABLE
+from sondeline.workspace import scratch_folder, scratch_table
 
 _LAST_DELIVERED_FIRST = "delivered_at DESC, file_id DESC, line_no DESC"
 _NARROWED_SAMPLES = f"(SELECT * REPLACE ({each(AS_FLOAT32, MEASURES)}) FROM file_samples)"
@@ -49,7 +50,7 @@ def las_to_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage: LAS files to messages, to daily tables, to the view and its statistics."""
     folder = scratch_folder(spark, "las_to_statistics")
     unpack_files(inputs.las_files(spark, data_dir), f"{folder}/las")
-    raw, enriched = f"{unique_name('logs')}.well_logs", f"{unique_name('petrophysics')}.petrophysics"
+    raw, enriched = scratch_table(RAW_TABLE), scratch_table(ENRICHED_TABLE)
     return run_all_stages(spark, f"{folder}/las", folder, raw, enriched)
 
 
@@ -271,7 +272,8 @@ MERGED_LOG_SQL = f"""
         QUALIFY row_number() OVER (PARTITION BY well_id, depth ORDER BY seq DESC) = 1),
     delivered AS (
         FROM {_NARROWED_SAMPLES} WHERE {present("depth")}
-        QUALIFY row_number() OVER (PARTITION BY well_id, depth ORDER BY {_LAST_DELIVERED_FIRST}) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY well_id, depth ORDER BY {_LAST_DELIVERED_FIRST}) = 1)
     SELECT well_id, {MEASURE_LIST}, 'kept' AS outcome, NULL::BIGINT AS file_id
     FROM streamed ANTI JOIN delivered USING (well_id, depth)
     UNION ALL

@@ -91,9 +91,11 @@ def gamma_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALIZED_GAMMA_SQL = f"""
     {WITH_LOG},
     per_well AS (
-        SELECT well_id, field_name, quantile_cont(dgrc, 0.05) AS w5, quantile_cont(dgrc, 0.95) AS w95
+        SELECT well_id, field_name,
+               quantile_cont(dgrc, 0.05) AS w5, quantile_cont(dgrc, 0.95) AS w95
         FROM log JOIN wells USING (well_id) WHERE dgrc > 0 GROUP BY ALL),
-    per_field AS (SELECT field_name, median(w5) AS f5, median(w95) AS f95 FROM per_well GROUP BY ALL)
+    per_field AS (
+        SELECT field_name, median(w5) AS f5, median(w95) AS f95 FROM per_well GROUP BY ALL)
     SELECT well_id, depth, dgrc,
            f5 + (dgrc - w5) * (f95 - f5) / nullif(w95 - w5, 0) AS dgrc_normalized
     FROM log LEFT JOIN per_well USING (well_id) LEFT JOIN per_field USING (field_name)

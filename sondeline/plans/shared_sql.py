@@ -52,7 +52,8 @@ def stripped(text: str) -> str:
 
 
 def is_number(token: str) -> str:
-    return rf"regexp_full_match(lower({token}), '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)')"
+    number = r"[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)"
+    return f"regexp_full_match(lower({token}), '{number}')"
 
 
 SPACES = r"\t\n\v\f\r\x85\pZ"

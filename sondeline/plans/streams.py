@@ -20,7 +20,13 @@ from sondeline.plans.shared_sql import (
 from sondeline.schema import CURVES
 from sondeline.sources.las_folder import unpack_files, watch_folder
 from sondeline.sources.tables import read_table
-from sondeline.streaming.consumer import LasFolderLoader, TopicConsumer
+from sondeline.streaming.consumer import (
+    ENRICHED_TABLE,
+    LAS_TABLE,
+    RAW_TABLE,
+    LasFolderLoader,
+    TopicConsumer,
+)
 from sondeline.streaming.delivery import ResendFilter, StoreLatency, sent_and_stored
 from sondeline.streaming.job import StreamJob
 from sondeline.streaming.live_view import LiveStatistics, LiveView
@@ -42,7 +48,7 @@ from sondeline.streaming.replay import (
     waves_by_offset,
     waves_by_time,
 )
-from sondeline.workspace import scratch_folder, unique_name
+from sondeline.workspace import scratch_folder, scratch_table
 
 
 def _sample_waves(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
@@ -59,7 +65,7 @@ def _replay_messages(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def _new_table_names() -> tuple[str, str]:
-    return f"{unique_name('logs')}.well_logs", f"{unique_name('petrophysics')}.petrophysics"
+    return scratch_table(RAW_TABLE), scratch_table(ENRICHED_TABLE)
 
 
 def topic_to_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,8 @@ def consumer_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_TALLY_SQL = f"""
     {WITH_MESSAGES}
     SELECT ingest_date, msg_partition, count(*) AS raw_rows, count(*) AS enriched_rows,
-           count(*) AS distinct_offsets, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset
+           count(*) AS distinct_offsets,
+           min(msg_offset) AS min_offset, max(msg_offset) AS max_offset
     FROM messages GROUP BY ALL
 """
 
@@ -94,7 +101,7 @@ def stream_las_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Replay(spark, f"{folder}/landing")
     deliveries = waves_by_time(inputs.las_files(spark, data_dir), "delivered_at")
     unpack_files(deliveries, landing.pending.path, "wave")
-    loader = LasFolderLoader(spark, folder, f"{unique_name('logs')}.las_samples")
+    loader = LasFolderLoader(spark, folder, scratch_table(LAS_TABLE))
     return run_waves(loader, watch_folder(spark, landing.live.path), landing)
 
 
@@ -243,7 +250,8 @@ DEPTH_BIN_STATISTICS_SQL = f"""
         SELECT DISTINCT well_id, seq, depth, {each(_READING, ["r15p", "r09p", "r39p"])}
         FROM log_samples WHERE depth BETWEEN 7500 AND 11000 AND NOT isnan(depth))
     SELECT well_id, 10 * floor(depth / 10) AS bin_top, count(*) AS arrivals,
-           count(phi) AS phi_values, avg(phi) AS mean_phi, count(sw) AS sw_values, avg(sw) AS mean_sw
+           count(phi) AS phi_values, avg(phi) AS mean_phi,
+           count(sw) AS sw_values, avg(sw) AS mean_sw
     FROM (SELECT *, {FORMULAS} FROM arrivals) GROUP BY ALL
 """
 

@@ -30,10 +30,11 @@ STATISTICS_PANEL_SQL = f"""
         SELECT well_id, curve,
                unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']) AS statistic,
                unnest([n, mean, std, min_value, p25, p50, p75, max_value]) AS figure
-        FROM ({statistics_of("view_rows")}))
+        FROM ({statistics_of("view_rows")})),
+    texts AS (SELECT *, printf('%.2f', if(figure = 0, 0, figure)) AS text FROM cells)
     SELECT well_id, statistic,
-           {each("max(printf('%.2f', if(figure = 0, 0, figure))) FILTER (curve = '{c}') AS {c}", ENRICHED)}
-    FROM cells GROUP BY ALL
+           {each("max(text) FILTER (curve = '{c}') AS {c}", ENRICHED)}
+    FROM texts GROUP BY ALL
 """
 
 
@@ -92,7 +93,7 @@ CROSSPLOT_SQL = f"""
 
 
 def curve_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of plotted curves correlated in every well, to spot faulty or redundant sensors."""
+    """Each pair of plotted curves correlated in each well, to spot faulty or redundant sensors."""
     return statistics.curve_correlations(inputs.log(spark, data_dir))
 
 

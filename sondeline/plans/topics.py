@@ -25,7 +25,8 @@ QUARANTINED_MESSAGES_SQL = f"""
         FROM decoded)
     SELECT msg_partition, msg_offset,
            CASE WHEN value_bytes = 0 THEN 'empty' WHEN object IS NULL THEN 'not_object'
-                WHEN failing <> '' THEN 'bad_fields' WHEN msg_key IS NULL THEN 'no_key' END AS reason,
+                WHEN failing <> '' THEN 'bad_fields' WHEN msg_key IS NULL THEN 'no_key'
+                END AS reason,
            if(reason = 'bad_fields', failing, NULL) AS bad_fields, value_bytes
     FROM checked WHERE reason IS NOT NULL
 """
@@ -41,7 +42,8 @@ SCHEMA_DRIFT_SQL = f"""
     fields AS (
         SELECT ingest_date AS msg_date, msg_key, field.key AS json_field,
                CASE WHEN field.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
-                    WHEN field.type = 'VARCHAR' THEN 'string' ELSE lower(field.type) END AS json_type
+                    WHEN field.type = 'VARCHAR' THEN 'string'
+                    ELSE lower(field.type) END AS json_type
         FROM messages, json_each(object) field
         QUALIFY field.id = max(field.id) OVER (PARTITION BY msg_partition, msg_offset, field.key))
     SELECT msg_date, json_field, json_type, count(*) AS messages, count(DISTINCT msg_key) AS wells,

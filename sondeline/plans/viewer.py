@@ -11,7 +11,7 @@ from sondeline.sources.tables import read_table
 
 
 def curve_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth series drawn in the five tracks, without the curves that a well has no reading of."""
+    """The depth series drawn in the five tracks, without a well's wholly missing curves."""
     return tracks.curve_tracks(inputs.view(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
@@ -38,7 +38,8 @@ TRACK_LAYOUT_SQL = f"""
                           coalesce(line_style, 'solid') AS line_style)
         FROM curve_catalog),
     titled AS (
-        SELECT *, first(descr) OVER (PARTITION BY track_no ORDER BY track_slot, curve) AS track_title
+        SELECT *,
+               first(descr) OVER (PARTITION BY track_no ORDER BY track_slot, curve) AS track_title
         FROM defaults),
     counts AS (
         SELECT well_id, curve, count(value) AS points
@@ -53,7 +54,7 @@ TRACK_LAYOUT_SQL = f"""
 
 
 def curve_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of each plotted curve, so that no line is drawn through missing readings."""
+    """The unbroken runs of each plotted curve, so that no line crosses missing readings."""
     return tracks.curve_segments(inputs.view(spark, data_dir))
 
 

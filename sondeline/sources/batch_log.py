@@ -34,4 +34,5 @@ class BatchLog:
         nothing = empty_table(self.spark, self._schema)
         if not self._folder.names():
             return nothing
-        return self.spark.read.schema(self._schema).parquet(self._folder.path).select(nothing.columns)
+        rows = self.spark.read.schema(self._schema).parquet(self._folder.path)
+        return rows.select(nothing.columns)

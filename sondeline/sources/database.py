@@ -1,4 +1,4 @@
-"""A relational database reached over JDBC, such as PostgreSQL. Its jar must be on the class path."""
+"""A relational database such as PostgreSQL, whose JDBC jar must be on the class path."""
 
 import logging
 from collections.abc import Iterator, Mapping
@@ -9,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sondeline.workspace import is_local, scratch_folder
+from sondeline.sources.files import Folder
+from sondeline.workspace import is_local, scratch_folder, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +21,8 @@ CONNECT_PAUSE_SECONDS = 5.0
 
 _WRITE_ATTEMPTS = 3
 _INSERT_BATCH = 10_000
+_ROWS_PER_CONNECTION = 25_000
+_CONNECTIONS_PER_TABLE = 8
 _COLUMN_TYPES = {"string": "VARCHAR(1024)", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
 
 
@@ -102,9 +105,12 @@ class Database:
         """Make ``rows``, which number ``row_count``, the content of an existing table.
 
         Each task inserts in one transaction. If an executor is lost just after it commits, Spark
-        runs its task again and rows repeat, so the count is checked and the load redone if it is off.
+        runs its task again and rows repeat. So the count is checked, and a wrong load is redone.
         """
         options = {"batchsize": str(_INSERT_BATCH), **self._properties}
+        most = int(options.get("numPartitions", _CONNECTIONS_PER_TABLE))
+        connections = min(row_count // _ROWS_PER_CONNECTION + 1, most)
+        rows = rows.repartition(connections) if connections > 1 else rows
         stored = self.count(table)
         for _ in range(_WRITE_ATTEMPTS):
             if stored:
@@ -145,6 +151,8 @@ def configured_database(spark: SparkSession, url: str | None = None) -> Database
         return Database(spark, url or configured_url, settings)
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-    folder = scratch_folder(spark, "embedded_database").removeprefix("file:")
+    scheme, _, folder = Folder(spark, scratch_folder(spark, "database")).uri.partition(":")
+    if scheme != "file":
+        return Database(spark, f"jdbc:derby:memory:{unique_name('wells')};create=true")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/wells;create=true")

@@ -37,7 +37,7 @@ class Folder:
         self._system.mkdirs(self._handle)
 
     def names(self) -> list[str]:
-        """The sorted names of the entries that Spark does not hide; none if the folder is absent."""
+        """The sorted names of the entries that Spark does not hide. An absent folder has none."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))

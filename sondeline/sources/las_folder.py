@@ -57,7 +57,7 @@ _EMPTY = "~"
 
 
 def _label(well_id: Column) -> Column:
-    """The id in characters that every file system and URI takes: URL encoding with ``~`` for ``%``."""
+    """The id in characters that any file system and URI takes: URL-encoded, ``~`` for ``%``."""
     encoded = F.translate(F.replace(F.url_encode(well_id), F.lit("*"), F.lit("%2A")), "%", "~")
     return F.when(well_id == "", _EMPTY).otherwise(encoded)
 
@@ -71,10 +71,11 @@ def _identity(path: Column, modified_at: Column) -> list[Column]:
         .when(label == _EMPTY, "")
         .otherwise(F.coalesce(F.try_url_decode(F.translate(label, "~", "%")), label))
     )
+    delivered_at = F.timestamp_micros(micros.try_cast("bigint"))
     return [
         F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
         well_id.alias("well_id"),
-        F.coalesce(F.timestamp_micros(micros.try_cast("bigint")), modified_at).alias("delivered_at"),
+        F.coalesce(delivered_at, modified_at).alias("delivered_at"),
     ]
 
 
@@ -83,7 +84,7 @@ def _text_lines(reader, folder: str) -> DataFrame:
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "_metadata.file_modification_time AS modified_at",
-        "value",
+        "value AS line",
     )
 
 
@@ -121,7 +122,7 @@ def number_data_lines(text: DataFrame) -> DataFrame:
     come from one summary row per split.
     """
     lines = materialize(
-        text.select("path", "split", "modified_at", once(las_text.strip(F.col("value"))).alias("line"))
+        text.withColumn("line", once(las_text.strip(F.col("line"))))
         .where("line <> '' AND NOT startswith(line, '#')")
         .withColumn("place", F.monotonically_increasing_id())
     )

@@ -20,7 +20,7 @@ _PUBLICATION = "publication-"
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. The folder may hold other topics too, as a broker dump does."""
+    """A topic kept as Parquet files. Like a broker dump, the folder may hold other topics too."""
 
     def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC):
         self.spark = spark
@@ -113,7 +113,7 @@ def open_topic(spark: SparkSession, address: str, name: str = DEFAULT_TOPIC) ->
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rename the Kafka source's columns to ``RECORD_SCHEMA``. Of a repeated header the first counts."""
+    """The Kafka source's columns as ``RECORD_SCHEMA``. Of a repeated header the first counts."""
     names = "array_distinct(headers.key)"
     values = f"transform({names}, k -> string(headers[array_position(headers.key, k) - 1].value))"
     return rows.selectExpr(

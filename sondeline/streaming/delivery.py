@@ -1,16 +1,16 @@
 """Watching messages on their way from the topic to the store.
 
-Neither job may forget a row, because its counterpart can arrive however late. So what they have seen
-is kept by day in a table rather than in the state store, and a batch reads only the days it touches.
+Neither job may forget a row, because its counterpart can arrive however late. So what they saw is
+kept by day in a table rather than in the state store, and a batch reads only the days it touches.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.functions.clock import micros, time_slot, utc_date
-from sondeline.operators.groups import attach
+from sondeline.operators.groups import attach, first_rows
 from sondeline.operators.messages import decode, with_well_id
 from sondeline.operators.view import located
 from sondeline.sources.batch_log import BatchLog
@@ -36,7 +36,7 @@ class ResendFilter(LoggingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Hashing key and value apart keeps them from running together, and null apart from empty.
-        parts = " || ".join(f"coalesce(sha2({name}, 256), '-')" for name in ("msg_key", "msg_value"))
+        parts = "nvl(sha2(msg_key, 256), '-') || nvl(sha2(msg_value, 256), '-')"
         return with_well_id(stream).select(
             "msg_partition",
             "msg_offset",
@@ -53,9 +53,7 @@ class ResendFilter(LoggingJob):
         seen = self.output.read().where(
             (F.col("batch_id") < batch_id) & F.col("ingest_date").isin(_days(batch))
         )
-        # Spark applies this limit in every task before the shuffle, so a flood of copies stays there.
-        copy_no = F.row_number().over(Window.partitionBy(*copies).orderBy("msg_offset"))
-        firsts = batch.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+        firsts = first_rows(batch, copies, ["msg_offset"]).drop("rank_no")
         unseen = firsts.join(seen, copies, "left_anti")
         self.output.put(unseen.hint("rebalance", "ingest_date"), batch_id)
 

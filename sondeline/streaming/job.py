@@ -36,7 +36,7 @@ class StreamJob(ABC):
         """The job's output as it stands, read from storage."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 second"``, or without one until input runs out."""
+        """Run batches at an interval such as ``"1 second"``, or else until the input runs out."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.prepare(stream)

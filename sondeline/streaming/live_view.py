@@ -59,8 +59,9 @@ class LiveStatistics(LiveView):
         super().process(batch, batch_id)
         wells = materialize(batch.select("well_id").distinct())
         top, base = (int(depth // BAND_METRES) * BAND_METRES for depth in self.window)
-        bands = wells.withColumn("depth", F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))"))
-        logs = look_up(self.view.read(self.view.partitions_of(bands)), wells, ["well_id"], "left_semi")
+        band_tops = F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))")
+        buckets = self.view.partitions_of(wells.withColumn("depth", band_tops))
+        logs = look_up(self.view.read(buckets), wells, ["well_id"], "left_semi")
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
             untouched = stored.join(touched, "well_id", "left_anti")

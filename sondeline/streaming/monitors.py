@@ -1,7 +1,7 @@
 """Running aggregates and alerts that keep their state in Spark's state store.
 
 A rig can be offline for days and then send its backlog, so by default no row is too late, and the
-state is never expired. The monitors by time take a ``max_lateness`` that trades that for bounded state.
+state is never expired. Setting ``max_lateness`` trades that for bounded state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,11 @@ from sondeline.operators.view import clean_readings, located
 from sondeline.schema import CURVES, DERIVED, MEASURES, VIEW_WINDOW, DepthWindow
 from sondeline.streaming.job import LoggingJob
 
+# Repeated rows share their time too. Including it lets a watermark expire them from the state.
+_ARRIVAL = ["well_id", "seq", "ingested_at"]
 
-class _WindowedMonitor(LoggingJob):
+
+class _Monitor(LoggingJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
@@ -26,7 +29,7 @@ class _WindowedMonitor(LoggingJob):
         return stream.withWatermark(time, self.max_lateness) if self.max_lateness else stream
 
 
-class FeedHealth(_WindowedMonitor):
+class FeedHealth(_Monitor):
     """From messages: each well's volume, unreadable messages and depth range per clock hour."""
 
     key = ("well_id", "hour_start")
@@ -51,7 +54,7 @@ class FeedHealth(_WindowedMonitor):
         )
 
 
-class DrillingRate(_WindowedMonitor):
+class DrillingRate(_Monitor):
     """From samples: each well's rate of penetration over an hour that slides by 15 minutes."""
 
     key = ("well_id", "window_start")
@@ -77,10 +80,9 @@ class DrillingRate(_WindowedMonitor):
         )
 
 
-class DepthBinStatistics(LoggingJob):
+class DepthBinStatistics(_Monitor):
     """From samples: mean porosity and water saturation per depth bin. Repeated rows count once."""
 
-    output_mode = "update"
     key = ("well_id", "bin_top")
     schema = (
         "well_id string, bin_top double, arrivals bigint, phi_values bigint, mean_phi double, "
@@ -91,10 +93,11 @@ class DepthBinStatistics(LoggingJob):
         self,
         spark: SparkSession,
         folder: str,
+        max_lateness: str | None = None,
         bin_metres: float = 10.0,
         window: DepthWindow = VIEW_WINDOW,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, max_lateness)
         self.bin_metres = float(bin_metres)
         self.window = window
 
@@ -106,15 +109,15 @@ class DepthBinStatistics(LoggingJob):
             for figure in (F.count(name).alias(f"{name}_values"), F.avg(name).alias(f"mean_{name}"))
         ]
         return (
-            clean_readings(located(stream, self.window))
-            .select("well_id", "seq", bin_top.alias("bin_top"), *DERIVED)
-            .dropDuplicates(["well_id", "seq"])
+            clean_readings(located(self._watermarked(stream, "ingested_at"), self.window))
+            .select(*_ARRIVAL, bin_top.alias("bin_top"), *DERIVED)
+            .dropDuplicates(_ARRIVAL)
             .groupBy("well_id", "bin_top")
             .agg(F.count("*").alias("arrivals"), *figures)
         )
 
 
-class OffScaleAlerts(LoggingJob):
+class OffScaleAlerts(_Monitor):
     """From samples: one alert for each reading that lies outside its curve's chart axis."""
 
     schema = (
@@ -122,15 +125,23 @@ class OffScaleAlerts(LoggingJob):
         "axis_limit double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, axes: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        axes: DataFrame,
+        max_lateness: str | None = None,
+    ):
+        super().__init__(spark, folder, max_lateness)
         self._ranges = curve_styles(catalog, axes).select("curve", "axis_lo", "axis_hi")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Repeats are dropped last, so that the state remembers alerts and not every reading.
         return (
-            stream.withColumns({name: reading(name) for name in MEASURES})
-            .unpivot(["well_id", "seq", "depth"], list(CURVES), "curve", "reading")
+            self._watermarked(stream, "ingested_at")
+            .withColumns({name: reading(name) for name in MEASURES})
+            .unpivot([*_ARRIVAL, "depth"], list(CURVES), "curve", "reading")
             .join(F.broadcast(self._ranges), "curve")
             .where("reading < axis_lo OR reading > axis_hi")
             .selectExpr(
@@ -138,5 +149,6 @@ class OffScaleAlerts(LoggingJob):
                 "IF(reading < axis_lo, 'low', 'high') AS side",
                 "IF(reading < axis_lo, axis_lo, axis_hi) AS axis_limit",
             )
-            .dropDuplicates(["well_id", "seq", "curve"])
+            .dropDuplicates([*_ARRIVAL, "curve"])
+            .drop("ingested_at")
         )

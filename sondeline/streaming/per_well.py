@@ -9,6 +9,7 @@ and is written last, so a batch that Spark repeats is either redone from the old
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,11 @@ class _PerWellJob(StreamJob):
 
     @abstractmethod
     def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's output and return the new state of the wells in ``state`` or ``batch``."""
+        """Write the batch's output, and return the new state of the wells in either input."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.current.label != batch_id:
-            self.state.merge(batch, lambda state, rows: self.advance(state, rows, batch_id), batch_id)
+            self.state.merge(batch, partial(self.advance, batch_id=batch_id), batch_id)
 
 
 class DepthTail(_PerWellJob, LoggingJob):
@@ -115,7 +116,9 @@ class SensorOutages(_PerWellJob, LoggingJob):
     """
 
     key = ("well_id", "curve", "first_seq")
-    _run = "well_id string, curve string, first_seq bigint, started_at timestamp, missed_rows bigint"
+    _run = (
+        "well_id string, curve string, first_seq bigint, started_at timestamp, missed_rows bigint"
+    )
     schema = f"{_run}, recovered_at timestamp"
     state_schema = f"{_run}, counted struct<ingested_at: timestamp, seq: bigint>"
 
@@ -164,7 +167,7 @@ class SensorOutages(_PerWellJob, LoggingJob):
         )
         cells = {"missed": "{c}", "recovery": "recovery_{c}"}
         return (
-            stack(rows.rows, ["well_id", "ingested_at", "seq", "counted", "is_new"], self.curves, cells)
+            stack(rows.rows, new_rows.columns, self.curves, cells)
             .where("missed > 0")
             .groupBy("well_id", "curve", "recovery")
             .agg(

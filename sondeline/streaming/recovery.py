@@ -1,4 +1,4 @@
-"""A restart drill, to prove on a deployment's own storage that a crash loses and repeats nothing."""
+"""A restart drill, to prove on a site's own storage that a crash loses and repeats nothing."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame

@@ -27,7 +27,7 @@ def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def waves_by_time(rows: DataFrame, time: str, waves: int = WAVES) -> DataFrame:
-    """Add ``wave``, which cuts the table's time span into equal parts. Equal times stay together."""
+    """Add ``wave``, which cuts the time span into equal parts. Equal times stay together."""
     instant = F.unix_micros(time)
     first, last = (end or 0 for end in rows.agg(F.min(instant), F.max(instant)).first())
     return rows.withColumn("wave", F.floor((instant - first) / (last - first + 1) * waves))
@@ -44,7 +44,7 @@ def waves_by_offset(messages: DataFrame, waves: int = WAVES) -> DataFrame:
 
 
 class Replay:
-    """Waves of files that wait in ``pending`` and move one by one to ``live``, where a stream looks.
+    """Waves of files that wait in ``pending`` and move in turn to ``live``, where a stream looks.
 
     The two folders are the only state, so a replay that is opened again sends no wave twice.
     """
@@ -78,7 +78,7 @@ class Replay:
 
 
 def run_waves(job: StreamJob, stream: DataFrame, *replays: Replay) -> DataFrame:
-    """Release the replays' waves side by side, restarting the job for each, and return its result."""
+    """Release the replays' waves side by side, restart the job for each, and return its result."""
     while sum(replay.release() for replay in replays):
         job.run(stream)
     return job.result()

@@ -34,6 +34,12 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+def scratch_table(name: str) -> str:
+    """The table name ``namespace.table``, moved to a namespace that no other run uses."""
+    namespace, _, table = name.rpartition(".")
+    return f"{unique_name(namespace)}.{table}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder inside the shared one and return its path."""
     folder = Folder(spark, shared_folder(spark)) / unique_name(purpose)

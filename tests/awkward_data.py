@@ -85,13 +85,15 @@ def _feed(chance: random.Random, well_id: str, depths: list[float | None]) -> li
     rows, time, seq, faults = [], START, chance.choice([-5, 0, 2**40]), {}
     for depth in depths:
         seq += chance.choice([1, 1, 1, 3])
-        time += timedelta(seconds=chance.choices([0, 7, 90, 1800, 150_000], [30, 40, 28, 2, 0.1])[0])
+        [pause] = chance.choices([0, 7, 90, 1800, 150_000], [30, 40, 28, 2, 0.1])
+        time += timedelta(seconds=pause)
         place = depth if depth is not None and abs(depth) < 1e6 else 0
         level = 1 + 0.4 * sin(place / 7) + 0.2 * sin(place / 1.3)
         row = {c: usual * level * chance.uniform(0.9, 1.1) for c, usual in _USUAL.items()}
         row |= {c: chance.choice(_ODD_VALUES) for c in CURVES if chance.random() < 0.04}
         if chance.random() < 0.02:
-            faults[chance.choice(CURVES)] = (chance.choice(_ODD_VALUES), seq + chance.choice([14, 300]))
+            fault = (chance.choice(_ODD_VALUES), seq + chance.choice([14, 300]))
+            faults[chance.choice(CURVES)] = fault
         row |= {curve: value for curve, (value, until) in faults.items() if seq < until}
         if chance.random() < 0.02:
             row |= {"r09p": 2.0, "r39p": -2.0}
@@ -196,7 +198,8 @@ def _las_files(chance: random.Random, samples: list[dict]) -> list[dict]:
         f"8304 {twelve} 0 # note",
         f"8305\u2028{twelve}\x85 1\x0c",
         *(f"83{i}9 {twelve} {t}" for i, t in enumerate("1d 0x1p3 1_0 . 1e ٣ ınf 1,5 --1".split())),
-        *(f"84{i}9 {twelve} {t}" for i, t in enumerate("nan -NaN +INF -Infinity +2. .5 1E39".split())),
+        *(f"84{i}9 {twelve} {t}" for i, t in enumerate("nan -NaN +INF -Infinity".split())),
+        *(f"85{i}9 {twelve} {t}" for i, t in enumerate("+2. .5 1E39".split())),
         *(f"{depth} 1 {twelve}" for depth in ("nan", "inf", "-999.25", "-999.25001", "1e39", "-0")),
     ]
     texts = [
@@ -209,10 +212,12 @@ def _las_files(chance: random.Random, samples: list[dict]) -> list[dict]:
         "X.Y 1 : before any section\n~w\n time .hh:mm 01:59:00 : Start: of run\n.:\nno dot: here\n"
         "colon: before.dot\n#A.B : c\n\nå.°C\u00a0 5 \u2028 6 :\n~\nA.B : c\n~O\nA.B : c\n~P.x:\n"
         "a.b.c:d\n~A",
-        "~W\nNULLS. 5 :\n null . -9999.00 : x\nNULL. 1 :\n~Curves\n#X.\nTNPS\n\nDept.M\ntnps.\nROP.\n"
-        "~C\nDGRC.\n~A\n1 8000 3 4\n-9999 8000.5 3 4\n-999.25 -9999.0 3 4\n1 2 3\n1 2 3 4 5\n1 2 3 x",
+        "~W\nNULLS. 5 :\n null . -9999.00 : x\nNULL. 1 :\n"
+        "~Curves\n#X.\nTNPS\n\nDept.M\ntnps.\nROP.\n~C\nDGRC.\n"
+        "~A\n1 8000 3 4\n-9999 8000.5 3 4\n-999.25 -9999.0 3 4\n1 2 3\n1 2 3 4 5\n1 2 3 x",
         f"~W\nNULL. none :\n~C\n{curves}\nROP.\n~A\n8000 -999.25 {twelve} 1",
-        f"~V\nWRAP. YES : y\n~A\n8000\n1 {twelve} 8001\n# c\n\nx\n{twelve}\n8002 3\n{twelve} 8003 4",
+        f"~V\nWRAP. YES : y\n~A\n8000\n1 {twelve} 8001\n# c\n\nx\n{twelve}\n"
+        f"8002 3\n{twelve} 8003 4",
         f"~V\nWRAP. NO : YES\n~A\n8000\n1 {twelve}",
         span(100, 200),
         span(100, 200).replace(" ", " \t").replace("\n", " \r\n#\r\n"),

@@ -44,7 +44,7 @@ def las_files(spark: SparkSession, *texts: str) -> DataFrame:
 
 
 def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
-    """Some columns or SQL expressions as tuples, or one as plain values, sorted or ordered ``by``."""
+    """Columns or SQL expressions as tuples, or one as plain values; sorted, or ordered ``by``."""
     chosen = rows.orderBy(by).selectExpr(*columns) if by else rows.selectExpr(*columns)
     found = [tuple(row) if len(columns) > 1 else row[0] for row in chosen.collect()]
     return found if by else sorted(found)

@@ -24,7 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _plain(table: pa.Table) -> pa.Table:
     """The table with timestamps as microseconds, so that time zones cannot matter."""
-    fields = [(f.name, pa.int64() if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    is_time = pa.types.is_timestamp
+    fields = [(f.name, pa.int64() if is_time(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
 
 

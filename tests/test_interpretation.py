@@ -36,7 +36,7 @@ def _binned(data_dir: str, metres: int) -> dict[str, pd.DataFrame]:
     return dict(list(run_sql(bins, data_dir).to_pandas().groupby("well_id")))
 
 
-def _beds_by_trying_every_cut(tops: np.ndarray, gammas: np.ndarray) -> list[tuple]:
+def _beds_by_hand(tops: np.ndarray, gammas: np.ndarray) -> list[tuple]:
     def cost(part: np.ndarray) -> float:
         return np.square(part - part.mean()).sum()
 
@@ -44,8 +44,8 @@ def _beds_by_trying_every_cut(tops: np.ndarray, gammas: np.ndarray) -> list[tupl
     remaining, cut = min(cuts, default=(inf, 0))
     if cost(gammas) - remaining <= 1000:
         return [(tops[0], tops[-1] + 1, len(gammas), gammas.mean())]
-    above = _beds_by_trying_every_cut(tops[:cut], gammas[:cut])
-    return above + _beds_by_trying_every_cut(tops[cut:], gammas[cut:])
+    above = _beds_by_hand(tops[:cut], gammas[:cut])
+    return above + _beds_by_hand(tops[cut:], gammas[cut:])
 
 
 @pytest.mark.parametrize("task_bins", [400, 100_000])
@@ -54,7 +54,7 @@ def test_beds_are_those_of_binary_segmentation(spark, data_dir, task_bins):
     expected = [
         (well_id, number, *bed[:-1], pytest.approx(bed[-1]))
         for well_id, bins in sorted(_binned(data_dir, 1).items())
-        for number, bed in enumerate(_beds_by_trying_every_cut(bins.top.values, bins.gamma.values), 1)
+        for number, bed in enumerate(_beds_by_hand(bins.top.values, bins.gamma.values), 1)
     ]
     assert values(beds, *beds.columns) == expected
 
@@ -146,7 +146,7 @@ def test_crowded_cells_still_give_the_exact_neighbours(spark):
     ]
     places = {f"w{number:03}": spot for number, spot in enumerate(spots)}
     logged = set(chance.sample(sorted(places), 150))
-    rows = (dict(well_id=name, east_m=east, north_m=north) for name, (east, north) in places.items())
+    rows = (dict(well_id=name, east_m=x, north_m=y) for name, (x, y) in places.items())
     wells = table(spark, "wells", rows)
 
     found = nearest_wells(wells, wells.where(wells.well_id.isin(logged)), 3, 5000, cell_capacity=6)

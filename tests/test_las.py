@@ -55,7 +55,8 @@ def test_a_file_without_a_marker_is_all_data(spark):
 
 
 def test_very_long_lines_and_headers_are_read_whole(spark):
-    files = las_files(spark, "x\n" * 200_000 + "~A\n" + "1 " * 200_000 + "\n" + "1 " * 200_000 + "x")
+    header, line = "x\n" * 200_000, "1 " * 200_000
+    files = las_files(spark, f"{header}~A\n{line}\n{line}x")
     assert values(ingest_counts(files), "data_lines", "samples", "not_numeric") == [(2, 1, 1)]
 
 
@@ -79,7 +80,8 @@ def test_a_dropped_file_is_known_by_its_name_and_time(spark, tmp_path):
     for path in paths:
         os.utime(path, (NOON.timestamp(),) * 2)
 
-    files = read_data_lines(spark, str(tmp_path)).groupBy("file_id", "well_id", "delivered_at").count()
+    lines = read_data_lines(spark, str(tmp_path))
+    files = lines.groupBy("file_id", "well_id", "delivered_at").count()
     assert values(files, "well_id", "unix_seconds(delivered_at)", "count") == [
         (well_id, NOON.timestamp(), 9) for well_id in ("100%", "15-9 F+1.a", "packed")
     ]

@@ -40,7 +40,8 @@ def test_every_message_gives_exactly_one_row(spark):
 
 
 def test_formulas_see_the_value_narrowed_to_32_bits(spark):
-    sent = messages(spark, [dict(msg_value=b'{"r15p":2.65}'), dict(msg_value=b'{"r15p":-999.25001}')])
+    texts = [b'{"r15p":2.65}', b'{"r15p":-999.25001}']
+    sent = messages(spark, (dict(msg_value=text) for text in texts))
     assert values(enrich(decode(sent)), "phi", by="msg_offset") == [-3.5987710145235496e-08, None]
 
 
@@ -69,11 +70,12 @@ def test_offsets_follow_line_order_and_continue_across_publications(spark, tmp_p
         published = publish_las_folder(spark, f"{tmp_path}/{name}", topic)
         assert published == Published(data_lines=len(depths) + 1, messages=len(depths))
 
-    assert values(decode(topic.read()), "depth", by="msg_offset") == [*range(9000, 3000, -1), 0, 1, 2]
+    received = values(decode(topic.read()), "depth", by="msg_offset")
+    assert received == [*range(9000, 3000, -1), 0, 1, 2]
     assert published_samples(FolderTopic(spark, topic.path, "another")).count() == 0
 
 
-@pytest.mark.parametrize(("address", "kind"), [("kafka://a:1,b:2", KafkaTopic), ("/x", FolderTopic)])
+@pytest.mark.parametrize(("address", "kind"), [("kafka://a:1", KafkaTopic), ("/x", FolderTopic)])
 def test_the_address_decides_the_kind_of_topic(spark, address, kind):
     assert isinstance(open_topic(spark, address), kind)
 

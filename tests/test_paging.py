@@ -44,7 +44,8 @@ def test_polls_are_answered_from_their_own_day(spark):
         ),
     )
     served = serve_requests(by_day(_at(spark, 1, 2, 2, 2, 3, nan)), requests, page_size=2)
-    assert values(served, "page_rows", "first_depth", "new_cursor", "rows_left", by="request_id") == [
+    columns = ["page_rows", "first_depth", "new_cursor", "rows_left"]
+    assert values(served, *columns, by="request_id") == [
         (2, 1, 2, 3),
         (2, 2, 2, 2),
         (1, 3, 3, 0),
@@ -71,5 +72,5 @@ def test_walking_in_stretches_equals_walking_page_by_page(spark, page_size, stre
     }
     rows = samples(spark, (dict(well_id=w, depth=d) for w, depths in wells.items() for d in depths))
     walked = page_walk(rows, page_size, stretch_depths)
-    expected = [(w, *page) for w, depths in wells.items() for page in _walk_by_hand(depths, page_size)]
+    expected = [(name, *page) for name in wells for page in _walk_by_hand(wells[name], page_size)]
     assert values(walked, *walked.columns) == expected

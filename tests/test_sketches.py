@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from sondeline.operators.sketches import frequent_readings
+from sondeline.operators.sketches import approx_distinct_depths, frequent_readings
 from sondeline.plans import summaries
 from sondeline.schema import CURVES, NO_READING, PLOTTED_CURVES
+from tests.builders import values
 
 
 def _samples(data_dir: str) -> pd.DataFrame:
@@ -51,6 +52,16 @@ def test_distinct_depths_are_within_five_percent(spark, data_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_distinct_depths_do_not_change_with_repeats_or_row_order(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(
+        "'w' AS well_id", "double(id) AS depth", "timestamp_seconds(id * 5) AS ingested_at"
+    )
+    variants = [rows, rows.union(rows).repartition(5), rows.sortWithinPartitions(-rows.depth)]
+    columns = ["depths_today", "depths_to_date"]
+    estimates = [values(approx_distinct_depths(variant), *columns) for variant in variants]
+    assert estimates[0] == estimates[1] == estimates[2]
+
+
 def test_all_frequent_values_are_found_and_no_rare_one(spark, data_dir):
     samples = _samples(data_dir)
     found = summaries.approx_frequent_readings(spark, data_dir).collect()

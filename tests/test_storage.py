@@ -130,7 +130,7 @@ def test_history_reproduces_past_views_and_takes_each_day_once(spark, tmp_path):
     stored = history.table.read()
     assert values(stored, "version_no", "seq", "dgrc") == [(1, 1, 10), (2, 3, 20), (3, 4, 10)]
     moments = [later(seconds=-1), NOON, later(days=2), later(days=9)]
-    assert [values(as_of(stored, moment), "version_no") for moment in moments] == [[], [1], [2], [3]]
+    assert [values(as_of(stored, time), "version_no") for time in moments] == [[], [1], [2], [3]]
 
 
 def test_history_of_a_depth_with_very_many_rows(spark, awkward_dir):

@@ -42,7 +42,7 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def run_twice(spark, tmp_path):
-    """Run a job that dies just after storing a batch, then a new one, which gets that batch again."""
+    """Run a job that dies just after storing a batch, then a new one that gets the batch again."""
 
     def run(kind, stream, **settings):
         class Dying(kind):
@@ -179,9 +179,10 @@ def test_latency_is_found_whichever_side_comes_first(topic, store, run_twice):
     assert latencies() == [0, 3_600_000]
 
 
-def test_a_row_repeated_in_a_later_batch_counts_once(store, run_twice):
-    run_twice(DepthBinStatistics, store.add(dict(depth=8001)))
-    bins = run_twice(DepthBinStatistics, store.add(dict(depth=8001), dict(depth=8001)))
+@pytest.mark.parametrize("max_lateness", [None, "1 day"])
+def test_a_row_repeated_in_a_later_batch_counts_once(store, run_twice, max_lateness):
+    for batch in ([dict(depth=8001)], [dict(depth=8001), dict(depth=8001)]):
+        bins = run_twice(DepthBinStatistics, store.add(*batch), max_lateness=max_lateness)
     assert values(bins, "bin_top", "arrivals") == [(8000, 2)]
 
 
