@@ -85,3 +85,8 @@ def to_number(token: Column) -> Column:
     """The value of a token that is known to be a number."""
     # A signed 'nan' is the only number that the cast does not know.
     return F.coalesce(token.try_cast("double"), F.lit(float("nan")))
+
+
+def number_or_null(text: Column) -> Column:
+    """The value of stripped text if it is a number."""
+    return F.when(is_number(text), to_number(text))

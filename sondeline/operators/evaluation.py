@@ -1,5 +1,6 @@
 """Formation evaluation on clean logs: saturation, pay and rock physics."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -7,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.petrophysics import MATRIX_DENSITY
-from sondeline.functions.readings import clamp, is_positive, positive_reading, sql_double
+from sondeline.functions.readings import (
+    clamp,
+    is_positive,
+    positive_reading,
+    sql_double,
+    whole_part,
+)
 from sondeline.operators.conditioning import gamma_ranges
 from sondeline.operators.groups import look_up, with_register
 from sondeline.operators.series import (
@@ -138,19 +145,54 @@ def elastic_properties(log: DataFrame) -> DataFrame:
     )
 
 
-def sonic_travel_time(log: DataFrame) -> DataFrame:
+def sonic_travel_time(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two-way time in milliseconds from each well's first sonic reading, by the trapezoid rule.
 
     ``bridged_length`` tells how many metres of that were assumed across long steps.
     """
     step = "(depth - above.depth)"
     two_way = f"(btcs + above.btcs) * {step} / {sql_double(MICROMETRES_PER_FOOT / 1000)}"
+    sonic = log.where(is_positive("btcs")).select("well_id", "depth", "btcs", *keep)
     return (
-        Series.by_depth(log.where(is_positive("btcs")).select("well_id", "depth", "btcs"))
+        Series.by_depth(sonic)
         .scan(above=previous("struct(depth, btcs)"))
         .scan(
             two_way_ms=running_sum(two_way),
             bridged_length=running_sum(f"IF({step} > {sql_double(MAX_STEP)}, {step}, 0)"),
         )
-        .rows.select("well_id", "depth", "two_way_ms", "bridged_length")
+        .rows.select("well_id", "depth", "two_way_ms", "bridged_length", *keep)
+    )
+
+
+def synthetic_seismogram(log: DataFrame, sample_ms: int = 2, peak_hz: float = 30.0) -> DataFrame:
+    """The seismic trace that each well's rock would give, for tying the well to recorded traces.
+
+    Impedance is averaged per time sample. Each change between adjacent samples reflects a Ricker
+    wavelet, and the trace is their sum, which needs no ordering of the well.
+    """
+    impedance = F.try_divide(MICROMETRES_PER_FOOT * positive_reading("alcdlc"), "btcs")
+    rock = materialize(log.select("well_id", "depth", "btcs", impedance.alias("impedance")))
+    samples = (
+        sonic_travel_time(rock, ["impedance"])
+        .groupBy("well_id", whole_part(f"two_way_ms / {sample_ms}").alias("sample"))
+        .agg(F.avg("impedance").alias("impedance"))
+    )
+    # A sample lies below its own top and above the next one's.
+    sides = "stack(2, sample, 1, sample + 1, -1) AS (boundary, side)"
+    reflections = (
+        samples.selectExpr("well_id", "impedance", sides)
+        .groupBy("well_id", "boundary")
+        .agg(
+            F.count("impedance").alias("sides"),
+            F.expr("sum(side * impedance) / sum(impedance)").alias("reflectivity"),
+        )
+        .where("sides = 2")
+    )
+    # The wavelet has all but died away one period from its centre.
+    reach = math.ceil(1000 / peak_hz / sample_ms)
+    phase = f"pow(pi() * {sql_double(peak_hz)} * lag * {sample_ms} / 1000, 2)"
+    return (
+        reflections.withColumn("lag", F.expr(f"explode(sequence(-{reach}, {reach}))"))
+        .groupBy("well_id", F.expr(f"(boundary + lag) * {sample_ms}").alias("two_way_ms"))
+        .agg(F.expr(f"sum(reflectivity * (1 - 2 * {phase}) * exp(-{phase})) AS amplitude"))
     )

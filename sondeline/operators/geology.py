@@ -15,6 +15,8 @@ from sondeline.operators.series import (
     previous,
     with_margin,
 )
+from sondeline.operators.spatial import nearest_wells
+from sondeline.workspace import materialize
 
 # A plug further than this many metres from any log row is left unmatched.
 PLUG_REACH = 0.5
@@ -61,6 +63,31 @@ def formation_summary(log: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
+def prognose_tops(
+    wells: DataFrame, picks: DataFrame, offsets: int = 3, radius: float = 10_000.0
+) -> DataFrame:
+    """The depths at which wells without picks should meet each formation, from the nearest wells.
+
+    The tops of up to ``offsets`` picked wells in the same field are weighted by inverse squared
+    distance. Wells less than a metre apart count as a metre apart.
+    """
+    tops = materialize(current_tops(picks).select("well_id", "formation", "top_depth"))
+    in_fields = wells.where("field_name IS NOT NULL")
+    unpicked, picked = (in_fields.join(tops, "well_id", how) for how in ("left_anti", "left_semi"))
+    neighbours = nearest_wells(unpicked, picked, offsets, radius, ["field_name"])
+    return (
+        attach(neighbours, tops.withColumnRenamed("well_id", "offset_well_id"), ["offset_well_id"])
+        .withColumn("weight", F.expr("pow(greatest(distance_m, 1), -2)"))
+        .groupBy("well_id", "formation")
+        .agg(
+            F.expr("sum(weight * top_depth) / sum(weight)").alias("expected_depth"),
+            F.count("*").alias("offset_wells"),
+            F.min("distance_m").alias("nearest_m"),
+            F.expr("max(top_depth) - min(top_depth)").alias("disagreement"),
+        )
+    )
+
+
 def with_nearest_row(
     plugs: DataFrame, log: DataFrame, columns: Sequence[str], reach: float = PLUG_REACH
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sondeline.functions import las_text
 from sondeline.functions.barrier import once
 from sondeline.functions.las_text import strip
-from sondeline.operators.las_data import data_lines
+from sondeline.operators.las_data import data_lines, parse_samples
+from sondeline.operators.view import located
 from sondeline.schema import MEASURES, NO_READING
 
 # Version, well, curve and parameter sections hold items. Other sections are free text.
@@ -65,7 +66,7 @@ def declared_curves() -> Column:
 def declared_null() -> Column:
     """The no-reading marker that the header of ``las_text`` declares, or else the usual one."""
     value = strip(F.regexp_extract(_header(), _NULL_ITEM, 1))
-    return F.when(las_text.is_number(value), las_text.to_number(value)).otherwise(NO_READING)
+    return F.coalesce(las_text.number_or_null(value), F.lit(NO_READING))
 
 
 def curve_order_audit(files: DataFrame) -> DataFrame:
@@ -118,3 +119,43 @@ def load_by_header(files: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def header_audit(files: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Check the well and the first and last depth that each header declares against the file.
+
+    This finds deliveries that were filed under the wrong well or cut short in transit. Of a
+    repeated item the first counts.
+    """
+    first = "min_by(item_value, line_no) FILTER (WHERE mnemonic = '{}')".format
+    declared = (
+        header_items(files)
+        .groupBy("file_id")
+        .agg(
+            F.expr(first("WELL")).alias("declared_well"),
+            las_text.number_or_null(F.expr(first("STRT"))).alias("declared_start"),
+            las_text.number_or_null(F.expr(first("STOP"))).alias("declared_stop"),
+        )
+    )
+    found = (
+        located(parse_samples(data_lines(files)))
+        .groupBy("file_id")
+        .agg(
+            F.min_by("depth", "line_no").alias("first_depth"),
+            F.max_by("depth", "line_no").alias("last_depth"),
+        )
+    )
+    error = F.expr("greatest(abs(first_depth - declared_start), abs(last_depth - declared_stop))")
+    status = (
+        F.when(F.col("declared_well") != F.col("well_id"), "other_well")
+        .when(F.col("first_depth").isNull(), "no_samples")
+        .when(error.isNull(), "undeclared")
+        .when(error > tolerance, "range_mismatch")
+        .otherwise("ok")
+    )
+    return (
+        files.select("file_id", "well_id")
+        .join(declared, "file_id", "left")
+        .join(found, "file_id", "left")
+        .withColumn("status", status)
+    )

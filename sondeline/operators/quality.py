@@ -1,12 +1,11 @@
 """Audits of the stored samples: what is missing, resent, late or stuck."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.clock import time_slot, utc_date
+from sondeline.functions.clock import utc_date
 from sondeline.functions.petrophysics import porosity, water_saturation
 from sondeline.functions.readings import reading, reading_bits, sql_double
 from sondeline.operators.groups import attach, look_up, stack
@@ -33,8 +32,6 @@ _INPUT_FAULTS = {
     "non_finite_input": f"{_FORMS['nan']} OR {_FORMS['infinite']}",
 }
 
-_TIME_BLOCK = timedelta(hours=4)
-
 
 def missing_value_profile(samples: DataFrame) -> DataFrame:
     """For each well and measure, how many rows hold each form of missing reading."""
@@ -107,13 +104,36 @@ def depth_conflicts(samples: DataFrame) -> DataFrame:
     )
 
 
+def repeatability(samples: DataFrame) -> DataFrame:
+    """How well each of a well's sensors repeats itself where a depth was logged again.
+
+    Each depth's last row is compared with its first. Identical rows are resends, and are left out.
+    """
+    curves = f"array({', '.join(SENSOR_CURVES)})"
+    relogged = (
+        located(samples)
+        .groupBy("depth", "well_id")
+        .agg(*(F.expr(f"{end}_by({curves}, seq) AS {end}_row") for end in ("min", "max")))
+        .where("min_row <> max_row")
+    )
+    cells = {"earlier": "min_row[{i}]", "later": "max_row[{i}]"}
+    return (
+        stack(relogged, ["well_id"], SENSOR_CURVES, cells)
+        .withColumn("change", reading("later") - reading("earlier"))
+        .where("change IS NOT NULL")
+        .groupBy("well_id", "curve")
+        .agg(
+            F.count("*").alias("depths"),
+            F.avg("change").alias("bias"),
+            F.expr("sqrt(avg(change * change))").alias("rms_difference"),
+        )
+    )
+
+
 def with_depth_marks(rows: DataFrame) -> DataFrame:
     """Add ``mark_depth``: the greatest depth that the well had stored strictly earlier."""
     bursts = rows.groupBy("well_id", "ingested_at").agg(F.max("depth").alias("deepest"))
-    block = time_slot("ingested_at", _TIME_BLOCK)
-    marks = Series.in_blocks(bursts, ["well_id"], ["ingested_at"], block).scan(
-        mark_depth=max_before("deepest")
-    )
+    marks = Series.by_time(bursts, "ingested_at").scan(mark_depth=max_before("deepest"))
     keys = ["well_id", "ingested_at"]
     return attach(rows, marks.rows.select(*keys, "mark_depth"), keys)
 

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sondeline.functions.clock import time_slot
 from sondeline.functions.readings import sql_double
 from sondeline.operators.groups import look_up
 from sondeline.workspace import materialize
@@ -28,6 +30,7 @@ BLOCK = "_block"
 
 # Depths are 32-bit floats, so below 4,096 m a block cannot hold more than 131,072 distinct ones.
 BLOCK_METRES = 64
+BLOCK_TIME = timedelta(hours=4)
 
 # The rows of one well and block, top down, as the inside of a SQL ``OVER (...)``.
 DOWN_THE_BLOCK = f"PARTITION BY {BLOCK}, well_id ORDER BY depth"
@@ -136,6 +139,11 @@ class Series:
         """From the top down. ``order`` starts with a depth that repeats at most a few times."""
         return cls.in_blocks(rows, keys, order, depth_block(order[0]))
 
+    @classmethod
+    def by_time(cls, rows: DataFrame, time: str) -> Series:
+        """Each well in the order of a timestamp that does not repeat."""
+        return cls.in_blocks(rows, ["well_id"], [time], time_slot(time, BLOCK_TIME))
+
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Cut into blocks of about equal size, for an order that has no natural scale."""

@@ -69,6 +69,23 @@ DEPTH_CONFLICTS_SQL = f"""
 """
 
 
+def sensor_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's bias and scatter between two passes over the same depths, to find drift."""
+    return quality.repeatability(inputs.samples(spark, data_dir))
+
+
+REPEATABILITY_SQL = f"""
+    WITH passes AS (
+        SELECT well_id, depth, curve, first(value ORDER BY seq) AS earlier,
+               last(value ORDER BY seq) AS later
+        FROM {unpivoted(_ARRIVALS, SENSOR_CURVES)} GROUP BY well_id, depth, curve
+        QUALIFY bool_or(earlier IS DISTINCT FROM later) OVER (PARTITION BY well_id, depth))
+    SELECT well_id, curve, count(*) AS depths, avg(later - earlier) AS bias,
+           sqrt(avg((later - earlier) ^ 2)) AS rms_difference
+    FROM passes WHERE {present("earlier")} AND {present("later")} GROUP BY ALL
+"""
+
+
 def late_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well, the samples that arrive behind the depth cursor and so never reach the viewer."""
     return quality.late_sample_audit(inputs.samples(spark, data_dir))

@@ -106,6 +106,26 @@ TRAVEL_TIME_SQL = f"""
 """
 
 
+def synthetic_seismogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seismic trace that each well's sonic and density curves predict."""
+    return evaluation.synthetic_seismogram(inputs.log(spark, data_dir))
+
+
+SEISMOGRAM_SQL = f"""
+    {WITH_LOG},
+    samples AS (
+        SELECT well_id, floor(two_way_ms / 2) AS place, avg(304800 / btcs * alcdlc) AS impedance
+        FROM ({TRAVEL_TIME_SQL}) JOIN log USING (well_id, depth) WHERE alcdlc > 0 GROUP BY ALL),
+    echoes AS (
+        SELECT b.well_id, b.place, unnest(range(-17, 18)) AS lag,
+               (b.impedance - a.impedance) / (b.impedance + a.impedance) AS reflectivity
+        FROM samples a JOIN samples b ON a.well_id = b.well_id AND b.place = a.place + 1)
+    SELECT well_id, 2 * (place + lag) AS two_way_ms,
+           sum(reflectivity * (1 - 2 * phase) * exp(-phase)) AS amplitude
+    FROM (SELECT *, (pi() * 30 * lag * 0.002) ^ 2 AS phase FROM echoes) GROUP BY ALL
+"""
+
+
 def mineral_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of quartz, calcite, clay and water that best explains each depth's readings."""
     return minerals.mineral_volumes(feature_rows(inputs.log(spark, data_dir)))
@@ -117,13 +137,16 @@ def formation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return geology.formation_summary(inputs.log(spark, data_dir), picks)
 
 
-FORMATION_SUMMARY_SQL = f"""
-    {WITH_LOG},
+_KEPT_PICKS = f"""
     kept AS (
         SELECT well_id, lower(trim(formation, ' ')) AS name, top_depth, pick_id
         FROM formation_tops WHERE {present("top_depth")}
         QUALIFY row_number() OVER (
-            PARTITION BY well_id, name ORDER BY picked_at DESC, pick_id DESC) = 1),
+            PARTITION BY well_id, name ORDER BY picked_at DESC, pick_id DESC) = 1)
+"""
+
+FORMATION_SUMMARY_SQL = f"""
+    {WITH_LOG}, {_KEPT_PICKS},
     tops AS (FROM kept QUALIFY pick_id = max(pick_id) OVER (PARTITION BY well_id, top_depth))
     SELECT log.well_id, name AS formation, top_depth, count(*) AS points, avg(dgrc) AS mean_dgrc,
            avg(phi) AS mean_phi, avg(sw) AS mean_sw
@@ -131,6 +154,31 @@ FORMATION_SUMMARY_SQL = f"""
 """
 
 
+def formation_top_prognosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where wells without picks should meet each formation, from the nearest picked wells."""
+    picks = read_table(spark, data_dir, "formation_tops")
+    return geology.prognose_tops(inputs.wells(spark, data_dir), picks)
+
+
+TOP_PROGNOSIS_SQL = f"""
+    WITH {_KEPT_PICKS},
+    placed AS (
+        SELECT *, well_id IN (SELECT well_id FROM kept) AS is_picked
+        FROM wells WHERE isfinite(east_m) AND isfinite(north_m)),
+    neighbours AS (
+        SELECT a.well_id AS planned, b.well_id,
+               sqrt((a.east_m - b.east_m) ^ 2 + (a.north_m - b.north_m) ^ 2) AS distance_m
+        FROM placed a JOIN placed b USING (field_name)
+        WHERE b.is_picked AND NOT a.is_picked AND distance_m <= 10000
+        QUALIFY row_number() OVER (PARTITION BY planned ORDER BY distance_m, b.well_id) <= 3)
+    SELECT planned AS well_id, name AS formation,
+           weighted_avg(top_depth, 1 / greatest(distance_m, 1) ^ 2) AS expected_depth,
+           count(*) AS offset_wells, min(distance_m) AS nearest_m,
+           max(top_depth) - min(top_depth) AS disagreement
+    FROM neighbours JOIN kept USING (well_id) GROUP BY planned, name
+"""
+
+
 def core_log_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each core plug's nearest log sample, and the derived porosity against the laboratory's."""
     plugs = read_table(spark, data_dir, "core_plugs")

@@ -114,6 +114,37 @@ HEADER_ITEMS_SQL = f"""
 """
 
 
+def las_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each LAS header's well and depth range against the data, to find misfiled or cut files."""
+    return las_headers.header_audit(inputs.las_files(spark, data_dir))
+
+
+HEADER_AUDIT_SQL = f"""
+    {WITH_LAS},
+    items AS (
+        SELECT *, if({is_number("item_value")}, try_cast(item_value AS DOUBLE), NULL) AS number
+        FROM ({HEADER_ITEMS_SQL})
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id, mnemonic)),
+    declared AS (
+        SELECT file_id, max(item_value) FILTER (mnemonic = 'WELL') AS declared_well,
+               max(number) FILTER (mnemonic = 'STRT') AS declared_start,
+               max(number) FILTER (mnemonic = 'STOP') AS declared_stop
+        FROM items GROUP BY ALL),
+    found AS (
+        SELECT file_id, first(depth ORDER BY line_no) AS first_depth,
+               last(depth ORDER BY line_no) AS last_depth
+        FROM file_samples WHERE {present("depth")} GROUP BY ALL)
+    SELECT file_id, well_id, declared_well, declared_start, declared_stop, first_depth, last_depth,
+           CASE WHEN declared_well <> well_id THEN 'other_well'
+                WHEN first_depth IS NULL THEN 'no_samples'
+                WHEN declared_start IS NULL AND declared_stop IS NULL THEN 'undeclared'
+                WHEN abs(first_depth - declared_start) > 0.01
+                  OR abs(last_depth - declared_stop) > 0.01 THEN 'range_mismatch'
+                ELSE 'ok' END AS status
+    FROM las_files LEFT JOIN declared USING (file_id) LEFT JOIN found USING (file_id)
+"""
+
+
 def las_curve_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LAS files whose declared curves differ from the fixed order and would load misnamed."""
     return las_headers.curve_order_audit(inputs.las_files(spark, data_dir))

@@ -226,6 +226,8 @@ def _las_files(chance: random.Random, samples: list[dict]) -> list[dict]:
         span(210.5, 700),
         span(600, 650),
         span(900, 900),
+        f"~W\nWELL. {BUSY_WELL} :\nSTRT.M 960 :\nSTRT.M 1 :\nSTOP.M 1d :\n{span(950, 960)}",
+        f"~W\nSTOP.M 940 :\n{span(950, 960)}",
     ]
     files = [(well_id, text) for text in texts for well_id in (BUSY_WELL, chance.choice(ODD_NAMES))]
     files += [(name, span(8000, 8001)) for name in ODD_NAMES]
