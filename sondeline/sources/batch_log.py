@@ -1,38 +1,50 @@
 """A Parquet table that a stream appends to, exactly once per micro-batch."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sondeline.sources.files import Folder
 from sondeline.sources.tables import empty_table
 
 
 class BatchLog:
-    """Each batch has a partition of its own, so a repeated batch replaces its first attempt."""
+    """Each batch has a partition of its own, so a repeated batch replaces its first attempt.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partitions: Sequence[str] = ()
-    ):
+    A table with an ``ingest_date`` is stored by day first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, batch_id bigint"
-        self._partitions = [*partitions, "batch_id"]
+        self._columns = StructType.fromDDL(self._schema).names
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the output of a batch."""
+        partitions = [name for name in ("ingest_date", "batch_id") if name in self._columns]
         (
             rows.withColumn("batch_id", F.lit(batch_id))
+            .selectExpr(*self._columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._partitions)
+            .partitionBy(*partitions)
             .parquet(self._folder.path)
         )
 
-    def read(self) -> DataFrame:
-        """All rows, each with the ``batch_id`` that brought it."""
-        nothing = empty_table(self.spark, self._schema)
-        if not self._folder.names():
-            return nothing
-        rows = self.spark.read.schema(self._schema).parquet(self._folder.path)
-        return rows.select(nothing.columns)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of the given days, or all, each with the ``batch_id`` that brought it."""
+        root, stored = self._folder.path, self._folder.names()
+        if days is None:
+            paths = [root] if stored else []
+        else:
+            # Naming the folders spares Spark from listing the files of every other day.
+            wanted = {f"ingest_date={day}" for day in days}
+            paths = [f"{root}/{name}" for name in stored if name in wanted]
+        if not paths:
+            return empty_table(self.spark, self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", root)
+        return reader.parquet(*paths).selectExpr(*self._columns)

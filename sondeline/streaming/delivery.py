@@ -28,7 +28,6 @@ class ResendFilter(LoggingJob):
     Messages are copies only within one partition and one UTC day.
     """
 
-    partitions = ("ingest_date",)
     schema = (
         "msg_partition int, msg_offset bigint, well_id string, ingest_date date, "
         "msg_time timestamp, msg_key binary, msg_value binary, digest binary"
@@ -50,10 +49,8 @@ class ResendFilter(LoggingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         copies = ["digest", "msg_partition", "ingest_date"]
-        seen = self.output.read().where(
-            (F.col("batch_id") < batch_id) & F.col("ingest_date").isin(_days(batch))
-        )
-        firsts = first_rows(batch, copies, ["msg_offset"]).drop("rank_no")
+        seen = self.output.read(_days(batch)).where(F.col("batch_id") < batch_id)
+        firsts = first_rows(batch, copies, ["msg_offset"])
         unseen = firsts.join(seen, copies, "left_anti")
         self.output.put(unseen.hint("rebalance", "ingest_date"), batch_id)
 
@@ -88,24 +85,23 @@ class StoreLatency(LoggingJob):
             "well_id string, depth double, seen_at timestamp, msg_partition int, "
             "msg_offset bigint, ingest_date date"
         )
-        self._events = BatchLog(spark, f"{folder}/events", event_schema, ["ingest_date"])
+        self._events = BatchLog(spark, f"{folder}/events", event_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("ingest_date", utc_date("seen_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.put(batch, batch_id)
-        events = self._events.read()
-        arrived = events.where(F.col("batch_id") == batch_id)
+        arrived = materialize(batch)
+        self._events.put(arrived, batch_id)
         near = {day + timedelta(days=step) for day in _days(arrived) for step in (-1, 0, 1)}
         touched = arrived.select("well_id", "depth").distinct()
-        recent = events.where(F.col("ingest_date").isin(near))
+        recent = self._events.read(near)
         related = materialize(attach(recent, touched, ["well_id", "depth"], "left_semi"))
 
         sent = related.where("msg_offset IS NOT NULL")
         matched = attach(sent, self._matches(related), ["well_id", "depth", "seen_at"])
         news = matched.where(F.lit(batch_id).isin(F.col("batch_id"), F.col("stored_in")))
-        self.output.put(news.drop("ingest_date", "stored_in"), batch_id)
+        self.output.put(news, batch_id)
 
     def _matches(self, events: DataFrame) -> DataFrame:
         """For each well, depth and time of sending: the next time stored, and in which batch."""

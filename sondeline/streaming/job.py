@@ -61,11 +61,10 @@ class LoggingJob(StreamJob):
 
     schema: str
     key: Sequence[str] = ()
-    partitions: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = BatchLog(spark, f"{folder}/output", self.schema, self.partitions)
+        self.output = BatchLog(spark, f"{folder}/output", self.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.output.put(batch, batch_id)

@@ -50,7 +50,7 @@ class FeedHealth(_Monitor):
                 F.min("depth").alias("min_depth"),
                 F.max("depth").alias("max_depth"),
             )
-            .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+            .withColumn("hour_start", F.col("window.start"))
         )
 
 
@@ -150,5 +150,4 @@ class OffScaleAlerts(_Monitor):
                 "IF(reading < axis_lo, axis_lo, axis_hi) AS axis_limit",
             )
             .dropDuplicates([*_ARRIVAL, "curve"])
-            .drop("ingested_at")
         )

@@ -140,8 +140,7 @@ class SensorOutages(_PerWellJob, LoggingJob):
     def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         runs = materialize(self._runs(state, batch))
         changed = runs.where("has_grown OR recovered_at IS NOT NULL")
-        outages = changed.where(F.col("missed_rows") >= self.min_rows)
-        self.output.put(outages.drop("counted", "has_grown"), batch_id)
+        self.output.put(changed.where(F.col("missed_rows") >= self.min_rows), batch_id)
         return runs.where("recovered_at IS NULL").select(state.columns)
 
     def _runs(self, state: DataFrame, batch: DataFrame) -> DataFrame:
