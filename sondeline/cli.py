@@ -15,10 +15,10 @@ from sondeline.jobs.publish import publish_las_folder, run_all_stages
 from sondeline.jobs.quarantine import quarantine_lines, quarantine_messages
 from sondeline.jobs.report import write_statistics_report
 from sondeline.operators.las_data import parse_samples
-from sondeline.operators.view import clean_log, current_view
+from sondeline.operators.view import clean_log
 from sondeline.plans import named_queries
 from sondeline.schema import DEFAULT_TOPIC, SAMPLE_SCHEMA
-from sondeline.session import build_session
+from sondeline.session import JOB_SETTINGS, build_session, tuned
 from sondeline.sources.database import configured_database
 from sondeline.sources.las_folder import export_logs, read_data_lines, watch_folder
 from sondeline.sources.tables import read_table
@@ -146,34 +146,38 @@ def _watch_las(spark: SparkSession, args: Namespace) -> None:
     job.run(watch_folder(spark, args.las, args.batch_limit), args.every)
 
 
-@_command("watch-samples", "sample_job --samples --folder --every")
+@_command("watch-samples", "sample_job --samples --folder --every --save")
 def _watch_samples(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over samples as they are stored."""
     job = _SAMPLE_JOBS[args.sample_job](spark, args.folder)
     job.run(_arriving_samples(spark, args), args.every)
+    _deliver(job.result(), args)
 
 
-@_command("watch-topic", "message_job --broker --topic --folder --every --batch-limit")
+@_command("watch-topic", "message_job --broker --topic --folder --every --batch-limit --save")
 def _watch_topic(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the topic's messages."""
     job = _MESSAGE_JOBS[args.message_job](spark, args.folder)
     job.run(_arriving_messages(spark, args), args.every)
+    _deliver(job.result(), args)
 
 
-@_command("watch-scales", "--samples --data --folder --every")
+@_command("watch-scales", "--samples --data --folder --every --save")
 def _watch_scales(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for readings outside the chart axes that the data folder describes."""
     styles = (read_table(spark, args.data, name) for name in ("curve_catalog", "track_axes"))
     job = monitors.OffScaleAlerts(spark, args.folder, *styles)
     job.run(_arriving_samples(spark, args), args.every)
+    _deliver(job.result(), args)
 
 
-@_command("watch-latency", "--broker --topic --samples --folder --every --batch-limit")
+@_command("watch-latency", "--broker --topic --samples --folder --every --batch-limit --save")
 def _watch_latency(spark: SparkSession, args: Namespace) -> None:
     """Measure how long each message takes to reach the store."""
     sent, stored = _arriving_messages(spark, args), _arriving_samples(spark, args)
     job = delivery.StoreLatency(spark, args.folder)
     job.run(delivery.sent_and_stored(sent, stored), args.every)
+    _deliver(job.result(), args)
 
 
 @_command("release", "--samples --folder --topic --releases")
@@ -241,7 +245,7 @@ def _export_las(spark: SparkSession, args: Namespace) -> None:
 @_command("report", "--samples --output")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write each well's statistics panel as CSV."""
-    write_statistics_report(current_view(_stored_samples(spark, args)), args.output)
+    write_statistics_report(_stored_samples(spark, args), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -262,4 +266,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sondeline").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    with tuned(spark, JOB_SETTINGS):
+        args.run(spark, args)

@@ -1,8 +1,17 @@
-"""Aggregates that Spark has only in a form that fails on flat curves."""
+"""Numerically careful aggregates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a part of a group is reduced to, and the aggregate function that does it.
+PARTIAL_MOMENTS = {
+    "points": "count",
+    "total": "sum",
+    "variance": "var_pop",
+    "low": "min",
+    "high": "max",
+}
+
 
 def correlation(x: str, y: str) -> Column:
     """Pearson's coefficient over the rows that have both values; null if either is constant.
@@ -16,3 +25,18 @@ def correlation(x: str, y: str) -> Column:
     )
     spread = f"sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x}))"
     return F.expr(f"IF({varies}, try_divide(regr_sxy({y}, {x}), {spread}), NULL)")
+
+
+def pooled_moments() -> list[Column]:
+    """A group's statistics from the ``PARTIAL_MOMENTS`` of its parts, which carry its ``mean``.
+
+    Pooling around the mean avoids the cancellation in a sum of squares.
+    """
+    squares = "sum(points * (variance + pow(try_divide(total, points) - mean, 2)))"
+    return [
+        F.sum("points").alias("n"),
+        F.max("mean").alias("mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(points) - 1))").alias("std"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+    ]

@@ -8,13 +8,12 @@ divides the header from the data.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"(?U:\s)"
+GAP = r"(?U:\s++)"
 TOKEN = r"(?U:\S++)"
 INDENT = r"(?U:[^\S\r\n]*+)"
 LINE_START = rf"(?<![^\r\n]){INDENT}"
 DATA_MARKER = "~A"
 
-_GAP = r"(?U:\s++)"
 _CONTENT_LINE = LINE_START + r"(?U:([^\s#](?:[^\r\n]*\S)?))"
 
 # Stricter than Spark's cast, which also takes '1d', '1f' and '0x1p3'.
@@ -61,14 +60,14 @@ def header_text(text: Column) -> Column:
     return F.regexp_extract(text, rf"{_lines_before(DATA_MARKER)}(?!\z)", 0)
 
 
-def data_text(text: Column) -> Column:
-    """What follows the ``~A`` line, or everything if there is none."""
-    return F.regexp_replace(text, rf"{_lines_before(DATA_MARKER)}[^\r\n]++", "")
+def data_lines(text: Column) -> Column:
+    """The content lines after the ``~A`` line, or all of them if there is none."""
+    return content_lines(F.regexp_replace(text, rf"{_lines_before(DATA_MARKER)}[^\r\n]++", ""))
 
 
 def tokens(line: Column) -> Column:
     """The whitespace-separated tokens of a stripped line."""
-    return F.split(line, _GAP)
+    return F.split(line, GAP)
 
 
 def is_number(token: Column) -> Column:
@@ -78,7 +77,7 @@ def is_number(token: Column) -> Column:
 
 def is_numeric_line(line: Column, at_least: int = 1) -> Column:
     """Whether a stripped line holds at least that many tokens and nothing but numbers."""
-    return line.rlike(rf"\A{_NUMBER}(?:{_GAP}{_NUMBER}){{{at_least - 1},}}+\z")
+    return line.rlike(rf"\A{_NUMBER}(?:{GAP}{_NUMBER}){{{at_least - 1},}}+\z")
 
 
 def to_number(token: Column) -> Column:

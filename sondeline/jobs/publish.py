@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from sondeline.operators.las_data import is_sample, parse_samples
 from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.statistics import curve_statistics
-from sondeline.operators.view import current_view
 from sondeline.schema import MEASURES, doubles
 from sondeline.sources.las_folder import read_data_lines
 from sondeline.sources.topic import FolderTopic, Topic
@@ -28,7 +27,8 @@ class Published(NamedTuple):
 def publish_las_folder(spark: SparkSession, las_folder: str, topic: Topic) -> Published:
     """Send each valid data line as a JSON message keyed by well, in delivery and line order.
 
-    A message's time is its file's delivery time, and its headers name the file and the line.
+    A message's time is its file's delivery time, and its headers name the file and the line. Every
+    call sends every file; ``streaming.consumer.LasFolderLoader`` takes only new ones.
     """
     counts = Observation()
     figures = [F.count("*").alias("data_lines"), F.count_if(is_sample()).alias("messages")]
@@ -70,4 +70,4 @@ def run_all_stages(
     consumer = TopicConsumer(spark, folder, raw_table, enriched_table)
     consumer.run(topic.subscribe())
     # Offsets rise in delivery order, so they decide which sample of a depth is the last.
-    return curve_statistics(current_view(consumer.result().withColumnRenamed("msg_offset", "seq")))
+    return curve_statistics(consumer.result().withColumnRenamed("msg_offset", "seq"))

@@ -7,9 +7,9 @@ from sondeline.schema import ENRICHED
 from sondeline.workspace import materialize
 
 
-def write_statistics_report(log: DataFrame, path: str) -> DataFrame:
+def write_statistics_report(samples: DataFrame, path: str) -> DataFrame:
     """Write and return every well's panel, as a new CSV folder with upper-case curve headings."""
-    panel = materialize(statistics_panel(curve_statistics(log)))
+    panel = materialize(statistics_panel(curve_statistics(samples)))
     headings = ["Well", "Statistic", *(curve.upper() for curve in ENRICHED)]
     panel.toDF(*headings).write.csv(path, header=True)
     return panel

@@ -123,7 +123,8 @@ def smooth(log: DataFrame, curves: Sequence[str] = NOISY_CURVES, width: float =
 
 def gamma_ranges(gamma: DataFrame) -> DataFrame:
     """Each well's clean-rock and shale gamma levels: its 5th and 95th percentile of ``dgrc``."""
-    return summarize(gamma, ["well_id"], ["dgrc"], {"p5": 0.05, "p95": 0.95}).drop("curve", "n")
+    summary = summarize(gamma, ["well_id"], ["dgrc"], {"p5": 0.05, "p95": 0.95})
+    return summary.select("well_id", "p5", "p95")
 
 
 def normalize_gamma(log: DataFrame, wells: DataFrame) -> DataFrame:

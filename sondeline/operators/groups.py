@@ -104,3 +104,19 @@ def stack(
         f"struct('{c}' AS curve, {fields.format(c=c, i=i)})" for i, c in enumerate(curves)
     )
     return rows.selectExpr(*keep, f"inline(array({structs}))")
+
+
+def per_curve(
+    rows: DataFrame, keys: Sequence[str], curves: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """One row per group and ``curve``, with the SQL ``aggregates`` of that curve ``{c}``.
+
+    All curves are aggregated side by side, so it is the groups that get stacked and not the rows.
+    """
+    columns = [
+        F.expr(f"{aggregate.format(c=curve)} AS {name}_{curve}")
+        for curve in curves
+        for name, aggregate in aggregates.items()
+    ]
+    groups = rows.groupBy(*keys).agg(*columns)
+    return stack(groups, keys, curves, {name: f"{name}_{{c}}" for name in aggregates})

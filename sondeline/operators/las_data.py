@@ -5,6 +5,8 @@
 from ``data_lines``, or from a folder through ``sources.las_folder``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,8 @@ FILE_COLUMNS = ("file_id", "well_id", "delivered_at")
 _RUN_OF_LINES = 1024
 
 
-def spread_lines(files: DataFrame, lines: Column, *keep: str) -> DataFrame:
-    """One numbered row per element of ``lines``, with a long file spread over many tasks."""
-    kept = [*FILE_COLUMNS, *keep]
+def _in_runs(files: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
+    """Cut an array of ``lines`` into runs, spread over many tasks. Every file has at least one."""
     runs = f"""
         transform(
             sequence(0, size(lines), {_RUN_OF_LINES}),
@@ -28,18 +29,23 @@ def spread_lines(files: DataFrame, lines: Column, *keep: str) -> DataFrame:
         )
     """
     return (
-        files.select(*kept, lines.alias("lines"))
-        .selectExpr(*kept, f"inline({runs})")
+        files.select(*keep, lines.alias("lines"))
+        .selectExpr(*keep, f"inline({runs})")
         .repartition("file_id", "above")
-        .selectExpr(*kept, "above", "posexplode(run) AS (index, line)")
-        .selectExpr(*kept, "above + index + 1L AS line_no", "line")
+    )
+
+
+def _numbered(files: DataFrame, lines: Column, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
+    return (
+        _in_runs(files, lines, keep)
+        .selectExpr(*keep, "above", "posexplode(run) AS (index, line)")
+        .selectExpr(*keep, "above + index + 1L AS line_no", "line")
     )
 
 
 def data_lines(files: DataFrame, *keep: str) -> DataFrame:
     """The data lines of each file, numbered from 1 before any is rejected."""
-    lines = las_text.content_lines(las_text.data_text(F.col("las_text")))
-    return spread_lines(files, lines, *keep)
+    return _numbered(files, las_text.data_lines(F.col("las_text")), [*FILE_COLUMNS, *keep])
 
 
 def is_sample() -> Column:
@@ -81,27 +87,25 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_counts(files: DataFrame) -> DataFrame:
     """For every file, empty ones too: how many data lines load, and why the others do not."""
+    text, token_count = F.col("las_text"), F.array_size(las_text.tokens(F.col("line")))
     outcome = (
         F.when(is_sample(), "samples")
-        .when(F.size(las_text.tokens(F.col("line"))) < len(MEASURES), "too_short")
-        .otherwise("not_numeric")
+        .when(token_count < len(MEASURES), "too_short")
+        .when(token_count >= len(MEASURES), "not_numeric")
     )
-    outcomes = ["samples", "too_short", "not_numeric"]
-    counts = (
-        data_lines(files)
+    file = ["file_id", "well_id", "has_marker"]
+    marked = files.withColumn("has_marker", las_text.has_data_marker(text))
+    outcomes = ("samples", "too_short", "not_numeric")
+    return (
+        _in_runs(marked, las_text.data_lines(text), file)
+        .withColumn("line", F.explode_outer("run"))
         .withColumn("outcome", outcome)
-        .groupBy("file_id")
+        .groupBy(*file)
         .agg(
-            F.count("*").alias("data_lines"),
+            F.count("line").alias("data_lines"),
             *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes),
         )
     )
-    has_marker = las_text.has_data_marker(F.col("las_text")).alias("has_marker")
-    return (
-        files.select("file_id", "well_id", has_marker)
-        .join(counts, "file_id", "left")
-        .fillna(0, subset=["data_lines", *outcomes])
-    )
 
 
 def unwrapped_records(files: DataFrame) -> DataFrame:
@@ -112,9 +116,9 @@ def unwrapped_records(files: DataFrame) -> DataFrame:
     """
     text = F.col("las_text")
     is_wrapped = las_text.header_text(text).rlike(rf"{las_text.LINE_START}WRAP[^:\r\n]*YES")
-    run_on = F.array_join(las_text.content_lines(las_text.data_text(text)), " ")
-    record = f"{las_text.TOKEN}(?:{las_text.SPACE}++{las_text.TOKEN}){{{len(MEASURES) - 1}}}"
-    records = spread_lines(files.where(is_wrapped), F.regexp_extract_all(run_on, F.lit(record), 0))
+    run_on = F.array_join(las_text.data_lines(text), " ")
+    record = f"{las_text.TOKEN}(?:{las_text.GAP}{las_text.TOKEN}){{{len(MEASURES) - 1}}}"
+    records = _numbered(files.where(is_wrapped), F.regexp_extract_all(run_on, F.lit(record), 0))
     return parse_samples(records).selectExpr(
         "file_id", "line_no AS record_no", "well_id", *MEASURES
     )

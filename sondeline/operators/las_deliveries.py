@@ -22,7 +22,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
     Only a SHA-256 digest of each file is shuffled. The earliest delivery is the original.
     """
-    lines = las_text.content_lines(las_text.data_text(F.col("las_text")))
+    lines = las_text.data_lines(F.col("las_text"))
     content = F.regexp_replace(F.array_join(lines, "\n"), r"(?U)[^\S\n]++", " ")
     digests = materialize(files.select(*FILE_COLUMNS, F.sha2(content, 256).alias("digest")))
     digests = digests.where("digest <> sha2('', 256)")

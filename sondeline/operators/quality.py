@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.clock import utc_date
 from sondeline.functions.petrophysics import porosity, water_saturation
 from sondeline.functions.readings import reading, reading_bits, sql_double
-from sondeline.operators.groups import attach, look_up, stack
+from sondeline.operators.groups import attach, look_up, per_curve, stack
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import Series, max_before, previous
-from sondeline.operators.view import located
+from sondeline.operators.view import by_day, located
 from sondeline.schema import CURVES, MEASURES, NO_READING, SENSOR_CURVES
 from sondeline.workspace import materialize
 
@@ -35,18 +34,11 @@ _INPUT_FAULTS = {
 
 def missing_value_profile(samples: DataFrame) -> DataFrame:
     """For each well and measure, how many rows hold each form of missing reading."""
-    counts = samples.groupBy("well_id").agg(
-        F.count("*").alias("row_count"),
-        *(
-            F.expr(f"count_if({test.format(c=measure)}) AS {form}_{measure}")
-            for measure in MEASURES
-            for form, test in _FORMS.items()
-        ),
-    )
-    cells = {"row_count": "row_count"} | {f"{form}_count": f"{form}_{{c}}" for form in _FORMS}
+    counts = {"row_count": "count(*)"}
+    counts |= {f"{form}_count": f"count_if({test})" for form, test in _FORMS.items()}
     return (
-        stack(counts, ["well_id"], MEASURES, cells)
-        .withColumn("other_count", F.expr(" - ".join(cells)))
+        per_curve(samples, ["well_id"], MEASURES, counts)
+        .withColumn("other_count", F.expr(" - ".join(counts)))
         .withColumn("is_present", F.expr("zero_count + other_count > 0"))
     )
 
@@ -172,9 +164,9 @@ def depth_gaps(samples: DataFrame, factor: float = 2.5) -> DataFrame:
         .rows.where("gap_top IS NOT NULL")
         .selectExpr("well_id", "gap_top", "depth AS gap_base", "depth - gap_top AS gap_length")
     )
-    usual = summarize(steps, ["well_id"], ["gap_length"], {"usual_step": 0.5}).drop("curve", "n")
+    usual = summarize(steps, ["well_id"], ["gap_length"], {"usual_step": 0.5})
     is_gap = F.col("gap_length") > factor * F.col("usual_step")
-    return look_up(steps, usual, ["well_id"]).where(is_gap)
+    return look_up(steps, usual.select("well_id", "usual_step"), ["well_id"]).where(is_gap)
 
 
 def stuck_sensor_runs(log: DataFrame, min_points: int = 10) -> DataFrame:
@@ -210,7 +202,8 @@ def daily_progress(samples: DataFrame) -> DataFrame:
     days = Window.partitionBy("well_id").orderBy("ingest_date")
     until = F.coalesce(F.date_sub(F.lead("ingest_date").over(days), 1), F.col("ingest_date"))
     return (
-        samples.groupBy("well_id", utc_date("ingested_at").alias("ingest_date"))
+        by_day(samples)
+        .groupBy("well_id", "ingest_date")
         .agg(F.count_distinct("seq").alias("arrivals"), F.max(reading("depth")).alias("deepest"))
         .withColumns({"cursor_depth": F.max("deepest").over(days), "until": until})
         .withColumn("day", F.expr("explode(sequence(ingest_date, until))"))

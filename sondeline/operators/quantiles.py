@@ -1,22 +1,27 @@
-"""Exact, linearly interpolated quantiles for groups of any size.
+"""Exact summaries, with linearly interpolated quantiles, of groups of any size.
 
-Spark's ``percentile`` holds a whole group in one task's memory. That is kept for groups that were
-counted and found small. Larger groups are searched in two steps: a histogram shows which narrow
-band of values holds each wanted rank, and only those bands are put in order.
+Spark's ``percentile`` holds a whole group in one task's memory. Here that happens only to groups
+that were counted and found small. Larger ones are searched in two steps: a histogram shows which
+narrow band of values holds each wanted rank, and only those bands are put in order.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondeline.functions.aggregates import PARTIAL_MOMENTS, pooled_moments
 from sondeline.functions.readings import sql_double
-from sondeline.operators.groups import GROUP_LIMIT, attach, look_up, split_by_size, stack
+from sondeline.operators.groups import GROUP_LIMIT, attach, look_up, per_curve, split_by_size
 from sondeline.workspace import materialize
 
 # Rises with the value. A band spans 1/128 of a power of two, or at most 91,000 distinct 32-bit
-# floats. No double is smaller than 2^-1074, so the offset keeps the two signs apart.
-_BAND = "IF(value = 0, 0, bigint(signum(value)) * floor((log2(abs(value)) + 1100) * 128))"
+# floats. No double has a logarithm below -745, so the offset keeps the two signs apart.
+_BAND = f"""
+    IF(value = 0, 0,
+       bigint(signum(value)) * floor((ln(abs(value)) + 750) * {sql_double(128 / math.log(2))}))
+"""
 
 
 def summarize(
@@ -24,25 +29,22 @@ def summarize(
     keys: Sequence[str],
     curves: Sequence[str],
     quantiles: Mapping[str, float],
-    aggregates: Mapping[str, str] | None = None,
+    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """One row per group and ``curve``, summarising the curve's values, which are finite or null.
 
-    ``n`` counts the values. ``quantiles`` maps output columns to probabilities: quantile p lies at
-    position p * (n - 1) among the sorted values. ``aggregates`` maps further output columns to SQL
-    aggregates of the curve ``{c}``.
+    It has ``n``, ``mean``, the sample ``std``, ``min_value``, ``max_value`` and the ``quantiles``,
+    which map names to probabilities. Quantile p lies at position p * (n - 1) of the sorted values.
+
+    ``clean`` is applied to the rows first, and may merge those of a group. Passing it here lets the
+    small groups be cleaned and summarised in a single shuffle.
     """
-    aggregates = {"n": "count({c})", **(aggregates or {})}
-    small, large = split_by_size(rows.selectExpr(*keys, *curves), keys, group_limit)
-    summary = _by_sorting(small, keys, curves, quantiles, aggregates)
+    small, large = split_by_size(rows, keys, group_limit)
+    summary = _by_sorting(clean(small.repartition(*keys)), keys, curves, quantiles)
     if large is None:
         return summary
-    large = materialize(large)
-    selected = _by_selection(large, keys, curves, quantiles)
-    return summary.unionByName(
-        attach(_per_curve(large, keys, curves, aggregates), selected, [*keys, "curve"])
-    )
+    return summary.unionByName(_by_selection(clean(large), keys, curves, quantiles))
 
 
 def _ranks(probability: float) -> tuple[str, str, str]:
@@ -51,34 +53,23 @@ def _ranks(probability: float) -> tuple[str, str, str]:
     return f"floor({position})", f"ceil({position})", f"({position} - floor({position}))"
 
 
-def _per_curve(
-    rows: DataFrame, keys: Sequence[str], curves: Sequence[str], aggregates: Mapping[str, str]
-) -> DataFrame:
-    """Aggregate all curves side by side, and only then give each curve a row of its own."""
-    columns = [
-        F.expr(f"{aggregate.format(c=curve)} AS {name}_{curve}")
-        for curve in curves
-        for name, aggregate in aggregates.items()
-    ]
-    groups = rows.groupBy(*keys).agg(*columns)
-    return stack(groups, keys, curves, {name: f"{name}_{{c}}" for name in aggregates})
-
-
 def _by_sorting(
-    rows: DataFrame,
-    keys: Sequence[str],
-    curves: Sequence[str],
-    quantiles: Mapping[str, float],
-    aggregates: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], curves: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     picks = []
-    for name, probability in quantiles.items():
+    for name, probability in {"min_value": 0, "max_value": 1, **quantiles}.items():
         lower, upper, weight = _ranks(probability)
         low, high = f"get(ascending, int({lower}))", f"get(ascending, int({upper}))"
         picks.append(f"{low} + ({high} - {low}) * {weight} AS {name}")
-    with_values = {**aggregates, "ascending": "sort_array(collect_list({c}))"}
-    groups = _per_curve(rows.repartition(*keys), keys, curves, with_values)
-    return groups.selectExpr(*keys, "curve", *aggregates, *picks)
+    total = "aggregate(ascending, 0D, (sum, x) -> sum + x)"
+    squares = "aggregate(ascending, 0D, (sum, x) -> sum + (x - mean) * (x - mean))"
+    std = f"IF(n > 1, sqrt({squares} / (n - 1)), NULL) AS std"
+    return (
+        per_curve(rows, keys, curves, {"ascending": "sort_array(collect_list({c}))"})
+        .withColumn("n", F.size("ascending").cast("bigint"))
+        .withColumn("mean", F.expr(f"try_divide({total}, n)"))
+        .selectExpr(*keys, "curve", "n", "mean", std, *picks)
+    )
 
 
 def _by_selection(
@@ -86,31 +77,36 @@ def _by_selection(
 ) -> DataFrame:
     group = [*keys, "curve"]
     same_group = f"PARTITION BY {', '.join(group)}"
-    values = stack(rows, keys, curves, {"value": "{c}"}).where("value IS NOT NULL")
-    values = values.withColumn("band", F.expr(_BAND))
-    ranks = {name: _ranks(probability) for name, probability in quantiles.items()}
-    holds = "({} BETWEEN below AND below + count - 1)".format
-
-    wanted_bands = (
+    values = (
+        materialize(rows.selectExpr(*keys, *curves))
+        .unpivot(list(keys), list(curves), "curve", "value")
+        .withColumn("band", F.expr(_BAND))
+    )
+    histogram = materialize(
         values.groupBy(*group, "band")
-        .count()
+        .agg(*(F.expr(f"{f}(value) AS {name}") for name, f in PARTIAL_MOMENTS.items()))
         .selectExpr(
             "*",
-            f"sum(count) OVER ({same_group}) AS n",
-            f"sum(count) OVER ({same_group} ORDER BY band) - count AS below",
+            f"sum(points) OVER ({same_group}) AS n",
+            f"sum(points) OVER ({same_group} ORDER BY band) - points AS below",
+            f"try_divide(sum(total) OVER ({same_group}), sum(points) OVER ({same_group})) AS mean",
         )
-        .where(" OR ".join(holds(rank) for *both, _ in ranks.values() for rank in both))
-        .drop("count")
     )
-    in_band = f"sum(count) OVER ({same_group}, band ORDER BY value) - count"
+
+    ranks = {name: _ranks(probability) for name, probability in quantiles.items()}
+    holds = "({} BETWEEN below AND below + points - 1)".format
+    is_wanted = " OR ".join(holds(rank) for *both, _ in ranks.values() for rank in both)
+    wanted_bands = histogram.where(is_wanted).select(*group, "band", "below", "n")
+    in_band = f"sum(points) OVER ({same_group}, band ORDER BY value) - points"
     candidates = (
         look_up(values, wanted_bands, [*group, "band"], "inner")
-        .groupBy(*group, "band", "below", "n", "value")
-        .count()
+        .groupBy(*wanted_bands.columns, "value")
+        .agg(F.count("*").alias("points"))
         .withColumn("below", F.expr(f"below + {in_band}"))
     )
     picks = []
     for name, (lower, upper, weight) in ranks.items():
         low, high = (f"max(value) FILTER (WHERE {holds(rank)})" for rank in (lower, upper))
         picks.append(F.expr(f"{low} + ({high} - {low}) * {weight} AS {name}"))
-    return candidates.groupBy(*group, "n").agg(*picks).drop("n")
+    selected = candidates.groupBy(*group, "n").agg(*picks).drop("n")
+    return attach(histogram.groupBy(*group).agg(*pooled_moments()), selected, group)

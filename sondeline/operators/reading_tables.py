@@ -1,6 +1,6 @@
 """The viewer's tables of labelled readings, and the filters and sorts that a user applies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +12,37 @@ from sondeline.operators.tracks import with_default_labels
 from sondeline.operators.view import clean_readings, located
 from sondeline.schema import CURVES, VIEW_WINDOW, DepthWindow
 
+TABLE_COLUMNS = ("well_id", "depth", "mnemonic", "descr", "unit", "reading")
 
-def labelled_readings(view: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per well, depth and curve, with the curve's mnemonic, description and unit."""
-    # The catalog lists a curve once, which bounds the broadcast at 13 rows.
-    labels = catalog.where(F.col("curve").isin(*CURVES)).select("curve", "descr", "unit")
-    readings = view.unpivot(["well_id", "depth"], list(CURVES), "curve", "reading")
-    return with_default_labels(readings.join(F.broadcast(labels), "curve", "left")).selectExpr(
-        "well_id", "depth", "upper(curve) AS mnemonic", "descr", "unit", "reading"
-    )
+Filter = Callable[[Column], Column]
+
+
+def curve_labels(catalog: DataFrame) -> DataFrame:
+    """The mnemonic, description and unit of each of the 13 curves, catalogued or not."""
+    curves = catalog.sparkSession.sql(f"SELECT explode(array{CURVES}) AS curve")
+    labels = with_default_labels(curves.join(catalog, "curve", "left"))
+    return labels.selectExpr("curve", "upper(curve) AS mnemonic", "descr", "unit")
+
+
+def labelled_readings(
+    view: DataFrame, catalog: DataFrame, filters: Mapping[str, Filter] | None = None
+) -> DataFrame:
+    """One row per well, depth and curve, if it passes the filter on each column that has one.
+
+    Filters on the labels are tried first, so that the curves they rule out are never read.
+    """
+    filters = filters or {}
+
+    def filtered(rows: DataFrame) -> DataFrame:
+        tests = (test(F.col(name)) for name, test in filters.items() if name in rows.columns)
+        return reduce(lambda passed, test: passed.where(test), tests, rows)
+
+    if unknown := filters.keys() - set(TABLE_COLUMNS):
+        raise ValueError(f"The table has no columns {sorted(unknown)}.")
+    labels = filtered(curve_labels(catalog))
+    curves = [curve for (curve,) in labels.select("curve").collect()] if filters else CURVES
+    readings = view.unpivot(["well_id", "depth"], list(curves or CURVES), "curve", "reading")
+    return filtered(readings).join(F.broadcast(labels), "curve").select(*TABLE_COLUMNS)
 
 
 def parameter_table(
@@ -39,11 +61,6 @@ def parameter_table(
     )
 
 
-def filter_table(table: DataFrame, filters: Sequence[Column | str]) -> DataFrame:
-    """The rows that pass every filter, given as columns or SQL. A null passes no comparison."""
-    return reduce(lambda rows, condition: rows.where(condition), filters, table)
-
-
 def sort_table(view: DataFrame, column: str, descending: bool = False) -> DataFrame:
     """Number the rows of all wells by ``column``, missing values last, ties by well and depth."""
     direction = F.desc_nulls_last if descending else F.asc_nulls_last

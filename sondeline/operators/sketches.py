@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.clock import utc_date
 from sondeline.functions.readings import reading
-from sondeline.operators.groups import stack
+from sondeline.operators.groups import per_curve
 from sondeline.operators.statistics import QUARTILES
-from sondeline.operators.view import located
+from sondeline.operators.view import by_day, located
 from sondeline.schema import CURVES, PLOTTED_CURVES
 from sondeline.workspace import materialize
 
@@ -31,18 +30,11 @@ def approx_quartiles(samples: DataFrame) -> DataFrame:
         "high": "max({c})",
         "sketch": f"kll_sketch_agg_double({{c}}, {_QUANTILE_SKETCH_SIZE})",
     }
-    aggregates = [
-        F.expr(f"{part.format(c=c)} AS {name}_{c}") for c in CURVES for name, part in parts.items()
-    ]
-    days = (
-        samples.withColumns({curve: reading(curve) for curve in CURVES})
-        .groupBy(utc_date("ingested_at").alias("day"))
-        .agg(*aggregates)
-    )
+    rows = by_day(samples).withColumns({curve: reading(curve) for curve in CURVES})
     return (
-        stack(days, ["day"], CURVES, {name: f"{name}_{{c}}" for name in parts})
+        per_curve(rows, ["ingest_date"], CURVES, parts)
         .where("n > 0")
-        .withColumn("period_name", F.expr("explode(array(string(day), 'all'))"))
+        .withColumn("period_name", F.expr("explode(array(string(ingest_date), 'all'))"))
         .groupBy("period_name", "curve")
         .agg(
             F.sum("n").alias("n"),
@@ -65,8 +57,8 @@ def approx_distinct_depths(samples: DataFrame) -> DataFrame:
     """Estimated distinct pairs of well and depth, for each day and up to its end."""
     pair = F.xxhash64("well_id", "depth")
     days = (
-        located(samples)
-        .groupBy(utc_date("ingested_at").alias("ingest_date"))
+        by_day(located(samples))
+        .groupBy("ingest_date")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(pair, _DISTINCT_SKETCH_BITS).alias("sketch"),

@@ -5,11 +5,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.aggregates import correlation
-from sondeline.operators.groups import GROUP_LIMIT, attach, look_up, stack, with_register
+from sondeline.functions.aggregates import PARTIAL_MOMENTS, correlation, pooled_moments
+from sondeline.operators.groups import attach, look_up, per_curve, stack, with_register
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import by_depth_block
-from sondeline.schema import CURVES, ENRICHED, PLOTTED_CURVES
+from sondeline.operators.view import clean_log, located
+from sondeline.schema import CURVES, ENRICHED, PLOTTED_CURVES, VIEW_WINDOW, DepthWindow
 from sondeline.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -26,20 +27,17 @@ PANEL_ROWS = {
     "max": "max_value",
 }
 
-_MOMENTS = {
-    "mean": "avg({c})",
-    "std": "stddev_samp({c})",
-    "min_value": "min({c})",
-    "max_value": "max({c})",
-}
-
 # Pairs of curves that share one aggregate. More would exceed what Spark compiles into one loop.
 _PAIRS_PER_ROW = 6
 
 
-def curve_statistics(log: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each well's 16 columns."""
-    summary = summarize(log, ["well_id"], ENRICHED, QUARTILES, _MOMENTS, group_limit)
+def curve_statistics(samples: DataFrame, window: DepthWindow | None = VIEW_WINDOW) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each well's clean log.
+
+    There is one row for each of its 16 columns, even if that has no values inside ``window``.
+    """
+    rows = located(samples, window)
+    summary = summarize(rows, ["well_id"], ENRICHED, QUARTILES, clean=clean_log)
     return summary.select("well_id", "curve", *PANEL_ROWS.values())
 
 
@@ -63,17 +61,11 @@ def statistics_panel(statistics: DataFrame) -> DataFrame:
 def field_rollup(log: DataFrame, wells: DataFrame) -> DataFrame:
     """Statistics of each curve per field, per operator and over all wells.
 
-    The rows are reduced once, to moments per well. Each level pools those around its own mean,
-    which avoids the cancellation in a sum of squares.
+    The rows are reduced once, to moments per well, and each level pools those.
     """
-    moments = {"n": "count", "total": "sum", "variance": "var_pop", "low": "min", "high": "max"}
-    per_well = (
-        by_depth_block(log)
-        .groupBy("well_id")
-        .agg(*(F.expr(f"{f}({c}) AS {name}_{c}") for c in CURVES for name, f in moments.items()))
-    )
-    per_curve = stack(per_well, ["well_id"], CURVES, {name: f"{name}_{{c}}" for name in moments})
-    named = with_register(per_curve.where("n > 0"), wells, "operator_name", "field_name")
+    moments = {name: f"{function}({{c}})" for name, function in PARTIAL_MOMENTS.items()}
+    per_well = per_curve(by_depth_block(log), ["well_id"], CURVES, moments).where("points > 0")
+    named = with_register(per_well, wells, "operator_name", "field_name")
     parts = materialize(named).selectExpr(
         "curve",
         *moments,
@@ -81,20 +73,9 @@ def field_rollup(log: DataFrame, wells: DataFrame) -> DataFrame:
                     'all', '*', '*') AS (level_name, operator_name, field_name)""",
     )
     group = ["level_name", "operator_name", "field_name", "curve"]
-    means = parts.groupBy(*group).agg(F.expr("sum(total) / sum(n) AS mean"))
-    squares = "sum(n * (variance + pow(total / n - mean, 2)))"
-    return (
-        attach(parts, means, group)
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("wells"),
-            F.sum("n").alias("n"),
-            F.max("mean").alias("mean"),
-            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1))").alias("std"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-        )
-    )
+    means = parts.groupBy(*group).agg(F.expr("sum(total) / sum(points) AS mean"))
+    pools = attach(parts, means, group).groupBy(*group)
+    return pools.agg(F.count("*").alias("wells"), *pooled_moments())
 
 
 def curve_histograms(log: DataFrame, bins: int = 20) -> DataFrame:

@@ -33,8 +33,8 @@ class Matching:
 
     neighbours: int = 6
     radius: float = 20_000.0
-    half_pattern: int = 16
-    max_shift: int = 32
+    half_pattern: int = 24
+    max_shift: int = 40
     min_correlation: float = 0.8
     agreement: float = 3.0
 

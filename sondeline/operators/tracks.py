@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import reading_bits
-from sondeline.operators.groups import look_up, stack
+from sondeline.operators.groups import look_up, per_curve, stack
 from sondeline.operators.series import Series, following, previous, running_sum
 from sondeline.schema import CURVES, PLOTTED_CURVES, VIEW_WINDOW, DepthWindow
 from sondeline.workspace import materialize
@@ -47,8 +47,7 @@ def curve_styles(catalog: DataFrame, axes: DataFrame) -> DataFrame:
 
 def curve_presence(view: DataFrame) -> DataFrame:
     """The curves that each well has readings for, and their number as ``points``."""
-    counts = view.groupBy("well_id").agg(*(F.expr(f"count({c}) AS {c}") for c in CURVES))
-    return stack(counts, ["well_id"], CURVES, {"points": "{c}"}).where("points > 0")
+    return per_curve(view, ["well_id"], CURVES, {"points": "count({c})"}).where("points > 0")
 
 
 def track_layout(view: DataFrame, catalog: DataFrame, axes: DataFrame) -> DataFrame:

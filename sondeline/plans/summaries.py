@@ -12,7 +12,7 @@ from sondeline.workspace import scratch_folder
 
 def curve_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curve of every well, with porosity and water saturation, inside the depth window."""
-    return statistics.curve_statistics(inputs.view(spark, data_dir))
+    return statistics.curve_statistics(inputs.samples(spark, data_dir))
 
 
 CURVE_STATISTICS_SQL = f"{WITH_LOG} {statistics_of('view_rows')}"
@@ -21,7 +21,7 @@ CURVE_STATISTICS_SQL = f"{WITH_LOG} {statistics_of('view_rows')}"
 def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each well's statistics as a panel: a row per statistic and a column per curve."""
     path = f"{scratch_folder(spark, 'statistics_report')}/report"
-    return write_statistics_report(inputs.view(spark, data_dir), path)
+    return write_statistics_report(inputs.samples(spark, data_dir), path)
 
 
 STATISTICS_PANEL_SQL = f"""

@@ -1,7 +1,6 @@
 """Queries behind the viewer's charts and tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sondeline.operators import reading_tables, tracks
 from sondeline.plans import inputs
@@ -110,11 +109,14 @@ CURRENT_READINGS_SQL = f"""
 
 
 def reading_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled readings of all wells, filtered to resistivities from 20 up above 10,000 m."""
-    view = inputs.view(spark, data_dir)
-    table = reading_tables.labelled_readings(view, inputs.catalog(spark, data_dir))
-    filters = [F.col("descr").contains("resistivity"), "reading >= 20", "depth < 10000"]
-    return reading_tables.filter_table(table, filters)
+    """The labelled readings of all wells, filtered: resistivities of 20 or more to 10,000 m."""
+    filters = {
+        "descr": lambda descr: descr.contains("resistivity"),
+        "reading": lambda reading: reading >= 20,
+        "depth": lambda depth: depth < 10000,
+    }
+    view, catalog = inputs.view(spark, data_dir), inputs.catalog(spark, data_dir)
+    return reading_tables.labelled_readings(view, catalog, filters)
 
 
 FILTERED_READINGS_SQL = f"""

@@ -3,16 +3,19 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# What suits these jobs, for ``tuned`` to apply. Results depend on none of it, nor on ANSI mode.
+JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams that accept rows however late keep more state than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,16 +24,9 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str = "sondeline") -> SparkSession:
-    """Return the active session, or start one with the settings that suit these jobs.
-
-    Master, memory and shuffle partitions are left to ``spark-submit``. The library gives the same
-    results in any other session: it depends on neither the time zone nor ANSI mode.
-    """
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    conf = SparkConf().setAll(list(_DEFAULTS.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """The active session, or a new one. Master and memory are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from sondeline.operators.groups import look_up
 from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
-from sondeline.operators.view import (
-    blank_markers,
-    clean_readings,
-    enrich,
-    latest_per_depth,
-    located,
-)
+from sondeline.operators.view import blank_markers, enrich, latest_per_depth, located
 from sondeline.schema import ENRICHED, VIEW_WINDOW, DepthWindow, doubles
 from sondeline.sources.snapshots import BAND_METRES, SnapshotTable, depth_buckets, well_buckets
 from sondeline.streaming.job import StreamJob
@@ -65,7 +59,7 @@ class LiveStatistics(LiveView):
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
             untouched = stored.join(touched, "well_id", "left_anti")
-            return untouched.unionByName(curve_statistics(clean_readings(logs)))
+            return untouched.unionByName(curve_statistics(logs, self.window))
 
         self.statistics.merge(wells, refresh)
 

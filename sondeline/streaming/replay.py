@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeline.operators.groups import keep_last, look_up
+from sondeline.operators.groups import look_up
 from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.series import ranked
 from sondeline.schema import DEFAULT_TOPIC
@@ -106,7 +106,7 @@ class ThrottledBackfill:
         if self._replay.is_staged:
             return
         release_no = F.expr(f"{releases} * (rank_no - 1) div group_rows + 1")
-        arrivals = ranked(keep_last(samples, ["well_id", "seq"], ["seq"]), ["well_id"], ["seq"])
+        arrivals = ranked(samples.dropDuplicates(["well_id", "seq"]), ["well_id"], ["seq"])
         messages = encode(
             arrivals.withColumns({"release_no": release_no, "wave": release_no}),
             "ingested_at",

@@ -9,7 +9,6 @@ from sondeline.cli import main
 from sondeline.jobs import database_load
 from sondeline.jobs.maintenance import MergedLog, VersionHistory
 from sondeline.sources.database import Database
-from sondeline.streaming.live_view import LiveView
 from sondeline.workspace import unique_name
 from tests.builders import TWELVE, later, samples, values
 
@@ -67,8 +66,8 @@ def test_all_stages_from_one_command(spark, run, space, tmp_path):
 def test_commands_that_watch_folders(spark, run, space, small_dir, tmp_path):
     run(f"watch-las --las @/las --folder @/loader --warehouse @/tables --las-table {space}.las")
     assert spark.table(f"{space}.las").count() == 2
-    run("watch-samples live-view --samples @/samples --folder @/view")
-    assert LiveView(spark, f"{tmp_path}/view").result().count() == 2
+    run("watch-samples live-view --samples @/samples --folder @/view --save @/rows")
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "depth") == [8000, 8001]
     run(f"watch-scales --samples @/samples --data {small_dir} --folder @/alerts")
     assert values(spark.read.parquet(f"{tmp_path}/alerts/output"), "curve") == ["dgrc"]
 

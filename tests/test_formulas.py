@@ -5,10 +5,11 @@ from math import inf, isnan, nan
 import pytest
 
 from sondeline.functions.petrophysics import porosity
+from sondeline.operators.reading_tables import labelled_readings
 from sondeline.operators.statistics import curve_statistics, statistics_panel
 from sondeline.operators.tracks import curve_presence, curve_segments
 from sondeline.operators.view import blank_markers, clean_log, current_view, enrich
-from tests.builders import samples, values
+from tests.builders import samples, table, values
 
 
 @pytest.mark.parametrize(
@@ -56,12 +57,12 @@ def test_the_last_row_of_a_depth_wins_whole(spark):
     assert values(current_view(rows), "seq", "dgrc", "tnps") == [(2, None, 21)]
 
 
-def _gamma_log(spark, readings):
-    return clean_log(samples(spark, (dict(depth=100 * i, dgrc=r) for i, r in enumerate(readings))))
+def _gammas(spark, readings):
+    return samples(spark, (dict(depth=100 * i, dgrc=r) for i, r in enumerate(readings)))
 
 
 def test_statistics_interpolate_quartiles_and_skip_missing_values(spark):
-    statistics = curve_statistics(_gamma_log(spark, [1, 2, 3, 4, None, nan, -999.25]))
+    statistics = curve_statistics(_gammas(spark, [1, 2, 3, 4, None, nan, -999.25]), window=None)
     by_curve = {row.curve: tuple(row)[2:] for row in statistics.collect()}
     assert by_curve["dgrc"] == pytest.approx((4, 2.5, 1.2909944487358056, 1, 1.75, 2.5, 3.25, 4))
     assert by_curve["tnps"] == (0, *[None] * 7)
@@ -69,7 +70,7 @@ def test_statistics_interpolate_quartiles_and_skip_missing_values(spark):
 
 def test_panel_cells_take_two_decimals_of_the_binary_value(spark):
     row = dict(depth=8300.125, dgrc=0.125, btcs=2.675, btcss=1.005, tnps=-0.001)
-    panel = statistics_panel(curve_statistics(clean_log(samples(spark, [row]))))
+    panel = statistics_panel(curve_statistics(samples(spark, [row])))
     cells = {line.statistic: [line[name] for name in row] for line in panel.collect()}
     assert cells["max"] == ["8300.12", "0.12", "2.67", "1.00", "-0.00"]
     assert cells["count"] == ["1.00"] * 5
@@ -77,7 +78,19 @@ def test_panel_cells_take_two_decimals_of_the_binary_value(spark):
 
 
 def test_only_a_missing_value_breaks_a_curve(spark):
-    log = _gamma_log(spark, [1, 0, None, None, 3, None, 4, 5])
+    log = clean_log(_gammas(spark, [1, 0, None, None, 3, None, 4, 5]))
     segments = values(curve_segments(log), "segment_no", "top_depth", "base_depth", "points")
     assert segments == [(1, 0, 100, 2), (2, 400, 400, 1), (3, 600, 700, 2)]
     assert values(curve_presence(log), "curve", "points") == [("dgrc", 5)]
+
+
+def test_table_filters_apply_to_default_labels_too(spark):
+    log, catalog = clean_log(_gammas(spark, [1, None, 3])), table(spark, "curve_catalog", [])
+
+    def readings(**filters):
+        return values(labelled_readings(log, catalog, filters), "unit", "reading")
+
+    assert readings(descr=lambda text: text == "DGRC", reading=lambda x: x != 1) == [("Units", 3)]
+    assert readings(unit=lambda text: text == "none such") == []
+    with pytest.raises(ValueError, match="colour"):
+        readings(colour=lambda text: text == "red")

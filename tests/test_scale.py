@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sondeline.operators import groups
 from sondeline.operators.las_data import data_lines
 from sondeline.operators.series import Series, running_sum
-from sondeline.plans import audits, interpretation, pages, preparation, topics, viewer
+from sondeline.plans import audits, interpretation, pages, preparation, summaries, topics, viewer
 from sondeline.session import tuned
 from tests.builders import las_files
 
@@ -28,21 +28,29 @@ def final_plan(spark, capsys):
     return run
 
 
+def _columns_read(plan: str) -> list[str]:
+    return re.findall(r"(\w+):\w+", re.search(r"log_samples.*ReadSchema: struct<(.*)>", plan)[1])
+
+
 def _largest_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
-def test_depth_filters_reach_the_scan(spark, small_dir, final_plan):
+def test_filters_on_depth_and_on_labels_reach_the_scan(spark, small_dir, final_plan):
     plan = final_plan(viewer.reading_table_filter(spark, small_dir))
     assert "GreaterThanOrEqual(depth,7500.0)" in plan
     assert "LessThan(depth,10000.0)" in plan
+    assert _columns_read(plan) == ["well_id", "seq", "depth", "r15p", "r39p"]
 
 
 def test_only_the_needed_curves_are_read(spark, small_dir, final_plan):
     plan = final_plan(interpretation.elastic_properties(spark, small_dir))
-    columns = re.findall(r"(\w+):\w+", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
-    assert columns == ["well_id", "seq", "depth", "btcs", "btcss", "alcdlc"]
+    assert _columns_read(plan) == ["well_id", "seq", "depth", "btcs", "btcss", "alcdlc"]
+
+
+def test_short_wells_are_cleaned_and_summarised_in_one_shuffle(spark, small_dir, final_plan):
+    assert final_plan(summaries.curve_statistics(spark, small_dir)).count("Exchange") == 1
 
 
 def test_a_page_is_limited_before_the_shuffle(spark, small_dir, final_plan):

@@ -82,9 +82,12 @@ def test_quantiles_are_exact_by_sorting_and_by_selection(spark, group_limit):
     found = {(row.well, row.curve): tuple(row)[2:] for row in summary.collect()}
     assert len(found) == 2 * len(wells)
     for name, column in wells.items():
-        expected = (len(column), *np.quantile(column, list(probabilities.values())))
-        assert found[name, "x"] == pytest.approx(expected, rel=1e-13, abs=0)
-        assert found[name, "y"] == (0, *[None] * 5)
+        n, mean, std, *quantiles = found[name, "x"]
+        expected = np.quantile(column, [0, 1, *probabilities.values()])
+        assert quantiles == pytest.approx(expected, rel=1e-13, abs=0)
+        assert (n, mean) == pytest.approx((len(column), column.mean()))
+        assert std == (pytest.approx(column.std(ddof=1)) if n > 1 else None)
+        assert found[name, "y"] == (0, *[None] * 9)
 
 
 def test_splitting_copes_with_too_many_large_groups_to_list(spark):
