@@ -1,5 +1,7 @@
 """Keeping a costly expression from being evaluated twice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     not push one below a generator, and exploding a one-element array is the cheapest generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -10,7 +10,7 @@ from sondeline.functions.clock import end_of
 from sondeline.operators.groups import first_rows, keep_last
 from sondeline.operators.versions import HISTORY_SCHEMA, extend_history
 from sondeline.operators.view import by_day, latest_per_depth, located
-from sondeline.schema import CURVES, MEASURES, SAMPLE_SCHEMA, doubles
+from sondeline.schema import CURVES, DEPTH_KEY, MEASURES, SAMPLE_SCHEMA, doubles
 from sondeline.sources.snapshots import SnapshotTable, depth_buckets
 from sondeline.workspace import materialize
 
@@ -23,7 +23,8 @@ class RawStore:
 
     def store(self, samples: DataFrame, days: Collection[date] | None = None) -> None:
         """Replace the given days, or all that have samples, by the samples stored on them."""
-        self.table.replace(by_day(samples, days))
+        rows = by_day(samples, days)
+        self.table.replace(rows, self.table.partitions_of(rows))
 
     def compact(self) -> DataFrame:
         """Of rows equal in well and all measures keep the last to arrive, whatever their days.
@@ -33,7 +34,7 @@ class RawStore:
         """
         before = self.table.read()
         kept = first_rows(before, [*MEASURES, "well_id"], [F.desc("seq")]).drop("rank_no")
-        self.table.replace(kept, self.table.current.folders)
+        self.table.replace(kept)
 
         keys = ["ingest_date", "well_id"]
         after = (
@@ -64,14 +65,14 @@ class MergedLog:
         rows = latest_per_depth(located(samples)).selectExpr(
             "well_id", *MEASURES, "'kept' AS outcome", "bigint(NULL) AS file_id"
         )
-        self.table.replace(rows, self.table.current.folders)
+        self.table.replace(rows)
 
     def merge_files(self, file_samples: DataFrame) -> None:
         """Upsert the last delivered sample of each depth, at the store's 32-bit precision."""
         narrowed = file_samples.withColumns({m: F.expr(f"double(float({m}))") for m in MEASURES})
         delivery = ["delivered_at", "file_id", "line_no"]
-        winners = keep_last(located(narrowed), ["depth", "well_id"], delivery)
-        self.table.merge(materialize(winners), _upsert)
+        winners = keep_last(located(narrowed), DEPTH_KEY, delivery)
+        self.table.merge(materialize(winners), _upsert, DEPTH_KEY)
 
 
 def _upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     outcome = f"IF({is_kept}, old.outcome, IF(old.outcome IS NULL, 'inserted', 'replaced'))"
     return (
         stored.alias("old")
-        .join(winners.alias("new"), ["depth", "well_id"], "full")
+        .join(winners.alias("new"), list(DEPTH_KEY), "full")
         .selectExpr(
             "well_id",
             "depth",
@@ -106,4 +107,4 @@ class VersionHistory:
         arrivals = located(samples).where(F.col("ingested_at") < end_of(through))
         if self.last_day is not None:
             arrivals = arrivals.where(F.col("ingested_at") >= end_of(self.last_day))
-        self.table.merge(arrivals, extend_history, through.isoformat())
+        self.table.merge(arrivals, extend_history, DEPTH_KEY, through.isoformat())

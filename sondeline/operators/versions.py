@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from sondeline.operators.groups import GROUP_LIMIT, keep_last, split_by_size
 from sondeline.operators.series import Series, following, previous, running_sum
 from sondeline.operators.view import located
-from sondeline.schema import CURVES, MEASURES, doubles
+from sondeline.schema import CURVES, DEPTH_KEY, MEASURES, doubles
 
 HISTORY_SCHEMA = (
     "well_id string, version_no int, seq bigint, valid_from timestamp, valid_to timestamp, "
     f"is_current boolean, {doubles(MEASURES)}"
 )
 
-_DEPTH = ["well_id", "depth"]
 _ARRIVAL = ["valid_from", "seq"]
 
 
@@ -34,11 +33,11 @@ def extend_history(
     arrivals = located(samples).selectExpr(
         "well_id", "seq", "ingested_at AS valid_from", "1 AS versions", *MEASURES
     )
-    usual, crowded = split_by_size(current.unionByName(arrivals), _DEPTH, group_limit)
-    extended = _versions(Series.uncut(usual, _DEPTH, _ARRIVAL))
+    usual, crowded = split_by_size(current.unionByName(arrivals), DEPTH_KEY, group_limit)
+    extended = _versions(Series.uncut(usual, DEPTH_KEY, _ARRIVAL))
     if crowded is not None:
-        distinct = keep_last(crowded, [*_DEPTH, *_ARRIVAL], ["versions"])
-        extended = extended.unionByName(_versions(Series.by_range(distinct, _DEPTH, _ARRIVAL)))
+        distinct = keep_last(crowded, [*DEPTH_KEY, *_ARRIVAL], ["versions"])
+        extended = extended.unionByName(_versions(Series.by_range(distinct, DEPTH_KEY, _ARRIVAL)))
     return history.where("NOT is_current").unionByName(extended)
 
 

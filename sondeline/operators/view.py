@@ -10,7 +10,15 @@ from sondeline.functions.clock import falls_on, utc_date
 from sondeline.functions.petrophysics import porosity, water_saturation
 from sondeline.functions.readings import is_present, reading, whole_part, without_marker
 from sondeline.operators.groups import keep_last
-from sondeline.schema import CURVES, DERIVED, FEATURES, MEASURES, VIEW_WINDOW, DepthWindow
+from sondeline.schema import (
+    CURVES,
+    DEPTH_KEY,
+    DERIVED,
+    FEATURES,
+    MEASURES,
+    VIEW_WINDOW,
+    DepthWindow,
+)
 
 
 def by_day(samples: DataFrame, days: Collection[date] | None = None) -> DataFrame:
@@ -49,7 +57,7 @@ def located(samples: DataFrame, window: DepthWindow | None = None) -> DataFrame:
 
 def latest_per_depth(samples: DataFrame) -> DataFrame:
     """For each well and depth the row that arrived last, even if an earlier one was fuller."""
-    return keep_last(samples, ["well_id", "depth"], ["seq"])
+    return keep_last(samples, DEPTH_KEY, ["seq"])
 
 
 def clean_log(samples: DataFrame, window: DepthWindow | None = None) -> DataFrame:

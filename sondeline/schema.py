@@ -37,6 +37,9 @@ NO_READING = -999.25
 # Stands in for a well, field or operator that is not named.
 UNKNOWN = "unknown"
 
+# What identifies a row of a log.
+DEPTH_KEY = ("well_id", "depth")
+
 DEFAULT_TOPIC = "well_logs"
 
 

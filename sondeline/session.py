@@ -29,6 +29,12 @@ def build_session(app_name: str = "sondeline") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def quick_listing(spark: SparkSession) -> dict[str, object]:
+    """The setting that lists many paths with one task per core instead of one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, while the block runs, those of ``settings`` that the user has not set."""

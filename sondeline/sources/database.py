@@ -66,11 +66,13 @@ class Database:
             yield connection
 
     def execute(self, *statements: str) -> None:
+        """Run statements that return nothing, each in a transaction of its own."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             for text in statements:
                 statement.execute(text)
 
     def schemas(self) -> set[str]:
+        """All schema names."""
         with self._connection() as connection:
             return {schema for (schema,) in _names(connection.getMetaData().getSchemas(), 1)}
 
@@ -82,6 +84,7 @@ class Database:
         return {table if schema == own else f"{schema}.{table}" for schema, table in found}
 
     def ensure_schema(self, name: str) -> None:
+        """Create the schema if it is absent."""
         if name not in self.schemas():
             self.execute(f"CREATE SCHEMA {name}")
 
@@ -96,6 +99,7 @@ class Database:
         self.execute(*map(definition, sorted(tables.keys() - self.tables())))
 
     def count(self, table: str) -> int:
+        """The number of rows in a table."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()

@@ -27,18 +27,21 @@ class Folder:
     def _child(self, name: str):
         return self._handle.suffix(f"/{name}")
 
-    def exists(self) -> bool:
-        return self._system.exists(self._handle)
-
     def holds(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
         return self._system.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def create(self) -> None:
+        """Make the folder and its parents, if they are absent."""
         self._system.mkdirs(self._handle)
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not hide. An absent folder has none."""
-        if not self.exists():
+        if not self._system.exists(self._handle):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -48,6 +51,7 @@ class Folder:
         self._rename(self._handle, target._handle)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

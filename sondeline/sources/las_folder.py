@@ -14,7 +14,7 @@ from sondeline.operators.groups import look_up
 from sondeline.operators.series import depth_block
 from sondeline.operators.view import logged_ranges
 from sondeline.schema import CURVES, MEASURES, NO_READING
-from sondeline.session import tuned
+from sondeline.session import quick_listing, tuned
 from sondeline.workspace import materialize
 
 # The units that an exported header declares. The velocity ratio and the flag have none.
@@ -99,12 +99,11 @@ def watch_folder(spark: SparkSession, folder: str, batch_limit: int | None = Non
 
 def scan_settings(spark: SparkSession) -> dict[str, object]:
     """Settings for reading many small text files and a few large ones, all costly to parse."""
-    cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.files.maxPartitionBytes": "32m",
         "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.files.minPartitionNum": 2 * cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.minPartitionNum": 2 * spark.sparkContext.defaultParallelism,
+        **quick_listing(spark),
     }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sondeline.operators.groups import look_up
 from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
 from sondeline.operators.view import blank_markers, enrich, latest_per_depth, located
-from sondeline.schema import ENRICHED, VIEW_WINDOW, DepthWindow, doubles
+from sondeline.schema import DEPTH_KEY, ENRICHED, VIEW_WINDOW, DepthWindow, doubles
 from sondeline.sources.snapshots import BAND_METRES, SnapshotTable, depth_buckets, well_buckets
 from sondeline.streaming.job import StreamJob
 from sondeline.workspace import materialize
@@ -15,8 +15,8 @@ from sondeline.workspace import materialize
 class LiveView(StreamJob):
     """One row per well and depth in the window: the one with the highest ``seq`` seen so far.
 
-    That rule does not depend on the order of batches, and merging one twice changes nothing. Only
-    the buckets that a batch touches are rewritten.
+    That rule does not depend on the order of batches, and merging one twice changes nothing. New
+    depths are appended, and only the folders that hold a resent depth are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DepthWindow = VIEW_WINDOW):
@@ -30,7 +30,7 @@ class LiveView(StreamJob):
         return rows.selectExpr("well_id", "seq", *ENRICHED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.view.merge(batch, lambda stored, new: latest_per_depth(stored.unionByName(new)))
+        self.view.merge(batch, lambda old, new: latest_per_depth(old.unionByName(new)), DEPTH_KEY)
 
     def result(self) -> DataFrame:
         return self.view.read()

@@ -42,7 +42,7 @@ class _PerWellJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.current.label != batch_id:
-            self.state.merge(batch, partial(self.advance, batch_id=batch_id), batch_id)
+            self.state.merge(batch, partial(self.advance, batch_id=batch_id), label=batch_id)
 
 
 class DepthTail(_PerWellJob, LoggingJob):

@@ -81,7 +81,7 @@ def test_no_window_or_join_takes_a_whole_well(spark, small_dir, final_plan, quer
 
 def test_a_message_is_parsed_once_despite_later_filters(spark, small_dir, final_plan):
     plan = final_plan(topics.topic_store_reconciliation(spark, small_dir))
-    assert plan.count("from_json(StructField( depth") == 1
+    assert plan.count("from_json(StructField( depth,FloatType") == 1
 
 
 def test_one_long_well_is_scanned_by_many_tasks(spark):

@@ -86,6 +86,22 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert len(reopened.superseded()) == 4
 
 
+def test_a_merge_by_key_appends_new_keys_and_limits_the_small_folders(spark, tmp_path, monkeypatch):
+    def upsert(number: int) -> list[str]:
+        table.merge(spark.range(number, number + 1), lambda a, b: a.union(b).distinct(), ["id"])
+        return table.current.folders_of()
+
+    monkeypatch.setattr("sondeline.sources.snapshots.MAX_FOLDERS", 4)
+    table = SnapshotTable(spark, str(tmp_path), "id bigint", "id div 10000")
+    table.replace(spark.range(1000))
+    [large] = table.current.folders_of()
+    for number in (1000, 1001, 1001, 1002, 1003, 1004, 1005):
+        folders = upsert(number)
+        assert large in folders and len(folders) <= 4
+    assert large not in upsert(5)
+    assert values(table.read(), "id") == list(range(1006))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint", "id % 3")
     table.replace(spark.range(6))
