@@ -18,20 +18,6 @@ _LISTED_GROUPS = 1000
 _TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's last row by ``order``, taken whole. Rows that tie must be copies.
-
-    This is an aggregate, so each task forwards one row per group however often it repeats.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    if len(order) == 1:
-        # Plain columns keep the aggregate hash-based and let unused ones be pruned.
-        winners = [F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in others]
-        return rows.groupBy(*keys).agg(*winners).selectExpr(*rows.columns)
-    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS winner")
-    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*").selectExpr(*rows.columns)
-
-
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
 ) -> DataFrame:
@@ -46,6 +32,11 @@ def first_rows(
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
 
 
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's last row by ``order``. Each task forwards just one row of a group."""
+    return first_rows(rows, keys, [F.desc(name) for name in order]).drop("rank_no")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table of facts about their keys. Null keys match each other.
 

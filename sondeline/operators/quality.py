@@ -9,7 +9,7 @@ from sondeline.functions.petrophysics import porosity, water_saturation
 from sondeline.functions.readings import reading, reading_bits, sql_double
 from sondeline.operators.groups import attach, look_up, per_curve, stack
 from sondeline.operators.quantiles import summarize
-from sondeline.operators.series import Series, max_before, previous
+from sondeline.operators.series import Series, max_before, previous, running_sum
 from sondeline.operators.view import by_day, located
 from sondeline.schema import CURVES, MEASURES, NO_READING, SENSOR_CURVES
 from sondeline.workspace import materialize
@@ -170,29 +170,33 @@ def depth_gaps(samples: DataFrame, factor: float = 2.5) -> DataFrame:
 
 
 def stuck_sensor_runs(log: DataFrame, min_points: int = 10) -> DataFrame:
-    """Stretches in which a sensor repeats exactly the same reading while depth advances."""
+    """Stretches in which a sensor repeats exactly the same reading while depth advances.
+
+    Only the readings that repeat the one above are followed. Those of one run have the same number
+    of other rows above them.
+    """
     if min_points < 2:
         raise ValueError("A stuck run has at least two points.")
-    whole_row = f"struct({', '.join(SENSOR_CURVES)})"
-    changed = "IF({c} = above.{c}, NULL, depth)"
-    last_change = {f"top_{c}": max_before(changed.format(c=c)) for c in SENSOR_CURVES}
+    whole_row = f"struct(depth, {', '.join(SENSOR_CURVES)})"
     rows = (
         Series.by_depth(log.selectExpr("well_id", "depth", *SENSOR_CURVES))
-        .scan(above=previous(whole_row))
-        .scan(**last_change)
-        .rows
+        .scan(place=running_sum("1"), above=previous(whole_row))
+        .rows.where(" OR ".join(f"{c} = above.{c}" for c in SENSOR_CURVES))
     )
-    cells = {"reading": "IF({c} = above.{c}, {c}, NULL)", "top_depth": "top_{c}"}
+    keep = ["well_id", "depth", "place", "above.depth AS depth_above"]
+    repeats = stack(rows, keep, SENSOR_CURVES, {"reading": "IF({c} = above.{c}, {c}, NULL)"})
     return (
-        stack(rows, ["well_id", "depth"], SENSOR_CURVES, cells)
-        .where("reading IS NOT NULL")
-        .groupBy("well_id", "curve", "top_depth")
+        Series.by_depth(materialize(repeats.dropna()), keys=["well_id", "curve"])
+        .scan(repeats=running_sum("1"))
+        .rows.groupBy("well_id", "curve", F.expr("place - repeats AS run"))
         .agg(
+            F.min("depth_above").alias("top_depth"),
             F.max("depth").alias("base_depth"),
             F.expr("count(*) + 1").alias("points"),
             F.max("reading").alias("reading"),
         )
         .where(F.col("points") >= min_points)
+        .drop("run")
     )
 
 

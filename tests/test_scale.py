@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sondeline.operators import groups
 from sondeline.operators.las_data import data_lines
 from sondeline.operators.series import Series, running_sum
-from sondeline.plans import audits, interpretation, pages, preparation, summaries, topics, viewer
+from sondeline.plans import inputs, interpretation, pages, preparation, summaries, topics, viewer
 from sondeline.session import tuned
 from tests.builders import las_files
 
@@ -57,9 +57,12 @@ def test_a_page_is_limited_before_the_shuffle(spark, small_dir, final_plan):
     assert re.search(r"WindowGroupLimit .*, Partial", final_plan(pages.next_page(spark, small_dir)))
 
 
-@pytest.mark.parametrize("query", [interpretation.sonic_travel_time, audits.stuck_sensor_runs])
-def test_chained_scans_share_one_read_of_the_table(spark, small_dir, final_plan, query):
-    assert final_plan(query(spark, small_dir)).count("FileScan") == 1
+def test_repeated_depths_are_reduced_before_the_shuffle(spark, small_dir, final_plan):
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", final_plan(inputs.log(spark, small_dir)))
+
+
+def test_chained_scans_share_one_read_of_the_table(spark, small_dir, final_plan):
+    assert final_plan(interpretation.sonic_travel_time(spark, small_dir)).count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
@@ -74,8 +77,9 @@ def test_chained_scans_share_one_read_of_the_table(spark, small_dir, final_plan,
 )
 def test_no_window_or_join_takes_a_whole_well(spark, small_dir, final_plan, query):
     plan = final_plan(query(spark, small_dir))
-    windows = re.findall(r"windowspecdefinition\((\w+)", plan)
-    assert windows and set(windows) <= {"_block", "pivot"}
+    partitions = re.findall(r"Window \[.*\], \[(.*)\], \[.*\]", plan)
+    finer_keys = [set(re.findall(r"(\w+)#", keys)) - {"well_id", "curve"} for keys in partitions]
+    assert finer_keys and all(keys in ({"_block"}, {"pivot"}, {"depth"}) for keys in finer_keys)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
