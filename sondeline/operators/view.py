@@ -44,8 +44,7 @@ def blank_markers(samples: DataFrame) -> DataFrame:
 
 def clean_readings(samples: DataFrame) -> DataFrame:
     """Turn every missing curve value into null and derive ``phi`` and ``sw`` from what is left."""
-    curves = [name for name in samples.columns if name in CURVES]
-    enriched = enrich(samples.withColumns({name: reading(name) for name in curves}))
+    enriched = enrich(samples.withColumns({name: reading(name) for name in CURVES}))
     return enriched.withColumns({name: reading(name) for name in DERIVED})
 
 

@@ -17,7 +17,7 @@ from sondeline.plans.shared_sql import (
     unpivoted,
     utc_day,
 )
-from sondeline.schema import CURVES
+from sondeline.schema import CURVES, MEASURES
 from sondeline.sources.las_folder import unpack_files, watch_folder
 from sondeline.sources.tables import read_table
 from sondeline.streaming.consumer import (
@@ -43,7 +43,9 @@ from sondeline.streaming.replay import (
     ReleaseTally,
     Replay,
     ThrottledBackfill,
-    replay_table,
+    replay_messages,
+    replay_samples,
+    replayed,
     run_waves,
     waves_by_offset,
     waves_by_time,
@@ -51,17 +53,16 @@ from sondeline.streaming.replay import (
 from sondeline.workspace import scratch_folder, scratch_table
 
 
-def _sample_waves(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    samples = inputs.samples(spark, data_dir).select("well_id", "seq", "ingested_at", *measures)
-    return waves_by_time(samples, "ingested_at")
+def _samples(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    return inputs.samples(spark, data_dir).select("well_id", "seq", "ingested_at", *measures)
 
 
 def _replay_samples(job: StreamJob, data_dir: str, *measures: str) -> DataFrame:
-    return replay_table(job, _sample_waves(job.spark, data_dir, *measures))
+    return replay_samples(job, _samples(job.spark, data_dir, *measures))
 
 
 def _replay_messages(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_table(job, waves_by_offset(inputs.messages(job.spark, data_dir)))
+    return replay_messages(job, read_table(job.spark, data_dir, "log_messages"))
 
 
 def _new_table_names() -> tuple[str, str]:
@@ -83,7 +84,7 @@ ENRICHED_MESSAGES_SQL = f"""
 def consumer_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer between its two writes, restart it, and count what both tables hold."""
     folder = scratch_folder(spark, "restart_drill")
-    return restart_drill(inputs.messages(spark, data_dir), folder, *_new_table_names())
+    return restart_drill(read_table(spark, data_dir, "log_messages"), folder, *_new_table_names())
 
 
 MESSAGE_TALLY_SQL = f"""
@@ -139,7 +140,7 @@ RELEASE_TALLY_SQL = """
 def live_view_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the viewer's accumulated log current, the last row of each depth winning."""
     job = LiveView(spark, scratch_folder(spark, "live_view"))
-    return _replay_samples(job, data_dir, "depth", *CURVES)
+    return _replay_samples(job, data_dir, *MEASURES)
 
 
 LIVE_VIEW_SQL = f"""
@@ -152,7 +153,7 @@ LIVE_VIEW_SQL = f"""
 def live_view_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each well's statistics as samples stream in; in the end they equal the batch ones."""
     job = LiveStatistics(spark, scratch_folder(spark, "live_statistics"))
-    return _replay_samples(job, data_dir, "depth", *CURVES)
+    return _replay_samples(job, data_dir, *MEASURES)
 
 
 def stream_depth_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +261,7 @@ def stream_off_scale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving reading that would be drawn off its chart axis."""
     catalog, axes = inputs.catalog(spark, data_dir), read_table(spark, data_dir, "track_axes")
     job = OffScaleAlerts(spark, scratch_folder(spark, "off_scale"), catalog, axes)
-    return _replay_samples(job, data_dir, "depth", *CURVES)
+    return _replay_samples(job, data_dir, *MEASURES)
 
 
 OFF_SCALE_ALERTS_SQL = f"""
@@ -298,10 +299,13 @@ SENSOR_OUTAGES_SQL = f"""
 
 def stream_store_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's delay until its sample was stored; null if that took over an hour."""
-    topic, sent = Replay.of_table(waves_by_offset(inputs.messages(spark, data_dir)))
-    store, stored = Replay.of_table(_sample_waves(spark, data_dir, "depth"))
     job = StoreLatency(spark, scratch_folder(spark, "store_latency"))
-    return run_waves(job, sent_and_stored(sent, stored), topic, store)
+    with (
+        replayed(waves_by_offset(read_table(spark, data_dir, "log_messages"))) as broker,
+        replayed(waves_by_time(_samples(spark, data_dir, "depth"), "ingested_at")) as store,
+    ):
+        events = sent_and_stored(broker.topic().subscribe(), store.samples())
+        return run_waves(job, events, broker, store)
 
 
 STORE_LATENCY_SQL = f"""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop file system. Nothing here deletes or overwrites."""
+    """A path on a Hadoop file system. Nothing that was there before is deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,6 +41,16 @@ class Folder:
         """Make the folder and its parents, if they are absent."""
         self._system.mkdirs(self._handle)
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """A new subfolder with a name of its own, which lasts for the block."""
+        made = self / f"{purpose}_{uuid.uuid4().hex}"
+        made.create()
+        try:
+            yield made
+        finally:
+            made._system.delete(made._handle, True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not hide. An absent folder has none."""
         if not self._system.exists(self._handle):

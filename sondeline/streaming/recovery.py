@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from sondeline.streaming.consumer import ENRICHED_TABLE, RAW_TABLE, TopicConsumer
-from sondeline.streaming.replay import Replay, run_waves, waves_by_offset
+from sondeline.streaming.replay import replayed, run_waves, waves_by_offset
 
 _PLANNED_STOP = "Restart drill: planned stop between the raw and the enriched write."
 
@@ -29,16 +29,16 @@ def restart_drill(
     raw_table: str = RAW_TABLE,
     enriched_table: str = ENRICHED_TABLE,
 ) -> DataFrame:
-    """Consume ``messages`` through a crash and restarts, and return the tally of both tables."""
+    """Consume a broker dump through a crash and restarts, and return the tally of both tables."""
     settings = (messages.sparkSession, folder, raw_table, enriched_table)
-    replay, stream = Replay.of_table(waves_by_offset(messages))
     consumer = TopicConsumer(*settings)
-
-    replay.release()
-    consumer.run(stream)
-    replay.release()
-    InterruptedConsumer(*settings).run(stream)
-    run_waves(consumer, stream, replay)
-    # Completes the interrupted batch if no wave was left to do so, and otherwise finds nothing new.
-    consumer.run(stream)
+    with replayed(waves_by_offset(messages)) as broker:
+        stream = broker.topic().subscribe()
+        broker.release()
+        consumer.run(stream)
+        broker.release()
+        InterruptedConsumer(*settings).run(stream)
+        run_waves(consumer, stream, broker)
+        # This completes the interrupted batch if no wave was left, and otherwise finds nothing new.
+        consumer.run(stream)
     return consumer.tally()

@@ -1,6 +1,7 @@
 """Playing stored tables back as streams, to backfill a streaming job or a topic."""
 
-from __future__ import annotations
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from sondeline.operators.groups import look_up
 from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.series import ranked
-from sondeline.schema import DEFAULT_TOPIC
+from sondeline.schema import DEFAULT_TOPIC, SAMPLE_SCHEMA
 from sondeline.sources.files import Folder
 from sondeline.sources.topic import FolderTopic
 from sondeline.streaming.job import LoggingJob, StreamJob
-from sondeline.workspace import scratch_folder
+from sondeline.workspace import staging_folder, unique_name
 
 WAVES = 3
 RELEASES = 10
@@ -50,24 +51,29 @@ class Replay:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pending = Folder(spark, folder) / "pending"
-        self.live = Folder(spark, folder) / "live"
+        self._folder = Folder(spark, folder)
+        self.pending = self._folder / "pending"
+        self.live = self._folder / "live"
         self.live.create()
 
-    @classmethod
-    def of_table(cls, rows: DataFrame) -> tuple[Replay, DataFrame]:
-        """Stage a table that has a ``wave`` column. Returns the replay and the stream it feeds."""
-        spark = rows.sparkSession
-        replay = cls(spark, scratch_folder(spark, "replay"))
-        replay.stage(rows)
-        return replay, stream_folder(spark, replay.live.path, rows.drop("wave").schema.toDDL())
-
     @property
     def is_staged(self) -> bool:
-        return self.pending.holds("_SUCCESS")
+        """Whether all waves have been written."""
+        return self._folder.holds("pending")
 
     def stage(self, rows: DataFrame) -> None:
-        rows.write.partitionBy("wave").parquet(self.pending.path)
+        """Write a table that has a ``wave`` column. A stop midway leaves nothing pending."""
+        draft = self._folder / unique_name("draft")
+        rows.write.partitionBy("wave").parquet(draft.path)
+        draft.move_to(self.pending)
+
+    def samples(self) -> DataFrame:
+        """The stream of the released rows, which are samples."""
+        return stream_folder(self.live.spark, self.live.path, SAMPLE_SCHEMA)
+
+    def topic(self, name: str = DEFAULT_TOPIC) -> FolderTopic:
+        """A topic among the released rows, which are messages."""
+        return FolderTopic(self.live.spark, self.live.path, name)
 
     def release(self) -> bool:
         """Let the lowest waiting wave go, and say whether there was one."""
@@ -84,10 +90,25 @@ def run_waves(job: StreamJob, stream: DataFrame, *replays: Replay) -> DataFrame:
     return job.result()
 
 
-def replay_table(job: StreamJob, rows: DataFrame) -> DataFrame:
-    """Run a table that has a ``wave`` column through a job, and return the job's result."""
-    replay, stream = Replay.of_table(rows)
-    return run_waves(job, stream, replay)
+@contextmanager
+def replayed(rows: DataFrame) -> Iterator[Replay]:
+    """Stage a table that has a ``wave`` column, for as long as the block runs."""
+    with staging_folder(rows.sparkSession, "replay") as folder:
+        replay = Replay(rows.sparkSession, folder.path)
+        replay.stage(rows)
+        yield replay
+
+
+def replay_samples(job: StreamJob, samples: DataFrame) -> DataFrame:
+    """Run stored samples through a job in the order of their storing, and return its result."""
+    with replayed(waves_by_time(samples, "ingested_at")) as store:
+        return run_waves(job, store.samples(), store)
+
+
+def replay_messages(job: StreamJob, messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Run one topic of a broker dump through a job in offset order, and return its result."""
+    with replayed(waves_by_offset(messages)) as broker:
+        return run_waves(job, broker.topic(topic).subscribe(), broker)
 
 
 class ThrottledBackfill:
@@ -99,7 +120,7 @@ class ThrottledBackfill:
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC):
         self._replay = Replay(spark, folder)
-        self.topic = FolderTopic(spark, self._replay.live.path, topic)
+        self.topic = self._replay.topic(topic)
 
     def stage(self, samples: DataFrame, releases: int = RELEASES) -> None:
         """Write all releases, unless an earlier run did. Repeated rows are sent once."""

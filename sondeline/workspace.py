@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def staging_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
+    """A new folder inside the shared one, for a copy of the data that only one block needs."""
+    return Folder(spark, shared_folder(spark)).temporary(purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)

@@ -21,7 +21,13 @@ from sondeline.sources.database import Database, configured_database
 from sondeline.sources.files import Folder
 from sondeline.sources.snapshots import SnapshotTable
 from sondeline.sources.tables import empty_table
-from sondeline.workspace import materialize, scratch_folder, shared_folder, unique_name
+from sondeline.workspace import (
+    materialize,
+    scratch_folder,
+    shared_folder,
+    staging_folder,
+    unique_name,
+)
 from tests.builders import NOON, TWELVE, las_files, later, samples, values
 from tests.comparison import assert_matches_sql
 
@@ -36,6 +42,15 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staging_takes_only_its_own_folder_away(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    with pytest.raises(InterruptedError), staging_folder(spark, "copy") as folder:
+        folder.write_text("rows", "1")
+        raise InterruptedError
+    assert shared.names() == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
