@@ -14,8 +14,9 @@ from sondeline.jobs.maintenance import MergedLog, RawStore, VersionHistory
 from sondeline.jobs.publish import publish_las_folder, run_all_stages
 from sondeline.jobs.quarantine import quarantine_lines, quarantine_messages
 from sondeline.jobs.report import write_statistics_report
+from sondeline.jobs.viewer import PollingViewer
 from sondeline.operators.las_data import parse_samples
-from sondeline.operators.view import clean_log
+from sondeline.operators.view import by_day, clean_log
 from sondeline.plans import named_queries
 from sondeline.schema import DEFAULT_TOPIC, SAMPLE_SCHEMA
 from sondeline.session import JOB_SETTINGS, build_session, tuned
@@ -91,6 +92,10 @@ def _arriving_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.broker, args.topic).subscribe(args.batch_limit)
 
 
+def _chart_styles(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    return [read_table(spark, args.data, name) for name in ("curve_catalog", "track_axes")]
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save is None:
         result.show(truncate=False)
@@ -165,8 +170,7 @@ def _watch_topic(spark: SparkSession, args: Namespace) -> None:
 @_command("watch-scales", "--samples --data --folder --every --save")
 def _watch_scales(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for readings outside the chart axes that the data folder describes."""
-    styles = (read_table(spark, args.data, name) for name in ("curve_catalog", "track_axes"))
-    job = monitors.OffScaleAlerts(spark, args.folder, *styles)
+    job = monitors.OffScaleAlerts(spark, args.folder, *_chart_styles(spark, args))
     job.run(_arriving_samples(spark, args), args.every)
     _deliver(job.result(), args)
 
@@ -180,6 +184,15 @@ def _watch_latency(spark: SparkSession, args: Namespace) -> None:
     _deliver(job.result(), args)
 
 
+@_command("refresh-viewer", "--samples --days --data --folder --output")
+def _refresh_viewer(spark: SparkSession, args: Namespace) -> None:
+    """Fetch every well's next page into a stored view, and write the viewer's panels."""
+    viewer = PollingViewer(spark, args.folder)
+    print(f"{viewer.refresh(by_day(_stored_samples(spark, args), args.days))} rows fetched")
+    for name, panel in viewer.panels(*_chart_styles(spark, args)).items():
+        panel.write.parquet(f"{args.output}/{name}")
+
+
 @_command("release", "--samples --folder --topic --releases")
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Publish the next release of a throttled backfill to the topic in <folder>/live."""

@@ -30,7 +30,12 @@ class LiveView(StreamJob):
         return rows.selectExpr("well_id", "seq", *ENRICHED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.view.merge(batch, lambda old, new: latest_per_depth(old.unionByName(new)), DEPTH_KEY)
+        self.merge(batch)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert those of the enriched ``rows`` that lie in the window."""
+        shown = located(rows, self.window)
+        self.view.merge(shown, lambda old, new: latest_per_depth(old.unionByName(new)), DEPTH_KEY)
 
     def result(self) -> DataFrame:
         return self.view.read()

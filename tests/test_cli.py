@@ -47,6 +47,8 @@ def test_publish_then_consume(spark, run, space, tmp_path):
     tables = f"--warehouse @/tables --raw-table {space}.raw --enriched-table {space}.rich"
     run(f"consume --broker @/b --topic t --folder @/consumer {tables} --batch-limit 1")
     assert values(spark.table(f"{space}.rich"), "depth", "sw") == [(8000, 0.25), (8000.5, 0.25)]
+    run(f"watch-samples live-view --samples @/tables/{space}/raw --folder @/view --save @/rows")
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "aldclc", by="seq") == [0, 1]
 
     run("quarantine-topic --broker @/b --topic t --output @/sorted")
     assert spark.read.parquet(f"{tmp_path}/sorted/table=accepted").count() == 2
@@ -83,6 +85,13 @@ def test_commands_that_maintain_tables(spark, run, space, tmp_path):
     assert values(VersionHistory(spark, f"{tmp_path}/history").table.read(), "depth") == [8000]
 
 
+def test_a_refresh_writes_all_panels(run, small_dir, tmp_path):
+    settings = f"--samples @/samples --data {small_dir} --folder @/viewer --output @/panels"
+    assert run(f"refresh-viewer {settings}") == "2 rows fetched\n"
+    panels = sorted(path.name for path in (tmp_path / "panels").iterdir())
+    assert panels == ["layout", "parameters", "statistics", "tracks"]
+
+
 def test_releases_go_out_one_call_at_a_time(run):
     replies = [run("release --samples @/samples --folder @/backfill") for _ in range(3)]
     assert replies == ["released\n", "released\n", "nothing left to release\n"]

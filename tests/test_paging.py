@@ -5,6 +5,7 @@ from math import nan
 
 import pytest
 
+from sondeline.jobs.viewer import PollingViewer
 from sondeline.operators.page_walk import page_walk
 from sondeline.operators.paging import first_page, next_page, page_index, serve_requests
 from sondeline.operators.view import by_day
@@ -54,6 +55,18 @@ def test_polls_are_answered_from_their_own_day(spark):
     ]
 
 
+def test_a_polling_viewer_only_ever_looks_deeper(spark, tmp_path):
+    def refresh(*depths):
+        return PollingViewer(spark, str(tmp_path)).refresh(_at(spark, *depths), page_size=3)
+
+    stored = [-999.25, -999.25, -999.25, 7000, 8000, 8000, 8001, nan, None]
+    assert [refresh(*stored) for _ in range(4)] == [3, 3, 1, 0]
+    assert refresh(*stored, 7900, 12_000) == 1
+    assert refresh(*stored, 7900, 12_000, 9000) == 0
+    view = PollingViewer(spark, str(tmp_path)).view()
+    assert values(view, "depth", "seq") == [(8000, 6), (8001, 7)]
+
+
 def _walk_by_hand(depths: list[float], page_size: int) -> list[tuple]:
     pages, left = [], sorted(depths)
     while left:
