@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sondeline.operators.groups import look_up, split_by_size
 from sondeline.operators.series import Series, running_sum
 from sondeline.operators.view import gamma_bins, packed_bins
-from sondeline.workspace import materialize
+from sondeline.workspace import materialize, save_pass
 
 # The most bins that one task segments.
 TASK_BINS = 200_000
@@ -53,7 +53,7 @@ def bed_boundaries(
         found.append(_as_beds(marked.where("cut IS NULL")))
         new_top = F.expr("IF(bin_top < cut, stretch_top, cut) AS stretch_top")
         bins = marked.where("cut IS NOT NULL").select("well_id", "bin_top", "gamma", new_top)
-        short, long = split_by_size(materialize(bins), _STRETCH, task_bins)
+        short, long = split_by_size(save_pass(bins), _STRETCH, task_bins)
         found.append(rule.segment(short))
 
     if len(found) == 1:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sondeline.functions.readings import is_finite, sql_double
 from sondeline.operators.groups import attach, first_rows
 from sondeline.operators.view import logged_ranges
-from sondeline.workspace import materialize
+from sondeline.workspace import materialize, save_pass
 
 # A cell with more candidates than this is divided instead of searched.
 CELL_CAPACITY = 64
@@ -90,7 +90,8 @@ def _search(
         extents = [F.expr(f"{f}({axis}) AS {f}_{axis}") for axis in "xy" for f in ("min", "max")]
         cells = targets.groupBy(*cell).agg(F.count("*").alias("held"), *extents)
         crowded = materialize(cells.where(F.col("held") > capacity))
-        is_last = side <= _SMALLEST_CELL or crowded.isEmpty()
+        widest = crowded.selectExpr("max(greatest(max_x - min_x, max_y - min_y))").first()[0]
+        is_last = widest is None or side <= _SMALLEST_CELL
         sparse = targets if is_last else attach(targets, crowded, cell, "left_anti")
         found.append(
             attach(visits, sparse, cell, "inner")
@@ -100,8 +101,10 @@ def _search(
         if is_last:
             return reduce(DataFrame.unionByName, found)
         side /= _PARTS
-        visits = materialize(_descend(attach(visits, crowded, cell, "inner"), spots.columns, side))
-        targets = materialize(attach(targets, crowded, cell, "left_semi"))
+        while side > max(widest, _SMALLEST_CELL):
+            side /= _PARTS
+        visits = save_pass(_descend(attach(visits, crowded, cell, "inner"), spots.columns, side))
+        targets = save_pass(attach(targets, crowded, cell, "left_semi"))
 
 
 def _descend(visits: DataFrame, spot: Sequence[str], side: float) -> DataFrame:

@@ -16,13 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondeline.functions.barrier import once
 from sondeline.functions.readings import sql_double
 from sondeline.operators.geology import current_tops
 from sondeline.operators.groups import attach
 from sondeline.operators.series import BLOCK, BLOCK_METRES, depth_block, with_margin
 from sondeline.operators.spatial import nearest_wells
 from sondeline.operators.view import gamma_bins
-from sondeline.workspace import materialize
+from sondeline.workspace import materialize, save_pass
 
 _TOP = ["well_id", "formation"]
 
@@ -40,6 +41,7 @@ class Matching:
 
     @property
     def margin(self) -> int:
+        """How far from a top the search reads the logs."""
         return self.half_pattern + self.max_shift
 
 
@@ -53,10 +55,8 @@ def propagate_tops(
     """
     windows = materialize(_gamma_windows(log, matching))
     logged = wells.where("field_name IS NOT NULL").join(windows, "well_id", "left_semi")
-    links = materialize(
-        nearest_wells(logged, logged, matching.neighbours, matching.radius, ["field_name"])
-        .selectExpr("well_id", "offset_well_id AS source_well_id")
-    )
+    nearest = nearest_wells(logged, logged, matching.neighbours, matching.radius, ["field_name"])
+    links = materialize(nearest.selectExpr("well_id", "offset_well_id AS source_well_id"))
     picked = current_tops(picks).selectExpr(
         *_TOP,
         "top_depth",
@@ -76,7 +76,7 @@ def propagate_tops(
         # Votes that found no majority stay, since a further neighbour may settle the matter.
         if votes is not None:
             new_votes = new_votes.unionByName(votes.join(accepted[-1], _TOP, "left_anti"))
-        votes = materialize(new_votes)
+        votes = save_pass(new_votes)
         accepted.append(materialize(_agreed(votes, matching, hops)))
         if accepted[-1].isEmpty():
             return known
@@ -110,13 +110,14 @@ def _votes(offers: DataFrame, windows: DataFrame, matching: Matching) -> DataFra
     metre = F.expr(f"int(pmod(floor(top_depth), {BLOCK_METRES})) + {matching.margin}")
     return (
         attach(offers, source_windows, ["source_well_id", BLOCK], "inner")
-        .withColumn("fit", fit.asNondeterministic()(metre, "source_gamma", "gamma"))
+        .withColumn("fit", once(fit(metre, "source_gamma", "gamma")))
         .where(F.col("fit.correlation") >= matching.min_correlation)
         .selectExpr(*_TOP, "source_well_id", "top_depth + fit.shift AS depth", "fit.correlation")
     )
 
 
 def _levels(pairs: np.ndarray, matching: Matching) -> np.ndarray:
+    """A window's levels by metre, NaN where it has none, from alternating metres and levels."""
     levels = np.full(BLOCK_METRES + 2 * matching.margin, np.nan)
     levels[pairs[::2].astype(int)] = pairs[1::2]
     return levels

@@ -57,3 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what one pass of a loop hands to the next.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies, until planning
+    stalls on numbers with millions of digits. A written table starts again from its true size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/{unique_name('pass')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -66,6 +66,13 @@ def test_of_two_equally_good_cuts_the_shallower_is_made(spark, task_bins):
     assert values(bed_boundaries(log, task_bins=task_bins), "bed_no", "bins") == [(1, 3), (2, 4)]
 
 
+def test_a_log_that_needs_many_parallel_cuts_in_turn(spark):
+    # Each level dwarfs all before it, so every cut takes just one bed off the end.
+    rows = (dict(depth=i, dgrc=100 * 10 ** (i // 3)) for i in range(39))
+    beds = bed_boundaries(clean_log(samples(spark, rows)), task_bins=4)
+    assert values(beds, "bed_no", "bins") == [(number, 3) for number in range(1, 14)]
+
+
 def _least_cost(series, type_series) -> float:
     @cache
     def cost(i: int, j: int) -> float:
@@ -139,6 +146,7 @@ def test_an_exact_mix_leaves_the_other_minerals_at_exactly_zero(spark):
 def test_crowded_cells_still_give_the_exact_neighbours(spark):
     chance = random.Random(3)
     clusters = [((0, 0), 0), ((0, 0), 2), ((900, -40), 30), ((4000, 3000), 0), ((0, 0), 9000)]
+    clusters.append(((1, 1), 1e-5))
     spots = [
         (east + chance.gauss(0, spread), north + chance.gauss(0, spread))
         for (east, north), spread in clusters
