@@ -19,8 +19,8 @@ from sondeline.operators.series import Series, running_sum
 from sondeline.operators.view import gamma_bins, packed_bins
 from sondeline.workspace import materialize, save_pass
 
-# The most bins that one task segments.
-TASK_BINS = 200_000
+# The most bins that one task segments: 16 MB of them.
+TASK_BINS = 1_000_000
 
 _STRETCH = ["well_id", "stretch_top"]
 _BED_COLUMNS = {

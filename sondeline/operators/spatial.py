@@ -25,6 +25,12 @@ _PARTS = 4
 # Below this size in metres, positions differ by floating-point error only.
 _SMALLEST_CELL = 1e-9
 
+# The first estimate of a search's reach looks at cells down to 1/32,768 of the radius.
+_HALVINGS = 16
+
+# A target's coordinates, and those of a spot.
+_AXES = {"x": "east_m", "y": "north_m"}
+
 
 def nearest_wells(
     wells: DataFrame,
@@ -47,9 +53,7 @@ def nearest_wells(
     targets = first_rows(candidates.where(is_placed), spot, ["well_id"], wanted).selectExpr(
         *within, "well_id AS offset_well_id", "east_m AS x", "north_m AS y"
     )
-    pairs = _search(
-        placed.select(*spot).distinct(), targets, radius, within, max(cell_capacity, wanted)
-    )
+    pairs = _search(placed.select(*spot).distinct(), targets, radius, within, wanted, cell_capacity)
     by_distance = ["distance_m", "offset_well_id"]
     nearest = first_rows(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
     others = attach(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
@@ -72,26 +76,30 @@ def _length(east: str, north: str) -> str:
 
 
 def _search(
-    spots: DataFrame, targets: DataFrame, radius: float, within: Sequence[str], capacity: int
+    spots: DataFrame,
+    targets: DataFrame,
+    radius: float,
+    within: Sequence[str],
+    wanted: int,
+    capacity: int,
 ) -> DataFrame:
-    """Pairs of a spot and a target, among which are each spot's ``capacity`` nearest."""
+    """Pairs of a spot and a target, among which are each spot's ``wanted`` nearest."""
     cell = [*within, "cell_x", "cell_y"]
-    side = max(radius * 1.001, _SMALLEST_CELL)
-    visits = spots.withColumn("reach", F.lit(float(radius)))
-    for axis, position in (("x", "east_m"), ("y", "north_m")):
-        ends = (f"floor({position} / {sql_double(side)} {step})" for step in ("- 1", "+ 1"))
-        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({', '.join(ends)}))"))
-
-    found = []
+    side = max(radius, _SMALLEST_CELL)
+    extents = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    searches = spots.withColumn("reach", F.lit(float(radius)))
+    visits, found = None, []
     while True:
         targets = targets.withColumns(
-            {f"cell_{axis}": F.expr(f"floor({axis} / {sql_double(side)})") for axis in "xy"}
+            {f"cell_{axis}": F.expr(f"floor({axis} / {sql_double(side)})") for axis in _AXES}
         )
-        extents = [F.expr(f"{f}({axis}) AS {f}_{axis}") for axis in "xy" for f in ("min", "max")]
         cells = targets.groupBy(*cell).agg(F.count("*").alias("held"), *extents)
-        crowded = materialize(cells.where(F.col("held") > capacity))
+        crowded = materialize(cells.where(F.col("held") > max(capacity, wanted)))
         widest = crowded.selectExpr("max(greatest(max_x - min_x, max_y - min_y))").first()[0]
         is_last = widest is None or side <= _SMALLEST_CELL
+        if visits is None:
+            searches = searches if is_last else _shortened(searches, targets, side, within, wanted)
+            visits = _cells_in_reach(searches, side)
         sparse = targets if is_last else attach(targets, crowded, cell, "left_anti")
         found.append(
             attach(visits, sparse, cell, "inner")
@@ -100,21 +108,49 @@ def _search(
         )
         if is_last:
             return reduce(DataFrame.unionByName, found)
+
         side /= _PARTS
         while side > max(widest, _SMALLEST_CELL):
             side /= _PARTS
-        visits = save_pass(_descend(attach(visits, crowded, cell, "inner"), spots.columns, side))
+        remaining = _still_in_reach(attach(visits, crowded, cell, "inner"), spots.columns)
+        visits = save_pass(_cells_in_reach(remaining, side).select(visits.columns))
         targets = save_pass(attach(targets, crowded, cell, "left_semi"))
 
 
-def _descend(visits: DataFrame, spot: Sequence[str], side: float) -> DataFrame:
-    """From visits to crowded cells, those to their parts of ``side`` metres that still matter."""
-    axes = (("x", "east_m"), ("y", "north_m"))
+def _shortened(
+    searches: DataFrame, targets: DataFrame, side: float, within: Sequence[str], wanted: int
+) -> DataFrame:
+    """Limit each reach by the smallest of a spot's ever halved cells that holds enough targets."""
+
+    def in_all_grids(points: DataFrame, east: str, north: str) -> DataFrame:
+        sides = F.explode(F.lit([side / 2**halvings for halvings in range(_HALVINGS)]))
+        cells = [f"floor({east} / side) AS cell_x", f"floor({north} / side) AS cell_y"]
+        return points.withColumn("side", sides).selectExpr("*", *cells)
+
+    cell = [*within, "side", "cell_x", "cell_y"]
+    counts = in_all_grids(targets.select(*within, *_AXES), *_AXES).groupBy(*cell).count()
+    own = attach(in_all_grids(searches, *_AXES.values()), counts.where(f"count >= {wanted}"), cell)
+    # No two points of a cell lie more than 1.415 sides apart.
+    reach = F.expr("min(least(reach, IF(count IS NULL, NULL, 1.415D * side))) AS reach")
+    return save_pass(own.groupBy(*within, *_AXES.values()).agg(reach))
+
+
+def _cells_in_reach(searches: DataFrame, side: float) -> DataFrame:
+    """One row for each cell that a search's reach touches, inside its extents if it has any."""
+    for axis, position in _AXES.items():
+        # The extra thousandth absorbs floating-point error at a cell's edge.
+        ends = [f"{position} - 1.001D * reach", f"{position} + 1.001D * reach"]
+        if f"min_{axis}" in searches.columns:
+            ends = [f"least(greatest({end}, min_{axis}), max_{axis})" for end in ends]
+        cells = F.sequence(*(F.floor(F.expr(end) / side) for end in ends))
+        searches = searches.withColumn(f"cell_{axis}", F.explode(cells))
+    return searches
+
+
+def _still_in_reach(visits: DataFrame, spot: Sequence[str]) -> DataFrame:
+    """The visits to crowded cells that lie nearer than the far corner of any other such cell."""
+    axes = _AXES.items()
     near = _length(*(f"greatest(min_{axis} - {at}, {at} - max_{axis}, 0)" for axis, at in axes))
     far = _length(*(f"greatest({at} - min_{axis}, max_{axis} - {at})" for axis, at in axes))
     reaches = visits.groupBy(*spot).agg(F.expr(f"min(least(reach, {far})) AS reach"))
-    visits = attach(visits.drop("reach"), reaches, spot).where(f"{near} <= reach")
-    for axis, _ in axes:
-        ends = (f"floor({end}_{axis} / {sql_double(side)})" for end in ("min", "max"))
-        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({', '.join(ends)}))"))
-    return visits.select(*spot, "reach", "cell_x", "cell_y")
+    return attach(visits.drop("reach"), reaches, spot).where(f"{near} <= reach")
