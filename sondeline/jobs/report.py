@@ -11,5 +11,6 @@ def write_statistics_report(samples: DataFrame, path: str) -> DataFrame:
     """Write and return every well's panel, as a new CSV folder with upper-case curve headings."""
     panel = materialize(statistics_panel(curve_statistics(samples)))
     headings = ["Well", "Statistic", *(curve.upper() for curve in ENRICHED)]
-    panel.toDF(*headings).write.csv(path, header=True)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    panel.toDF(*headings).write.csv(path, header=True, **untrimmed)
     return panel

@@ -14,6 +14,7 @@ from sondeline.learning.moments import moments_of, standardized
 from sondeline.schema import FEATURES
 from sondeline.workspace import materialize
 
+# The grid only supplies the starting centres. Every row takes part in the passes that follow.
 _CELLS_PER_DEVIATION = 3
 _MAX_CELLS = 4000
 _STARTS = 8

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.petrophysics import MATRIX_DENSITY
@@ -63,30 +63,48 @@ def _passes(phi_cutoff: float, sw_cutoff: float) -> str:
     return f"(phi >= {sql_double(phi_cutoff)} AND sw <= {sql_double(sw_cutoff)})"
 
 
-def pay_intervals(log: DataFrame, phi_cutoff: float = 0.1, sw_cutoff: float = 0.6) -> DataFrame:
-    """Each well's unbroken runs of rows that pass both cutoffs, ranked by thickness."""
-    is_pay = _passes(phi_cutoff, sw_cutoff)
-    continues = f"above.is_pay AND depth - above.depth <= {sql_double(MAX_STEP)}"
-    intervals = (
-        Series.by_depth(log.select("well_id", "depth", "phi", "sw"))
-        .scan(above=previous(f"struct(depth, {is_pay} AS is_pay)"))
+def intervals_where(log: DataFrame, condition: str, *aggregates: Column) -> DataFrame:
+    """Each well's unbroken runs of rows that meet a SQL condition, with ``aggregates`` of each."""
+    continues = f"above.is_met AND depth - above.depth <= {sql_double(MAX_STEP)}"
+    return (
+        Series.by_depth(log)
+        .scan(above=previous(f"struct(depth, ({condition}) AS is_met)"))
         .scan(run=running_sum(f"IF({continues}, 0, 1)"))
-        .rows.where(is_pay)
+        .rows.where(condition)
         .groupBy("well_id", "run")
         .agg(
             F.min("depth").alias("top_depth"),
             F.max("depth").alias("base_depth"),
             F.expr("max(depth) - min(depth)").alias("thickness"),
             F.count("*").alias("points"),
-            F.avg("phi").alias("mean_phi"),
-            F.avg("sw").alias("mean_sw"),
+            *aggregates,
         )
         .drop("run")
     )
+
+
+def pay_intervals(log: DataFrame, phi_cutoff: float = 0.1, sw_cutoff: float = 0.6) -> DataFrame:
+    """Each well's intervals that pass both cutoffs, ranked by thickness."""
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("phi", "sw"))
+    intervals = intervals_where(log, _passes(phi_cutoff, sw_cutoff), *means)
     by_thickness = ranked(intervals, ["well_id"], [F.desc("thickness"), "top_depth"])
     return by_thickness.select(*intervals.columns, "rank_no")
 
 
+def bad_hole_intervals(log: DataFrame, max_correction: float = 0.15) -> DataFrame:
+    """The intervals in which the tools themselves doubt their readings, as in a washed-out hole.
+
+    There the density needed a correction above ``max_correction`` g/cm3, or the sonic is flagged.
+    """
+    density, sonic = f"abs(aldclc) > {sql_double(max_correction)}", "btsflag > 0"
+    return intervals_where(
+        log,
+        f"{density} OR {sonic}",
+        F.expr(f"count_if({density}) AS doubtful_density"),
+        F.expr(f"count_if({sonic}) AS doubtful_sonic"),
+    )
+
+
 def cutoff_sensitivity(
     log: DataFrame,
     wells: DataFrame,

@@ -20,6 +20,7 @@ from sondeline.operators.paging import PAGE_SIZE
 from sondeline.operators.series import Series, running_sum
 from sondeline.workspace import materialize
 
+# The distinct depths in one stretch.
 STRETCH_DEPTHS = 8192
 
 _PIECE_COLUMNS = {

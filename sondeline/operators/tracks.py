@@ -9,6 +9,7 @@ from sondeline.operators.series import Series, following, previous, running_sum
 from sondeline.schema import CURVES, PLOTTED_CURVES, VIEW_WINDOW, DepthWindow
 from sondeline.workspace import materialize
 
+# The height of the viewer's chart.
 CHART_PIXELS = 950
 
 

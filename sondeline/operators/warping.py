@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sondeline.operators.groups import attach
 from sondeline.operators.view import gamma_bins, packed_bins
+from sondeline.session import parallelism
 from sondeline.workspace import materialize
 
 # The most path costs that a task holds at once: 32 MB of them.
@@ -36,7 +37,7 @@ def align_wells(log: DataFrame, wells: DataFrame, bin_metres: int = 5) -> DataFr
     """
     type_logs = logs.groupBy("field_name").agg(F.expr(longest)).select("field_name", "longest.*")
     # The pairs are small in bytes but slow to align, so Spark must not pack them into few tasks.
-    tasks = log.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(log.sparkSession)
     return (
         attach(logs, type_logs, ["field_name"])
         .where("well_id <> type_well_id")

@@ -53,6 +53,28 @@ PAY_INTERVALS_SQL = f"""
 """
 
 
+def bad_hole_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals whose density or sonic readings the tools themselves mark as doubtful."""
+    return evaluation.bad_hole_intervals(inputs.log(spark, data_dir))
+
+
+BAD_HOLE_SQL = f"""
+    {WITH_LOG},
+    marked AS (
+        SELECT *, lag(abs(aldclc) > 0.15 OR btsflag > 0) OVER downwards
+                  AND depth - lag(depth) OVER downwards <= 2 AS continues
+        FROM log WINDOW downwards AS (PARTITION BY well_id ORDER BY depth)),
+    doubtful AS (
+        SELECT *, max(if(continues, NULL, depth)) OVER (PARTITION BY well_id ORDER BY depth)
+                      AS top_depth
+        FROM marked WHERE abs(aldclc) > 0.15 OR btsflag > 0)
+    SELECT well_id, top_depth, max(depth) AS base_depth, base_depth - top_depth AS thickness,
+           count(*) AS points, count(*) FILTER (abs(aldclc) > 0.15) AS doubtful_density,
+           count(*) FILTER (btsflag > 0) AS doubtful_sonic
+    FROM doubtful GROUP BY well_id, top_depth
+"""
+
+
 def cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each field's net pay changes over a grid of porosity and water-saturation cutoffs."""
     return evaluation.cutoff_sensitivity(inputs.log(spark, data_dir), inputs.wells(spark, data_dir))

@@ -40,6 +40,7 @@ UNKNOWN = "unknown"
 # What identifies a row of a log.
 DEPTH_KEY = ("well_id", "depth")
 
+# The topic that rigs send their samples to.
 DEFAULT_TOPIC = "well_logs"
 
 
@@ -50,6 +51,7 @@ class DepthWindow(NamedTuple):
     base: float
 
 
+# The depths that the viewer shows.
 VIEW_WINDOW = DepthWindow(7500.0, 11000.0)
 
 

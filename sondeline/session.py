@@ -29,10 +29,22 @@ def build_session(app_name: str = "sondeline") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may not have all its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_local(spark) else max(cores, planned)
+
+
 def quick_listing(spark: SparkSession) -> dict[str, object]:
     """The setting that lists many paths with one task per core instead of one per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
 
 
 @contextmanager

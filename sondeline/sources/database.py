@@ -9,13 +9,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sondeline.session import is_local
 from sondeline.sources.files import Folder
-from sondeline.workspace import is_local, scratch_folder, unique_name
+from sondeline.workspace import scratch_folder, unique_name
 
 logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.sondeline.jdbc."
 
+# How patiently to wait for a database that is still starting.
 CONNECT_ATTEMPTS = 10
 CONNECT_PAUSE_SECONDS = 5.0
 

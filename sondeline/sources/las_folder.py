@@ -14,7 +14,7 @@ from sondeline.operators.groups import look_up
 from sondeline.operators.series import depth_block
 from sondeline.operators.view import logged_ranges
 from sondeline.schema import CURVES, MEASURES, NO_READING
-from sondeline.session import quick_listing, tuned
+from sondeline.session import parallelism, quick_listing, tuned
 from sondeline.workspace import materialize
 
 # The units that an exported header declares. The velocity ratio and the flag have none.
@@ -102,7 +102,7 @@ def scan_settings(spark: SparkSession) -> dict[str, object]:
     return {
         "spark.sql.files.maxPartitionBytes": "32m",
         "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.files.minPartitionNum": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.minPartitionNum": 2 * parallelism(spark),
         **quick_listing(spark),
     }
 
@@ -181,6 +181,6 @@ def export_logs(log: DataFrame, folder: str) -> None:
 
 def _write_files(texts: DataFrame, folder: str, partitions: list[str], *order: str) -> None:
     # Opening files costs more than their bytes suggest, so the work is spread over all cores.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(texts.sparkSession)
     in_order = texts.repartition(tasks, "well").sortWithinPartitions(*partitions, *order)
     in_order.select(*partitions, "las_text").write.partitionBy(*partitions).text(folder)

@@ -6,12 +6,14 @@ state is never expired. Setting ``max_lateness`` trades that for bounded state.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sondeline.functions.readings import reading
 from sondeline.operators.messages import decode
 from sondeline.operators.tracks import curve_styles
 from sondeline.operators.view import clean_readings, located
 from sondeline.schema import CURVES, DERIVED, MEASURES, VIEW_WINDOW, DepthWindow
+from sondeline.session import parallelism, tuned
 from sondeline.streaming.job import LoggingJob
 
 # Repeated rows share their time too. Including it lets a watermark expire them from the state.
@@ -25,6 +27,11 @@ class _Monitor(LoggingJob):
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Adaptive execution cannot resize state, whose partitions are fixed at the first start.
+        with tuned(self.spark, {"spark.sql.shuffle.partitions": parallelism(self.spark)}):
+            return super().start(stream, every)
+
     def _watermarked(self, stream: DataFrame, time: str) -> DataFrame:
         return stream.withWatermark(time, self.max_lateness) if self.max_lateness else stream
 
