@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.functions.clock import end_of
-from sondeline.operators.groups import first_rows, keep_last
+from sondeline.operators.groups import keep_last
 from sondeline.operators.versions import HISTORY_SCHEMA, extend_history
 from sondeline.operators.view import by_day, latest_per_depth, located
 from sondeline.schema import CURVES, DEPTH_KEY, MEASURES, SAMPLE_SCHEMA, doubles
@@ -33,8 +33,7 @@ class RawStore:
         and well's rows before and after.
         """
         before = self.table.read()
-        kept = first_rows(before, [*MEASURES, "well_id"], [F.desc("seq")]).drop("rank_no")
-        self.table.replace(kept)
+        self.table.replace(keep_last(before, [*MEASURES, "well_id"], ["seq"]))
 
         keys = ["ingest_date", "well_id"]
         after = (
@@ -99,6 +98,7 @@ class VersionHistory:
 
     @property
     def last_day(self) -> date | None:
+        """The latest day that the history includes."""
         label = self.table.current.label
         return None if label is None else date.fromisoformat(label)
 

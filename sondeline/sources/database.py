@@ -127,9 +127,16 @@ class Database:
                 return
         raise RuntimeError(f"{table} holds {stored} rows instead of {row_count}.")
 
-    def read(self, table: str) -> DataFrame:
-        """A table, or a subquery with an alias. Filters and limits run inside the database."""
-        return self.spark.read.jdbc(self._url, table, properties=self._properties)
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table, or a subquery with an alias. Filters run inside the database.
+
+        With ``split_by``, an integer column that is never null, several tasks share the reading.
+        """
+        remainder = f'ABS(MOD("{split_by}", {_CONNECTIONS_PER_TABLE}))'
+        shares = [f"{remainder} = {share}" for share in range(_CONNECTIONS_PER_TABLE)]
+        return self.spark.read.jdbc(
+            self._url, table, predicates=shares if split_by else None, properties=self._properties
+        )
 
 
 def _names(result, *columns: int) -> list[tuple[str, ...]]:

@@ -190,6 +190,14 @@ def test_loading_a_day_into_the_database_again_replaces_it(spark):
     assert [values(page, "r15p") for page in pages] == [[1], [2], []]
 
 
+def test_a_split_read_returns_each_row_once(spark):
+    database = configured_database(spark)
+    database.ensure_tables({"numbers": "id bigint"})
+    numbers = spark.range(-20, 20).union(spark.range(2**40, 2**40 + 9))
+    database.replace_rows("numbers", numbers, 49)
+    assert values(database.read("numbers", split_by="id"), "id") == values(numbers, "id")
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 
