@@ -4,7 +4,7 @@ A reading's neighbours are the nearest readings of its curve, however far away,
 is sure to hold them. Instead each piece of a log is judged on its own, which settles all but a few
 readings at its ends. The ends of the pieces are then strung together and judged in turn.
 
-Running medians are about twenty times faster in NumPy than as window expressions.
+Running medians are over ten times faster in NumPy than as window expressions.
 """
 
 from collections.abc import Iterator
