@@ -63,3 +63,16 @@ def whole_part(value: str) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` limited to a range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def two_decimals(value: Column) -> Column:
+    """A finite double as text with two decimals, from its exact binary value with ties to even."""
+    # Adding zero drops the sign of -0.0, which in a minimum or maximum depends on the row order.
+    value = value + 0.0
+    # Number formats keep 17 significant digits, which is too few for large values.
+    digits = F.try_reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    return (
+        F.when(F.abs(value) < 1e12, F.call_function("format_number", value, F.lit("0.00")))
+        .when(F.abs(value) < 1e18, F.bround(digits.try_cast("decimal(38, 18)"), 2).cast("string"))
+        .when(value.isNotNull(), F.concat(digits, F.lit(".00")))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.aggregates import PARTIAL_MOMENTS, correlation, pooled_moments
+from sondeline.functions.readings import two_decimals
 from sondeline.operators.groups import attach, look_up, per_curve, stack, with_register
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import by_depth_block
@@ -42,19 +43,15 @@ def curve_statistics(samples: DataFrame, window: DepthWindow | None = VIEW_WINDO
 
 
 def statistics_panel(statistics: DataFrame) -> DataFrame:
-    """Lay ``curve_statistics`` out as text: one row per statistic and one column per curve.
-
-    Cells have two decimals, taken from the exact binary value with ties going to the even digit.
-    """
-    # Adding zero drops the sign of -0.0, which would otherwise depend on the order of the rows.
-    cells = ", ".join(
-        f"'{label}', format_number({column} + 0D, '0.00')" for label, column in PANEL_ROWS.items()
-    )
-    per_well = statistics.groupBy("well_id").agg(
-        F.expr(f"map_from_entries(collect_list(struct(curve, map({cells})))) AS cells")
-    )
-    return per_well.withColumn("statistic", F.expr(f"explode(array{(*PANEL_ROWS,)})")).selectExpr(
-        "well_id", "statistic", *(f"cells['{c}'][statistic] AS {c}" for c in ENRICHED)
+    """Lay ``curve_statistics`` out as text: one row per statistic and one column per curve."""
+    figures = F.struct("curve", F.array(*PANEL_ROWS.values()))
+    line = F.expr(f"transform(array{ENRICHED}, curve -> figures[curve][line])")
+    return (
+        statistics.groupBy("well_id")
+        .agg(F.map_from_entries(F.collect_list(figures)).alias("figures"))
+        .select("*", F.posexplode(F.lit(list(PANEL_ROWS))).alias("line", "statistic"))
+        .withColumn("cells", F.transform(line, two_decimals))
+        .selectExpr("well_id", "statistic", *(f"cells[{i}] AS {c}" for i, c in enumerate(ENRICHED)))
     )
 
 

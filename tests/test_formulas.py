@@ -1,10 +1,12 @@
 """Missing values, the derived curves and the cleaned view, on hand-worked rows."""
 
+import random
 from math import inf, isnan, nan
 
 import pytest
 
 from sondeline.functions.petrophysics import porosity
+from sondeline.functions.readings import two_decimals
 from sondeline.operators.reading_tables import labelled_readings
 from sondeline.operators.statistics import curve_statistics, statistics_panel
 from sondeline.operators.tracks import curve_presence, curve_segments
@@ -77,6 +79,16 @@ def test_panel_cells_take_two_decimals_of_the_binary_value(spark):
     assert cells["std"] == [None] * 5
 
 
+def test_two_decimals_agree_with_python_at_every_magnitude(spark):
+    chance = random.Random(8)
+    numbers = [chance.uniform(-9, 9) * 10**power for power in range(-6, 80) for _ in range(40)]
+    numbers += [sign * (2**power + 0.125) for power in range(52) for sign in (1, -1)]
+    numbers += [thousandths / 1000 for thousandths in range(-2995, 3000, 10)]
+    rows = spark.createDataFrame([(number,) for number in numbers], "x double")
+    texts = [text for (text,) in rows.select(two_decimals(rows.x)).collect()]
+    assert texts == [f"{number:.2f}" for number in numbers]
+
+
 def test_only_a_missing_value_breaks_a_curve(spark):
     log = clean_log(_gammas(spark, [1, 0, None, None, 3, None, 4, 5]))
     segments = values(curve_segments(log), "segment_no", "top_depth", "base_depth", "points")
