@@ -72,13 +72,15 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package."""
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC):
         self.spark = spark
         self.servers = servers
         self.name = name
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = reader.format(self.connector).option("kafka.bootstrap.servers", self.servers)
         return from_kafka(reader.options(subscribe=self.name, **_FROM_THE_START).load())
 
     def read(self) -> DataFrame:
@@ -98,8 +100,8 @@ class KafkaTopic:
         A well that spans several tasks reaches the broker interleaved, and its ``headers`` then
         give the true order.
         """
-        writer = to_kafka(messages).write.format("kafka").option("topic", self.name)
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        writer = to_kafka(messages).write.format(self.connector).option("topic", self.name)
+        writer.option("kafka.bootstrap.servers", self.servers).save(mode="append")
 
 
 Topic = FolderTopic | KafkaTopic
