@@ -80,5 +80,9 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` training rows, the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
+    """At most ``limit`` distinct training rows, the same ones however the table is partitioned.
+
+    The rows are first thinned to a few times the limit, so that not every task offers that many.
+    """
+    rank, stride = F.xxhash64(*rows.columns), max(rows.count() // (2 * limit), 1)
+    return rows.where(F.pmod(rank, F.lit(stride)) == 0).distinct().orderBy(rank).limit(limit)

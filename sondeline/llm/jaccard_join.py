@@ -152,10 +152,24 @@ def jaccard_classes(
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key ``jaccard_classes`` keeps."""
+    """The rows of ``docs``, with all their columns, whose key ``jaccard_classes`` keeps.
+
+    Of rows that repeat a key, only one with the text that was compared stays. Rows without a key
+    all stay.
+    """
+
+    def having(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_few(keys), docs[key] == keys[key], how)
+
     classes = jaccard_classes(docs, forest, key=key, text=text)
     dropped = save_pass(classes.where("NOT kept").select(key))
-    return docs.join(broadcast_if_few(dropped), docs[key] == dropped[key], "left_anti")
+    repeated = save_pass(docs.groupBy(key).count().dropna().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return having(dropped, "left_anti")
+    choice = [~text_of(text).rlike(r"(?U)\S"), F.xxhash64(text_of(text))]
+    rivals = having(repeated.subtract(dropped), "left_semi")
+    chosen = rivals.groupBy(key).agg(F.min_by(F.struct("*"), F.struct(*choice)).alias("row"))
+    return having(dropped.union(repeated), "left_anti").union(chosen.select("row.*"))
 
 
 def _labels(minima: np.ndarray) -> np.ndarray:

@@ -1,19 +1,26 @@
 """The corpus operators as named queries: functions of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.llm import (
     decontamination,
     embedding_dedup,
+    html_extraction,
     jaccard_join,
     language_id,
     lm_scoring,
     packing,
+    pii,
+    secret_scan,
     warc,
 )
 from sondeline.llm.frames import broadcast_if_few
-from sondeline.llm.vocabulary import Tokenizer
+from sondeline.llm.pii_rules import RULE_KINDS
+from sondeline.llm.starter.findings import labelled_findings
+from sondeline.llm.starter.pages import labelled_pages
+from sondeline.llm.starter.spans import labelled_spans
+from sondeline.llm.vocabulary import Tokenizer, common_words
 from sondeline.workspace import scratch_folder
 
 
@@ -22,11 +29,29 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and comments around it."""
+    model = html_extraction.train_content_model(labelled_pages(spark))
+    texts = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+    return texts.select("page_id", "url", "text", "n_chars", "confidence")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a five-word shingle similarity of 0.8."""
     return jaccard_join.jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates and secrets each document holds, the latter listed as ``start:end``."""
+    forest = secret_scan.train_secret_forest(labelled_findings(spark), common_words())
+    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"), forest).select(
+        "doc_id",
+        F.col("n_candidates").cast("long"),
+        F.size("secrets").cast("long").alias("n_secrets"),
+        _listed(F.col("secrets"), "start", "end").alias("secrets"),
+    )
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every training sequence of every document."""
     return packing.pack(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load())
@@ -51,16 +76,28 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_scoring.cross_entropy_difference(docs, F.col("good"), Tokenizer.load())
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the rules'."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_tagger(labelled_spans(docs)))
+    ruled, parts = F.expr("filter(spans, span -> span.by_rule)"), ("kind", "start", "end")
+    count = "bigint(size(filter(spans, span -> span.by_rule AND span.kind = '{0}'))) AS n_{0}"
+    return found.select(
+        "doc_id",
+        *(F.expr(count.format(kind)) for kind in RULE_KINDS),
+        F.sha2(_listed(ruled, *parts), 256).alias("base_sha256"),
+        _listed(F.col("spans"), *parts).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, listed as ``item:distance:start:end``."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_benchmark_items(docs, items).selectExpr(
+    return decontamination.find_benchmark_items(docs, items).select(
         "doc_id",
         "contaminated",
-        "bigint(size(matches)) AS n_matches",
-        """array_join(
-            transform(matches, m -> concat_ws(':', m.item_id, m.distance, m.start, m.end)), ','
-        ) AS matches""",
+        F.size("matches").cast("long").alias("n_matches"),
+        _listed(F.col("matches"), "item_id", "distance", "start", "end").alias("matches"),
     )
 
 
@@ -76,3 +113,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's component and number of links, at a cosine of 0.9."""
     return embedding_dedup.embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def _listed(structs: Column, *fields: str) -> Column:
+    """An array of structs as text, with colons between fields and commas between entries."""
+    entries = F.transform(structs, lambda entry: F.concat_ws(":", *(entry[f] for f in fields)))
+    return F.array_join(entries, ",")

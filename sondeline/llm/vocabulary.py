@@ -33,6 +33,12 @@ def read_pieces(path: str) -> tuple[bytes, ...]:
     return tuple(base64.b64decode(piece) for piece, _ in entries)
 
 
+def common_words(path: str = ENGLISH, count: int = 3000) -> list[str]:
+    """The first ``count`` whole lower-case words of a rank file, which are its most frequent."""
+    words = (piece[1:] for piece in read_pieces(path) if piece.startswith(b" ") and len(piece) > 3)
+    return [word.decode() for word in words if word.isalpha() and word.islower()][:count]
+
+
 @dataclass(frozen=True)
 class Tokenizer:
     """A byte-level BPE vocabulary. It travels with the tasks, so executors need no file."""
