@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.llm.arrays import Words, is_letter, ranges, run_starts, slices, split_words
-from sondeline.llm.frames import per_text, spread, text_of, with_fields
-from sondeline.operators.groups import first_rows
+from sondeline.llm.frames import broadcast_if_few, per_text, spread, text_of, with_fields
 from sondeline.workspace import save_pass
 
 UNDETERMINED = "und"
@@ -151,17 +150,21 @@ def train_language_models(
     """
     rows = labelled.select(F.col(label).cast("string").alias("lang"), text_of(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = first_rows(rows, ["lang"], [F.xxhash64("text")], texts_per_language)
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    # Texts compete for a language's slots by their digest alone, so no task gathers a language.
+    slot = F.pmod("digest", F.lit(texts_per_language))
+    winners = rows.groupBy("lang", slot).agg(F.min("digest").alias("digest"))
+    winners = save_pass(winners.select("lang", "digest"))
+    found = winners.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"The column {label} names more than {MAX_LANGUAGES} languages.")
     counts = (
-        sample.select("lang", "text")
-        .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "text")
+        rows.join(broadcast_if_few(winners), ["lang", "digest"], "left_semi")
         .distinct()
+        .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(_word_counts, "lang string, word string, count long")
     )
     counts = save_pass(counts.groupBy("lang", "word").agg(F.sum("count").alias("count")))
-    found = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"The column {label} names more than {MAX_LANGUAGES} languages.")
 
     languages, trie = tuple(sorted(row.lang for row in found)), PieceTrie(pieces)
     shares = np.full((trie.size, len(languages)), 1 / trie.size)
