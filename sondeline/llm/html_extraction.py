@@ -25,6 +25,13 @@ from sondeline.llm.tree_crf import edge_marginals
 
 WRAPPER, CONTENT, CLUTTER = range(3)
 
+# By parent (rows) and child: clutter holds only clutter, and content holds no wrapper.
+_ALLOWED = np.array([[0, 0, 0], [-np.inf, 0, 0], [-np.inf, -np.inf, 0]])
+
+# Siblings are much alike, so together they weigh no more than this many independent witnesses.
+# Otherwise the slightest bias in each of a thousand paragraphs would decide their container.
+_WITNESSES = 8
+
 _PAGES_PER_STEP = 50
 _WEIGHT_DECAY = 0.02
 _TOKEN = re.compile(r"\w+|\S")
@@ -35,24 +42,30 @@ class _Graph:
 
     def __init__(self, nodes: Nodes, names: dict[str, int]):
         self.parents, self.depths = np.array(nodes.parents), np.array(nodes.depths)
+        self.damping = np.minimum(_WITNESSES / np.bincount(self.parents + 1)[self.parents + 1], 1)
+        self.damping[nodes.roots] = 1
+        # In training a node counts by the product of the dampings from its root down to it.
+        entering = np.log(self.damping)
+        self.influence = np.exp(np.cumsum(entering - np.bincount(nodes.ends, entering)[:-1]))
         self.measures = measure_features(nodes).T.copy()
         numbers: dict[Element, int] = {}
         self.elements = np.array([numbers.setdefault(own, len(numbers)) for own in nodes.elements])
-        named = [(n, names[f]) for e, n in numbers.items() for f in element_features(e) if f in names]
-        self.named, self.names = np.array(named).T
+        pairs = ((n, name) for element, n in numbers.items() for name in element_features(element))
+        self.named, self.names = np.array([(n, names[name]) for n, name in pairs if name in names]).T
 
     def marginals(self, weights: np.ndarray) -> np.ndarray:
-        by_element = np.zeros((self.elements.max() + 1, 3, 3))
+        by_element = np.tile(_ALLOWED, (self.elements.max() + 1, 1, 1))
         np.add.at(by_element, self.named, weights[self.names])
         potentials = by_element[self.elements]
         for rows in self.measures:
             potentials += weights.take(rows, 0)
-        return edge_marginals(potentials, self.parents, self.depths)
+        return edge_marginals(potentials, self.parents, self.depths, self.damping)
 
     def gradient(self, weights: np.ndarray, states: np.ndarray) -> np.ndarray:
         """The slope of the negative log likelihood of the true ``states``."""
         errors = self.marginals(weights)
         errors[np.arange(len(states)), np.append(states, WRAPPER)[self.parents], states] -= 1
+        errors *= self.influence[:, None, None]
         slopes = []
         for error in errors.reshape(len(states), -1).T.copy():
             by_name = np.bincount(self.elements, error)[self.named]
@@ -82,7 +95,7 @@ class ContentModel:
 
 
 def train_content_model(
-    labelled: DataFrame, *, max_pages: int = 2000, steps: int = 240
+    labelled: DataFrame, *, max_pages: int = 2000, steps: int = 400
 ) -> ContentModel:
     """Fit the model to pages whose ``html`` comes with its true main ``text``.
 

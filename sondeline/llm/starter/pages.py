@@ -52,6 +52,8 @@ class _Page:
     def framed(self) -> str:
         before = self.some(0.45, "notice", "header", "menu", "advert")
         core = self.article() if self.maybe(0.96) or not self.marked else ""
+        if core.startswith("<article"):
+            core = self.stray() + core + self.stray()
         if self.maybe(0.4):
             core = self.wrapper(self.some(0.15, "menu", "advert") + core + self.trailers(0.3))
         columns = [self.some(0.15, "sidebar"), core, self.some(0.35, "sidebar")]
@@ -91,30 +93,47 @@ class _Page:
         return self.element("form" if self.maybe(0.02) else tag, inner, name * self.named)
 
     def article(self) -> str:
-        parts = [self.kept(self.pick(["h1"] * 5 + ["h2"]), 1, 14)] if self.maybe(0.85) else []
+        headline, blocks = self.headline() if self.maybe(0.85) else "", self.blocks()
+        ending = self.trailers(0.2) + self.some(0.15, "footer") if self.marked else ""
+        tag = self.pick(["article"] * 5 + ["main", "section", "div"]) if self.semantic else "div"
+        name = self.name("content") * (self.named and self.maybe(0.85))
+        match self.chance.randrange(14):
+            case 0:
+                return "".join([headline, *blocks, ending])
+            case 1:
+                return headline + self.element(tag, "".join([*blocks, ending]), name)
+            case 2 | 3 if name:
+                cut = len(blocks) // 2
+                halves = "".join([headline, *blocks[:cut]]), "".join(blocks[cut:])
+                return self.clutter("advert").join(self.element("div", h, name) for h in halves)
+        return self.element(tag, "".join([headline, *blocks, ending]), name)
+
+    def headline(self) -> str:
+        self.main_text.append(self.prose(1, 14))
+        title = self.pick(["{}"] * 7 + ['<a href="/">{}</a>']).format(self.main_text[-1])
+        html = self.element(self.pick(["h1"] * 4 + ["h2"]), title)
+        if self.marked and self.maybe(0.2):
+            html += self.element(self.pick(["p", "div", "span"]), self.prose(2, 8), self.name("sharing"))
         if self.marked and self.maybe(0.2):
-            byline = self.pick(["p", "div", "span"]), self.prose(2, 8), self.name("sharing")
-            parts.append(self.element(*byline))
-        if parts and self.marked and self.maybe(0.2):
             tag = "header" if self.semantic else "div"
-            parts = [self.element(tag, "".join(parts), self.name("header") * self.named)]
+            return self.element(tag, html, self.name("header") * self.named)
+        return html
 
+    def blocks(self) -> list[str]:
         size = self.count(1 if self.marked else 2, 14) if self.maybe(0.96) else self.count(20, 200)
         longest = self.pick([4, 30, 80, 150] if self.marked else [80, 150]) // (1 + size // 20) + 1
+        if self.maybe(0.06):
+            self.main_text += [self.prose(1, longest) for _ in range(size)]
+            return [f"{line}<br>" for line in self.main_text[-size:]]
         tag = self.pick(["p"] * 9 + ["div"])
         blocks = [self.block(tag, 1 if self.marked else longest // 8, longest) for _ in range(size)]
         if self.maybe(0.15):
             tag, step = "section" if self.semantic else "div", self.count(1, 5)
-            blocks = [self.element(tag, "".join(blocks[i : i + step])) for i in range(0, size, step)]
+            starts = range(0, size, step)
+            blocks = [self.element(tag, "".join(blocks[at : at + step])) for at in starts]
         if self.maybe(0.25):
-            blocks = [self.element("div", "".join(blocks), self.name("content") * self.named)]
-        inner = "".join(parts + blocks)
-        if self.marked:
-            inner += self.trailers(0.1) + self.some(0.08, "footer")
-        if self.maybe(0.07):
-            return inner
-        tag = self.pick(["article"] * 5 + ["main", "section", "div"]) if self.semantic else "div"
-        return self.element(tag, inner, self.name("content") * (self.named and self.maybe(0.85)))
+            return [self.element("div", "".join(blocks), self.name("content") * self.named)]
+        return blocks
 
     def block(self, tag: str, low: int, high: int) -> str:
         """A paragraph, at times followed by another kind of content or by clutter."""
@@ -158,12 +177,20 @@ class _Page:
     def some(self, probability: float, *meanings: str) -> str:
         return "".join(self.clutter(meaning) for meaning in meanings if self.maybe(probability))
 
+    def stray(self) -> str:
+        """At times, text that is marked only by lying outside the article element."""
+        tag = self.pick(["p", "div"])
+        text = "".join(self.element(tag, self.prose(3, 80)) for _ in range(self.count(1, 3)))
+        return self.pick([text, self.element("div", text)]) * self.maybe(0.15)
+
     def trailers(self, probability: float) -> str:
         return self.some(probability, "sharing", "advert", "sidebar", "comments", "form")
 
     def clutter(self, meaning: str) -> str:
         longest = 120 if self.marked else 25
         text = self.prose(2, longest, meaning)
+        if self.maybe(0.2):
+            text += self.element(self.pick(["span", "em", "b"]), self.prose(1, 6), "note")
         heading = f"<h{self.count(2, 4)}>{self.prose(1, 3, meaning)}</h3>" * self.maybe(0.6)
         paragraphs = "".join(f"<p>{self.prose(4, longest, meaning)}" for _ in range(self.count(1, 3)))
         match meaning:
@@ -178,7 +205,7 @@ class _Page:
                 inner = heading + self.pick([self.links(9), self.links(), paragraphs, teasers, text])
             case "form":
                 prompt = self.pick([f"<label>{text}</label>", paragraphs])
-                inner = f"{heading}{prompt}<input><button>Go</button>"
+                inner = heading + prompt + "<input><button>Go</button>" * self.maybe(0.7)
             case "comments":
                 inner = heading + self.comments()
             case _:
@@ -200,9 +227,10 @@ class _Page:
     def comments(self) -> str:
         tag = self.pick(["div", "li", "article" if self.semantic else "div"])
         name, body = (self.name(m) * (self.named and self.maybe(0.5)) for m in ("comments", "content"))
-        author = self.pick(["<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", *[""] * self.marked])
+        author = self.element(self.pick(["b", "div", "h4", "span"]), "{}", self.pick(["", "author"]))
+        author *= not self.marked or self.maybe(0.75)
         reply = '<a href="/">Reply</a>' * self.maybe(0.4)
-        bare, items = self.marked and self.maybe(0.15), []
+        bare, items = self.marked and self.maybe(0.3), []
         for _ in range(self.count(1, 6) if self.maybe(0.95) else self.count(10, 60)):
             text = f"<p>{self.prose(4, 150 if self.marked else 50)}</p>"
             text = self.element("div", text, body) if body else text

@@ -1,15 +1,18 @@
-"""Exact inference in a tree-structured graphical model, for many trees at once."""
+"""Inference in a tree-structured graphical model, for many trees at once."""
 
 import numpy as np
 
 from sondeline.llm.arrays import run_starts
 
 
-def edge_marginals(potentials: np.ndarray, parents: np.ndarray, depths: np.ndarray) -> np.ndarray:
+def edge_marginals(
+    potentials: np.ndarray, parents: np.ndarray, depths: np.ndarray, damping: np.ndarray
+) -> np.ndarray:
     """The probability ``[node, a, b]`` that a node is in state ``b`` and its parent in state ``a``.
 
     ``potentials`` holds log potentials in the same layout. A root has the parent -1, which is fixed
-    in state 0. Sum-product messages pass up and then down, one level of all trees at a time.
+    in state 0. Sum-product messages pass up and then down, one level of all trees at a time. A
+    node's upward message is raised to the power of its ``damping``, where 1 leaves it as it is.
     """
     order = np.argsort(depths, kind="stable")
     levels = np.split(order, run_starts(depths[order]))[1:]
@@ -22,7 +25,8 @@ def edge_marginals(potentials: np.ndarray, parents: np.ndarray, depths: np.ndarr
         joint = np.exp(joint - peak)
         total = joint.sum(2, keepdims=True)
         pairs[level] = joint / total
-        np.add.at(from_children, parents[level], (peak + np.log(total))[:, :, 0])
+        messages = (peak + np.log(total))[:, :, 0]
+        np.add.at(from_children, parents[level], messages * damping[level, None])
 
     # So far a pair is conditional on the parent's state. The parent's belief completes it.
     beliefs = np.zeros_like(from_children)
