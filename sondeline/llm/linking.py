@@ -34,9 +34,10 @@ def fold_copies(signed: DataFrame) -> DataFrame:
     that is equal for copies and null for rows that can link with nothing.
     """
     chosen = F.min(F.struct(F.isnull("fingerprint"), "version", "fingerprint")).alias("row")
-    rows = signed.groupBy("id").agg(chosen).select("id", "row.version", "row.fingerprint")
+    fingerprint = "IF(id IS NULL, NULL, row.fingerprint) AS fingerprint"
+    rows = signed.groupBy("id").agg(chosen).selectExpr("id", "row.version", fingerprint)
     groups = (
-        rows.dropna(subset=["id", "fingerprint"])
+        rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
         .agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     )

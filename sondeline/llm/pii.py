@@ -40,7 +40,7 @@ class Tagger:
     weights: Weights
     stride: int = 384
     margin: int = 32
-    min_evidence: float = 6.0
+    min_evidence: float = 3.0
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text. Those that overlap are merged, under the best supported kind."""

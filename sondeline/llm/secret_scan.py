@@ -148,9 +148,14 @@ def _cut(text: Column) -> Column:
 def _candidates(cut: Column) -> Column:
     """Each candidate with the text ``before`` and ``after`` it, and the offset of its ``end``."""
 
+    def tail(text: Column) -> Column:
+        return F.right(text, F.lit(CONTEXT_CHARACTERS))
+
     def described(end: Column, place: Column) -> Column:
+        # The word that announces a secret may itself be a candidate.
+        earlier = F.concat_ws("", F.get(cut.candidates, place - 1), tail(cut.gaps[place]))
         return F.struct(
-            F.right(cut.gaps[place], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            tail(earlier).alias("before"),
             cut.candidates[place].alias("candidate"),
             F.left(cut.gaps[place + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
             end.alias("end"),

@@ -96,6 +96,8 @@ class _Writer:
     def example(self) -> dict:
         """Some filler around one personal value, or around a look-alike, or around nothing."""
         text, spans, luck = self.filler(self.chance.randrange(40)), [], self.chance.random()
+        if self.chance.random() < 0.2:
+            text = f"{self.fill(self.pick(_HARMLESS))} {self.filler(4)}"[-40:]
         text += self.pick("    \n") * bool(text)
         if luck < 0.5:
             kind = self.pick([kind for kind, forms in _PERSONAL.items() for _ in forms])
