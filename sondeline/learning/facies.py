@@ -1,11 +1,12 @@
 """Electrofacies: k-means over the standardised features of all wells.
 
-Started from arbitrary centres, k-means needs dozens of passes over the data and may still settle
-badly. So Spark first reduces the rows to a coarse grid of weighted cells, on which many starts are
-cheap to try. From the best of them, a pass or two over all rows is enough.
+Spark ML finds the centres from all rows. They are then checked against the rows: an empty cluster
+is filled, and passes continue until hardly a row would change its cluster.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +15,21 @@ from sondeline.learning.moments import moments_of, standardized
 from sondeline.schema import FEATURES
 from sondeline.workspace import materialize
 
-# The grid only supplies the starting centres. Every row takes part in the passes that follow.
-_CELLS_PER_DEVIATION = 3
-_MAX_CELLS = 4000
-_STARTS = 8
-_CELL_PASSES = 30
-_MAX_ROW_PASSES = 50
+# K-means can settle badly, so it starts afresh while more than this share of the variance is left.
+_GOOD_FIT = 0.35
+_STARTS = 4
 
 # The centres have settled when a further pass would move less than this share of the rows.
 _SETTLED = 0.01
 
 
-def electrofacies(rows: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
-    """Give each of the ``feature_rows`` one of ``count`` facies, numbered by rising mean gamma."""
+def electrofacies(
+    rows: DataFrame, count: int = 5, seed: int = 0, max_passes: int = 50
+) -> DataFrame:
+    """Give each of the ``feature_rows`` one of ``count`` facies, numbered by rising mean gamma.
+
+    Clusters that have not settled after ``max_passes`` raise ``RuntimeError``.
+    """
     rows = materialize(rows.select("well_id", "depth", *FEATURES))
     moments = moments_of(rows, FEATURES)
     if moments.rows == 0:
@@ -34,14 +37,17 @@ def electrofacies(rows: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     scores = standardized(FEATURES, moments)
     points = rows.withColumns({name: F.expr(score) for name, score in zip(FEATURES, scores)})
 
-    centres = _starting_centres(points, count, np.random.default_rng(seed))
+    variance = np.count_nonzero(moments.deviation) * (moments.rows - 1)
+    centres = _fitted_centres(points, count, seed, _GOOD_FIT * variance)
     means, _ = _cluster_means(points, centres, centres)
-    for _ in range(_MAX_ROW_PASSES):
+    for _ in range(max_passes):
         proposed = _refilled(points, means, count)
         next_means, moved = _cluster_means(points, proposed, centres)
         if len(next_means) <= len(means) == len(centres) and moved < _SETTLED * moments.rows:
             break
         centres, means = proposed, next_means
+    else:
+        raise RuntimeError(f"The facies had not settled after {max_passes} passes.")
 
     by_gamma = sorted(means, key=lambda cluster: tuple(means[cluster]))
     facies = F.array_position(F.lit(by_gamma), _nearest(centres)).cast("int")
@@ -87,39 +93,16 @@ def _refilled(points: DataFrame, means: dict[int, list[float]], count: int) -> n
     return centres
 
 
-def _starting_centres(points: DataFrame, count: int, random: np.random.Generator) -> np.ndarray:
-    # Remote cells matter more than their number of rows suggests.
-    remoteness = " + ".join(f"{name} * {name}" for name in FEATURES)
-    cells = (
-        points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in FEATURES))
-        .agg(
-            F.expr(f"sum({len(FEATURES)} + {remoteness}) AS importance"),
-            F.count("*").alias("weight"),
-            *(F.avg(name).alias(name) for name in FEATURES),
-        )
-        .orderBy(F.desc("importance"), *FEATURES)
-        .limit(_MAX_CELLS)
-        .select("weight", *FEATURES)
-    )
-    table = np.array(cells.collect(), dtype=float)
-    starts = [_cluster_cells(table[:, 1:], table[:, 0], count, random) for _ in range(_STARTS)]
-    return min(starts, key=lambda start: start[0])[1]
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run of weighted k-means++ on the grid: its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(cells.T[:, None] - centres.T[:, :, None]).sum(axis=0)
-
-    centres, chances = cells[:0], weights
-    while len(centres) < count and chances.any():
-        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=0)
-    for _ in range(_CELL_PASSES):
-        members = (distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        members = members[members.any(axis=1)]
-        centres = members @ cells / members.sum(axis=1, keepdims=True)
-    return float(weights @ distances(centres).min(axis=0)), centres
+def _fitted_centres(points: DataFrame, count: int, seed: int, good_cost: float) -> np.ndarray:
+    # Spark ML fails unless it finds as many distinct starting centres as it was asked for.
+    k = min(count, points.agg(F.approx_count_distinct(F.xxhash64(*FEATURES))).first()[0])
+    if k < 2:
+        return np.zeros((1, len(FEATURES)))
+    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    fits = {}
+    for start in range(_STARTS):
+        model = KMeans(k=k, initSteps=k, seed=seed + start, tol=0.01, maxIter=30).fit(vectors)
+        fits[model.summary.trainingCost] = np.array(model.clusterCenters())
+        if min(fits) <= good_cost:
+            break
+    return fits[min(fits)]

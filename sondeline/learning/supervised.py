@@ -2,12 +2,13 @@
 
 Whole wells are held out of training, so that their error shows how a model does on a new well.
 All models see the features on a standardised logarithmic scale, clipped so that a spike can neither
-steer the fit nor produce an absurd prediction. A fitted model is a column expression.
+steer the fit nor produce an absurd prediction. A fitted model is a column.
 """
 
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,9 @@ HELD_OUT = "right(well_id, 1) IN ('0', '5')"
 
 _INPUTS = tuple(f"scaled_{name}" for name in FEATURES)
 _CLIP_DEVIATIONS = 3.5
-_RIDGE = 1e-5
 
-# With fewer examples than this, products of the inputs would be fitted to noise.
-_EXAMPLES_FOR_CURVATURE = 200
-
-# Only the commonest rock types become classes, which bounds the size of the classifier.
-_MAX_CLASSES = 32
+# Regression weights are drawn towards zero as if by this many examples, which tames small samples.
+_RIDGE_EXAMPLES = 1
 
 # A class's covariance is drawn towards the pooled one as if by this many examples.
 _POOLED_EXAMPLES = 10
@@ -90,41 +87,47 @@ def _examples(plugs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _fit_regression(examples: DataFrame, target: str) -> Column:
     """Ridge regression on the inputs and their products. Null if there is nothing to learn from."""
-    size, low, high = examples.selectExpr("count(*)", f"min({target})", f"max({target})").first()
+    figures = (f"{figure}({target})" for figure in ("count", "min", "max", "stddev"))
+    size, low, high, deviation = examples.selectExpr(*figures).first()
     if low == high:
         return F.lit(low).cast("double")
-    terms = list(_INPUTS)
-    if size >= _EXAMPLES_FOR_CURVATURE:
-        terms += [f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS, 2)]
+    terms = [*_INPUTS, *(f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS, 2))]
     vector = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     training = examples.select(vector.alias("features"), F.expr(target).alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    # Spark divides the penalty by the deviation of the label.
+    penalty = _RIDGE_EXAMPLES * deviation / size
+    model = LinearRegression(solver="normal", regParam=penalty).fit(training)
     return F.expr(linear_form(terms, model.coefficients.toArray(), model.intercept))
 
 
 def _fit_classifier(examples: DataFrame) -> Column:
     """Regularised quadratic discriminant analysis. Null if there is nothing to learn from."""
-    commonest = (
-        examples.groupBy("label")
-        .agg(*moment_aggregates(_INPUTS))
-        .orderBy(F.desc("rows"), "label")
-        .limit(_MAX_CLASSES)
-    )
-    classes = {row["label"]: Moments.from_row(row) for row in commonest.collect()}
+    by_label = examples.groupBy("label").agg(*moment_aggregates(_INPUTS))
+    classes = {row["label"]: Moments.from_row(row) for row in sorted(by_label.collect())}
     if not classes:
         return F.lit(None).cast("string")
     sizes = [moments.rows for moments in classes.values()]
     covariances = [moments.covariance for moments in classes.values()]
     pooled = np.average(covariances, axis=0, weights=sizes) + 0.01 * np.eye(len(_INPUTS))
-    scores = f"array({', '.join(_log_likelihood(moments, pooled) for moments in classes.values())})"
-    likeliest = F.expr(f"int(array_position({scores}, array_max({scores})))")
-    return F.element_at(F.lit(list(classes)), likeliest)
+    labels = list(classes)
+    densities = [_gaussian(moments, pooled) for moments in classes.values()]
+
+    @F.arrow_udf("string")
+    def likeliest(inputs: pa.Array) -> pa.Array:
+        points = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        best, chosen = np.full(len(points), -np.inf), np.zeros(len(points), int)
+        for number, (mean, whitening, peak) in enumerate(densities):
+            score = peak - np.square((points - mean) @ whitening).sum(axis=1) / 2
+            chosen[score > best] = number
+            np.maximum(best, score, out=best)
+        return pa.array(labels).take(chosen)
+
+    return likeliest(F.array(*_INPUTS))
 
 
-def _log_likelihood(moments: Moments, pooled: np.ndarray) -> str:
-    """SQL for the logarithm of a class's Gaussian density times its size, up to a constant."""
+def _gaussian(moments: Moments, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """A class's mean, whitening matrix, and the logarithm of its peak density times its size."""
     weights = [moments.rows - 1, _POOLED_EXAMPLES]
     factor = np.linalg.cholesky(np.average([moments.covariance, pooled], axis=0, weights=weights))
-    whitened = (linear_form(_INPUTS, row, -row @ moments.mean) for row in np.linalg.inv(factor))
     peak = np.log(moments.rows) - np.log(np.diag(factor)).sum()
-    return f"{sql_double(peak)} - ({' + '.join(f'pow({z}, 2)' for z in whitened)}) / 2"
+    return moments.mean, np.linalg.inv(factor).T, peak

@@ -66,6 +66,11 @@ def test_there_are_as_many_facies_as_distinct_points_allow(spark, gammas, expect
     assert values(facies.electrofacies(rows), "facies", by="depth") == expected
 
 
+def test_facies_that_were_not_seen_to_settle_are_refused(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        facies.electrofacies(samples(spark, [ORDINARY]), max_passes=0)
+
+
 def test_components_are_the_eigenvectors_of_the_correlations(spark, data_dir):
     correlations = _rows(data_dir)[list(FEATURES)].corr().values
     found = models.curve_principal_components(spark, data_dir).toPandas()
@@ -137,6 +142,23 @@ def test_lithology_is_predicted_well_on_unseen_wells(spark, medium_dir):
     assert len(unseen) >= 100 and (unseen.label == unseen.lithology_predicted).mean() >= 0.85
 
 
+def test_every_one_of_many_labels_is_learned(spark):
+    rocks = [(f"rock {n}", dict(dgrc=10 * 2 ** (n % 8), tnps=2 ** (n // 8))) for n in range(40)]
+    rows = samples(spark, (ORDINARY | own | dict(depth=n) for n, (_, own) in enumerate(rocks)))
+    plugs = (dict(well_id="w", plug_depth=n, lithology=name) for n, (name, _) in enumerate(rocks))
+    found = supervised.classify_lithology(rows, table(spark, "core_plugs", plugs))
+    assert values(found, "lithology_predicted", by="depth") == [name for name, _ in rocks]
+
+
+def test_a_curved_relation_is_learned_from_few_examples(spark):
+    porosities = {n: 0.1 + (n / 50) ** 2 for n in range(-20, 21)}
+    rows = samples(spark, (ORDINARY | dict(depth=n, dgrc=60 * 1.02**n) for n in porosities))
+    plugs = (dict(well_id="w", plug_depth=n, core_porosity=p) for n, p in porosities.items())
+    found = supervised.calibrate_porosity(rows, table(spark, "core_plugs", plugs))
+    expected = pytest.approx(list(porosities.values()), abs=0.01)
+    assert values(found, "porosity_predicted", by="depth") == expected
+
+
 def test_predictions_stay_valid_on_awkward_data(spark, awkward_dir):
     shear = models.shear_slowness_prediction(spark, awkward_dir).toPandas()
     porosity = models.porosity_calibration(spark, awkward_dir).toPandas()
