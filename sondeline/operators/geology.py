@@ -15,8 +15,8 @@ from sondeline.operators.series import (
     previous,
     with_margin,
 )
-from sondeline.operators.spatial import nearest_wells
-from sondeline.workspace import materialize
+from sondeline.operators.spatial import nearest_wells, placed_in_fields
+from sondeline.workspace import save_pass
 
 # A plug further than this many metres from any log row is left unmatched.
 PLUG_REACH = 0.5
@@ -63,26 +63,29 @@ def formation_summary(log: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def prognose_tops(
-    wells: DataFrame, picks: DataFrame, offsets: int = 3, radius: float = 10_000.0
-) -> DataFrame:
-    """The depths at which wells without picks should meet each formation, from the nearest wells.
+def prognose_tops(wells: DataFrame, picks: DataFrame, offsets: int = 3) -> DataFrame:
+    """The depth at which each well without picks should meet every formation picked in its field.
 
-    The tops of up to ``offsets`` picked wells in the same field are weighted by inverse squared
-    distance. Wells less than a metre apart count as a metre apart.
+    The tops of the ``offsets`` nearest wells that have the formation, however far away, are weighted
+    by inverse squared distance. Wells less than a metre apart count as a metre apart. A well
+    without a position counts as lying in the middle of its field, and has no ``nearest_m``.
     """
-    tops = materialize(current_tops(picks).select("well_id", "formation", "top_depth"))
-    in_fields = wells.where("field_name IS NOT NULL")
-    unpicked, picked = (in_fields.join(tops, "well_id", how) for how in ("left_anti", "left_semi"))
-    neighbours = nearest_wells(unpicked, picked, offsets, radius, ["field_name"])
+    placed, radius = placed_in_fields(wells)
+    own = ["field_name", "formation"]
+    tops = save_pass(attach(current_tops(picks), placed, ["well_id"], "inner"))
+    unpicked = placed.join(tops, "well_id", "left_anti")
+    wanted = save_pass(attach(unpicked, tops.select(*own).distinct(), ["field_name"], "inner"))
+    offered = tops.selectExpr("well_id AS offset_well_id", "formation", "top_depth")
+    neighbours = nearest_wells(wanted, tops, offsets, radius, own)
     return (
-        attach(neighbours, tops.withColumnRenamed("well_id", "offset_well_id"), ["offset_well_id"])
+        attach(neighbours, offered, ["offset_well_id", "formation"])
+        .join(placed.select("well_id", "is_placed"), "well_id")
         .withColumn("weight", F.expr("pow(greatest(distance_m, 1), -2)"))
         .groupBy("well_id", "formation")
         .agg(
             F.expr("sum(weight * top_depth) / sum(weight)").alias("expected_depth"),
             F.count("*").alias("offset_wells"),
-            F.min("distance_m").alias("nearest_m"),
+            F.expr("min(distance_m) FILTER (WHERE is_placed)").alias("nearest_m"),
             F.expr("max(top_depth) - min(top_depth)").alias("disagreement"),
         )
     )

@@ -5,10 +5,10 @@ cell is not: it proves that enough candidates lie within reach of its far corner
 search. It is then divided, and only the parts still within reach are visited.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_finite, sql_double
@@ -42,7 +42,8 @@ def nearest_wells(
 ) -> DataFrame:
     """Each well's ``count`` nearest other candidates up to ``radius`` metres away, ties by id.
 
-    Both tables have ``well_id``, ``east_m`` and ``north_m``. Neighbours must agree in ``within``.
+    Both tables have ``well_id``, ``east_m`` and ``north_m``. Neighbours must agree in ``within``,
+    and a well may be listed once for each of its values.
     """
     spot = [*within, "east_m", "north_m"]
     is_placed = is_finite("east_m") & is_finite("north_m")
@@ -57,11 +58,29 @@ def nearest_wells(
     by_distance = ["distance_m", "offset_well_id"]
     nearest = first_rows(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
     others = attach(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
-    return first_rows(others, ["well_id"], by_distance, count).select(
-        "well_id", "rank_no", "offset_well_id", "distance_m"
+    return first_rows(others, ["well_id", *within], by_distance, count).select(
+        "well_id", *within, "rank_no", "offset_well_id", "distance_m"
     )
 
 
+def placed_in_fields(wells: DataFrame) -> tuple[DataFrame, float]:
+    """The wells that have a field, and a radius that spans any field.
+
+    A well without a position is put in the middle of its field, and is not ``is_placed``.
+    """
+    is_placed = F.coalesce(is_finite("east_m") & is_finite("north_m"), F.lit(False))
+    listed = wells.where("field_name IS NOT NULL").withColumn("is_placed", is_placed)
+    fields = materialize(listed.where("is_placed").groupBy("field_name").agg(*_extents(_AXES)))
+    widest = fields.selectExpr(f"max({_length('max_x - min_x', 'max_y - min_y')})").first()[0]
+    positions = (
+        f"IF(is_placed, {at}, nvl((min_{axis} + max_{axis}) / 2, 0)) AS {at}"
+        for axis, at in _AXES.items()
+    )
+    placed = attach(listed, fields, ["field_name"])
+    placed = placed.selectExpr("well_id", "field_name", "is_placed", *positions)
+    return save_pass(placed), 1.001 * (widest or 1.0)
+
+
 def nearest_logged_wells(
     wells: DataFrame, samples: DataFrame, count: int = 3, radius: float = 5000.0
 ) -> DataFrame:
@@ -71,6 +90,12 @@ def nearest_logged_wells(
     return attach(nearest_wells(wells, logged, count, radius), ranges, ["offset_well_id"])
 
 
+def _extents(columns: Mapping[str, str]) -> list[Column]:
+    """The least and the greatest value of each axis's column."""
+    ends = ("min", "max")
+    return [F.expr(f"{end}({at}) AS {end}_{axis}") for axis, at in columns.items() for end in ends]
+
+
 def _length(east: str, north: str) -> str:
     return f"sqrt(({east}) * ({east}) + ({north}) * ({north}))"
 
@@ -86,7 +111,7 @@ def _search(
     """Pairs of a spot and a target, among which are each spot's ``wanted`` nearest."""
     cell = [*within, "cell_x", "cell_y"]
     side = max(radius, _SMALLEST_CELL)
-    extents = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    extents = _extents({axis: axis for axis in _AXES})
     searches = spots.withColumn("reach", F.lit(float(radius)))
     visits, found = None, []
     while True:

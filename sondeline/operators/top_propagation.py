@@ -1,167 +1,234 @@
 """Carrying formation tops from picked wells to unpicked ones by the shape of their gamma logs.
 
-Logged wells are linked to their nearest neighbours in the same field. A well that knows a top
-offers it to each neighbour that does not: the gamma pattern around the top is slid along the
-neighbour's log, and the best fit is that well's vote. A top is accepted where most of the votes
-agree. It is then offered onwards, until a pass accepts nothing.
+A well that lacks a top hears of it from the nearest wells that have picked and logged it. Each
+slides its gamma pattern along the well's whole log, and votes for the best fit. The depth with most
+of the evidence wins, and is offered on to the well's own neighbours. Their votes can confirm a top
+or overturn it, and the field votes again until no top moves.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.barrier import once
 from sondeline.functions.readings import sql_double
 from sondeline.operators.geology import current_tops
-from sondeline.operators.groups import attach
-from sondeline.operators.series import BLOCK, BLOCK_METRES, depth_block, with_margin
-from sondeline.operators.spatial import nearest_wells
-from sondeline.operators.view import gamma_bins
-from sondeline.workspace import materialize, save_pass
+from sondeline.operators.groups import attach, keep_last
+from sondeline.operators.spatial import nearest_wells, placed_in_fields
+from sondeline.operators.view import gamma_bins, packed_bins
+from sondeline.workspace import save_pass
 
 _TOP = ["well_id", "formation"]
+_IN_FIELD = ["field_name", "formation"]
+
+# A pattern is compared only where both logs have this share of its metres.
+_MIN_OVERLAP = 0.7
 
 
 @dataclass(frozen=True)
 class Matching:
-    """How tops are matched. Lengths are in metres."""
+    """How tops are matched. Lengths are in metres.
+
+    A fit must reach ``min_correlation`` over ``half_pattern`` on each side of the top. Its evidence
+    is the z-score of the correlation over twice that, less a penalty that grows slowly with shifts
+    beyond ``usual_shift``. A carried top's vote counts ``hearsay`` times as much as a pick's, and
+    the agreeing votes must add up to ``min_support``.
+    """
 
     neighbours: int = 6
-    radius: float = 20_000.0
     half_pattern: int = 24
-    max_shift: int = 40
     min_correlation: float = 0.8
+    usual_shift: float = 50.0
+    min_evidence: float = 5.0
+    hearsay: float = 0.5
+    min_support: float = 10.0
     agreement: float = 3.0
 
-    @property
-    def margin(self) -> int:
-        """How far from a top the search reads the logs."""
-        return self.half_pattern + self.max_shift
-
 
 def propagate_tops(
     log: DataFrame, picks: DataFrame, wells: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The geologists' current tops, unchanged, and the tops that could be carried from them.
+    """The current picks, and a row for every other formation picked in a logged well's field.
 
-    For a carried top, ``hops`` is the pass that accepted it, ``votes`` the neighbours that agreed,
-    and ``source_well_id`` and ``correlation`` describe the best fitting of those.
+    ``origin`` is ``picked``, ``carried`` or ``unresolved``. A carried top has the number of
+    agreeing ``votes``, and the ``source_well_id``, ``correlation`` and ``hops`` from a pick of the
+    best. An unresolved one has no depth, but a ``reason``: ``no_logged_pick``, ``no_match``,
+    ``weak_match``, ``disputed`` or ``out_of_order``.
     """
-    windows = materialize(_gamma_windows(log, matching))
-    logged = wells.where("field_name IS NOT NULL").join(windows, "well_id", "left_semi")
-    nearest = nearest_wells(logged, logged, matching.neighbours, matching.radius, ["field_name"])
-    links = materialize(nearest.selectExpr("well_id", "offset_well_id AS source_well_id"))
-    picked = current_tops(picks).selectExpr(
-        *_TOP,
-        "top_depth",
-        "'picked' AS origin",
-        "0 AS hops",
-        "bigint(NULL) AS votes",
-        "string(NULL) AS source_well_id",
-        "double(NULL) AS correlation",
+    placed, radius = placed_in_fields(wells)
+    logs = save_pass(packed_bins(gamma_bins(log, 1), ["well_id"]))
+    picked = save_pass(attach(current_tops(picks), placed, ["well_id"]))
+    logged = save_pass(placed.join(log, "well_id", "left_semi"))
+    wanted = attach(logged, picked.select(*_IN_FIELD).distinct(), ["field_name"], "inner")
+    wanted = save_pass(wanted.join(picked, _TOP, "left_anti"))
+
+    around = f"size(filter(tops, top -> abs(top - floor(top_depth)) <= {matching.half_pattern}))"
+    is_shown = F.expr(around) >= _MIN_OVERLAP * (2 * matching.half_pattern + 1)
+    sources = attach(picked, logs, ["well_id"], "inner").where(is_shown).select(picked.columns)
+    sources = save_pass(sources)
+    first_offers = attach(
+        nearest_wells(wanted, sources, matching.neighbours, radius, _IN_FIELD),
+        sources.selectExpr("well_id AS offset_well_id", "formation", "top_depth", "1 AS hops"),
+        ["offset_well_id", "formation"],
     )
-    accepted = [materialize(picked)]
-    votes = None
-    for hops in count(1):
-        known = reduce(DataFrame.unionByName, accepted)
-        sources = accepted[-1].selectExpr("well_id AS source_well_id", "formation", "top_depth")
-        offers = attach(links, sources, ["source_well_id"], "inner")
-        new_votes = _votes(offers.join(known, _TOP, "left_anti"), windows, matching)
-        # Votes that found no majority stay, since a further neighbour may settle the matter.
-        if votes is not None:
-            new_votes = new_votes.unionByName(votes.join(accepted[-1], _TOP, "left_anti"))
-        votes = save_pass(new_votes)
-        accepted.append(materialize(_agreed(votes, matching, hops)))
-        if accepted[-1].isEmpty():
-            return known
-
-
-def _gamma_windows(log: DataFrame, matching: Matching) -> DataFrame:
-    """Per well and block, the logarithm of gamma at each metre of the block and its margins."""
-    # The logarithm keeps a single spike from deciding a correlation.
-    bins = gamma_bins(log, 1).selectExpr("well_id", "bin_top AS depth", "ln(gamma) AS level")
-    metre = f"depth - double({BLOCK}) * {BLOCK_METRES} + {matching.margin}"
-    return (
-        with_margin(bins, matching.margin)
-        .withColumn("metre", F.expr(metre))
-        .where(F.col("metre").between(0, BLOCK_METRES + 2 * matching.margin - 1))
-        .groupBy("well_id", BLOCK)
-        .agg(F.expr("flatten(collect_list(array(metre, level))) AS gamma"))
+    links = nearest_wells(logged, logged, matching.neighbours, radius, ["field_name"])
+    links = save_pass(links.join(wanted.select(*_TOP), "well_id"))
+    tallies = _settled(first_offers, links, logs, matching)
+
+    has_source = sources.select(*_IN_FIELD, F.lit(True).alias("has_source")).distinct()
+    reason = (
+        F.when(F.col("has_source").isNull(), "no_logged_pick")
+        .when(F.col("support").isNull(), "no_match")
+        .otherwise(F.col("reason"))
     )
+    proposed = attach(wanted.join(tallies, _TOP, "left"), has_source, _IN_FIELD)
+    return _checked_for_order(proposed.withColumn("reason", reason), picked)
 
 
-def _votes(offers: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
-    """Where each offered top fits its neighbour best, if it fits well enough."""
+def _settled(offers: DataFrame, links: DataFrame, logs: DataFrame, matching: Matching) -> DataFrame:
+    """Vote until no top moves, and return the last tally.
 
-    @F.pandas_udf("shift double, correlation double")
-    def fit(metres: pd.Series, sources: pd.Series, targets: pd.Series) -> pd.DataFrame:
-        fits = [_best_fit(*offer, matching) for offer in zip(metres, sources, targets)]
-        return pd.DataFrame(fits, columns=["shift", "correlation"])
-
-    source_windows = windows.selectExpr("well_id AS source_well_id", BLOCK, "gamma AS source_gamma")
-    offers = offers.withColumn(BLOCK, depth_block("top_depth"))
-    offers = attach(offers, windows, ["well_id", BLOCK], "inner")
-    metre = F.expr(f"int(pmod(floor(top_depth), {BLOCK_METRES})) + {matching.margin}")
+    A top is offered again only at another depth and with more support, so the voting must end.
+    """
+    votes, offered = save_pass(_votes(offers, logs, matching)), None
+    while True:
+        tallies = save_pass(_tally(votes, matching))
+        news = tallies.where("reason IS NULL")
+        if offered is not None:
+            before = offered.selectExpr(*_TOP, "top_depth AS old_depth", "support AS old_support")
+            moved = f"abs(top_depth - old_depth) > {sql_double(matching.agreement)}"
+            is_news = f"old_depth IS NULL OR {moved} AND support >= old_support + 1"
+            news = save_pass(news.join(before, _TOP, "left").where(is_news).select(news.columns))
+        if news.isEmpty():
+            return tallies
+        earlier = news.limit(0) if offered is None else offered.join(news, _TOP, "left_anti")
+        offered = save_pass(earlier.unionByName(news))
+        heard = news.withColumnRenamed("well_id", "offset_well_id")
+        heard = heard.withColumn("hops", F.col("hops") + 1)
+        # A top is not offered back to the well that it came from.
+        offers = attach(links, heard, ["offset_well_id", "formation"], "inner")
+        offers = offers.where("source_well_id <> well_id")
+        standing = votes.join(heard, ["offset_well_id", "formation"], "left_anti")
+        votes = save_pass(standing.unionByName(_votes(offers, logs, matching)))
+
+
+def _votes(offers: DataFrame, logs: DataFrame, matching: Matching) -> DataFrame:
+    """Where each offered top fits best, if it fits. Two logs meet once for all their tops."""
+
+    @F.pandas_udf("array<struct<depth: double, correlation: double, evidence: double>>")
+    def fit(depths: pd.Series, sources: pd.DataFrame, targets: pd.DataFrame) -> pd.Series:
+        pairs = zip(depths, sources.itertuples(index=False), targets.itertuples(index=False))
+        return pd.Series([_best_fits(*pair, matching) for pair in pairs], dtype=object)
+
+    pairs = offers.groupBy("well_id", "offset_well_id").agg(
+        F.collect_list(F.struct("formation", "top_depth", "hops")).alias("offer")
+    )
+    for key, name in (("well_id", "target"), ("offset_well_id", "source")):
+        own = logs.select(F.col("well_id").alias(key), F.struct("tops", "gammas").alias(name))
+        pairs = attach(pairs, own, [key], "inner")
+    weight = f"evidence * IF(hops = 1, 1, {sql_double(matching.hearsay)}) AS weight"
     return (
-        attach(offers, source_windows, ["source_well_id", BLOCK], "inner")
-        .withColumn("fit", once(fit(metre, "source_gamma", "gamma")))
-        .where(F.col("fit.correlation") >= matching.min_correlation)
-        .selectExpr(*_TOP, "source_well_id", "top_depth + fit.shift AS depth", "fit.correlation")
+        pairs.withColumn("fit", fit("offer.top_depth", "source", "target"))
+        .selectExpr("well_id", "offset_well_id", "inline(arrays_zip(offer, fit))")
+        .select("well_id", "offset_well_id", "offer.*", "fit.*")
+        .where(F.col("evidence") >= matching.min_evidence)
+        .selectExpr(*_TOP, "offset_well_id", "hops", "depth", "correlation", weight)
     )
 
 
-def _levels(pairs: np.ndarray, matching: Matching) -> np.ndarray:
-    """A window's levels by metre, NaN where it has none, from alternating metres and levels."""
-    levels = np.full(BLOCK_METRES + 2 * matching.margin, np.nan)
-    levels[pairs[::2].astype(int)] = pairs[1::2]
-    return levels
-
+def _best_fits(depths: np.ndarray, source: tuple, target: tuple, matching: Matching) -> list[dict]:
+    """For each depth of the source, the depth of the target with the most evidence."""
+    half = matching.half_pattern
+    # Long gaps are shortened, and the logarithm keeps a single spike from deciding a correlation.
+    steps = np.diff(target.tops, prepend=target.tops[0]).clip(max=2 * half + 1)
+    places = np.cumsum(steps).astype(int)
+    levels = np.full(places[-1] + 1, np.nan)
+    levels[places] = np.log(target.gammas)
+    fits = []
+    for depth in depths:
+        offsets = source.tops - np.floor(depth)
+        near = np.abs(offsets) <= 2 * half
+        pattern = np.full(4 * half + 1, np.nan)
+        pattern[offsets[near].astype(int) + 2 * half] = np.log(source.gammas[near])
+        local, overlap = (each[places] for each in _correlations(pattern[half:-half], levels))
+        wide, metres = (each[places] for each in _correlations(pattern, levels))
+        shifts = target.tops - np.floor(depth)
+        evidence = np.arctanh(wide.clip(-0.99, 0.99)) * np.sqrt(metres)
+        evidence -= 2 * np.log1p((shifts / matching.usual_shift) ** 2)
+        evidence *= (local >= matching.min_correlation) & (overlap >= _MIN_OVERLAP * (2 * half + 1))
+        best = evidence.argmax()
+        fit = depth + shifts[best], min(local[best], 1.0), evidence[best]
+        fits.append(dict(zip(("depth", "correlation", "evidence"), fit)))
+    return fits
+
+
+def _correlations(pattern: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The correlation with the pattern centred on each level, and the metres that both have."""
+    levels = np.pad(levels, len(pattern) // 2, constant_values=np.nan)
+    x, y = np.nan_to_num(pattern), np.nan_to_num(levels)
+    has_x, has_y = 1.0 - np.isnan(pattern), 1.0 - np.isnan(levels)
+    shared = np.correlate(has_y, has_x)
+    sum_x, sum_y = np.correlate(has_y, x), np.correlate(y, has_x)
+    spread_x = shared * np.correlate(has_y, x * x) - sum_x**2
+    spread_y = shared * np.correlate(y * y, has_x) - sum_y**2
+    is_telling = np.minimum(spread_x, spread_y) > 1e-6
+    spread = np.sqrt(np.where(is_telling, spread_x * spread_y, np.inf))
+    return (shared * np.correlate(y, x) - sum_x * sum_y) / spread, shared
+
+
+def _tally(votes: DataFrame, matching: Matching) -> DataFrame:
+    """Each top's best supported depth, and any ``reason`` to doubt it. A top has few votes."""
+    ballot = Window.partitionBy(*_TOP)
+    agrees = f"abs(vote.depth - depth) <= {sql_double(matching.agreement)}"
+    near = F.expr(f"filter(ballots, vote -> {agrees})")
 
-def _best_fit(
-    metre: int, source: np.ndarray, target: np.ndarray, matching: Matching
-) -> tuple[float, float]:
-    """The shift at which the pattern around ``metre`` correlates best, and that correlation."""
-    half, margin = matching.half_pattern, matching.margin
-    pattern = _levels(source, matching)[metre - half : metre + half + 1]
-    searched = _levels(target, matching)[metre - margin : metre + margin + 1]
-    candidates = sliding_window_view(searched, len(pattern))
-    shared = ~np.isnan(candidates + pattern)
-    overlap = shared.sum(axis=1)
+    def total(among: str, term: str = "1") -> str:
+        return f"aggregate({among}, 0D, (sum, vote) -> sum + vote.weight * {term})"
 
-    def centred(levels: np.ndarray) -> np.ndarray:
-        levels = np.where(shared, levels, 0)
-        return (levels - (levels.sum(axis=1) / np.maximum(overlap, 1))[:, None]) * shared
+    ballots = F.sort_array(F.collect_list(F.struct("depth", "weight")).over(ballot))
+    rated = votes.withColumn("ballots", ballots).withColumn("near", near)
+    rated = rated.withColumn("support", F.expr(total("near")))
+    return keep_last(rated, _TOP, ["support", "weight", "offset_well_id"]).selectExpr(
+        *_TOP,
+        f"depth + {total('near', '(vote.depth - depth)')} / support AS top_depth",
+        "hops",
+        "bigint(size(near)) AS votes",
+        "offset_well_id AS source_well_id",
+        "correlation",
+        "support",
+        f"""CASE WHEN support < {sql_double(matching.min_support)} THEN 'weak_match'
+                 WHEN 2 * support <= {total("ballots")} THEN 'disputed' END AS reason""",
+    )
 
-    ours, theirs = centred(pattern), centred(candidates)
-    spread = np.sqrt((ours * ours).sum(axis=1) * (theirs * theirs).sum(axis=1))
-    is_telling = (overlap >= 0.7 * len(pattern)) & (spread > 1e-9)
-    correlations = np.full(len(candidates), -1.0)
-    np.divide((ours * theirs).sum(axis=1), spread, out=correlations, where=is_telling)
-    best = int(correlations.argmax())
-    return float(best - matching.max_shift), min(float(correlations[best]), 1.0)
 
+def _checked_for_order(proposed: DataFrame, picked: DataFrame) -> DataFrame:
+    """Add the picks, and refuse a top that lies on the wrong side of a better supported one.
 
-def _agreed(votes: DataFrame, matching: Matching, hops: int) -> DataFrame:
-    """The tops on which most votes lie near the median. A top has one vote per neighbour."""
-    ballot = Window.partitionBy(*_TOP)
+    One formation is known to lie above another if their mean picks are clearly apart.
+    """
+    error = "2 * nvl(stddev(top_depth), 0) / sqrt(count(*))"
+    usual = picked.groupBy(*_IN_FIELD).agg(
+        F.expr(f"avg(top_depth) - {error} AS high"), F.expr(f"avg(top_depth) + {error} AS low")
+    )
+    picks = picked.withColumns({"hops": F.lit(0), "support": F.lit(float("inf"))})
+    tops = attach(proposed.unionByName(picks, allowMissingColumns=True), usual, _IN_FIELD)
+    sound = F.expr("IF(reason IS NULL, struct(top_depth, support, high, low), NULL)")
+    is_crossed = """exists(others, other -> other.support > support AND (
+        other.low < high AND other.top_depth > top_depth
+        OR other.high > low AND other.top_depth < top_depth))"""
     return (
-        votes.withColumn("middle", F.median("depth").over(ballot))
-        .withColumn("cast", F.count("*").over(ballot))
-        .where(f"abs(depth - middle) <= {sql_double(matching.agreement)}")
-        .groupBy(*_TOP, "cast")
-        .agg(
-            F.median("depth").alias("top_depth"),
-            F.count("*").alias("votes"),
-            F.expr("max(struct(correlation, source_well_id)).source_well_id AS source_well_id"),
-            F.max("correlation").alias("correlation"),
+        tops.withColumn("others", F.collect_list(sound).over(Window.partitionBy("well_id")))
+        .withColumn("reason", F.expr(f"nvl(reason, IF({is_crossed}, 'out_of_order', NULL))"))
+        .selectExpr(
+            *_TOP,
+            "IF(reason IS NULL, top_depth, NULL) AS top_depth",
+            "IF(reason IS NULL, IF(hops = 0, 'picked', 'carried'), 'unresolved') AS origin",
+            "reason",
+            "hops",
+            "votes",
+            "source_well_id",
+            "correlation",
         )
-        .where(2 * F.col("votes") > F.col("cast"))
-        .withColumns({"origin": F.lit("carried"), "hops": F.lit(hops)})
-        .drop("cast")
     )
