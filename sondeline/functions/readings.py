@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondeline.schema import NO_READING
+from sondeline.schema import NO_READING, STRAY_MARKERS
 
 
 def sql_double(value: float) -> str:
@@ -29,6 +29,11 @@ def is_positive(name: str) -> Column:
     return F.expr(f"{name} > 0 AND {name} < double('inf')")
 
 
+def is_possible(value: Column, is_signed: Column | bool = False) -> Column:
+    """Whether a sensor could have read this: above zero, or if signed, no stray marker."""
+    return (value > 0) | (F.lit(is_signed) & ~value.isin(*STRAY_MARKERS))
+
+
 def is_comparable(name: str) -> Column:
     """A filter that passes whatever can be compared with a cursor: all but null and NaN."""
     return F.expr(f"{name} <= double('inf')")

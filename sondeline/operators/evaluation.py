@@ -11,6 +11,7 @@ from sondeline.functions.petrophysics import MATRIX_DENSITY
 from sondeline.functions.readings import (
     clamp,
     is_positive,
+    is_possible,
     positive_reading,
     sql_double,
     whole_part,
@@ -95,10 +96,12 @@ def bad_hole_intervals(log: DataFrame, max_correction: float = 0.15) -> DataFram
     """The intervals in which the tools themselves doubt their readings, as in a washed-out hole.
 
     There the density needed a correction above ``max_correction`` g/cm3, or the sonic is flagged.
+    A stray no-reading marker is no correction.
     """
+    correction = F.when(is_possible(F.col("aldclc"), is_signed=True), F.col("aldclc"))
     density, sonic = f"abs(aldclc) > {sql_double(max_correction)}", "btsflag > 0"
     return intervals_where(
-        log,
+        log.withColumn("aldclc", correction),
         f"{density} OR {sonic}",
         F.expr(f"count_if({density}) AS doubtful_density"),
         F.expr(f"count_if({sonic}) AS doubtful_sonic"),
@@ -186,7 +189,8 @@ def synthetic_seismogram(log: DataFrame, sample_ms: int = 2, peak_hz: float = 30
     """The seismic trace that each well's rock would give, for tying the well to recorded traces.
 
     Impedance is averaged per time sample. Each change between adjacent samples reflects a Ricker
-    wavelet, and the trace is their sum, which needs no ordering of the well.
+    wavelet, and the trace is their sum, which needs no ordering of the well. Times count from the
+    well's first sonic reading, so the wavelets of its first reflections begin at negative times.
     """
     impedance = F.try_divide(MICROMETRES_PER_FOOT * positive_reading("alcdlc"), "btcs")
     rock = materialize(log.select("well_id", "depth", "btcs", impedance.alias("impedance")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.petrophysics import porosity, water_saturation
-from sondeline.functions.readings import reading, reading_bits, sql_double
+from sondeline.functions.readings import is_possible, reading, reading_bits, sql_double
 from sondeline.operators.groups import attach, look_up, per_curve, stack
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import Series, max_before, previous, running_sum
@@ -100,6 +100,7 @@ def repeatability(samples: DataFrame) -> DataFrame:
     """How well each of a well's sensors repeats itself where a depth was logged again.
 
     Each depth's last row is compared with its first. Identical rows are resends, and are left out.
+    So are pairs with a reading that no sensor could give, which are counted as ``impossible``.
     """
     curves = f"array({', '.join(SENSOR_CURVES)})"
     relogged = (
@@ -109,13 +110,16 @@ def repeatability(samples: DataFrame) -> DataFrame:
         .where("min_row <> max_row")
     )
     cells = {"earlier": "min_row[{i}]", "later": "max_row[{i}]"}
+    is_signed = F.col("curve") == "aldclc"
+    is_sound = is_possible(F.col("earlier"), is_signed) & is_possible(F.col("later"), is_signed)
     return (
         stack(relogged, ["well_id"], SENSOR_CURVES, cells)
-        .withColumn("change", reading("later") - reading("earlier"))
-        .where("change IS NOT NULL")
+        .where(reading("earlier").isNotNull() & reading("later").isNotNull())
+        .withColumn("change", F.when(is_sound, F.expr("later - earlier")))
         .groupBy("well_id", "curve")
         .agg(
-            F.count("*").alias("depths"),
+            F.count("change").alias("depths"),
+            F.expr("count_if(change IS NULL)").alias("impossible"),
             F.avg("change").alias("bias"),
             F.expr("sqrt(avg(change * change))").alias("rms_difference"),
         )

@@ -80,9 +80,14 @@ REPEATABILITY_SQL = f"""
                last(value ORDER BY seq) AS later
         FROM {unpivoted(_ARRIVALS, SENSOR_CURVES)} GROUP BY well_id, depth, curve
         QUALIFY bool_or(earlier IS DISTINCT FROM later) OVER (PARTITION BY well_id, depth))
-    SELECT well_id, curve, count(*) AS depths, avg(later - earlier) AS bias,
-           sqrt(avg((later - earlier) ^ 2)) AS rms_difference
-    FROM passes WHERE {present("earlier")} AND {present("later")} GROUP BY ALL
+    SELECT well_id, curve, count(change) AS depths, count(*) - depths AS impossible,
+           avg(change) AS bias, sqrt(avg(change ^ 2)) AS rms_difference
+    FROM (
+        SELECT *, if(curve = 'aldclc', NOT list_has_any([earlier, later], [-999, -9999]),
+                     least(earlier, later) > 0) AS is_sound,
+               if(is_sound, later - earlier, NULL) AS change
+        FROM passes WHERE {present("earlier")} AND {present("later")})
+    GROUP BY well_id, curve
 """
 
 

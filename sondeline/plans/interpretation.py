@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeline.operators import beds, evaluation, geology, minerals, spatial, warping
+from sondeline.operators import beds, evaluation, geology, minerals, spatial, trajectory, warping
 from sondeline.operators.top_propagation import propagate_tops
 from sondeline.operators.view import feature_rows
 from sondeline.plans import inputs
@@ -63,7 +63,8 @@ BAD_HOLE_SQL = f"""
     marked AS (
         SELECT *, lag(abs(aldclc) > 0.15 OR btsflag > 0) OVER downwards
                   AND depth - lag(depth) OVER downwards <= 2 AS continues
-        FROM log WINDOW downwards AS (PARTITION BY well_id ORDER BY depth)),
+        FROM (SELECT * REPLACE (nullif(nullif(aldclc, -999), -9999) AS aldclc) FROM log)
+        WINDOW downwards AS (PARTITION BY well_id ORDER BY depth)),
     doubtful AS (
         SELECT *, max(if(continues, NULL, depth)) OVER (PARTITION BY well_id ORDER BY depth)
                       AS top_depth
@@ -128,6 +129,50 @@ TRAVEL_TIME_SQL = f"""
 """
 
 
+def true_vertical_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged depth as vertical depth along its well's path, so that thicknesses compare."""
+    paths = read_table(spark, data_dir, "well_paths")
+    return trajectory.vertical_depths(inputs.samples(spark, data_dir), paths)
+
+
+# The fall over the first {0} metres of an arc, from the integral of its interpolated direction.
+_FALL = """if(sin(dogleg) > 1e-9,
+    span / (dogleg * sin(dogleg)) * 2 * sin(dogleg * {0} / span / 2) * (
+        heading[3] * sin(dogleg - dogleg * {0} / span / 2)
+        + onward[3] * sin(dogleg * {0} / span / 2)),
+    heading[3] * {0})"""
+
+VERTICAL_DEPTHS_SQL = f"""
+    WITH reported AS (
+        SELECT well_id, measured_depth AS start, radians(inclination) AS i, radians(azimuth) AS a
+        FROM well_paths
+        WHERE isfinite(measured_depth) AND measured_depth >= 0 AND {present("azimuth")}
+          AND isfinite(inclination) AND inclination BETWEEN 0 AND 180
+        QUALIFY row_number() OVER (
+            PARTITION BY well_id, start ORDER BY surveyed_at DESC, station_id DESC) = 1),
+    stations AS (
+        SELECT well_id, start, [sin(i) * cos(a), sin(i) * sin(a), cos(i)] AS heading FROM reported
+        UNION ALL
+        SELECT well_id, 0, [0, 0, 1] FROM reported GROUP BY well_id HAVING min(start) > 0),
+    arcs AS (
+        SELECT *, lead(start) OVER downwards - start AS span, lead(heading) OVER downwards AS onward
+        FROM stations WINDOW downwards AS (PARTITION BY well_id ORDER BY start)),
+    turns AS (
+        SELECT *, 2 * atan2(list_distance(heading, onward),
+                            list_distance(heading, [-part FOR part IN onward])) AS dogleg
+        FROM arcs),
+    levels AS (
+        SELECT *, coalesce(sum({_FALL.format("span")}) OVER (
+            PARTITION BY well_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 0) AS level FROM turns),
+    depths AS (SELECT DISTINCT well_id, depth FROM log_samples WHERE isfinite(depth) AND depth >= 0)
+    SELECT depths.well_id, depth, level + {_FALL.format("(depth - start)")} AS vertical_depth,
+           CASE WHEN start IS NULL THEN 'unsurveyed'
+                WHEN span IS NULL AND depth > start THEN 'projected' ELSE 'surveyed' END AS basis
+    FROM depths ASOF LEFT JOIN levels ON depths.well_id = levels.well_id AND depth >= start
+"""
+
+
 def synthetic_seismogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seismic trace that each well's sonic and density curves predict."""
     return evaluation.synthetic_seismogram(inputs.log(spark, data_dir))
@@ -182,22 +227,28 @@ def formation_top_prognosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return geology.prognose_tops(inputs.wells(spark, data_dir), picks)
 
 
+_POSITION = """if(is_placed, {0}, coalesce(
+    (min({0}) FILTER (is_placed) OVER field + max({0}) FILTER (is_placed) OVER field) / 2, 0))"""
+
 TOP_PROGNOSIS_SQL = f"""
     WITH {_KEPT_PICKS},
     placed AS (
-        SELECT *, well_id IN (SELECT well_id FROM kept) AS is_picked
-        FROM wells WHERE isfinite(east_m) AND isfinite(north_m)),
+        SELECT well_id, field_name, is_placed, {_POSITION.format("east_m")} AS x,
+               {_POSITION.format("north_m")} AS y
+        FROM (SELECT *, (isfinite(east_m) AND isfinite(north_m)) IS TRUE AS is_placed FROM wells)
+        WINDOW field AS (PARTITION BY field_name)),
     neighbours AS (
-        SELECT a.well_id AS planned, b.well_id,
-               sqrt((a.east_m - b.east_m) ^ 2 + (a.north_m - b.north_m) ^ 2) AS distance_m
-        FROM placed a JOIN placed b USING (field_name)
-        WHERE b.is_picked AND NOT a.is_picked AND distance_m <= 10000
-        QUALIFY row_number() OVER (PARTITION BY planned ORDER BY distance_m, b.well_id) <= 3)
-    SELECT planned AS well_id, name AS formation,
+        SELECT a.well_id, a.is_placed, name, top_depth,
+               sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance_m
+        FROM placed a JOIN placed b USING (field_name) JOIN kept ON kept.well_id = b.well_id
+        WHERE a.well_id NOT IN (SELECT well_id FROM kept)
+        QUALIFY row_number() OVER (
+            PARTITION BY a.well_id, name ORDER BY distance_m, b.well_id) <= 3)
+    SELECT well_id, name AS formation,
            weighted_avg(top_depth, 1 / greatest(distance_m, 1) ^ 2) AS expected_depth,
-           count(*) AS offset_wells, min(distance_m) AS nearest_m,
+           count(*) AS offset_wells, min(distance_m) FILTER (is_placed) AS nearest_m,
            max(top_depth) - min(top_depth) AS disagreement
-    FROM neighbours JOIN kept USING (well_id) GROUP BY planned, name
+    FROM neighbours GROUP BY well_id, name
 """
 
 

@@ -34,6 +34,9 @@ FEATURES = ("dgrc", "btcs", "alcdlc", "tnps")
 # What a logging tool writes when it has no reading.
 NO_READING = -999.25
 
+# What some tools write instead. They are stored as values, since no header declares them.
+STRAY_MARKERS = (-999.0, -9999.0)
+
 # Stands in for a well, field or operator that is not named.
 UNKNOWN = "unknown"
 

@@ -22,6 +22,10 @@ TABLE_SCHEMAS = {
     "core_plugs": (
         "plug_id bigint, well_id string, plug_depth double, lithology string, core_porosity double"
     ),
+    "well_paths": (
+        "station_id bigint, well_id string, measured_depth double, inclination double, "
+        "azimuth double, surveyed_at timestamp"
+    ),
     "curve_catalog": (
         "curve string, descr string, unit string, track_no bigint, track_slot int, "
         "line_style string, overlay_scale string, overlay_lo double, overlay_hi double"

@@ -61,6 +61,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "wells": _wells(chance, well_ids),
         "formation_tops": _picks(chance, samples),
         "core_plugs": _plugs(chance, samples),
+        "well_paths": _stations(chance, well_ids),
         "curve_catalog": [
             dict(curve="dgrc", track_slot=2, overlay_scale="linear", overlay_hi=100.0),
             dict(curve="caliper", track_slot=1, descr="Not a curve of ours"),
@@ -69,6 +70,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             dict(curve="r15p", track_slot=1, track_no=2, descr="Resistivity", line_style="dash"),
             dict(curve="tnps", track_slot=3, overlay_lo=19.0),
             dict(curve="depth", track_slot=4),
+            dict(curve="btcs", track_slot=5, descr="P slowness"),
+            dict(curve="btcss", track_slot=6, descr="slowness of S"),
+            dict(curve="btvpvs", track_slot=7, descr="Slowness ratio"),
         ],
         "track_axes": [
             dict(track_no=1, axis_scale="linear", axis_lo=0.0, axis_hi=50.0),
@@ -300,3 +304,18 @@ def _plugs(chance: random.Random, samples: list[dict]) -> list[dict]:
         }
         for plug_id, sample in enumerate(chance.choices(samples, k=400))
     ]
+
+
+def _stations(chance: random.Random, well_ids: list[str]) -> list[dict]:
+    missing = [None, nan, inf, -999.25]
+    return [
+        {
+            "station_id": station_id,
+            "well_id": chance.choice([BUSY_WELL, chance.choice(well_ids[2:])]),
+            "measured_depth": chance.choice([*_ODD_DEPTHS, *range(7000, 9000, 125)]),
+            "inclination": chance.choice([*missing, -1.0, 181.0, *[0.0, 30.0, 90.0, 180.0] * 4]),
+            "azimuth": chance.choice([*missing, *[0.0, 360.0, 180.0, -90.0, 270.0, 10.0] * 3]),
+            "surveyed_at": START + timedelta(days=chance.choice([0, 1])),
+        }
+        for station_id in range(300)
+    ]
