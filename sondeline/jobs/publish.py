@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sondeline.operators.las_data import is_sample, parse_samples
+from sondeline.functions.barrier import once
+from sondeline.operators.las_data import is_sample, named_measures
 from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.statistics import curve_statistics
 from sondeline.schema import MEASURES, doubles
@@ -31,10 +32,10 @@ def publish_las_folder(spark: SparkSession, las_folder: str, topic: Topic) -> Pu
     call sends every file; ``streaming.consumer.LasFolderLoader`` takes only new ones.
     """
     counts = Observation()
-    figures = [F.count("*").alias("data_lines"), F.count_if(is_sample()).alias("messages")]
-    in_order = read_data_lines(spark, las_folder).orderBy("delivered_at", "file_id", "line_no")
-    lines = in_order.observe(counts, *figures)
-    topic.publish(encode(parse_samples(lines), "delivered_at", ["file_id", "line_no"]))
+    figures = [F.count("*").alias("data_lines"), F.count_if("loads").alias("messages")]
+    lines = read_data_lines(spark, las_folder, in_turn=True).withColumn("loads", once(is_sample()))
+    samples = named_measures(lines.observe(counts, *figures).where("loads"))
+    topic.publish(encode(samples, "delivered_at", ["file_id", "line_no"]), order="turn")
     published = Published(**counts.get)
     logger.info("Loaded %d data lines and published %d messages.", *published)
     return published

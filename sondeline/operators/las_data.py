@@ -55,16 +55,18 @@ def is_sample() -> Column:
 
 def parse_samples(lines: DataFrame) -> DataFrame:
     """Replace each loadable ``line`` by the measures, taken by position, and drop the others."""
+    return named_measures(lines.where(is_sample()))
+
+
+def named_measures(lines: DataFrame) -> DataFrame:
+    """Replace each ``line``, which is known to load, by the measures."""
     others = [name for name in lines.columns if name != "line"]
     measures = [
         las_text.to_number(F.expr(f"get(tokens, {index})")).alias(name)
         for index, name in enumerate(MEASURES)
     ]
-    return (
-        lines.where(is_sample())
-        .withColumn("tokens", once(las_text.tokens(F.col("line"))))
-        .select(*others, *measures)
-    )
+    tokens = once(las_text.tokens(F.col("line")))
+    return lines.withColumn("tokens", tokens).select(*others, *measures)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -108,17 +110,26 @@ def ingest_counts(files: DataFrame) -> DataFrame:
     )
 
 
+def is_wrapped() -> Column:
+    """Whether the header of ``las_text`` declares ``WRAP YES``."""
+    header = las_text.header_text(F.col("las_text"))
+    return header.rlike(rf"{las_text.LINE_START}WRAP[^:\r\n]*YES")
+
+
+def wrapped_lines(files: DataFrame, width: Column, *keep: str) -> DataFrame:
+    """The data of the wrapped files as ``lines`` of ``width`` tokens each."""
+    run_on = F.array_join(las_text.data_lines(F.col("las_text")), " ")
+    record = F.format_string(f"{las_text.TOKEN}(?:{las_text.GAP}{las_text.TOKEN}){{%d}}", width - 1)
+    records = F.regexp_extract_all(run_on, record, 0)
+    return _numbered(files.where(is_wrapped()), records, [*FILE_COLUMNS, *keep])
+
+
 def unwrapped_records(files: DataFrame) -> DataFrame:
     """The samples of the files that declare ``WRAP YES``, whose records span several lines.
 
     The tokens are cut into records of 14 wherever the lines break. An incomplete last record is
     dropped, and one with a token that is no number leaves a gap in ``record_no``.
     """
-    text = F.col("las_text")
-    is_wrapped = las_text.header_text(text).rlike(rf"{las_text.LINE_START}WRAP[^:\r\n]*YES")
-    run_on = F.array_join(las_text.data_lines(text), " ")
-    record = f"{las_text.TOKEN}(?:{las_text.GAP}{las_text.TOKEN}){{{len(MEASURES) - 1}}}"
-    records = _numbered(files.where(is_wrapped), F.regexp_extract_all(run_on, F.lit(record), 0))
-    return parse_samples(records).selectExpr(
+    return parse_samples(wrapped_lines(files, F.lit(len(MEASURES)))).selectExpr(
         "file_id", "line_no AS record_no", "well_id", *MEASURES
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sondeline.functions import las_text
 from sondeline.functions.barrier import once
 from sondeline.functions.las_text import strip
-from sondeline.operators.las_data import data_lines, parse_samples
+from sondeline.operators.las_data import data_lines, is_wrapped, wrapped_lines
 from sondeline.operators.view import located
 from sondeline.schema import MEASURES, NO_READING
 
@@ -16,7 +16,7 @@ ITEM_SECTIONS = ("V", "W", "C", "P")
 # MNEMONIC.UNIT VALUE : DESCRIPTION, cut at the first dot and the last colon.
 _ITEM = r"(?Us)\A([^.]*+)\.(\S*)(.*):([^:]*+)\z"
 
-_NULL_ITEM = rf"{las_text.LINE_START}(?i:NULL){las_text.INDENT}(?:\.([^:\r\n]*+)|(?![^\r\n]))"
+_NULL_ITEM = rf"{las_text.LINE_START}(?i:NULL){las_text.INDENT}(?:\.(?:([^:\r\n]*+):)?|(?![^\r\n]))"
 
 
 def _header() -> Column:
@@ -121,11 +121,39 @@ def load_by_header(files: DataFrame) -> DataFrame:
     )
 
 
+def declared_depths(files: DataFrame) -> DataFrame:
+    """The real ``depth`` of each record, by ``file_id`` and ``line_no``, read by its file's layout.
+
+    A record is a line, or in a wrapped file as many tokens as there are curves. If it has one number
+    per declared curve, the depth is found by name. Otherwise it must load by position.
+    """
+    layouts = files.withColumn("names", declared_curves()).withColumns(
+        {
+            "width": F.expr(f"IF(size(names) = 0, {len(MEASURES)}, size(names))"),
+            "depth_index": F.expr("int(greatest(array_position(names, 'depth') - 1, 0))"),
+            "null_value": declared_null(),
+        }
+    )
+    keep = ("width", "depth_index", "null_value")
+    records = data_lines(layouts.where(~is_wrapped()), *keep).unionByName(
+        wrapped_lines(layouts, F.col("width"), *keep)
+    )
+    token = F.expr("tokens[IF(size(tokens) = width, depth_index, 0)]")
+    return located(
+        records.where(las_text.is_numeric_line(F.col("line")))
+        .withColumn("tokens", once(las_text.tokens(F.col("line"))))
+        .where(f"size(tokens) = width OR size(tokens) >= {len(MEASURES)}")
+        .withColumn("depth", once(las_text.to_number(token)))
+        .where("depth <> null_value")
+        .select("file_id", "line_no", "depth")
+    )
+
+
 def header_audit(files: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Check the well and the first and last depth that each header declares against the file.
 
     This finds deliveries that were filed under the wrong well or cut short in transit. Of a
-    repeated item the first counts.
+    repeated item the first counts. Depths are read as ``declared_depths`` reads them.
     """
     first = "min_by(item_value, line_no) FILTER (WHERE mnemonic = '{}')".format
     declared = (
@@ -138,7 +166,7 @@ def header_audit(files: DataFrame, tolerance: float = 0.01) -> DataFrame:
         )
     )
     found = (
-        located(parse_samples(data_lines(files)))
+        declared_depths(files)
         .groupBy("file_id")
         .agg(
             F.min_by("depth", "line_no").alias("first_depth"),

@@ -119,13 +119,55 @@ def las_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return las_headers.header_audit(inputs.las_files(spark, data_dir))
 
 
+_ITEM_NAME = f"""lower({stripped("split_part(line, '.', 1)")})"""
+
+_DECLARED_NAMES = f"""
+    sections AS (
+        SELECT *, max(place) FILTER (line[1] = '~')
+                      OVER (PARTITION BY file_id ORDER BY place) AS opened,
+               min(place) FILTER (starts_with(line, '~C')) OVER (PARTITION BY file_id) AS title
+        FROM header_lines),
+    declared AS (
+        SELECT file_id,
+               list(if({_ITEM_NAME} = 'dept', 'depth', {_ITEM_NAME}) ORDER BY place) AS names
+        FROM sections WHERE opened = title AND place > title GROUP BY file_id)
+"""
+
+_NULL_TEXT = stripped("regexp_extract(arg_min(line, place), '^[^.]*[.]([^:]*):', 1)")
+
+_DECLARED_NULLS = f"""
+    null_items AS (
+        SELECT file_id, {_NULL_TEXT} AS text,
+               if({is_number("text")}, try_cast(text AS DOUBLE), NULL) AS declared_null
+        FROM header_lines WHERE {_ITEM_NAME} = 'null' GROUP BY file_id)
+"""
+
+_WRAPPED = "SELECT file_id FROM header_lines WHERE split_part(line, ':', 1) LIKE 'WRAP%YES%'"
+
 HEADER_AUDIT_SQL = f"""
-    {WITH_LAS},
+    {WITH_LAS}, {_DECLARED_NAMES}, {_DECLARED_NULLS},
+    layouts AS (
+        SELECT file_id, coalesce(len(names), 14) AS width, declared_null,
+               coalesce(list_position(names, 'depth'), 1) AS depth_place
+        FROM las_files LEFT JOIN declared USING (file_id) LEFT JOIN null_items USING (file_id)),
+    run_on AS (
+        SELECT file_id, width, flatten(list(tokens ORDER BY line_no)) AS tokens
+        FROM data_lines JOIN layouts USING (file_id) WHERE file_id IN ({_WRAPPED}) GROUP BY ALL),
+    records AS (
+        SELECT file_id, line_no, tokens FROM data_lines WHERE file_id NOT IN ({_WRAPPED})
+        UNION ALL
+        SELECT file_id, n, tokens[width * (n - 1) + 1 : width * n]
+        FROM run_on, generate_series(1, len(tokens) // width) numbers(n)),
+    depths AS (
+        SELECT *, try_cast(tokens[if(len(tokens) = width, depth_place, 1)] AS DOUBLE) AS depth
+        FROM records JOIN layouts USING (file_id)
+        WHERE (len(tokens) = width OR len(tokens) >= 14) AND depth IS DISTINCT FROM declared_null
+          AND list_bool_and([{is_number("token")} FOR token IN tokens])),
     items AS (
         SELECT *, if({is_number("item_value")}, try_cast(item_value AS DOUBLE), NULL) AS number
         FROM ({HEADER_ITEMS_SQL})
         QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id, mnemonic)),
-    declared AS (
+    stated AS (
         SELECT file_id, max(item_value) FILTER (mnemonic = 'WELL') AS declared_well,
                max(number) FILTER (mnemonic = 'STRT') AS declared_start,
                max(number) FILTER (mnemonic = 'STOP') AS declared_stop
@@ -133,7 +175,7 @@ HEADER_AUDIT_SQL = f"""
     found AS (
         SELECT file_id, first(depth ORDER BY line_no) AS first_depth,
                last(depth ORDER BY line_no) AS last_depth
-        FROM file_samples WHERE {present("depth")} GROUP BY ALL)
+        FROM depths WHERE {present("depth")} GROUP BY ALL)
     SELECT file_id, well_id, declared_well, declared_start, declared_stop, first_depth, last_depth,
            CASE WHEN declared_well <> well_id THEN 'other_well'
                 WHEN first_depth IS NULL THEN 'no_samples'
@@ -141,7 +183,7 @@ HEADER_AUDIT_SQL = f"""
                 WHEN abs(first_depth - declared_start) > 0.01
                   OR abs(last_depth - declared_stop) > 0.01 THEN 'range_mismatch'
                 ELSE 'ok' END AS status
-    FROM las_files LEFT JOIN declared USING (file_id) LEFT JOIN found USING (file_id)
+    FROM las_files LEFT JOIN stated USING (file_id) LEFT JOIN found USING (file_id)
 """
 
 
@@ -150,20 +192,6 @@ def las_curve_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return las_headers.curve_order_audit(inputs.las_files(spark, data_dir))
 
 
-_ITEM_NAME = f"""lower({stripped("split_part(line, '.', 1)")})"""
-
-_DECLARED_NAMES = f"""
-    sections AS (
-        SELECT *, max(place) FILTER (line[1] = '~')
-                      OVER (PARTITION BY file_id ORDER BY place) AS opened,
-               min(place) FILTER (starts_with(line, '~C')) OVER (PARTITION BY file_id) AS title
-        FROM header_lines),
-    declared AS (
-        SELECT file_id,
-               list(if({_ITEM_NAME} = 'dept', 'depth', {_ITEM_NAME}) ORDER BY place) AS names
-        FROM sections WHERE opened = title AND place > title GROUP BY file_id)
-"""
-
 CURVE_ORDER_AUDIT_SQL = f"""
     {WITH_LAS}, {_DECLARED_NAMES},
     compared AS (
@@ -185,14 +213,10 @@ def las_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BY_NAME = "nullif(try_cast(tokens[list_position(names, '{c}')] AS DOUBLE), null_value) AS {c}"
 
-SAMPLES_BY_HEADER_SQL = rf"""
-    {WITH_LAS}, {_DECLARED_NAMES},
-    null_items AS (
-        SELECT file_id, {stripped(r"regexp_extract(arg_min(line, place), '[.]([^:]*)', 1)")} AS text
-        FROM header_lines WHERE {_ITEM_NAME} = 'null' GROUP BY file_id),
+SAMPLES_BY_HEADER_SQL = f"""
+    {WITH_LAS}, {_DECLARED_NAMES}, {_DECLARED_NULLS},
     layouts AS (
-        SELECT file_id, names,
-               if({is_number("text")}, try_cast(text AS DOUBLE), -999.25) AS null_value
+        SELECT file_id, names, coalesce(declared_null, -999.25) AS null_value
         FROM declared LEFT JOIN null_items USING (file_id))
     SELECT file_id, line_no, well_id, {each(_BY_NAME, MEASURES)}
     FROM data_lines JOIN layouts USING (file_id)
@@ -209,9 +233,7 @@ UNWRAPPED_RECORDS_SQL = f"""
     {WITH_LAS},
     wrapped AS (
         SELECT file_id, well_id, flatten(list(tokens ORDER BY line_no)) AS tokens FROM data_lines
-        WHERE file_id IN (
-            SELECT file_id FROM header_lines WHERE split_part(line, ':', 1) LIKE 'WRAP%YES%')
-        GROUP BY ALL),
+        WHERE file_id IN ({_WRAPPED}) GROUP BY ALL),
     records AS (
         SELECT file_id, well_id, record_no, tokens[14 * record_no - 13 : 14 * record_no] AS record
         FROM wrapped, generate_series(1, len(tokens) // 14) numbers(record_no))

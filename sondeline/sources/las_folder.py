@@ -2,7 +2,8 @@
 
 A file dropped into a folder belongs to the well that its name gives without the extension, and was
 delivered when it was last modified. Spark names the files that it writes itself, so those are put
-in a folder that says what they are: ``well=<id>`` or ``well=<id>@<delivery time>@<file id>``.
+in a folder that says what they are: ``well=<id>`` or ``well=<id>@<delivery time>@<file id>``. An id
+too long for a folder name is replaced there by its digest, and stands in a comment line in the file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sondeline.functions import las_text
 from sondeline.functions.barrier import once
 from sondeline.operators.groups import look_up
-from sondeline.operators.series import depth_block
+from sondeline.operators.series import Series, depth_block, running_sum
 from sondeline.operators.view import logged_ranges
 from sondeline.schema import CURVES, MEASURES, NO_READING
 from sondeline.session import parallelism, quick_listing, tuned
@@ -55,16 +56,39 @@ _LABEL = r"/well=([^/@]*)(?:@(-?\d+)@(-?\d+))?/[^/]*\z"
 # The label of the well whose id is empty. No other label can be a lone tilde.
 _EMPTY = "~"
 
+# A label longer than this gives way to two tildes and a digest, with which no other label starts.
+_LONGEST_LABEL = 160
+_DIGEST = "~~"
+_DIGEST_LABEL = len(_DIGEST) + 64
 
-def _label(well_id: Column) -> Column:
+
+def _encoded(well_id: Column) -> Column:
     """The id in characters that any file system and URI takes: URL-encoded, ``~`` for ``%``."""
     encoded = F.translate(F.replace(F.url_encode(well_id), F.lit("*"), F.lit("%2A")), "%", "~")
     return F.when(well_id == "", _EMPTY).otherwise(encoded)
 
 
-def _identity(path: Column, modified_at: Column) -> list[Column]:
+def _label(well_id: Column) -> Column:
+    digest = F.concat(F.lit(_DIGEST), F.sha2(well_id, 256))
+    return F.when(F.length(_encoded(well_id)) > _LONGEST_LABEL, digest).otherwise(_encoded(well_id))
+
+
+def _with_preamble(well_id: Column, text: Column) -> Column:
+    """The start of a file, after any line that it needs in order to be read back as it is."""
+    name_line = F.format_string("#%s %s\n", _label(well_id), _encoded(well_id))
+    preamble = (
+        F.when(F.length(_encoded(well_id)) > _LONGEST_LABEL, name_line)
+        # At the very start of a file the reader would take this for the sign of an encoding.
+        .when(text.startswith("\N{BYTE ORDER MARK}"), "\n")
+        .otherwise("")
+    )
+    return F.concat(preamble, text)
+
+
+def _identity(path: Column, modified_at: Column, name_line: Column) -> list[Column]:
     """The ``file_id``, ``well_id`` and ``delivered_at`` of the file at a URI."""
     label, micros, file_id = (F.regexp_extract(path, _LABEL, group) for group in (1, 2, 3))
+    label = F.coalesce(F.substring_index(name_line, " ", -1), label)
     stem = F.regexp_extract(path, r"/([^/]+?)(?:\.[^./]*)?(?:\.(?:gz|bz2|zst))?\z", 1)
     well_id = (
         F.when(label == "", F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))))
@@ -107,25 +131,30 @@ def scan_settings(spark: SparkSession) -> dict[str, object]:
     }
 
 
-def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all files under ``folder``, as ``operators.las_data`` takes them."""
+def read_data_lines(spark: SparkSession, folder: str, in_turn: bool = False) -> DataFrame:
+    """The data lines of all files under ``folder``, as ``number_data_lines`` gives them."""
     with tuned(spark, scan_settings(spark)):
-        return number_data_lines(_text_lines(spark.read, folder))
+        return number_data_lines(_text_lines(spark.read, folder), in_turn)
 
 
-def number_data_lines(text: DataFrame) -> DataFrame:
-    """Keep each file's data lines and number them from 1.
+def number_data_lines(text: DataFrame, in_turn: bool = False) -> DataFrame:
+    """Keep each file's data lines and number them from 1, for ``operators.las_data``.
+
+    ``in_turn`` adds ``turn``, a number that rises through all files in the order of delivery.
 
     Files are read in splits, so that none has to fit in a task, and a split's lines get consecutive
     places. A split cannot know whether the ``~A`` line lies before it, or how many lines do; both
-    come from one summary row per split.
+    come from one summary row per split. Only those rows are sorted, and never the lines.
     """
+    is_in_path = f"contains(path, rpad(substr(line, 2), {_DIGEST_LABEL}, '#'))"
+    is_name_line = f"startswith(line, '#{_DIGEST}') AND {is_in_path}"
     lines = materialize(
         text.withColumn("line", once(las_text.strip(F.col("line"))))
-        .where("line <> '' AND NOT startswith(line, '#')")
+        .where(f"line <> '' AND NOT startswith(line, '#') OR {is_name_line}")
         .withColumn("place", F.monotonically_increasing_id())
     )
     is_marker = F.col("line").startswith(las_text.DATA_MARKER)
+    is_comment = F.col("line").startswith("#")
     file = Window.partitionBy("path")
     splits = (
         lines.groupBy("path", "split", "modified_at")
@@ -133,27 +162,35 @@ def number_data_lines(text: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
             F.max("place").alias("last"),
             F.min(F.when(is_marker, F.col("place"))).alias("marker"),
+            F.max(F.when(is_comment, F.col("line"))).alias("name_line"),
         )
         .withColumn("shift", F.sum("lines").over(file.orderBy("split")) - F.col("last"))
         .withColumn("header_lines", F.min(F.col("marker") + F.col("shift")).over(file))
+        .withColumn("name_line", F.max("name_line").over(file))
         .select(
             "path",
             "split",
-            F.expr("shift - coalesce(header_lines, 0)").alias("shift"),
-            *_identity(F.col("path"), F.col("modified_at")),
+            "lines",
+            "last",
+            F.expr("shift - coalesce(header_lines, int(name_line IS NOT NULL))").alias("shift"),
+            *_identity(F.col("path"), F.col("modified_at"), F.col("name_line")),
         )
     )
-    return (
-        look_up(lines, splits, ["split", "path"])
-        .selectExpr("file_id", "well_id", "delivered_at", "place + shift AS line_no", "line")
-        .where("line_no > 0")
-    )
+    columns = ["file_id", "well_id", "delivered_at", "place + shift AS line_no", "line"]
+    if in_turn:
+        delivery = ["delivered_at", "file_id", "path", "split"]
+        everything = materialize(splits.withColumn("folder", F.lit(0)))
+        in_order = Series.by_range(everything, ["folder"], delivery)
+        splits = in_order.scan(sent=running_sum("lines")).rows
+        columns.append("sent - last + place AS turn")
+    return look_up(lines, splits, ["split", "path"]).selectExpr(*columns).where("line_no > 0")
 
 
 def unpack_files(files: DataFrame, folder: str, *subfolders: str) -> None:
     """Write each row of a table of LAS texts as a file, under the columns in ``subfolders``."""
     label = F.concat_ws("@", _label(F.col("well_id")), F.unix_micros("delivered_at"), "file_id")
-    texts = files.select(*subfolders, label.alias("well"), "las_text")
+    text = _with_preamble(F.col("well_id"), F.col("las_text"))
+    texts = files.select(*subfolders, label.alias("well"), text.alias("las_text"))
     _write_files(texts, folder, [*subfolders, "well"])
 
 
@@ -173,6 +210,7 @@ def export_logs(log: DataFrame, folder: str) -> None:
     )
     one_line_name = F.translate("well_id", "\r\n", "  ")
     header = F.format_string(_HEADER, "top_depth", "base_depth", one_line_name)
+    header = _with_preamble(F.col("well_id"), header)
     headers = logged_ranges(log).select("well_id", header.alias("las_text"))
     # The header has no block, and a null sorts first.
     texts = blocks.unionByName(headers, allowMissingColumns=True)

@@ -54,8 +54,11 @@ class FolderTopic:
             *keep,
         )
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages all at once. Offsets rise, with gaps, in the order of the rows."""
+    def publish(self, messages: DataFrame, order: str | None = None) -> None:
+        """Append the messages all at once, with offsets that rise but may have gaps.
+
+        They follow ``order``, a column of distinct natural numbers, or else the order of the rows.
+        """
         folder = Folder(self.spark, self.path)
         earlier = [name for name in folder.names() if name.startswith(_PUBLICATION)]
         first_offset = 0
@@ -64,8 +67,8 @@ class FolderTopic:
             highest = latest.agg(F.max("msg_offset")).first()[0]
             first_offset = max(highest or 0, int(earlier[-1].removeprefix(_PUBLICATION))) + 1
         draft = folder / unique_name("_draft")
-        offset = F.monotonically_increasing_id() + first_offset
-        self.records(messages, offset).write.parquet(draft.path)
+        place = F.col(order) if order else F.monotonically_increasing_id()
+        self.records(_sorted(messages, order), place + first_offset).write.parquet(draft.path)
         draft.move_to(folder / f"{_PUBLICATION}{first_offset:019d}")
 
 
@@ -94,19 +97,24 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return self._load(reader)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages, at least once. Each task sends its rows in order.
+    def publish(self, messages: DataFrame, order: str | None = None) -> None:
+        """Send the messages, at least once. Each task sends its rows in turn, or by ``order``.
 
         A well that spans several tasks reaches the broker interleaved, and its ``headers`` then
         give the true order.
         """
-        writer = to_kafka(messages).write.format(self.connector).option("topic", self.name)
+        rows = to_kafka(_sorted(messages, order))
+        writer = rows.write.format(self.connector).option("topic", self.name)
         writer.option("kafka.bootstrap.servers", self.servers).save(mode="append")
 
 
 Topic = FolderTopic | KafkaTopic
 
 
+def _sorted(messages: DataFrame, order: str | None) -> DataFrame:
+    return messages.sortWithinPartitions(order) if order else messages
+
+
 def open_topic(spark: SparkSession, address: str, name: str = DEFAULT_TOPIC) -> Topic:
     """The topic at ``kafka://host:port[,host:port]``, or in the folder that ``address`` names."""
     if address.startswith(_KAFKA_SCHEME):

@@ -5,9 +5,15 @@ import os
 from math import isnan
 
 import pytest
+from pyspark.sql import functions as F
 
 from sondeline.operators.las_data import data_lines, ingest_counts, parse_samples, rejected_lines
-from sondeline.operators.las_headers import curve_order_audit, header_items
+from sondeline.operators.las_headers import (
+    curve_order_audit,
+    header_audit,
+    header_items,
+    load_by_header,
+)
 from sondeline.operators.view import clean_log
 from sondeline.plans import inputs
 from sondeline.session import tuned
@@ -98,3 +104,43 @@ def test_an_exported_file_has_a_header_that_describes_it(spark, tmp_path):
     assert values(curve_order_audit(files), "status") == ["ok"]
     loaded = values(parse_samples(data_lines(files)), "depth", "dgrc", by="line_no")
     assert loaded == [(100, -999.25), (9000.5, 1 / 3)]
+
+
+def test_a_long_id_and_a_byte_order_mark_survive_the_folder(spark, tmp_path):
+    name = "井" * 300
+    files = las_files(spark, f"\N{BYTE ORDER MARK}1 {TWELVE} 0\n2 {TWELVE} 0", f"~A\n3 {TWELVE} 0")
+    unpack_files(files.union(files.withColumn("well_id", F.lit(name))), f"{tmp_path}/las/in")
+    export_logs(clean_log(samples(spark, [dict(well_id=name, depth=4)])), f"{tmp_path}/las/out")
+    loaded = parse_samples(read_data_lines(spark, f"{tmp_path}/las"))
+    assert values(loaded, "depth", "line_no", "well_id") == [
+        *((2, 2, well_id) for well_id in ("w", name)),
+        *((3, 1, well_id) for well_id in ("w", name)),
+        (4, 1, name),
+    ]
+
+
+def test_a_null_value_counts_only_before_a_colon(spark):
+    texts = (f"~W\nNULL. -9999{end}\n~C\nDEPT.\n~A\n-9999\n-999.25" for end in ("", " :"))
+    depths = values(load_by_header(las_files(spark, *texts)), "depth", by=["file_id", "line_no"])
+    assert depths == [-9999, None, None, -999.25]
+
+
+def test_headers_are_audited_in_their_own_layout(spark):
+    header = "~V\nWRAP. {} :\n~W\nSTRT. 10 :\nSTOP. 11 :\nWELL. {} :\n~C\nGR.\nDEPT.\n~A\n".format
+    files = las_files(
+        spark,
+        header("NO", "w") + "70 10\n80 11",
+        header("YES", "w") + "70\n10 80\n11",
+        header("NO", "w") + "70 10\n80 10.5\n9",
+        header("NO", "v") + "70 10\n80 11",
+        header("NO", "w"),
+        f"5 {TWELVE} 0",
+    )
+    assert values(header_audit(files), "status", "last_depth", by="file_id") == [
+        ("ok", 11),
+        ("ok", 11),
+        ("range_mismatch", 10.5),
+        ("other_well", 11),
+        ("no_samples", None),
+        ("undeclared", 5),
+    ]
