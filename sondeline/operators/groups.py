@@ -15,7 +15,11 @@ GROUP_LIMIT = 25_000
 BROADCAST_ROWS = 100_000
 
 _LISTED_GROUPS = 1000
-_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def top_k_limit(rows: DataFrame) -> int:
+    """The most rows per group that Spark will select before a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
 def first_rows(
@@ -24,10 +28,8 @@ def first_rows(
     """Each group's first ``count`` rows in ``order``, numbered by ``rank_no``.
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
-    It does so only up to a configured count, and a greater one is refused.
+    It does so only up to ``top_k_limit``; ``series.leading_rows`` suits any count.
     """
-    if count > int(rows.sparkSession.conf.get(_TOP_K_SETTING)):
-        raise ValueError(f"Raise {_TOP_K_SETTING} to keep {count} rows per group.")
     rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
 
@@ -58,6 +60,17 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     return attach(rows, F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts, keys, how)
 
 
+def with_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Give each row ``aggregates`` of its group, without storing the rows in between.
+
+    The groups are counted from their keys alone. If they are few, the aggregates are broadcast in
+    the same query as the rows, and both read one shuffle.
+    """
+    facts = rows.groupBy(*keys).agg(*aggregates)
+    are_few = rows.select(*keys).distinct().count() <= BROADCAST_ROWS
+    return attach(rows, F.broadcast(facts) if are_few else facts, keys)
+
+
 def with_register(rows: DataFrame, wells: DataFrame, *names: str) -> DataFrame:
     """Add names from the well register; ``unknown`` where it has none or lacks the well."""
     joined = attach(rows, wells.select("well_id", *names), ["well_id"])

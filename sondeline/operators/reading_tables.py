@@ -1,6 +1,7 @@
 """The viewer's tables of labelled readings, and the filters and sorts that a user applies."""
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,31 @@ TABLE_COLUMNS = ("well_id", "depth", "mnemonic", "descr", "unit", "reading")
 
 Filter = Callable[[Column], Column]
 
+COMPARISONS = {
+    "=": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "contains": lambda column, text: column.contains(text),
+}
+
+
+def column_filters(conditions: Iterable[tuple[str, str, object]]) -> dict[str, Filter]:
+    """The filters that demand all of some ``(column, comparison, value)`` conditions."""
+    tests: dict[str, list] = {}
+    for name, comparison, value in conditions:
+        if comparison not in COMPARISONS:
+            raise ValueError(f"{comparison!r} is none of {list(COMPARISONS)}.")
+        is_number = name in ("depth", "reading") and comparison != "contains"
+        tests.setdefault(name, []).append((comparison, float(value) if is_number else value))
+
+    def all_of(own: list) -> Filter:
+        return lambda column: reduce(operator.and_, (COMPARISONS[c](column, v) for c, v in own))
+
+    return {name: all_of(own) for name, own in tests.items()}
+
 
 def curve_labels(catalog: DataFrame) -> DataFrame:
     """The mnemonic, description and unit of each of the 13 curves, catalogued or not."""
@@ -61,9 +87,11 @@ def parameter_table(
     )
 
 
-def sort_table(view: DataFrame, column: str, descending: bool = False) -> DataFrame:
-    """Number the rows of all wells by ``column``, missing values last, ties by well and depth."""
+def sort_table(table: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Number the rows of a view or of ``labelled_readings`` by ``column``, across all wells.
+
+    Missing values come last, and ties go by well, depth and mnemonic.
+    """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    shown = list(dict.fromkeys(["well_id", "depth", "seq", column]))
-    order = [direction(column), "well_id", "depth"]
-    return numbered(view.select(*shown), order, "row_no").select("row_no", *shown)
+    ties = [name for name in ("well_id", "depth", "mnemonic") if name in table.columns]
+    return numbered(table, [direction(column), *ties], "row_no").select("row_no", *table.columns)

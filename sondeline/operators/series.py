@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sondeline.functions.clock import time_slot
 from sondeline.functions.readings import sql_double
-from sondeline.operators.groups import look_up
+from sondeline.operators.groups import first_rows, look_up, top_k_limit
 from sondeline.workspace import materialize
 
 BLOCK = "_block"
@@ -227,6 +227,16 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return look_up(placed, groups, keys).withColumn("rank_no", within_group).drop("_first")
 
 
+def leading_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int
+) -> DataFrame:
+    """``groups.first_rows`` for any count. A large one is served by a distributed sort."""
+    if count <= top_k_limit(rows):
+        return first_rows(rows, keys, order, count)
+    leading = ranked(rows, keys, order).where(F.col("rank_no") <= count)
+    return leading.selectExpr(*rows.columns, "int(rank_no) AS rank_no")
+
+
 def number_overlaps(intervals: Series, start: str, end: str) -> DataFrame:
     """Add ``interval_no``, shared by the intervals that overlap or touch, transitively.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sondeline.functions.aggregates import PARTIAL_MOMENTS, correlation, pooled_moments
 from sondeline.functions.readings import two_decimals
-from sondeline.operators.groups import attach, look_up, per_curve, stack, with_register
+from sondeline.operators.groups import attach, per_curve, stack, with_aggregates, with_register
 from sondeline.operators.quantiles import summarize
 from sondeline.operators.series import by_depth_block
 from sondeline.operators.view import clean_log, located
@@ -77,16 +77,14 @@ def field_rollup(log: DataFrame, wells: DataFrame) -> DataFrame:
 
 def curve_histograms(log: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histograms of each well's plotted curves, between the curve's own extremes."""
-    rows = materialize(by_depth_block(log).selectExpr("well_id", *PLOTTED_CURVES))
-    ranges = rows.groupBy("well_id").agg(
-        *(F.expr(f"{f}({c}) AS {f}_{c}") for c in PLOTTED_CURVES for f in ("min", "max"))
-    )
+    extremes = (F.expr(f"{f}({c}) AS {f}_{c}") for c in PLOTTED_CURVES for f in ("min", "max"))
+    rows = with_aggregates(by_depth_block(log), ["well_id"], *extremes)
     cells = {"value": "{c}", "lo": "min_{c}", "hi": "max_{c}"}
     bin_no = f"int(least({bins - 1}, floor(nvl(try_divide(value - lo, hi - lo), 0) * {bins})))"
     curve = Window.partitionBy("well_id", "curve")
     share = F.sum("points").over(curve.orderBy("bin_no")) / F.sum("points").over(curve)
     return (
-        stack(look_up(rows, ranges, ["well_id"]), ["well_id"], PLOTTED_CURVES, cells)
+        stack(rows, ["well_id"], PLOTTED_CURVES, cells)
         .where("value IS NOT NULL")
         .groupBy("well_id", "curve", F.expr(bin_no).alias("bin_no"))
         .agg(F.min("lo").alias("lo"), F.min("hi").alias("hi"), F.count("*").alias("points"))

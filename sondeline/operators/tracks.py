@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import reading_bits
-from sondeline.operators.groups import look_up, per_curve, stack
+from sondeline.operators.groups import per_curve, stack, with_aggregates
 from sondeline.operators.series import Series, following, previous, running_sum
 from sondeline.schema import CURVES, PLOTTED_CURVES, VIEW_WINDOW, DepthWindow
 from sondeline.workspace import materialize
@@ -64,11 +64,10 @@ def curve_tracks(view: DataFrame, catalog: DataFrame) -> DataFrame:
     tracks = catalog.where(F.col("curve").isin(*CURVES)).selectExpr(
         "curve", "coalesce(track_no, 1) AS track_no", "upper(curve) AS trace_name"
     )
-    rows = materialize(view.selectExpr("well_id", "depth", *CURVES))
-    present = rows.groupBy("well_id").agg(F.bit_or(reading_bits(CURVES)).alias("held"))
+    rows = with_aggregates(view, ["well_id"], F.bit_or(reading_bits(CURVES)).alias("held"))
     cells = {"reading": "{c}", "is_drawn": "getbit(held, {i}) = 1"}
     return (
-        stack(look_up(rows, present, ["well_id"]), ["well_id", "depth"], CURVES, cells)
+        stack(rows, ["well_id", "depth"], CURVES, cells)
         .where("is_drawn")
         .join(F.broadcast(tracks), "curve")
         .select("well_id", "curve", "depth", "track_no", "trace_name", "reading")

@@ -126,9 +126,27 @@ FILTERED_READINGS_SQL = f"""
 """
 
 
+def reading_table_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled readings, filtered and sorted together: slownesses from 7,600 m, falling."""
+    conditions = [("descr", "contains", "slowness"), ("depth", ">=", 7600)]
+    view, catalog = inputs.view(spark, data_dir), inputs.catalog(spark, data_dir)
+    filters = reading_tables.column_filters(conditions)
+    kept = reading_tables.labelled_readings(view, catalog, filters)
+    return reading_tables.sort_table(kept, "reading", descending=True)
+
+
+BROWSED_READINGS_SQL = f"""
+    {WITH_LOG}
+    SELECT row_number() OVER (ORDER BY reading DESC NULLS LAST, well_id, depth, mnemonic)
+               AS row_no, *
+    FROM ({_LABELLED_READINGS}) WHERE contains(descr, 'slowness') AND depth >= 7600
+"""
+
+
 def sample_table_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of all wells as one numbered table, sorted by falling gamma ray."""
-    return reading_tables.sort_table(inputs.view(spark, data_dir), "dgrc", descending=True)
+    shown = inputs.view(spark, data_dir).select("well_id", "depth", "seq", "dgrc")
+    return reading_tables.sort_table(shown, "dgrc", descending=True)
 
 
 SORTED_SAMPLES_SQL = f"""

@@ -1,17 +1,19 @@
 """The physical plans have the properties that very large and very uneven tables need."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondeline.jobs.publish import publish_las_folder
 from sondeline.operators import groups
 from sondeline.operators.las_data import data_lines
 from sondeline.operators.series import Series, running_sum
 from sondeline.plans import inputs, interpretation, pages, preparation, summaries, topics, viewer
 from sondeline.session import tuned
-from tests.builders import las_files
+from tests.builders import TWELVE, las_files
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -83,6 +85,20 @@ def test_no_window_or_join_takes_a_whole_well(spark, small_dir, final_plan, quer
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("query", [viewer.curve_tracks, summaries.curve_histograms])
+def test_facts_about_wells_need_no_copy_of_the_log(spark, small_dir, final_plan, query):
+    plan = final_plan(query(spark, small_dir))
+    assert "ExistingRDD" not in plan and "ReusedExchange" in plan
+
+
+def test_lines_are_published_without_being_shuffled(spark, tmp_path, final_plan):
+    (tmp_path / "w.las").write_text(f"1 {TWELVE} 0")
+    plans = []
+    topic = SimpleNamespace(publish=lambda messages, order: plans.append(final_plan(messages)))
+    assert publish_las_folder(spark, str(tmp_path), topic) == (1, 1)
+    assert "partitioning(" not in plans[0]
+
+
 def test_a_message_is_parsed_once_despite_later_filters(spark, small_dir, final_plan):
     plan = final_plan(topics.topic_store_reconciliation(spark, small_dir))
     assert plan.count("from_json(StructField( depth,FloatType") == 1
