@@ -4,24 +4,27 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sondeline.jobs import database_load
 from sondeline.jobs.backfill import BACKFILL_TABLE, backfill
+from sondeline.jobs.database_poll import poll_pages
 from sondeline.jobs.maintenance import MergedLog, RawStore, VersionHistory
 from sondeline.jobs.publish import publish_las_folder, run_all_stages
 from sondeline.jobs.quarantine import quarantine_lines, quarantine_messages
 from sondeline.jobs.report import write_statistics_report
-from sondeline.jobs.viewer import PollingViewer
+from sondeline.jobs.viewer import REFRESH_SECONDS, PollingViewer, ticks
+from sondeline.operators import reading_tables
 from sondeline.operators.las_data import parse_samples
-from sondeline.operators.view import by_day, clean_log
+from sondeline.operators.view import by_day, clean_log, current_view
 from sondeline.plans import named_queries
 from sondeline.schema import DEFAULT_TOPIC, SAMPLE_SCHEMA
 from sondeline.session import JOB_SETTINGS, build_session, tuned
 from sondeline.sources.database import configured_database
 from sondeline.sources.las_folder import export_logs, read_data_lines, watch_folder
+from sondeline.sources.snapshots import superseded_folders
 from sondeline.sources.tables import read_table
 from sondeline.sources.topic import open_topic
 from sondeline.streaming import consumer, delivery, live_view, monitors, per_well
@@ -43,7 +46,8 @@ _MESSAGE_JOBS = {
     "drop-resends": delivery.ResendFilter,
 }
 
-# Every setting that a command can take. One without a default is required.
+# Every setting that a command can take. One without a default is required, unless the
+# command lists it in brackets.
 _SETTINGS = {
     "query": dict(help="a name from the 'queries' command"),
     "sample_job": dict(choices=_SAMPLE_JOBS),
@@ -65,6 +69,19 @@ _SETTINGS = {
     "--releases": dict(default=RELEASES, type=int, help="number of releases (%(default)s)"),
     "--every": dict(default=None, help="keep running at this interval, such as '1 second'"),
     "--batch-limit": dict(default=None, type=int, help="most files or Kafka messages in a batch"),
+    "--day": dict(default=None, type=date.fromisoformat, help="the UTC date to poll (today)"),
+    "--interval": dict(default=REFRESH_SECONDS, type=float, help="seconds (%(default)s)"),
+    "--times": dict(default=None, type=int, help="stop after this many refreshes (never)"),
+    "--redo": dict(default=(), nargs="+", type=date.fromisoformat, help="days to export afresh"),
+    "--filter": dict(
+        default=[],
+        action="append",
+        nargs=3,
+        metavar=("COLUMN", "COMPARISON", "VALUE"),
+        help=f"may be repeated; comparisons: {' '.join(reading_tables.COMPARISONS)}",
+    ),
+    "--sort": dict(default="depth", choices=reading_tables.TABLE_COLUMNS, help="(%(default)s)"),
+    "--descending": dict(default=False, action="store_true", help="largest first"),
     "--output": dict(help="new folder to write to"),
     "--save": dict(default=None, help="write the result to this new folder instead of showing it"),
 }
@@ -137,6 +154,13 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     job.run(_arriving_messages(spark, args), args.every)
 
 
+@_command("consume-to-database", "--broker --topic --folder --url --every --batch-limit")
+def _consume_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Store the topic's messages in the date-named tables of a relational database."""
+    job = consumer.DatabaseConsumer(spark, args.folder, configured_database(spark, args.url))
+    job.run(_arriving_messages(spark, args), args.every)
+
+
 @_command("run-all", "--las --folder --raw-table --enriched-table --save")
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Take LAS files through the topic and the daily tables to the view's statistics."""
@@ -184,19 +208,44 @@ def _watch_latency(spark: SparkSession, args: Namespace) -> None:
     _deliver(job.result(), args)
 
 
-@_command("refresh-viewer", "--samples --days --data --folder --output")
+@_command("refresh-viewer", "[--samples] [--url] --day --data --folder --interval --times")
 def _refresh_viewer(spark: SparkSession, args: Namespace) -> None:
-    """Fetch every well's next page into a stored view, and write the viewer's panels."""
-    viewer = PollingViewer(spark, args.folder)
-    print(f"{viewer.refresh(by_day(_stored_samples(spark, args), args.days))} rows fetched")
-    for name, panel in viewer.panels(*_chart_styles(spark, args)).items():
+    """Keep fetching every well's next page, from samples or a database, into a stored view."""
+    if (args.samples is None) == (args.url is None):
+        raise SystemExit("Give either --samples or --url.")
+    viewer = PollingViewer(spark, args.folder, read_table(spark, args.data, "curve_catalog"))
+    for _ in ticks(args.interval, args.times):
+        day = args.day or datetime.now(UTC).date()
+        if args.url is None:
+            fetched = viewer.refresh(by_day(_stored_samples(spark, args), [day]), day)
+        else:
+            fetched = viewer.refresh_from(configured_database(spark, args.url), day)
+        print(f"{fetched} rows fetched")
+
+
+@_command("panels", "--data --folder --output")
+def _panels(spark: SparkSession, args: Namespace) -> None:
+    """Write what the viewer shows of the view that refresh-viewer keeps."""
+    catalog, axes = _chart_styles(spark, args)
+    for name, panel in PollingViewer(spark, args.folder, catalog).panels(axes).items():
         panel.write.parquet(f"{args.output}/{name}")
 
 
-@_command("release", "--samples --folder --topic --releases")
+@_command("browse", "--samples --data --filter --sort --descending --save")
+def _browse(spark: SparkSession, args: Namespace) -> None:
+    """Filter, sort and number the labelled readings of all wells."""
+    view = current_view(_stored_samples(spark, args))
+    catalog = read_table(spark, args.data, "curve_catalog")
+    filters = reading_tables.column_filters(args.filter)
+    kept = reading_tables.labelled_readings(view, catalog, filters)
+    _deliver(reading_tables.sort_table(kept, args.sort, args.descending), args)
+
+
+@_command("release", "--samples --folder [--broker] --topic --releases")
 def _release(spark: SparkSession, args: Namespace) -> None:
-    """Publish the next release of a throttled backfill to the topic in <folder>/live."""
-    replay = ThrottledBackfill(spark, args.folder, args.topic)
+    """Publish the next release of a throttled backfill to <folder>/live, and to any broker."""
+    broker = args.broker and open_topic(spark, args.broker, args.topic)
+    replay = ThrottledBackfill(spark, args.folder, args.topic, broker)
     replay.stage(_stored_samples(spark, args), args.releases)
     print("released" if replay.release() else "nothing left to release")
 
@@ -214,6 +263,27 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     database_load.load_days(_stored_samples(spark, args), database, args.days)
 
 
+@_command("poll-database", "--data --url --save")
+def _poll_database(spark: SparkSession, args: Namespace) -> None:
+    """Answer the data folder's polls with pages of rows from the database."""
+    requests = read_table(spark, args.data, "page_requests")
+    _deliver(poll_pages(configured_database(spark, args.url), requests), args)
+
+
+@_command("export-history", "--url --folder --redo --save")
+def _export_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy the database's new and grown raw tables into one history table."""
+    database = configured_database(spark, args.url)
+    _deliver(database_load.export_history(database, args.folder, args.redo), args)
+
+
+@_command("superseded", "--folder")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that an updated table no longer uses, for a retention job to expire."""
+    for path in superseded_folders(spark, args.folder):
+        print(path)
+
+
 @_command("compact", "--samples --folder --days --save")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Put days of samples in the raw store, and rewrite the store without repeated rows."""
@@ -267,9 +337,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (function, settings) in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(run=function)
-        for setting in settings:
+        for listed in settings:
+            setting = listed.strip("[]")
             details = _SETTINGS[setting]
-            if setting.startswith("--"):
+            if listed.startswith("--"):
                 details = {"required": "default" not in details, **details}
             command.add_argument(setting, **details)
     return parser

@@ -10,8 +10,8 @@ from sondeline.functions.clock import end_of
 from sondeline.operators.groups import keep_last
 from sondeline.operators.versions import HISTORY_SCHEMA, extend_history
 from sondeline.operators.view import by_day, latest_per_depth, located
-from sondeline.schema import CURVES, DEPTH_KEY, MEASURES, SAMPLE_SCHEMA, doubles
-from sondeline.sources.snapshots import SnapshotTable, depth_buckets
+from sondeline.schema import DEPTH_KEY, MEASURES, SAMPLE_SCHEMA, doubles
+from sondeline.sources.snapshots import KeyedTable, SnapshotTable, depth_buckets
 from sondeline.workspace import materialize
 
 
@@ -57,7 +57,7 @@ class MergedLog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"well_id string, {doubles(MEASURES)}, outcome string, file_id bigint"
-        self.table = SnapshotTable(spark, path, schema, depth_buckets(spark))
+        self.table = KeyedTable(spark, path, schema, depth_buckets(spark), DEPTH_KEY)
 
     def start_from(self, samples: DataFrame) -> None:
         """Make the latest streamed row of each depth the table's whole content."""
@@ -70,31 +70,19 @@ class MergedLog:
         """Upsert the last delivered sample of each depth, at the store's 32-bit precision."""
         narrowed = file_samples.withColumns({m: F.expr(f"double(float({m}))") for m in MEASURES})
         delivery = ["delivered_at", "file_id", "line_no"]
-        winners = keep_last(located(narrowed), DEPTH_KEY, delivery)
-        self.table.merge(materialize(winners), _upsert, DEPTH_KEY)
-
-
-def _upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    is_kept = "new.file_id IS NULL"
-    outcome = f"IF({is_kept}, old.outcome, IF(old.outcome IS NULL, 'inserted', 'replaced'))"
-    return (
-        stored.alias("old")
-        .join(winners.alias("new"), list(DEPTH_KEY), "full")
-        .selectExpr(
-            "well_id",
-            "depth",
-            *(f"IF({is_kept}, old.{c}, new.{c}) AS {c}" for c in CURVES),
-            f"{outcome} AS outcome",
-            "coalesce(new.file_id, old.file_id) AS file_id",
-        )
-    )
+        winners = materialize(keep_last(located(narrowed), DEPTH_KEY, delivery))
+        stored = materialize(self.table.matching(winners, DEPTH_KEY))
+        known = stored.selectExpr(*DEPTH_KEY, "'replaced' AS outcome")
+        merged = winners.join(known, list(DEPTH_KEY), "left").fillna({"outcome": "inserted"})
+        self.table.exchange(stored, merged)
 
 
 class VersionHistory:
     """The stored history of every depth's readings. Days are added in order, and each only once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, HISTORY_SCHEMA, depth_buckets(spark))
+        key = [*DEPTH_KEY, "version_no"]
+        self.table = KeyedTable(spark, path, HISTORY_SCHEMA, depth_buckets(spark), key)
 
     @property
     def last_day(self) -> date | None:
@@ -107,4 +95,6 @@ class VersionHistory:
         arrivals = located(samples).where(F.col("ingested_at") < end_of(through))
         if self.last_day is not None:
             arrivals = arrivals.where(F.col("ingested_at") >= end_of(self.last_day))
-        self.table.merge(arrivals, extend_history, DEPTH_KEY, through.isoformat())
+        if not arrivals.isEmpty():
+            current = materialize(self.table.matching(arrivals, DEPTH_KEY).where("is_current"))
+            self.table.exchange(current, extend_history(current, arrivals), through.isoformat())

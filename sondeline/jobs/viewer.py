@@ -1,58 +1,156 @@
 """The viewer's refresh cycle, for all wells at once."""
 
+from collections.abc import Callable, Iterator
+from datetime import date
+from itertools import count
+from time import monotonic, sleep
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondeline.jobs.database_load import daily_tables, enriched_table_name
+from sondeline.jobs.database_poll import rows_past_cursors
+from sondeline.operators.groups import attach, keep_last
+from sondeline.operators.page_walk import walk_days
 from sondeline.operators.paging import PAGE_SIZE, next_page, page_ends
-from sondeline.operators.reading_tables import parameter_table
-from sondeline.operators.statistics import curve_statistics, statistics_panel
+from sondeline.operators.reading_tables import labelled_readings, parameter_table
+from sondeline.operators.series import Series, running_sum
+from sondeline.operators.statistics import statistics_panel
 from sondeline.operators.tracks import curve_tracks, track_layout
-from sondeline.operators.view import clean_readings
-from sondeline.schema import ENRICHED, VIEW_WINDOW, DepthWindow
-from sondeline.sources.snapshots import SnapshotTable, well_buckets
-from sondeline.streaming.live_view import LiveView
-from sondeline.workspace import materialize
+from sondeline.operators.view import blank_markers, clean_log, clean_readings, enrich
+from sondeline.schema import DERIVED, VIEW_WINDOW, DepthWindow
+from sondeline.sources.database import Database
+from sondeline.sources.snapshots import KeyedTable, depth_buckets, well_buckets
+from sondeline.streaming.live_view import LiveStatistics
+from sondeline.workspace import materialize, save_pass
+
+REFRESH_SECONDS = 0.5
+
+# What a well's cursor carries along: each total, its type, and what a page or view row adds to it.
+_TOTALS = {
+    "refresh_no": ("bigint", "is_page"),
+    "view_rows": ("bigint", "1 - is_page"),
+    **{f"{name}_values": ("bigint", f"int({name} IS NOT NULL)") for name in DERIVED},
+    **{f"{name}_sum": ("double", name) for name in DERIVED},
+}
+_REFRESH_SCHEMA = "well_id string, table_date date, page_rows bigint, cursor_depth double, " + (
+    ", ".join(f"{name} {kind}" for name, (kind, _) in _TOTALS.items())
+)
+_READING_SCHEMA = (
+    "well_id string, depth double, mnemonic string, descr string, unit string, reading double"
+)
 
 
 class PollingViewer:
-    """A view that is filled a page at a time from a table, behind one depth cursor per well.
+    """A view that is filled a page at a time from daily tables, behind one depth cursor per well.
 
     It needs no stream, only a table that can be polled, such as a day of the database. But it never
     sees a row that arrives at or above its cursor; ``streaming.live_view.LiveView`` does.
+
+    All tables under ``folder`` take a page twice without harm, and the cursors are stored last. So a
+    stop at any point only fetches the same page again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: DepthWindow = VIEW_WINDOW):
-        self._live = LiveView(spark, folder, window)
-        schema = "well_id string, last_depth double"
-        self.cursors = SnapshotTable(spark, f"{folder}/cursors", schema, well_buckets(spark))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        window: DepthWindow = VIEW_WINDOW,
+    ):
+        def table(name: str, schema: str, buckets: Callable, *key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", schema, buckets(spark), ["well_id", *key])
+
+        self._catalog = catalog
+        self._live = LiveStatistics(spark, folder, window)
+        self._readings = table("readings", _READING_SCHEMA, depth_buckets, "depth", "mnemonic")
+        self._refreshes = table("refreshes", _REFRESH_SCHEMA, well_buckets, "refresh_no")
+        self.cursors = table("cursors", _REFRESH_SCHEMA, well_buckets)
 
-    def refresh(self, samples: DataFrame, page_size: int = PAGE_SIZE) -> int:
-        """Add each well's next page to the view, and return the number of rows fetched.
+    def refresh(self, samples: DataFrame, day: date, page_size: int = PAGE_SIZE) -> int:
+        """Add each well's next page of a day's samples to the view, and count the rows fetched.
 
-        Rows outside the depth window move the cursor too. The cursors are stored last, so a stop
-        in between only fetches the same page again.
+        Rows outside the depth window move the cursor too.
         """
-        wells = samples.select("well_id").distinct()
-        cursors = wells.join(self.cursors.read(), "well_id", "left")
+        cursors = self._cursors_of(samples.select("well_id").distinct())
         page = materialize(next_page(samples, cursors, page_size))
-        self._live.merge(page.select("well_id", "seq", *ENRICHED))
-        self.cursors.merge(page_ends(page), _furthest)
-        return page.count()
+        return self._take_in(page_ends(page).withColumn("ingest_date", F.lit(day)), page)
+
+    def refresh_from(self, database: Database, day: date, page_size: int = PAGE_SIZE) -> int:
+        """Like ``refresh``, from a day of the database, which sends only rows past the cursors."""
+        table = daily_tables(database, enriched_table_name).get(day)
+        if table is None:
+            return 0
+        wells = database.read(f"""(SELECT DISTINCT "well_id" || '.' AS "id" FROM {table}) wells""")
+        cursors = self._cursors_of(wells.selectExpr("left(id, length(id) - 1) AS well_id"))
+        rows = rows_past_cursors(database, cursors.withColumn("table_date", F.lit(day)))
+        return self.refresh(rows, day, page_size)
+
+    def catch_up(self, daily: DataFrame, page_size: int = PAGE_SIZE) -> int:
+        """Do in one pass what refreshing each ``ingest_date`` in turn until nothing comes would."""
+        pages, fetched = walk_days(daily, self.cursors.read(), page_size)
+        return self._take_in(pages, save_pass(blank_markers(enrich(fetched))))
 
     def view(self) -> DataFrame:
         """The rows gathered so far."""
-        return self._live.result()
+        return self._live.view.read()
+
+    def refreshes(self) -> DataFrame:
+        """Every refresh that brought a well rows, with its cursor and view afterwards."""
+        means = (f"try_divide({name}_sum, {name}_values) AS mean_{name}" for name in DERIVED)
+        return self._refreshes.read().selectExpr(
+            "well_id", "refresh_no", "table_date", "page_rows", "cursor_depth", "view_rows", *means
+        )
 
-    def panels(self, catalog: DataFrame, axes: DataFrame) -> dict[str, DataFrame]:
-        """Everything that the viewer shows of those rows, by the name of its panel."""
-        rows, window = self.view(), self._live.window
+    def panels(self, axes: DataFrame) -> dict[str, DataFrame]:
+        """Everything that the viewer shows of its rows as they stand, by the name of its panel."""
+        rows, catalog = self.view(), self._catalog
         return {
+            "readings": self._readings.read(),
             "tracks": curve_tracks(clean_readings(rows), catalog),
             "layout": track_layout(clean_readings(rows), catalog, axes),
-            "parameters": parameter_table(rows, catalog, window),
-            "statistics": statistics_panel(curve_statistics(rows, window)),
+            "parameters": parameter_table(rows, catalog, self._live.window),
+            "statistics": statistics_panel(self._live.result()),
         }
 
+    def _cursors_of(self, wells: DataFrame) -> DataFrame:
+        stored = self.cursors.read().selectExpr("well_id", "cursor_depth AS last_depth")
+        return wells.join(stored, "well_id", "left")
+
+    def _take_in(self, pages: DataFrame, fetched: DataFrame) -> int:
+        size = fetched.count()
+        if size:
+            shown = clean_log(fetched, self._live.window)
+            refreshes = save_pass(self._numbered(pages, shown))
+            self._live.merge(fetched)
+            self._readings.upsert(labelled_readings(shown, self._catalog))
+            self._refreshes.upsert(refreshes)
+            self.cursors.upsert(keep_last(refreshes, ["well_id"], ["refresh_no"]))
+        return size
+
+    def _numbered(self, pages: DataFrame, shown: DataFrame) -> DataFrame:
+        """Each page lies below all earlier ones, so its totals are running sums down to its end."""
+        ends = pages.selectExpr(
+            "well_id", "ingest_date", "page_rows", "cursor_depth AS depth", "1 AS is_page"
+        )
+        rows = shown.selectExpr("well_id", "depth", *DERIVED, "0 AS is_page")
+        merged = ends.unionByName(rows, allowMissingColumns=True)
+        sums = {f"new_{name}": running_sum(term) for name, (_, term) in _TOTALS.items()}
+        added = Series.by_depth(merged, ["depth", "is_page"]).scan(**sums).rows.where("is_page = 1")
+        before = self.cursors.read().select("well_id", *_TOTALS)
+        return attach(added, before, ["well_id"]).selectExpr(
+            "well_id",
+            "ingest_date AS table_date",
+            "page_rows",
+            "depth AS cursor_depth",
+            *(f"nvl({name}, 0) + new_{name} AS {name}" for name in _TOTALS),
+        )
+
 
-def _furthest(stored: DataFrame, moved: DataFrame) -> DataFrame:
-    return stored.unionByName(moved).groupBy("well_id").agg(F.max("last_depth").alias("last_depth"))
+def ticks(seconds: float = REFRESH_SECONDS, limit: int | None = None) -> Iterator[int]:
+    """Count from 0 at an interval, for ever or up to ``limit``. A slow step delays the next."""
+    due = monotonic()
+    for number in count() if limit is None else range(limit):
+        sleep(max(due - monotonic(), 0))
+        due = monotonic() + seconds
+        yield number

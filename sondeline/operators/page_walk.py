@@ -7,7 +7,7 @@ stretch shows depends only on how full the open page is on entering it, and that
 then every stretch is walked on its own from its true start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_comparable
+from sondeline.operators.groups import attach, look_up
 from sondeline.operators.paging import PAGE_SIZE
-from sondeline.operators.series import Series, running_sum
+from sondeline.operators.series import Series, max_before, ranked, running_sum
 from sondeline.workspace import materialize
 
 # The distinct depths in one stretch.
 STRETCH_DEPTHS = 8192
 
 _PIECE_COLUMNS = {
-    "well_id": "string",
     "page_no": "bigint",
     "page_rows": "bigint",
     "first_depth": "double",
@@ -34,20 +34,24 @@ _PIECE_COLUMNS = {
 
 
 def page_walk(
-    samples: DataFrame, page_size: int = PAGE_SIZE, stretch_depths: int = STRETCH_DEPTHS
+    samples: DataFrame,
+    page_size: int = PAGE_SIZE,
+    stretch_depths: int = STRETCH_DEPTHS,
+    keys: Sequence[str] = ("well_id",),
 ) -> DataFrame:
-    """One row per well and page, with the rows that its end causes to be skipped."""
-    depths = samples.where(is_comparable("depth")).groupBy("well_id", "depth").count()
+    """One row per log and page, with the rows that its end skips. ``keys`` identify a log."""
+    depths = samples.where(is_comparable("depth")).groupBy(*keys, "depth").count()
+    key_schema = ", ".join(map(" ".join, samples.select(*keys).dtypes))
     stretches = materialize(
-        Series.by_depth(depths)
+        Series.by_depth(depths, keys=keys)
         .scan(place=running_sum("least(count, 1)"))
-        .rows.groupBy("well_id", F.expr(f"(place - 1) div {stretch_depths}").alias("stretch"))
+        .rows.groupBy(*keys, F.expr(f"(place - 1) div {stretch_depths}").alias("stretch"))
         .agg(F.expr("sort_array(collect_list(struct(depth, count))) AS runs"))
-        .selectExpr("well_id", "stretch", "runs.depth AS depths", "runs.count AS counts")
+        .selectExpr(*keys, "stretch", "runs.depth AS depths", "runs.count AS counts")
     )
     # Only a full stretch can have another after it, so short wells need no table.
     tables = stretches.where(F.size("counts") == stretch_depths).mapInPandas(
-        partial(_tabulate, page_size), "well_id string, stretch bigint, gains array<bigint>"
+        partial(_tabulate, page_size), f"{key_schema}, stretch bigint, gains array<bigint>"
     )
     chain = f"""
         aggregate(
@@ -59,16 +63,16 @@ def page_walk(
         ) AS starts
     """
     starts = (
-        tables.groupBy("well_id")
+        tables.groupBy(*keys)
         .agg(F.expr(chain))
-        .select("well_id", F.posexplode("starts").alias("stretch", "shown"))
+        .select(*keys, F.posexplode("starts").alias("stretch", "shown"))
     )
     piece_schema = ", ".join(f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
     return (
-        stretches.join(starts, ["well_id", "stretch"], "left")
+        stretches.join(starts, [*keys, "stretch"], "left")
         .fillna({"shown": 0})
-        .mapInPandas(partial(_walk, page_size), piece_schema)
-        .groupBy("well_id", "page_no")
+        .mapInPandas(partial(_walk, keys, page_size), f"{key_schema}, {piece_schema}")
+        .groupBy(*keys, "page_no")
         .agg(
             F.sum("page_rows").alias("page_rows"),
             F.min("first_depth").alias("first_depth"),
@@ -78,6 +82,33 @@ def page_walk(
     )
 
 
+def walk_days(
+    daily: DataFrame, cursors: DataFrame, page_size: int = PAGE_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """The pages that each well's ``cursor_depth`` passes through, day by day, and the rows on them.
+
+    A day is read until nothing comes, which leaves the cursor at the greatest depth so far. So where
+    each ``ingest_date`` starts is known beforehand, and all days are walked at once.
+    """
+    keys = ["well_id", "ingest_date"]
+    rows = daily.where(is_comparable("depth"))
+    days = rows.groupBy(*keys).agg(F.max("depth").alias("deepest"))
+    days = Series.uncut(attach(days, cursors, ["well_id"]), ["well_id"], ["ingest_date"])
+    starts = days.scan(earlier=max_before("deepest")).rows
+    starts = starts.selectExpr(*keys, "greatest(earlier, cursor_depth) AS start")
+    due = look_up(rows, starts, keys).where("start IS NULL OR depth > start").drop("start")
+    pages = materialize(page_walk(due, page_size, keys=keys))
+
+    ends = pages.selectExpr(*keys, "cursor_depth AS depth", "skipped_rows")
+    cuts = ends.where("skipped_rows > 0")
+    if cuts.isEmpty():
+        return pages, due
+    marked = look_up(due, cuts, [*keys, "depth"])
+    tied = ranked(marked.where("skipped_rows > 0"), [*keys, "depth"], [F.desc("seq")])
+    parts = marked.where("skipped_rows IS NULL"), tied.where("rank_no > skipped_rows")
+    return pages, DataFrame.union(*(part.select(due.columns) for part in parts))
+
+
 def _rows_shown(counts: np.ndarray, page_size: int) -> np.ndarray:
     """How many of a stretch's rows get shown, for each number of rows on the open page."""
     passed = np.cumsum(counts)
@@ -93,7 +124,7 @@ def _rows_shown(counts: np.ndarray, page_size: int) -> np.ndarray:
 def _tabulate(page_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for stretches in batches:
         gains = [_rows_shown(counts, page_size) for counts in stretches["counts"]]
-        yield stretches[["well_id", "stretch"]].assign(gains=gains)
+        yield stretches.drop(columns=["depths", "counts"]).assign(gains=gains)
 
 
 def _pieces(depths: np.ndarray, counts: np.ndarray, shown: int, page_size: int) -> Iterator[tuple]:
@@ -111,11 +142,13 @@ def _pieces(depths: np.ndarray, counts: np.ndarray, shown: int, page_size: int)
         first = last + 1
 
 
-def _walk(page_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _walk(
+    keys: Sequence[str], page_size: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     for stretches in batches:
         pieces = [
-            (stretch.well_id, *piece)
+            (*(getattr(stretch, key) for key in keys), *piece)
             for stretch in stretches.itertuples()
             for piece in _pieces(stretch.depths, stretch.counts, stretch.shown, page_size)
         ]
-        yield pd.DataFrame(pieces, columns=list(_PIECE_COLUMNS))
+        yield pd.DataFrame(pieces, columns=[*keys, *_PIECE_COLUMNS])

@@ -17,6 +17,10 @@ def present(value: str) -> str:
     return f"(isfinite({value}) AND {value} <> -999.25)"
 
 
+def finite_only(names: Iterable[str]) -> str:
+    return each("CASE WHEN isfinite({c}) THEN {c} END AS {c}", names)
+
+
 def utc_day(timestamp: str) -> str:
     return f"make_timestamp(epoch_us({timestamp}))::DATE"
 

@@ -13,17 +13,20 @@ from sondeline.plans.shared_sql import (
     WITH_LAS,
     WITH_MESSAGES,
     each,
+    finite_only,
     present,
     unpivoted,
     utc_day,
 )
-from sondeline.schema import CURVES, MEASURES
+from sondeline.schema import CURVES, ENRICHED, MEASURES
+from sondeline.sources.database import configured_database
 from sondeline.sources.las_folder import unpack_files, watch_folder
 from sondeline.sources.tables import read_table
 from sondeline.streaming.consumer import (
     ENRICHED_TABLE,
     LAS_TABLE,
     RAW_TABLE,
+    DatabaseConsumer,
     LasFolderLoader,
     TopicConsumer,
 )
@@ -81,6 +84,20 @@ ENRICHED_MESSAGES_SQL = f"""
 """
 
 
+def topic_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the sample topic into a database's daily tables, and return the enriched ones."""
+    folder = scratch_folder(spark, "database_consumer")
+    return _replay_messages(DatabaseConsumer(spark, folder, configured_database(spark)), data_dir)
+
+
+STORED_MESSAGES_SQL = f"""
+    SELECT msg_partition, msg_offset,
+           'petrophysics.petrophysics_' || strftime(ingest_date, '%Y%m%d') AS table_name, well_id,
+           {finite_only(ENRICHED)}
+    FROM ({ENRICHED_MESSAGES_SQL})
+"""
+
+
 def consumer_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer between its two writes, restart it, and count what both tables hold."""
     folder = scratch_folder(spark, "restart_drill")

@@ -16,10 +16,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams that accept rows however late keep more state than an executor's heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -47,6 +43,19 @@ def quick_listing(spark: SparkSession) -> dict[str, object]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
 
 
+def state_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings that keep a stream's state off the heap, and checkpoint only its changes."""
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Adaptive execution cannot resize state, whose partitions are fixed at the first start.
+        "spark.sql.shuffle.partitions": parallelism(spark),
+    }
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, while the block runs, those of ``settings`` that the user has not set."""

@@ -1,12 +1,12 @@
 """A Parquet table that a stream appends to, exactly once per micro-batch."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sondeline.session import quick_listing, tuned
 from sondeline.sources.files import Folder
 from sondeline.sources.tables import empty_table
 
@@ -14,7 +14,7 @@ from sondeline.sources.tables import empty_table
 class BatchLog:
     """Each batch has a partition of its own, so a repeated batch replaces its first attempt.
 
-    A table with an ``ingest_date`` is stored by day first.
+    A table with an ``ingest_date`` or a time ``slot`` is stored by that first.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -25,7 +25,7 @@ class BatchLog:
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the output of a batch."""
-        partitions = [name for name in ("ingest_date", "batch_id") if name in self._columns]
+        partitions = [name for name in ("ingest_date", "slot", "batch_id") if name in self._columns]
         (
             rows.withColumn("batch_id", F.lit(batch_id))
             .selectExpr(*self._columns)
@@ -35,16 +35,17 @@ class BatchLog:
             .parquet(self._folder.path)
         )
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or all, each with the ``batch_id`` that brought it."""
+    def read(self, slots: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given slots, or all, each with the ``batch_id`` that brought it."""
         root, stored = self._folder.path, self._folder.names()
-        if days is None:
+        if slots is None:
             paths = [root] if stored else []
         else:
-            # Naming the folders spares Spark from listing the files of every other day.
-            wanted = {f"ingest_date={day}" for day in days}
+            # Naming the folders spares Spark from listing the files of every other slot.
+            wanted = {f"slot={slot}" for slot in slots}
             paths = [f"{root}/{name}" for name in stored if name in wanted]
         if not paths:
             return empty_table(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", root)
-        return reader.parquet(*paths).selectExpr(*self._columns)
+        with tuned(self.spark, quick_listing(self.spark)):
+            return reader.parquet(*paths).selectExpr(*self._columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.sources.files import Folder
+from sondeline.workspace import unique_name
 
 
 def _quoted(text: str) -> str:
@@ -14,15 +15,9 @@ def _quoted(text: str) -> str:
 
 
 class DailyTable:
-    """The Parquet table ``namespace.table`` under ``warehouse``, partitioned by ``ingest_date``.
+    """The Parquet table ``namespace.table`` under ``warehouse``, with a partition per day."""
 
-    A table that a stream feeds is ``per_batch``: each day is divided further by ``batch``, so that
-    writing a batch again replaces its rows instead of repeating them.
-    """
-
-    def __init__(
-        self, spark: SparkSession, warehouse: str, name: str, schema: str, per_batch: bool = False
-    ):
+    def __init__(self, spark: SparkSession, warehouse: str, name: str, schema: str):
         self.spark = spark
         self.name = name
         self._namespace, _, table = name.rpartition(".")
@@ -31,7 +26,6 @@ class DailyTable:
         self._namespace_folder = Folder(spark, warehouse) / self._namespace
         self._folder = self._namespace_folder / table
         self._schema = schema
-        self._partitions = "ingest_date date, batch string" if per_batch else "ingest_date date"
 
     def ensure(self) -> None:
         """Create the namespace and the table if they are absent, adopting days already stored."""
@@ -45,7 +39,7 @@ class DailyTable:
         self._folder.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partitions}) "
+            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ingest_date date) "
             f"LOCATION {_quoted(self._folder.uri)}"
         )
         if self._folder.names():
@@ -57,17 +51,35 @@ class DailyTable:
         if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
             raise ValueError(f"{self.name} exists without dynamic partition overwrite.")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Store ``rows``, replacing the partitions they fall in and leaving all others alone."""
-        columns = self.spark.table(self.name).columns
-        rows.selectExpr(*columns).write.insertInto(self.name, overwrite=True)
-
     def replace_days(self, rows: DataFrame) -> None:
-        """Like ``replace_partitions``, but first gather each day into files of a good size."""
-        self.replace_partitions(rows.hint("rebalance", "ingest_date"))
+        """Store ``rows`` in files of a good size, replacing their days and leaving others alone."""
+        rows = rows.select(self.spark.table(self.name).columns).hint("rebalance", "ingest_date")
+        rows.write.insertInto(self.name, overwrite=True)
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to their days, unless rows with that label were added before.
+
+        They are written aside in full and then moved in. A second call only moves what the first
+        left, so no file is ever replaced and a stream that watches the table sees each row once.
+        """
+        labels = self._folder / "_appended"
+        if not labels.holds(label):
+            draft = labels / unique_name("draft")
+            rows = rows.select(self.spark.table(self.name).columns)
+            rows.write.partitionBy("ingest_date").parquet(draft.path)
+            draft.move_to(labels / label)
+        partitions = (labels / label).names()
+        for partition in partitions:
+            waiting, day = labels / f"{label}/{partition}", self._folder / partition
+            day.create()
+            for name in waiting.names():
+                waiting.move_entry(name, day)
+        if partitions:
+            days = (f"PARTITION (ingest_date = '{name.partition('=')[2]}')" for name in partitions)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(days)}")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. A day that was never written has none."""
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name).drop("batch")
+        rows = self.spark.table(self.name)
         return rows if days is None else rows.where(F.col("ingest_date").isin(list(days)))

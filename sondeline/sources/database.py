@@ -1,7 +1,7 @@
 """A relational database such as PostgreSQL, whose JDBC jar must be on the class path."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from time import sleep
 
@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sondeline.session import is_local
+from sondeline.session import is_local, parallelism
 from sondeline.sources.files import Folder
 from sondeline.workspace import scratch_folder, unique_name
 
@@ -21,11 +21,19 @@ SETTINGS_PREFIX = "spark.sondeline.jdbc."
 CONNECT_ATTEMPTS = 10
 CONNECT_PAUSE_SECONDS = 5.0
 
-_WRITE_ATTEMPTS = 3
 _INSERT_BATCH = 10_000
 _ROWS_PER_CONNECTION = 25_000
-_CONNECTIONS_PER_TABLE = 8
-_COLUMN_TYPES = {"string": "VARCHAR(1024)", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
+_COLUMN_TYPES = {
+    "string": "VARCHAR(1024)",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+}
+
+
+def column_list(names: Sequence[str]) -> str:
+    """Column names as they are written in a statement."""
+    return ", ".join(f'"{name}"' for name in names)
 
 
 class Database:
@@ -68,10 +76,15 @@ class Database:
             yield connection
 
     def execute(self, *statements: str) -> None:
-        """Run statements that return nothing, each in a transaction of its own."""
+        """Run statements that return nothing. Either all of them take effect or none does."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
-            for text in statements:
-                statement.execute(text)
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement.execute(text)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def schemas(self) -> set[str]:
         """All schema names."""
@@ -90,53 +103,75 @@ class Database:
         if name not in self.schemas():
             self.execute(f"CREATE SCHEMA {name}")
 
-    def ensure_tables(self, tables: Mapping[str, str]) -> None:
-        """Create those of the tables that are absent. Each name maps to a Spark schema."""
+    def ensure_tables(
+        self, names: Sequence[str], schema: str, indexes: Sequence[Sequence[str]] = ()
+    ) -> None:
+        """Create those of the tables that are absent, from a Spark schema, with their indexes."""
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        columns = ", ".join(f'"{name}" {_COLUMN_TYPES[kind]}' for name, kind in types.items())
+        statements = []
+        for table in sorted(set(names) - self.tables()):
+            statements.append(f"CREATE TABLE {table} ({columns})")
+            for index in indexes:
+                name = "_".join([table.rpartition(".")[2], *index])
+                statements.append(f"CREATE INDEX {name} ON {table} ({column_list(index)})")
+        self.execute(*statements)
 
-        def definition(name: str) -> str:
-            fields = StructType.fromDDL(tables[name])
-            columns = (f'"{f.name}" {_COLUMN_TYPES[f.dataType.simpleString()]}' for f in fields)
-            return f"CREATE TABLE {name} ({', '.join(columns)})"
-
-        self.execute(*map(definition, sorted(tables.keys() - self.tables())))
+    @contextmanager
+    def staging_tables(self, count: int, schema: str) -> Iterator[list[str]]:
+        """New tables with names of their own, which last for the block."""
+        names = [unique_name("staging") for _ in range(count)]
+        self.ensure_tables(names, schema)
+        try:
+            yield names
+        finally:
+            self.execute(*(f"DROP TABLE {name}" for name in names))
+
+    def integers(self, query: str) -> list[int]:
+        """The one row that a query returns, with null as zero."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            result = statement.executeQuery(query)
+            result.next()
+            return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
 
     def count(self, table: str) -> int:
         """The number of rows in a table."""
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+        return self.integers(f"SELECT COUNT(*) FROM {table}")[0]
 
-    def replace_rows(self, table: str, rows: DataFrame, row_count: int) -> None:
-        """Make ``rows``, which number ``row_count``, the content of an existing table.
+    def connections_for(self, row_count: int) -> int:
+        """How many tasks share so many rows. The property ``numPartitions`` sets the limit."""
+        most = int(self._properties.get("numPartitions", parallelism(self.spark)))
+        return min(row_count // _ROWS_PER_CONNECTION + 1, most)
 
-        Each task inserts in one transaction. If an executor is lost just after it commits, Spark
-        runs its task again and rows repeat. So the count is checked, and a wrong load is redone.
+    def stage(self, table: str, rows: DataFrame, row_count: int) -> str:
+        """Fill a staging table with ``row_count`` distinct rows, and return SQL that names them.
+
+        If an executor is lost just after its task commits, Spark runs the task again and rows
+        repeat. The SQL then leaves the repeats out, so nothing has to be loaded again.
         """
         options = {"batchsize": str(_INSERT_BATCH), **self._properties}
-        most = int(options.get("numPartitions", _CONNECTIONS_PER_TABLE))
-        connections = min(row_count // _ROWS_PER_CONNECTION + 1, most)
-        rows = rows.repartition(connections) if connections > 1 else rows
-        stored = self.count(table)
-        for _ in range(_WRITE_ATTEMPTS):
-            if stored:
-                self.execute(f"TRUNCATE TABLE {table}")
-            rows.write.jdbc(self._url, table, "append", options)
-            stored = self.count(table)
-            if stored == row_count:
-                return
-        raise RuntimeError(f"{table} holds {stored} rows instead of {row_count}.")
-
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        connections = self.connections_for(row_count)
+        rows = rows.repartition(connections) if connections > 1 else rows.coalesce(1)
+        rows.write.jdbc(self._url, table, "append", options)
+        return table if self.count(table) == row_count else f"(SELECT DISTINCT * FROM {table})"
+
+    def read(self, table: str, shares: Sequence[str] | None = None) -> DataFrame:
         """A table, or a subquery with an alias. Filters run inside the database.
 
-        With ``split_by``, an integer column that is never null, several tasks share the reading.
+        ``shares`` are SQL conditions that divide the rows among tasks.
         """
-        remainder = f'ABS(MOD("{split_by}", {_CONNECTIONS_PER_TABLE}))'
-        shares = [f"{remainder} = {share}" for share in range(_CONNECTIONS_PER_TABLE)]
-        return self.spark.read.jdbc(
-            self._url, table, predicates=shares if split_by else None, properties=self._properties
-        )
+        options = {"fetchsize": str(_INSERT_BATCH), **self._properties}
+        return self.spark.read.jdbc(self._url, table, predicates=shares, properties=options)
+
+    def read_in_ranges(self, table: str, column: str) -> DataFrame:
+        """A table, read by tasks that each take a range of an indexed, non-null integer."""
+        name = column_list([column])
+        size, low, high = self.integers(f"SELECT COUNT(*), MIN({name}), MAX({name}) FROM {table}")
+        tasks = self.connections_for(size)
+        cuts = [low + (high - low + 1) * task // tasks for task in range(1, tasks)]
+        starts = ["1 = 1", *(f"{name} >= {cut}" for cut in cuts)]
+        ends = [*(f"{name} < {cut}" for cut in cuts), "1 = 1"]
+        return self.read(table, [f"{start} AND {end}" for start, end in zip(starts, ends)])
 
 
 def _names(result, *columns: int) -> list[tuple[str, ...]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,9 @@ class Folder:
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._handle = f"{self.path}/{name}", self._child(name)
+        return child
 
     @property
     def uri(self) -> str:
@@ -62,6 +65,10 @@ class Folder:
         """Rename this folder, so that everything in it appears at ``target`` at once."""
         self._rename(self._handle, target._handle)
 
+    def move_entry(self, name: str, target: Folder) -> None:
+        """Move the entry of that name into another folder."""
+        self._rename(self._child(name), target._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))

@@ -1,58 +1,53 @@
 """Watching messages on their way from the topic to the store.
 
-Neither job may forget a row, because its counterpart can arrive however late. So what they saw is
-kept by day in a table rather than in the state store, and a batch reads only the days it touches.
+By default neither job forgets a row, because its counterpart can arrive however late. A batch looks
+up only the keys or the hours that it touches, so its work does not grow with earlier batches.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.functions.clock import micros, time_slot, utc_date
-from sondeline.operators.groups import attach, first_rows
+from sondeline.operators.groups import attach
 from sondeline.operators.messages import decode, with_well_id
 from sondeline.operators.view import located
 from sondeline.sources.batch_log import BatchLog
-from sondeline.streaming.job import LoggingJob
+from sondeline.streaming.job import LoggingJob, StatefulJob, cached
 from sondeline.workspace import materialize
 
 
-def _days(rows: DataFrame) -> set[date]:
-    return {day for (day,) in rows.select("ingest_date").distinct().collect()}
-
-
-class ResendFilter(LoggingJob):
+class ResendFilter(StatefulJob):
     """From messages in offset order: the first of each set of byte-identical ones, with its bytes.
 
-    Messages are copies only within one partition and one UTC day.
+    Messages are copies only within one partition and one UTC day. The state holds a digest and an
+    offset for each set, and no message.
     """
 
     schema = (
         "msg_partition int, msg_offset bigint, well_id string, ingest_date date, "
-        "msg_time timestamp, msg_key binary, msg_value binary, digest binary"
+        "msg_time timestamp, msg_key binary, msg_value binary"
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Hashing key and value apart keeps them from running together, and null apart from empty.
         parts = "nvl(sha2(msg_key, 256), '-') || nvl(sha2(msg_value, 256), '-')"
-        return with_well_id(stream).select(
-            "msg_partition",
-            "msg_offset",
-            "well_id",
-            utc_date("msg_time").alias("ingest_date"),
-            "msg_time",
-            "msg_key",
-            "msg_value",
-            F.expr(f"unhex(sha2({parts}, 256))").alias("digest"),
+        digest = F.expr(f"unhex(sha2({parts}, 256))")
+        first_offsets = (
+            self._watermarked(stream, "msg_time")
+            .groupBy(digest, "msg_partition", F.window("msg_time", "1 day"))
+            .agg(F.min("msg_offset").alias("msg_offset"))
+            .select("msg_partition", "msg_offset")
         )
+        rows = with_well_id(stream).withColumn("ingest_date", utc_date("msg_time"))
+        return rows.unionByName(first_offsets, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        copies = ["digest", "msg_partition", "ingest_date"]
-        seen = self.output.read(_days(batch)).where(F.col("batch_id") < batch_id)
-        firsts = first_rows(batch, copies, ["msg_offset"])
-        unseen = firsts.join(seen, copies, "left_anti")
-        self.output.put(unseen.hint("rebalance", "ingest_date"), batch_id)
+        is_message, place = F.col("well_id").isNotNull(), ["msg_partition", "msg_offset"]
+        with cached(batch):
+            firsts = batch.where(is_message).join(batch.where(~is_message), place, "left_semi")
+            self.output.put(firsts.hint("rebalance", "ingest_date"), batch_id)
 
 
 def sent_and_stored(messages: DataFrame, samples: DataFrame) -> DataFrame:
@@ -83,17 +78,18 @@ class StoreLatency(LoggingJob):
         self.max_delay = max_delay
         event_schema = (
             "well_id string, depth double, seen_at timestamp, msg_partition int, "
-            "msg_offset bigint, ingest_date date"
+            "msg_offset bigint, slot bigint"
         )
         self._events = BatchLog(spark, f"{folder}/events", event_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("ingest_date", utc_date("seen_at"))
+        return stream.withColumn("slot", time_slot("seen_at", self.max_delay))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
+        arrived = materialize(batch.hint("rebalance", "slot"))
         self._events.put(arrived, batch_id)
-        near = {day + timedelta(days=step) for day in _days(arrived) for step in (-1, 0, 1)}
+        slots = arrived.select("slot").distinct().collect()
+        near = {slot + step for (slot,) in slots for step in (-1, 0, 1)}
         touched = arrived.select("well_id", "depth").distinct()
         recent = self._events.read(near)
         related = materialize(attach(recent, touched, ["well_id", "depth"], "left_semi"))

@@ -1,12 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sondeline.operators.groups import keep_last
+from sondeline.session import state_settings, tuned
 from sondeline.sources.batch_log import BatchLog
 
 
@@ -74,6 +76,38 @@ class LoggingJob(StreamJob):
         return (keep_last(rows, self.key, ["batch_id"]) if self.key else rows).drop("batch_id")
 
 
+class StatefulJob(LoggingJob):
+    """A job whose streaming plan keeps state by key, on the executors' disks through RocksDB.
+
+    A rig can be offline for days and then send its backlog, so by default no row is too late, and
+    the state is never expired. Setting ``max_lateness`` trades that for bounded state.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+        super().__init__(spark, folder)
+        self.max_lateness = max_lateness
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with tuned(self.spark, state_settings(self.spark)):
+            return super().start(stream, every)
+
+    def _watermarked(self, stream: DataFrame, time: str) -> DataFrame:
+        return stream.withWatermark(time, self.max_lateness) if self.max_lateness else stream
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for all its uses in the block, in as few partitions as it needs."""
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with tuned(batch.sparkSession, resizable):
+        try:
+            yield batch.persist()
+        finally:
+            batch.unpersist()
+
+
 def batch_label(batch: DataFrame, batch_id: int) -> str:
     """A name for the running batch that stays the same on a retry, and that no other job uses.
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sondeline.operators.groups import look_up
 from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
-from sondeline.operators.view import blank_markers, enrich, latest_per_depth, located
+from sondeline.operators.view import blank_markers, enrich, located
 from sondeline.schema import DEPTH_KEY, ENRICHED, VIEW_WINDOW, DepthWindow, doubles
-from sondeline.sources.snapshots import BAND_METRES, SnapshotTable, depth_buckets, well_buckets
+from sondeline.sources.snapshots import BAND_METRES, KeyedTable, depth_buckets, well_buckets
 from sondeline.streaming.job import StreamJob
 from sondeline.workspace import materialize
 
@@ -15,15 +15,16 @@ from sondeline.workspace import materialize
 class LiveView(StreamJob):
     """One row per well and depth in the window: the one with the highest ``seq`` seen so far.
 
-    That rule does not depend on the order of batches, and merging one twice changes nothing. New
-    depths are appended, and only the folders that hold a resent depth are rewritten.
+    That rule does not depend on the order of batches, and merging one twice changes nothing. A
+    batch is appended without reading or rewriting any stored row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: DepthWindow = VIEW_WINDOW):
         super().__init__(spark, folder)
         self.window = window
         schema = f"well_id string, seq bigint, {doubles(ENRICHED)}"
-        self.view = SnapshotTable(spark, f"{folder}/view", schema, depth_buckets(spark))
+        buckets = depth_buckets(spark)
+        self.view = KeyedTable(spark, f"{folder}/view", schema, buckets, DEPTH_KEY, ["seq"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = blank_markers(enrich(located(stream, self.window)))
@@ -34,8 +35,7 @@ class LiveView(StreamJob):
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert those of the enriched ``rows`` that lie in the window."""
-        shown = located(rows, self.window)
-        self.view.merge(shown, lambda old, new: latest_per_depth(old.unionByName(new)), DEPTH_KEY)
+        self.view.upsert(located(rows, self.window).select("well_id", "seq", *ENRICHED))
 
     def result(self) -> DataFrame:
         return self.view.read()
@@ -52,21 +52,17 @@ class LiveStatistics(LiveView):
         super().__init__(spark, folder, window)
         _, *figures = PANEL_ROWS.values()
         schema = f"well_id string, curve string, n bigint, {doubles(figures)}"
-        self.statistics = SnapshotTable(spark, f"{folder}/statistics", schema, well_buckets(spark))
+        layout = schema, well_buckets(spark), ["well_id", "curve"]
+        self.statistics = KeyedTable(spark, f"{folder}/statistics", *layout)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        wells = materialize(batch.select("well_id").distinct())
+    def merge(self, rows: DataFrame) -> None:
+        super().merge(rows)
+        wells = materialize(rows.select("well_id").distinct())
         top, base = (int(depth // BAND_METRES) * BAND_METRES for depth in self.window)
         band_tops = F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))")
         buckets = self.view.partitions_of(wells.withColumn("depth", band_tops))
         logs = look_up(self.view.read(buckets), wells, ["well_id"], "left_semi")
-
-        def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            untouched = stored.join(touched, "well_id", "left_anti")
-            return untouched.unionByName(curve_statistics(logs, self.window))
-
-        self.statistics.merge(wells, refresh)
+        self.statistics.upsert(curve_statistics(materialize(logs), self.window))
 
     def result(self) -> DataFrame:
         return self.statistics.read()

@@ -1,42 +1,20 @@
-"""Running aggregates and alerts that keep their state in Spark's state store.
-
-A rig can be offline for days and then send its backlog, so by default no row is too late, and the
-state is never expired. Setting ``max_lateness`` trades that for bounded state.
-"""
+"""Running aggregates and alerts that keep their state in Spark's state store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sondeline.functions.readings import reading
 from sondeline.operators.messages import decode
 from sondeline.operators.tracks import curve_styles
 from sondeline.operators.view import clean_readings, located
 from sondeline.schema import CURVES, DERIVED, MEASURES, VIEW_WINDOW, DepthWindow
-from sondeline.session import parallelism, tuned
-from sondeline.streaming.job import LoggingJob
+from sondeline.streaming.job import StatefulJob
 
 # Repeated rows share their time too. Including it lets a watermark expire them from the state.
 _ARRIVAL = ["well_id", "seq", "ingested_at"]
 
 
-class _Monitor(LoggingJob):
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
-        super().__init__(spark, folder)
-        self.max_lateness = max_lateness
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Adaptive execution cannot resize state, whose partitions are fixed at the first start.
-        with tuned(self.spark, {"spark.sql.shuffle.partitions": parallelism(self.spark)}):
-            return super().start(stream, every)
-
-    def _watermarked(self, stream: DataFrame, time: str) -> DataFrame:
-        return stream.withWatermark(time, self.max_lateness) if self.max_lateness else stream
-
-
-class FeedHealth(_Monitor):
+class FeedHealth(StatefulJob):
     """From messages: each well's volume, unreadable messages and depth range per clock hour."""
 
     key = ("well_id", "hour_start")
@@ -61,7 +39,7 @@ class FeedHealth(_Monitor):
         )
 
 
-class DrillingRate(_Monitor):
+class DrillingRate(StatefulJob):
     """From samples: each well's rate of penetration over an hour that slides by 15 minutes."""
 
     key = ("well_id", "window_start")
@@ -87,7 +65,7 @@ class DrillingRate(_Monitor):
         )
 
 
-class DepthBinStatistics(_Monitor):
+class DepthBinStatistics(StatefulJob):
     """From samples: mean porosity and water saturation per depth bin. Repeated rows count once."""
 
     key = ("well_id", "bin_top")
@@ -124,7 +102,7 @@ class DepthBinStatistics(_Monitor):
         )
 
 
-class OffScaleAlerts(_Monitor):
+class OffScaleAlerts(StatefulJob):
     """From samples: one alert for each reading that lies outside its curve's chart axis."""
 
     schema = (

@@ -9,7 +9,6 @@ and is written last, so a batch that Spark repeats is either redone from the old
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +20,38 @@ from sondeline.operators.messages import with_well_id
 from sondeline.operators.quality import with_depth_marks
 from sondeline.operators.series import Series, following, number_overlaps
 from sondeline.operators.view import located
-from sondeline.sources.snapshots import SnapshotTable, well_buckets
-from sondeline.streaming.job import LoggingJob, StreamJob
+from sondeline.sources.batch_log import BatchLog
+from sondeline.sources.snapshots import KeyedTable, well_buckets
+from sondeline.streaming.job import LoggingJob, StreamJob, cached
 from sondeline.workspace import materialize
 
 # One curve for each downhole tool: gamma ray, sonic, resistivity, density and neutron.
 TOOL_CURVES = ("dgrc", "btcs", "r15p", "alcdlc", "tnps")
 
+_ARRIVAL = "struct(ingested_at, seq)"
+
+# The ``curve`` of the state row that holds a well's last counted row.
+_WHOLE_WELL = ""
+
 
 class _PerWellJob(StreamJob):
     state_schema: str
+    state_key: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.state = SnapshotTable(spark, f"{folder}/state", self.state_schema, well_buckets(spark))
+        layout = self.state_schema, well_buckets(spark), self.state_key
+        self.state = KeyedTable(spark, f"{folder}/state", *layout)
 
     @abstractmethod
     def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's output, and return the new state of the wells in either input."""
+        """Write the batch's output. Given the state of its wells, return their new state."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.current.label != batch_id:
-            self.state.merge(batch, partial(self.advance, batch_id=batch_id), label=batch_id)
+        if self.state.current.label == batch_id:
+            return
+        with cached(batch), cached(self.state.matching(batch, ["well_id"])) as state:
+            self.state.exchange(state, self.advance(state, batch, batch_id), batch_id)
 
 
 class DepthTail(_PerWellJob, LoggingJob):
@@ -50,6 +59,7 @@ class DepthTail(_PerWellJob, LoggingJob):
 
     schema = "well_id string, seq bigint, ingested_at timestamp, depth double, mark_depth double"
     state_schema = "well_id string, deepest double"
+    state_key = ("well_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return located(stream).select("well_id", "seq", "ingested_at", "depth")
@@ -72,6 +82,7 @@ class LoggingSessions(_PerWellJob):
     """
 
     state_schema = "well_id string, started_at timestamp, ended_at timestamp, messages bigint"
+    state_key = ("well_id", "started_at")
 
     def __init__(
         self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=30)
@@ -112,7 +123,8 @@ class SensorOutages(_PerWellJob, LoggingJob):
     """From samples in arrival order: runs of at least ``min_rows`` rows in which a tool is silent.
 
     An outage is reported while it is open, and again as it grows and when the tool recovers. The
-    state holds each run that is still open, however short, and the last row that it counted.
+    state holds each run that is still open, however short, and each well's last counted row. A row
+    that comes in after a later one has been counted cannot be placed, and goes to ``out_of_order``.
     """
 
     key = ("well_id", "curve", "first_seq")
@@ -121,6 +133,7 @@ class SensorOutages(_PerWellJob, LoggingJob):
     )
     schema = f"{_run}, recovered_at timestamp"
     state_schema = f"{_run}, counted struct<ingested_at: timestamp, seq: bigint>"
+    state_key = ("well_id", "curve")
 
     def __init__(
         self,
@@ -132,37 +145,42 @@ class SensorOutages(_PerWellJob, LoggingJob):
         super().__init__(spark, folder)
         self.curves = curves
         self.min_rows = min_rows
+        arrival = "well_id string, ingested_at timestamp, seq bigint"
+        self.out_of_order = BatchLog(spark, f"{folder}/out_of_order", arrival)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         missed = (reading(curve).isNull().cast("bigint").alias(curve) for curve in self.curves)
         return stream.select("well_id", "ingested_at", "seq", *missed)
 
     def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        runs = materialize(self._runs(state, batch))
+        marks = state.where(F.col("curve") == _WHOLE_WELL).select("well_id", "counted")
+        rows = attach(batch.distinct(), marks, ["well_id"])
+        self.out_of_order.put(rows.where(f"{_ARRIVAL} < counted"), batch_id)
+        new_rows = rows.where(f"counted IS NULL OR {_ARRIVAL} > counted").drop("counted")
+
+        runs = materialize(self._runs(state.where(F.col("curve") != _WHOLE_WELL), new_rows))
         changed = runs.where("has_grown OR recovered_at IS NOT NULL")
         self.output.put(changed.where(F.col("missed_rows") >= self.min_rows), batch_id)
-        return runs.where("recovered_at IS NULL").select(state.columns)
+        new_marks = (
+            marks.union(batch.selectExpr("well_id", _ARRIVAL))
+            .groupBy("well_id", F.lit(_WHOLE_WELL).alias("curve"))
+            .agg(F.max("counted").alias("counted"))
+        )
+        return runs.where("recovered_at IS NULL").unionByName(new_marks, allowMissingColumns=True)
 
     def _runs(self, state: DataFrame, batch: DataFrame) -> DataFrame:
         """Group the silent rows of each curve by the next row on which it reports again."""
-        arrival = "struct(ingested_at, seq)"
-        counted = state.groupBy("well_id").agg(F.max("counted").alias("counted"))
-        new_rows = (
-            attach(batch.distinct(), counted, ["well_id"])
-            .where(f"counted IS NULL OR {arrival} > counted")
-            .selectExpr(*batch.columns, f"{arrival} AS counted", "true AS is_new")
-        )
+        new_rows = batch.withColumn("is_new", F.lit(True))
         # An open run enters as one row that stands for all it missed, and is null for other curves.
         open_runs = state.selectExpr(
             "well_id",
             "started_at AS ingested_at",
             "first_seq AS seq",
             *(f"IF(curve = '{c}', missed_rows, NULL) AS {c}" for c in self.curves),
-            "counted",
             "false AS is_new",
         )
         rows = Series.by_range(new_rows.union(open_runs), ["well_id"], ["ingested_at", "seq"]).scan(
-            **{f"recovery_{c}": following(f"IF({c} = 0, {arrival}, NULL)") for c in self.curves}
+            **{f"recovery_{c}": following(f"IF({c} = 0, {_ARRIVAL}, NULL)") for c in self.curves}
         )
         cells = {"missed": "{c}", "recovery": "recovery_{c}"}
         return (
@@ -170,10 +188,9 @@ class SensorOutages(_PerWellJob, LoggingJob):
             .where("missed > 0")
             .groupBy("well_id", "curve", "recovery")
             .agg(
-                F.expr(f"min({arrival}).seq").alias("first_seq"),
+                F.expr(f"min({_ARRIVAL}).seq").alias("first_seq"),
                 F.min("ingested_at").alias("started_at"),
                 F.sum("missed").alias("missed_rows"),
-                F.max("counted").alias("counted"),
                 F.bool_or("is_new").alias("has_grown"),
             )
             .selectExpr("* EXCEPT (recovery)", "recovery.ingested_at AS recovered_at")

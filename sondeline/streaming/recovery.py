@@ -12,7 +12,7 @@ _PLANNED_STOP = "Restart drill: planned stop between the raw and the enriched wr
 class InterruptedConsumer(TopicConsumer):
     """A consumer that stops at the worst moment: when a batch has reached only the raw table."""
 
-    def store_enriched(self, rows: DataFrame) -> None:
+    def store_enriched(self, rows: DataFrame, label: str) -> None:
         raise InterruptedError(_PLANNED_STOP)
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:

@@ -1,6 +1,6 @@
 """Playing stored tables back as streams, to backfill a streaming job or a topic."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from sondeline.operators.messages import encode, with_well_id
 from sondeline.operators.series import ranked
 from sondeline.schema import DEFAULT_TOPIC, SAMPLE_SCHEMA
 from sondeline.sources.files import Folder
-from sondeline.sources.topic import FolderTopic
+from sondeline.sources.topic import FolderTopic, Topic
 from sondeline.streaming.job import LoggingJob, StreamJob
 from sondeline.workspace import staging_folder, unique_name
 
@@ -19,7 +19,7 @@ WAVES = 3
 RELEASES = 10
 
 # Each release has a range of offsets this wide to itself.
-_RELEASE_OFFSETS = 2**53
+_RELEASE_OFFSETS = 2**41
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -75,11 +75,14 @@ class Replay:
         """A topic among the released rows, which are messages."""
         return FolderTopic(self.live.spark, self.live.path, name)
 
-    def release(self) -> bool:
-        """Let the lowest waiting wave go, and say whether there was one."""
+    def release(self, send: Callable[[Folder], None] | None = None) -> bool:
+        """Let the lowest waiting wave go, after showing it to ``send``. Say if there was one."""
         waiting = [int(name.removeprefix("wave=")) for name in self.pending.names()]
         if waiting:
-            (self.pending / f"wave={min(waiting)}").move_to(self.live / f"wave-{min(waiting):06d}")
+            wave = self.pending / f"wave={min(waiting)}"
+            if send is not None:
+                send(wave)
+            wave.move_to(self.live / f"wave-{min(waiting):06d}")
         return bool(waiting)
 
 
@@ -112,14 +115,22 @@ def replay_messages(job: StreamJob, messages: DataFrame, topic: str = DEFAULT_TO
 
 
 class ThrottledBackfill:
-    """Fills a folder topic from stored samples, a bounded release at a time.
+    """Fills a topic from stored samples, a bounded release at a time.
 
     Each release holds the next equal share of every well's samples, so each well keeps its order
-    and none has to wait for another.
+    and none has to wait for another. Releases appear in a topic under ``folder``. With a ``broker``
+    each is first published there, and a stop in between publishes it again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str = DEFAULT_TOPIC,
+        broker: Topic | None = None,
+    ):
         self._replay = Replay(spark, folder)
+        self._broker = broker
         self.topic = self._replay.topic(topic)
 
     def stage(self, samples: DataFrame, releases: int = RELEASES) -> None:
@@ -138,7 +149,11 @@ class ThrottledBackfill:
 
     def release(self) -> bool:
         """Publish the next release, and say whether there was one."""
-        return self._replay.release()
+        return self._replay.release(self._send if self._broker else None)
+
+    def _send(self, wave: Folder) -> None:
+        messages = FolderTopic(wave.spark, wave.path, self.topic.name).read()
+        self._broker.publish(messages.orderBy("msg_offset"))
 
     def feed(self, consumer: StreamJob, releases: int = RELEASES) -> None:
         """Publish up to ``releases`` releases, each once the consumer has finished the last."""

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from sondeline.sources.tables import TABLE_SCHEMAS
@@ -48,3 +50,8 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) ->
     chosen = rows.orderBy(by).selectExpr(*columns) if by else rows.selectExpr(*columns)
     found = [tuple(row) if len(columns) > 1 else row[0] for row in chosen.collect()]
     return found if by else sorted(found)
+
+
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether a table still uses them or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))

@@ -78,6 +78,7 @@ def test_commands_that_maintain_tables(spark, run, space, tmp_path):
     run(f"backfill --samples @/samples --warehouse @/tables --table {space}.t --days 2024-03-02")
     assert values(spark.table(f"{space}.t"), "depth") == [8001]
     assert "rows_after" in run("compact --samples @/samples --folder @/raw")
+    assert len(run("superseded --folder @/raw").split()) == 2
     run("merge-las --las @/las --samples @/samples --folder @/merged")
     merged = MergedLog(spark, f"{tmp_path}/merged").table.read()
     assert values(merged, "outcome", by="depth") == ["replaced", "inserted", "kept"]
@@ -86,10 +87,19 @@ def test_commands_that_maintain_tables(spark, run, space, tmp_path):
 
 
 def test_a_refresh_writes_all_panels(run, small_dir, tmp_path):
-    settings = f"--samples @/samples --data {small_dir} --folder @/viewer --output @/panels"
-    assert run(f"refresh-viewer {settings}") == "2 rows fetched\n"
+    viewer = f"--data {small_dir} --folder @/viewer"
+    replies = run(f"refresh-viewer --samples @/samples {viewer} --day 2024-03-01 --times 2")
+    assert replies == "1 rows fetched\n0 rows fetched\n"
+    run(f"panels {viewer} --output @/panels")
     panels = sorted(path.name for path in (tmp_path / "panels").iterdir())
-    assert panels == ["layout", "parameters", "statistics", "tracks"]
+    assert panels == ["layout", "parameters", "readings", "statistics", "tracks"]
+
+
+def test_readings_are_filtered_and_sorted_together(spark, run, small_dir, tmp_path):
+    filters = "--filter mnemonic contains DG --filter depth >= 8000 --filter depth < 8001.5"
+    run(f"browse --samples @/samples --data {small_dir} {filters} --descending --save @/table")
+    rows = values(spark.read.parquet(f"{tmp_path}/table"), "row_no", "depth", "reading")
+    assert rows == [(1, 8001, None), (2, 8000, 999)]
 
 
 def test_releases_go_out_one_call_at_a_time(run):
@@ -97,10 +107,14 @@ def test_releases_go_out_one_call_at_a_time(run):
     assert replies == ["released\n", "released\n", "nothing left to release\n"]
 
 
-def test_the_database_address_is_a_setting(spark, run, space):
+def test_the_database_address_is_a_setting(spark, run, space, small_dir):
     url = f"jdbc:derby:memory:{space};create=true"
     run(f"load-database --samples @/samples --url '{url}' --days 2024-03-01")
     assert database_load.inventory(Database(spark, url)).count() == 2
+    assert "row_no" in run(f"poll-database --data {small_dir} --url '{url}'")
+    run("release --samples @/samples --folder @/backfill --broker @/b --releases 1")
+    run(f"consume-to-database --broker @/b --folder @/consumer --url '{url}'")
+    assert run(f"export-history --url '{url}' --folder @/history").count("|2024-03-0") == 3
 
 
 def _text(folder: Path) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql.datasource import (
 from sondeline.operators.messages import encode
 from sondeline.sources.topic import KafkaTopic, open_topic
 from sondeline.streaming.delivery import ResendFilter
+from sondeline.streaming.replay import ThrottledBackfill
 from tests.builders import NOON, samples, values
 
 
@@ -70,6 +71,15 @@ def test_publishing_names_the_servers_and_the_topic(spark, sent):
     assert json.loads(sent.read_text()) == [options, "w", {"seq": "1"}]
 
 
+def test_a_backfill_sends_the_broker_one_release_at_a_time(spark, sent, tmp_path):
+    backfill = ThrottledBackfill(spark, f"{tmp_path}/b", broker=open_topic(spark, "kafka://a:1"))
+    backfill.stage(samples(spark, [dict(seq=7), dict(seq=3)]), releases=2)
+    for release_no, seq in (("1", "3"), ("2", "7")):
+        assert backfill.release()
+        assert json.loads(sent.read_text())[2] == {"release_no": release_no, "seq": seq}
+    assert not backfill.release()
+
+
 @pytest.mark.usefixtures("sent")
 def test_a_subscription_starts_from_the_earliest_offset(spark, tmp_path):
     job = ResendFilter(spark, f"{tmp_path}/job")

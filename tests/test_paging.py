@@ -1,11 +1,12 @@
 """Cursors and page ends, with pages small enough to follow by hand."""
 
 import random
+from datetime import date
 from math import nan
 
 import pytest
 
-from sondeline.jobs.viewer import PollingViewer
+from sondeline.jobs.viewer import PollingViewer, ticks
 from sondeline.operators.page_walk import page_walk
 from sondeline.operators.paging import first_page, next_page, page_index, serve_requests
 from sondeline.operators.view import by_day
@@ -22,9 +23,10 @@ def test_the_marker_sorts_first_and_null_last(spark):
     assert values(page.where("row_no = 1"), "depth") == [None]
 
 
-def test_a_page_too_large_to_limit_in_each_task_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        first_page(_at(spark, 1), page_size=5000)
+def test_a_page_can_be_of_any_size(spark):
+    page = first_page(_at(spark, *range(6000, 0, -1)), page_size=5000)
+    assert values(page, "row_no", "depth") == [(number, number) for number in range(1, 5001)]
+    assert page.dtypes == first_page(_at(spark, 1)).dtypes
 
 
 def test_only_a_cursor_with_an_arrival_number_keeps_tied_rows(spark):
@@ -55,16 +57,46 @@ def test_polls_are_answered_from_their_own_day(spark):
     ]
 
 
+def _viewer(spark, folder):
+    return PollingViewer(spark, str(folder), table(spark, "curve_catalog", []))
+
+
 def test_a_polling_viewer_only_ever_looks_deeper(spark, tmp_path):
     def refresh(*depths):
-        return PollingViewer(spark, str(tmp_path)).refresh(_at(spark, *depths), page_size=3)
+        return _viewer(spark, tmp_path).refresh(_at(spark, *depths), NOON.date(), page_size=3)
 
     stored = [-999.25, -999.25, -999.25, 7000, 8000, 8000, 8001, nan, None]
     assert [refresh(*stored) for _ in range(4)] == [3, 3, 1, 0]
     assert refresh(*stored, 7900, 12_000) == 1
     assert refresh(*stored, 7900, 12_000, 9000) == 0
-    view = PollingViewer(spark, str(tmp_path)).view()
-    assert values(view, "depth", "seq") == [(8000, 6), (8001, 7)]
+    viewer = _viewer(spark, tmp_path)
+    assert values(viewer.view(), "depth", "seq") == [(8000, 6), (8001, 7)]
+    refreshes = values(viewer.refreshes(), "refresh_no", "cursor_depth", "view_rows")
+    assert refreshes == [(1, -999.25, 0), (2, 8000, 1), (3, 8001, 2), (4, 12_000, 2)]
+
+
+def test_catching_up_loses_what_single_refreshes_lose_and_fills_the_panels(spark, tmp_path):
+    # The first page ends inside a tie, and the second day starts with a row behind the cursor.
+    stored = [(0, 8000, 1), (0, 8001, 3), (0, 8001, 9), (0, 8002, None), (1, 7900, 9), (1, 8003, 3)]
+    rows = (dict(ingested_at=later(days=n), depth=d, r09p=r, r39p=1) for n, d, r in stored)
+    viewer, daily = _viewer(spark, tmp_path), by_day(samples(spark, rows))
+    assert [viewer.catch_up(daily, page_size=2) for _ in range(2)] == [4, 0]
+    assert values(viewer.refreshes(), "refresh_no", "table_date", "page_rows", "mean_sw") == [
+        (1, date(2024, 3, 1), 2, 0.375),
+        (2, date(2024, 3, 1), 1, 0.375),
+        (3, date(2024, 3, 2), 1, 1 / 3),
+    ]
+    panels = viewer.panels(table(spark, "track_axes", []))
+    readings = panels["readings"].where("mnemonic = 'R09P'")
+    assert values(readings, "reading", by="depth") == [1, 3, None, 3]
+    assert values(panels["statistics"].where("statistic = 'max'"), "r09p") == ["3.00"]
+
+
+def test_refreshes_are_half_a_second_apart(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("sondeline.jobs.viewer.sleep", pauses.append)
+    monkeypatch.setattr("sondeline.jobs.viewer.monotonic", lambda: sum(pauses))
+    assert list(ticks(limit=3)) == [0, 1, 2] and pauses == [0, 0.5, 0.5]
 
 
 def _walk_by_hand(depths: list[float], page_size: int) -> list[tuple]:

@@ -5,22 +5,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sondeline.jobs import database_load
 from sondeline.jobs.backfill import backfill
 from sondeline.jobs.maintenance import MergedLog, RawStore, VersionHistory
 from sondeline.operators.las_data import data_lines, parse_samples
-from sondeline.operators.paging import first_page
 from sondeline.operators.versions import HISTORY_SCHEMA, as_of, extend_history
+from sondeline.operators.view import enrich
 from sondeline.plans import inputs
 from sondeline.plans.storage import VERSION_HISTORY_SQL
 from sondeline.session import tuned
-from sondeline.sources.database import Database, configured_database
 from sondeline.sources.files import Folder
-from sondeline.sources.snapshots import SnapshotTable
+from sondeline.sources.snapshots import KeyedTable, SnapshotTable, superseded_folders
 from sondeline.sources.tables import empty_table
+from sondeline.streaming.live_view import LiveView
 from sondeline.workspace import (
     materialize,
     scratch_folder,
@@ -28,7 +26,7 @@ from sondeline.workspace import (
     staging_folder,
     unique_name,
 )
-from tests.builders import NOON, TWELVE, las_files, later, samples, values
+from tests.builders import NOON, TWELVE, las_files, later, rows_on_disk, samples, values
 from tests.comparison import assert_matches_sql
 
 FIRST_DAY, SECOND_DAY = date(2024, 3, 1), date(2024, 3, 2)
@@ -86,35 +84,54 @@ def test_a_table_that_an_overwrite_would_empty_is_refused(spark, tmp_path):
         backfill(_two_days(spark, r15p=1), str(tmp_path), name)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint", "id % 3")
     table.replace(spark.range(6))
     before, earlier_reader = table.current.folders, table.read()
     for number in (7, 10, 13, 16):
-        table.merge(spark.range(number, number + 1), lambda stored, new: stored.union(new))
+        table.replace(table.read(["1"]).union(spark.range(number, number + 1)), ["1"])
 
     reopened = SnapshotTable(spark, str(tmp_path), "id bigint", "id % 5")
     assert (reopened.current.version, reopened.current.partitioning) == (5, "id % 3")
     assert [part for part in before if before[part] != reopened.current.folders[part]] == ["1"]
     assert values(reopened.read(["1"]), "id") == [1, 4, 7, 10, 13, 16]
     assert earlier_reader.count() == 6
-    assert len(reopened.superseded()) == 4
+    assert len(superseded_folders(spark, str(tmp_path))) == 4
 
 
-def test_a_merge_by_key_appends_new_keys_and_limits_the_small_folders(spark, tmp_path, monkeypatch):
-    def upsert(number: int) -> list[str]:
-        table.merge(spark.range(number, number + 1), lambda a, b: a.union(b).distinct(), ["id"])
-        return table.current.folders_of()
+def test_updates_survive_the_folding_of_small_folders(spark, tmp_path, monkeypatch):
+    def rows(*ids: int, note: str = "first"):
+        return spark.range(2000).where(F.col("id").isin(*ids)).withColumn("note", F.lit(note))
 
     monkeypatch.setattr("sondeline.sources.snapshots.MAX_FOLDERS", 4)
-    table = SnapshotTable(spark, str(tmp_path), "id bigint", "id div 10000")
-    table.replace(spark.range(1000))
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", "id div 10000", ["id"])
+    table.replace(rows(*range(1000)))
     [large] = table.current.folders_of()
-    for number in (1000, 1001, 1001, 1002, 1003, 1004, 1005):
-        folders = upsert(number)
-        assert large in folders and len(folders) <= 4
-    assert large not in upsert(5)
-    assert values(table.read(), "id") == list(range(1006))
+    table.exchange(table.matching(rows(0, 1, 2), ["id"]), rows(1).union(rows(2, note="new")), "x")
+    assert rows_on_disk(tmp_path) == 1002
+    for number in (1000, 1001, 1001, 5):
+        table.upsert(rows(number, note="new"))
+        assert large in table.current.folders_of() and len(table.current.folders_of()) < 4
+    assert values(table.read(), "id") == list(range(1, 1002)) and table.current.label == "x"
+    assert values(table.read().where("note = 'new'"), "id") == [2, 5, 1000, 1001]
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_an_update_writes_only_what_it_changes_however_large_the_table(spark, tmp_path, size):
+    stored = samples(spark, (dict(depth=7500 + metre, dgrc=1) for metre in range(size)))
+    resent = [dict(seq=9001, depth=7501, dgrc=1), dict(seq=9002, depth=7799, dgrc=2)]
+    resent = samples(spark, (row | dict(ingested_at=later(days=1)) for row in resent))
+
+    view = LiveView(spark, f"{tmp_path}/view")
+    history = VersionHistory(spark, f"{tmp_path}/history")
+    merged = MergedLog(spark, f"{tmp_path}/merged")
+    merged.start_from(stored)
+    for day, rows in ((FIRST_DAY, stored), (SECOND_DAY, resent)):
+        view.merge(enrich(rows))
+        history.extend(rows, through=day)
+        merged.merge_files(parse_samples(data_lines(las_files(spark, f"7600 {TWELVE} 5"))))
+    written = [rows_on_disk(tmp_path / name) - size for name in ("view", "history", "merged")]
+    assert written == [2, 2, 1]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -172,49 +189,3 @@ def test_history_of_a_depth_with_very_many_rows(spark, awkward_dir):
     for part in (rows.where(is_early), rows.where(~is_early)):
         history = materialize(extend_history(history, part, group_limit=50))
     assert_matches_sql(history, VERSION_HISTORY_SQL, awkward_dir)
-
-
-def test_loading_a_day_into_the_database_again_replaces_it(spark):
-    database = configured_database(spark)
-    database_load.load_days(_two_days(spark, r15p=1), database)
-    database_load.load_days(_two_days(spark, r15p=2), database, days=[SECOND_DAY])
-
-    assert values(database_load.inventory(database), "table_name", "row_count") == [
-        ("petrophysics.petrophysics_20240301", 1),
-        ("petrophysics.petrophysics_20240302", 1),
-        ("well_logs_20240301", 1),
-        ("well_logs_20240302", 1),
-    ]
-    days = (FIRST_DAY, SECOND_DAY, date(2020, 1, 1))
-    pages = [first_page(database_load.read_day(database, day)) for day in days]
-    assert [values(page, "r15p") for page in pages] == [[1], [2], []]
-
-
-def test_a_split_read_returns_each_row_once(spark):
-    database = configured_database(spark)
-    database.ensure_tables({"numbers": "id bigint"})
-    numbers = spark.range(-20, 20).union(spark.range(2**40, 2**40 + 9))
-    database.replace_rows("numbers", numbers, 49)
-    assert values(database.read("numbers", split_by="id"), "id") == values(numbers, "id")
-
-
-def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, monkeypatch):
-    write, attempts = DataFrameWriter.jdbc, []
-
-    def write_twice_at_first(writer, *arguments):
-        for _ in range(1 if attempts else 2):
-            attempts.append(write(writer, *arguments))
-
-    database = configured_database(spark)
-    database.ensure_tables({"numbers": "id bigint"})
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    database.replace_rows("numbers", spark.range(5), 5)
-    assert (len(attempts), database.count("numbers")) == (3, 5)
-
-
-def test_an_absent_database_is_tried_ten_times_five_seconds_apart(spark, monkeypatch):
-    pauses = []
-    monkeypatch.setattr("sondeline.sources.database.sleep", pauses.append)
-    with pytest.raises(ConnectionError, match="10 attempts"):
-        Database(spark, "jdbc:absent:wells").tables()
-    assert pauses == [5] * 9

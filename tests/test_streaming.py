@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sondeline.schema import MESSAGE_SCHEMA, SAMPLE_SCHEMA
+from sondeline.sources.batch_log import BatchLog
 from sondeline.sources.files import Folder
 from sondeline.sources.las_folder import watch_folder
 from sondeline.streaming.consumer import LasFolderLoader, TopicConsumer
@@ -14,7 +15,7 @@ from sondeline.streaming.per_well import DepthTail, LoggingSessions, SensorOutag
 from sondeline.streaming.recovery import InterruptedConsumer
 from sondeline.streaming.replay import ReleaseTally, ThrottledBackfill, stream_folder
 from sondeline.workspace import unique_name
-from tests.builders import NOON, TWELVE, later, messages, samples, values
+from tests.builders import NOON, TWELVE, later, messages, rows_on_disk, samples, values
 
 
 class Feed:
@@ -83,6 +84,25 @@ def test_consumers_that_share_tables_keep_each_others_batches(spark, tmp_path, t
     assert values(consumer.result(), "msg_partition") == [0, 1]
 
 
+def test_wrong_clocks_and_several_partitions_lose_nothing_downstream(spark, tmp_path, topic):
+    raw, enriched = _table_names()
+    consumer = TopicConsumer(spark, f"{tmp_path}/job", raw, enriched)
+    stored = stream_folder(spark, f"{tmp_path}/job/tables/{raw.replace('.', '/')}", SAMPLE_SCHEMA)
+    outages = SensorOutages(spark, f"{tmp_path}/outages", ["dgrc"])
+    tail = DepthTail(spark, f"{tmp_path}/tail")
+    sent = [
+        dict(msg_partition=n % 3, msg_offset=n // 3, msg_key=None, msg_value=b'{"depth":%d}' % n)
+        for n in range(21)
+    ]
+    for batch in ([sent[0] | dict(msg_time=later(days=2))], sent[1:9], sent[9:]):
+        consumer.run(topic.add(*batch))
+        outages.run(stored)
+        tail.run(stored)
+    assert values(outages.result(), "missed_rows") == [21]
+    assert values(tail.result(), "depth") == list(range(21))
+    assert spark.sql(f"SHOW PARTITIONS {raw}").count() == 2
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path, run_twice):
     (tmp_path / "landing").mkdir()
     stream, (table, _) = watch_folder(spark, f"{tmp_path}/landing"), _table_names()
@@ -142,6 +162,43 @@ def test_an_outage_is_reported_while_open_and_closed_on_recovery(store, run_twic
     assert outages(dict(seq=5), dict(seq=6, dgrc=50), dict(seq=7)) == [(2, 4, True)]
 
 
+def test_a_row_that_comes_out_of_order_is_set_aside(spark, tmp_path, store):
+    job = SensorOutages(spark, f"{tmp_path}/job", ["dgrc"], min_rows=1)
+    job.run(store.add(dict(seq=5, dgrc=50)))
+    job.run(store.add(dict(seq=4), dict(seq=5, dgrc=50), dict(seq=6)))
+    assert values(job.result(), "first_seq", "missed_rows") == [(6, 1)]
+    assert values(job.out_of_order.read(), "seq") == [4]
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path, topic):
+    job = LoggingSessions(spark, f"{tmp_path}/job")
+    past = (dict(msg_key=b"%d" % (n % 10), msg_time=later(days=n)) for n in range(200))
+    job.run(topic.add(*past))
+    job.run(topic.add(dict(msg_offset=200, msg_key=b"0", msg_time=later(minutes=5))))
+    assert rows_on_disk(tmp_path / "job" / "state") == 201
+    assert values(job.result(), "messages") == [1] * 199 + [2]
+
+
+def test_latency_reads_only_the_hours_around_a_batch(spark, tmp_path, topic, store, monkeypatch):
+    def counted(*how):
+        sizes.append(read(*how).count())
+        return read(*how)
+
+    job, read, sizes = StoreLatency(spark, f"{tmp_path}/job"), BatchLog.read, []
+    monkeypatch.setattr(BatchLog, "read", counted)
+    for hours in (range(10), [10]):
+        stored = store.add(*(dict(depth=1, ingested_at=later(hours=hour)) for hour in hours))
+        job.run(sent_and_stored(topic.stream, stored))
+    assert sizes == [10, 2]
+
+
+def test_keyed_state_is_kept_in_rocksdb(spark, tmp_path, topic):
+    query = ResendFilter(spark, f"{tmp_path}/job").start(topic.add(dict(), dict()))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and any("rocksdb" in name for name in state.customMetrics)
+
+
 def test_a_late_message_bridges_two_sessions(topic, run_twice):
     apart = topic.add(dict(msg_time=NOON), dict(msg_time=later(minutes=60)))
     assert values(run_twice(LoggingSessions, apart), "messages") == [1, 1]
