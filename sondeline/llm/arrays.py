@@ -16,6 +16,8 @@ _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
+_WORDS_AT_ONCE = 8192
+
 # Kana and Han characters. They are written without spaces, so each counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
 
@@ -60,7 +62,7 @@ def translate(text: str, number_of: Callable[[str], int], dtype: type) -> np.nda
     present = [*range(128), *np.flatnonzero(np.bincount(codes[codes > 127])).tolist()]
     table = np.zeros(present[-1] + 1, dtype)
     table[present] = [number_of(chr(code)) for code in present]
-    return table.take(codes)
+    return table[codes]
 
 
 def is_letter(character: str) -> bool:
@@ -104,9 +106,18 @@ def split_words(texts: Sequence[str], in_word: Callable[[str], bool]) -> Words:
     parted = ~(joins[:-1] & joins[1:])
     starts = np.flatnonzero(parted & inside[1:]) + 1
     ends = np.flatnonzero(parted & inside[:-1]) + 1
-
-    terms = np.cumprod(np.broadcast_to(MULTIPLIER, len(codes)))
-    terms *= codes
-    shift_back = np.cumprod(np.broadcast_to(_INVERSE, len(codes)))[starts]
-    hashes = mix(np.add.reduceat(terms, starts) * shift_back)
+    hashes = _word_hashes(codes, starts, ends)
     return Words(codes, origins, starts, ends, hashes, np.searchsorted(starts, origins))
+
+
+def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes. They take eight bytes a character, so a few words are done at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        own, offsets = codes[starts[first] : ends[part][-1]], starts[part] - starts[first]
+        terms = np.cumprod(np.broadcast_to(MULTIPLIER, len(own)))
+        terms *= own
+        shift_back = np.cumprod(np.broadcast_to(_INVERSE, len(own)))[offsets]
+        hashes[part] = mix(np.add.reduceat(terms, offsets) * shift_back)
+    return hashes

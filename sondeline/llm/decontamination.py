@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.llm.arrays import MULTIPLIER, Words, is_letter, ranges, split_words
-from sondeline.llm.frames import per_text, spread, text_of, with_fields
+from sondeline.llm.frames import for_tasks, per_text, text_of, with_fields
 from sondeline.workspace import save_pass
 
 _MATCHES = "matches array<struct<item_id: long, distance: int, start: int, end: int>>"
@@ -151,7 +151,7 @@ def find_benchmark_items(
     size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     passes = -(-size // index_characters)
 
-    docs = spread(docs)
+    docs = for_tasks(docs)
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         index = _PieceIndex(part.distinct().collect(), error_rate, min_words)

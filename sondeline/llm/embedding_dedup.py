@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sondeline.llm import linking
 from sondeline.llm.arrays import mix
-from sondeline.llm.frames import spread
+from sondeline.llm.frames import for_tasks
 from sondeline.workspace import save_pass
 
 # The 240 shortest vectors of E8. Each leads to a cell that shares a wall with the cell at zero.
@@ -149,7 +149,7 @@ def embedding_components(
     rows = rows.withColumn("version", F.xxhash64("payload", F.array_size("payload")))
     tables = LatticeTables.plan(rows.count(), threshold, recall, probes)
     signed = save_pass(
-        spread(rows).mapInArrow(
+        for_tasks(rows).mapInArrow(
             lambda batches: _sign(batches, tables),
             "id long, version long, weight int, fingerprint binary, "
             "signs_0 long, signs_1 long, cells array<long>",

@@ -15,6 +15,8 @@ from sondeline.llm.arrays import slices
 BROADCAST_KEYS = 1_000_000
 
 _SMALL_INPUT_BYTES = 64 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
 
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -25,8 +27,15 @@ def text_of(column: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a small table that lies in too few files to keep all cores busy."""
+def for_tasks(rows: DataFrame) -> DataFrame:
+    """Get a table of long rows ready for costly work on each.
+
+    A small table that lies in too few files to keep all cores busy is dealt out. And unless the user
+    has set it, the session's limit on Arrow batches is lowered: executors and their Python workers
+    each hold several copies of a batch outside the heap. The limit stays, since plans run later.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size <= _SMALL_INPUT_BYTES and 0 < len(rows.inputFiles()) < cores:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from sondeline.llm.arrays import bounds_of
 from sondeline.llm.dom import Element, Nodes
-from sondeline.llm.frames import hash_sample, per_text, spread, text_of, with_fields
+from sondeline.llm.frames import for_tasks, hash_sample, per_text, text_of, with_fields
 from sondeline.llm.optimizer import descend
 from sondeline.llm.page_features import MEASURE_ROWS, element_features, measure_features
 from sondeline.llm.tree_crf import edge_marginals
@@ -135,7 +135,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel, *, html: str = "htm
     gives no rows.
     """
     fields = "text string, n_chars long, confidence double"
-    return with_fields(spread(pages), per_text(model.extract, fields, html))
+    return with_fields(for_tasks(pages), per_text(model.extract, fields, html))
 
 
 def _true_states(nodes: Nodes, texts: Sequence[str]) -> np.ndarray:

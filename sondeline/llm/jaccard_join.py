@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sondeline.llm import linking
 from sondeline.llm.arrays import MULTIPLIER, bounds_of, mix, ranges, run_starts, split_words
-from sondeline.llm.frames import broadcast_if_few, per_text, spread, text_of, with_fields
+from sondeline.llm.frames import broadcast_if_few, for_tasks, per_text, text_of, with_fields
 from sondeline.workspace import save_pass
 
 DIGITS = 8
@@ -126,7 +126,7 @@ def jaccard_classes(
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_of(text).alias("payload"))
     texts = texts.withColumn("version", F.xxhash64("payload"))
-    signed = with_fields(spread(texts), per_text(forest.sign, _SIGNATURE, "payload"))
+    signed = with_fields(for_tasks(texts), per_text(forest.sign, _SIGNATURE, "payload"))
     signed = save_pass(signed.drop("payload"))
     folded = linking.fold_copies(signed)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.llm.arrays import Words, is_letter, ranges, run_starts, slices, split_words
-from sondeline.llm.frames import broadcast_if_few, per_text, spread, text_of, with_fields
+from sondeline.llm.frames import broadcast_if_few, for_tasks, per_text, text_of, with_fields
 from sondeline.workspace import save_pass
 
 UNDETERMINED = "und"
@@ -170,7 +170,7 @@ def train_language_models(
     shares = np.full((trie.size, len(languages)), 1 / trie.size)
     models = LanguageModels(languages, trie, np.log(shares, dtype=np.float32))
     for _ in range(iterations if languages else 0):
-        models = _improved(models, spread(counts))
+        models = _improved(models, for_tasks(counts))
     return models
 
 
@@ -183,7 +183,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, *, text: str = "t
     have the name of an added one, and an empty table gives no rows.
     """
     fields = "lang_pred string, score double"
-    return with_fields(spread(docs), per_text(models.predict, fields, text, _BYTES_AT_ONCE))
+    return with_fields(for_tasks(docs), per_text(models.predict, fields, text, _BYTES_AT_ONCE))
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, list[str], np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.llm.arrays import ROW_BYTES, run_starts, slices
-from sondeline.llm.frames import spread, text_of
+from sondeline.llm.frames import for_tasks, text_of
 from sondeline.llm.vocabulary import Tokenizer
 from sondeline.operators.groups import attach
 from sondeline.workspace import save_pass
@@ -54,7 +54,7 @@ def cross_entropy_difference(
     """
     if not (1 <= order <= 3 and prior > 0 and tokenizer.end_of_text < 1 << _BITS):
         raise ValueError("Use an order from 1 to 3, a positive prior and under 65,536 tokens.")
-    texts = spread(
+    texts = for_tasks(
         docs.select(
             F.col(key).cast("long").alias("id"),
             text_of(text).alias("text"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.llm.arrays import bounds_of
-from sondeline.llm.frames import per_text, spread, with_fields
+from sondeline.llm.frames import for_tasks, per_text, with_fields
 from sondeline.llm.vocabulary import Tokenizer
 from sondeline.workspace import save_pass
 
@@ -73,7 +73,7 @@ def pack(
     """
     if not (1 <= max_length <= token_budget and 1 <= buckets <= MAX_BUCKETS):
         raise ValueError(f"A sequence must fit the budget, in 1 to {MAX_BUCKETS} buckets.")
-    texts = spread(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
+    texts = for_tasks(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
     sequences = save_pass(_sequences(texts, tokenizer, max_length, with_tokens))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, buckets) or [max_length]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from sondeline.llm import lstm_crf
 from sondeline.llm.arrays import bounds_of, ranges, run_starts, translate
-from sondeline.llm.frames import hash_sample, per_text, spread, text_of, with_fields
+from sondeline.llm.frames import for_tasks, hash_sample, per_text, text_of, with_fields
 from sondeline.llm.optimizer import Weights
 from sondeline.llm.pii_rules import Span, rule_spans
 
@@ -126,7 +126,7 @@ def find_personal_data(
         return [spans, list(map(_redacted, texts, spans))] if redact else [spans]
 
     fields = _SPANS + ", redacted string" * redact
-    return with_fields(spread(docs), per_text(find, fields, text, _BYTES_AT_ONCE))
+    return with_fields(for_tasks(docs), per_text(find, fields, text, _BYTES_AT_ONCE))
 
 
 def _symbol(character: str) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.functions.barrier import let
-from sondeline.llm.frames import hash_sample, spread, text_of, with_fields
+from sondeline.llm.frames import for_tasks, hash_sample, text_of, with_fields
 from sondeline.llm.secret_features import CANDIDATE, CONTEXT_CHARACTERS, features
 from sondeline.workspace import staging_folder
 
@@ -132,7 +132,7 @@ def scan_secrets(
     def scanned(cut: Column) -> Column:
         return let(F.transform(_candidates(cut), judged), lambda verdicts: report(cut, verdicts))
 
-    return with_fields(spread(docs), let(_cut(text_of(text)), scanned))
+    return with_fields(for_tasks(docs), let(_cut(text_of(text)), scanned))
 
 
 def _cut(text: Column) -> Column:

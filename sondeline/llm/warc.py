@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sondeline.llm import warc_format
-from sondeline.llm.frames import broadcast_if_few, spread
+from sondeline.llm.frames import broadcast_if_few, for_tasks
 from sondeline.operators.groups import attach
 from sondeline.sources.files import Folder
 from sondeline.workspace import save_pass
@@ -99,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     other columns are ignored, and an empty table gives no records.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
-    rows = spread(pages.select(F.col("page_id").cast("long"), "url", payload))
+    rows = for_tasks(pages.select(F.col("page_id").cast("long"), "url", payload))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = save_pass(
         rows.where(F.length("payload") >= layout.min_revisit_bytes)
