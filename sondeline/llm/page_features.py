@@ -26,25 +26,30 @@ NAME_WORDS = {
     "content": "article blog body content entry main post prose story text",
 }
 _MEANINGS = {word: meaning for meaning, words in NAME_WORDS.items() for word in words.split()}
+
+# A name such as "has-sidebar" describes an element's surroundings, and not the element.
+_QUALIFIERS = {"has", "no", "with", "without"}
 _CLUTTER_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _PARAGRAPH_TAGS = {*HEADINGS, "blockquote", "caption", "dd", "dt", "figcaption", "p", "pre"}
 
 # Phrases that are typical of short texts around an article.
 _STOCK_PHRASE = re.compile(
-    r"©|\b(?:advertis|comment|cookie|copyright|log in|newsletter|privacy|read more|related|repl[yi]"
-    r"|rights reserved|share|sign (?:in|up)|sponsor|subscri)"
+    r"©|\b(?:advertis|comment|cookie|copyright|log in|newsletter|privacy|read more|related"
+    r"|repl[yi]|rights reserved|share|sign (?:in|up)|sponsor|subscri)"
 )
 _SHORT_TEXT = 300
 
 _BINS = 16
 _SHAPES = 4
-_MEASURES = 14
+_MEASURES = 15
 MEASURE_ROWS = _MEASURES * _SHAPES * _BINS
 
 
 def element_features(element: Element) -> list[str]:
     """The tag, the words in its names, and what those words usually mean."""
     meanings = {_MEANINGS[word] for word in element.words if word in _MEANINGS}
+    if _QUALIFIERS.intersection(element.words):
+        meanings = set()
     if meanings - {"content", "header"} or element.tag in _CLUTTER_TAGS:
         meanings = {"clutter", *meanings} - {"content"}
     words = [f"word {word}" for word in element.words]
@@ -89,7 +94,9 @@ def measure_features(nodes: Nodes) -> np.ndarray:
     shape = tagged(TEXT.tag) + 2 * tagged(*INLINE) + 3 * tagged(*_PARAGRAPH_TAGS)
     size, leaves = below([len(text) for text in texts]), below(shape == 1)
     plain = size - below(nodes.linked)
-    prose = of_children(plain * (shape > 0)) * (shape == 0)
+    suspect = np.array(["means clutter" in element_features(element) for element in numbers])
+    unsuspected = below(plain * (shape == 1) * (placement(suspect[elements]) % 2 == 0))
+    prose = of_children(unsuspected * (shape > 0)) * (shape == 0)
     most_prose = np.maximum.reduceat(prose, nodes.roots)[np.searchsorted(nodes.roots, roots)]
     is_last = ends == ends[parents]
     repeated = ~is_last & (elements == elements[ends % len(own)])
@@ -102,6 +109,7 @@ def measure_features(nodes: Nodes) -> np.ndarray:
         scale(of_children(size > 0), 4),
         share(size - plain, size),
         share(plain, plain[roots]),
+        share(unsuspected, unsuspected[roots]),
         share(size, size[parents]),
         share(prose, most_prose),
         share(below(stock), leaves),
