@@ -47,8 +47,8 @@ class PollingViewer:
     It needs no stream, only a table that can be polled, such as a day of the database. But it never
     sees a row that arrives at or above its cursor; ``streaming.live_view.LiveView`` does.
 
-    All tables under ``folder`` take a page twice without harm, and the cursors are stored last. So a
-    stop at any point only fetches the same page again.
+    All tables under ``folder`` take a page twice without harm, and the cursors are stored last. So
+    a stop at any point only fetches the same page again.
     """
 
     def __init__(

@@ -66,9 +66,9 @@ def formation_summary(log: DataFrame, picks: DataFrame) -> DataFrame:
 def prognose_tops(wells: DataFrame, picks: DataFrame, offsets: int = 3) -> DataFrame:
     """The depth at which each well without picks should meet every formation picked in its field.
 
-    The tops of the ``offsets`` nearest wells that have the formation, however far away, are weighted
-    by inverse squared distance. Wells less than a metre apart count as a metre apart. A well
-    without a position counts as lying in the middle of its field, and has no ``nearest_m``.
+    The tops of the ``offsets`` nearest wells that have the formation, however far away, are
+    weighted by inverse squared distance. Wells less than a metre apart count as a metre apart. A
+    well without a position counts as lying in the middle of its field, and has no ``nearest_m``.
     """
     placed, radius = placed_in_fields(wells)
     own = ["field_name", "formation"]

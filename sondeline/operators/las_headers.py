@@ -124,8 +124,8 @@ def load_by_header(files: DataFrame) -> DataFrame:
 def declared_depths(files: DataFrame) -> DataFrame:
     """The real ``depth`` of each record, by ``file_id`` and ``line_no``, read by its file's layout.
 
-    A record is a line, or in a wrapped file as many tokens as there are curves. If it has one number
-    per declared curve, the depth is found by name. Otherwise it must load by position.
+    A record is a line, or in a wrapped file as many tokens as there are curves. If it has one
+    number per declared curve, the depth is found by name. Otherwise it must load by position.
     """
     layouts = files.withColumn("names", declared_curves()).withColumns(
         {

@@ -87,8 +87,8 @@ def walk_days(
 ) -> tuple[DataFrame, DataFrame]:
     """The pages that each well's ``cursor_depth`` passes through, day by day, and the rows on them.
 
-    A day is read until nothing comes, which leaves the cursor at the greatest depth so far. So where
-    each ``ingest_date`` starts is known beforehand, and all days are walked at once.
+    A day is read until nothing comes, which leaves the cursor at the greatest depth so far. So
+    where each ``ingest_date`` starts is known beforehand, and all days are walked at once.
     """
     keys = ["well_id", "ingest_date"]
     rows = daily.where(is_comparable("depth"))

@@ -40,9 +40,9 @@ def vertical_depths(samples: DataFrame, paths: DataFrame) -> DataFrame:
     """The ``vertical_depth`` of each well's distinct logged depths from 0 on, and its ``basis``.
 
     Between two stations the hole follows the circular arc that is tangent to both, or runs straight
-    on if they are parallel. That is ``surveyed``. Past the last station it is ``projected`` straight
-    on, and a well without stations is ``unsurveyed``. The arcs are sorted in among the depths, never
-    paired with them.
+    on if they are parallel. That is ``surveyed``. Past the last station it is ``projected``
+    straight on, and a well without stations is ``unsurveyed``. The arcs are sorted in among the
+    depths, never paired with them.
     """
     depths = located(samples).where("depth >= 0").select("well_id", "depth").distinct()
     arcs = save_pass(_arcs(survey_stations(paths))).withColumn("turn", F.lit(0))

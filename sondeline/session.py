@@ -5,9 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_AT_START = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression takes longer than building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # What suits these jobs, for ``tuned`` to apply. Results depend on none of it, nor on ANSI mode.
@@ -21,7 +23,7 @@ JOB_SETTINGS = {
 
 def build_session(app_name: str = "sondeline") -> SparkSession:
     """The active session, or a new one. Master and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=_AT_START)
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

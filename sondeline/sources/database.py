@@ -23,6 +23,7 @@ CONNECT_PAUSE_SECONDS = 5.0
 
 _INSERT_BATCH = 10_000
 _ROWS_PER_CONNECTION = 25_000
+_DERBY_SETTINGS = {"storage.pageSize": "32768", "storage.logBufferSize": "1048576"}
 _COLUMN_TYPES = {
     "string": "VARCHAR(1024)",
     "int": "INTEGER",
@@ -202,5 +203,6 @@ def configured_database(spark: SparkSession, url: str | None = None) -> Database
     scheme, _, folder = Folder(spark, scratch_folder(spark, "database")).uri.partition(":")
     if scheme != "file":
         return Database(spark, f"jdbc:derby:memory:{unique_name('wells')};create=true")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    for name, value in {"stream.error.file": f"{folder}/derby.log", **_DERBY_SETTINGS}.items():
+        spark._jvm.java.lang.System.setProperty(f"derby.{name}", value)
     return Database(spark, f"jdbc:derby:{folder}/wells;create=true")

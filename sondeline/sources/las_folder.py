@@ -3,7 +3,8 @@
 A file dropped into a folder belongs to the well that its name gives without the extension, and was
 delivered when it was last modified. Spark names the files that it writes itself, so those are put
 in a folder that says what they are: ``well=<id>`` or ``well=<id>@<delivery time>@<file id>``. An id
-too long for a folder name is replaced there by its digest, and stands in a comment line in the file.
+too long for a folder name is replaced there by its digest, and stands in a comment line in the
+file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

@@ -8,7 +8,7 @@ from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
 from sondeline.operators.view import blank_markers, enrich, located
 from sondeline.schema import DEPTH_KEY, ENRICHED, VIEW_WINDOW, DepthWindow, doubles
 from sondeline.sources.snapshots import BAND_METRES, KeyedTable, depth_buckets, well_buckets
-from sondeline.streaming.job import StreamJob
+from sondeline.streaming.job import StreamJob, cached
 from sondeline.workspace import materialize
 
 
@@ -62,7 +62,8 @@ class LiveStatistics(LiveView):
         band_tops = F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))")
         buckets = self.view.partitions_of(wells.withColumn("depth", band_tops))
         logs = look_up(self.view.read(buckets), wells, ["well_id"], "left_semi")
-        self.statistics.upsert(curve_statistics(materialize(logs), self.window))
+        with cached(logs):
+            self.statistics.upsert(curve_statistics(logs, self.window))
 
     def result(self) -> DataFrame:
         return self.statistics.read()

@@ -44,14 +44,13 @@ class _PerWellJob(StreamJob):
         self.state = KeyedTable(spark, f"{folder}/state", *layout)
 
     @abstractmethod
-    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's output. Given the state of its wells, return their new state."""
+    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Given the state of the batch's wells, write its output and then their new state."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.current.label == batch_id:
-            return
-        with cached(batch), cached(self.state.matching(batch, ["well_id"])) as state:
-            self.state.exchange(state, self.advance(state, batch, batch_id), batch_id)
+        if self.state.current.label != batch_id:
+            with cached(batch):
+                self.advance(self.state.matching(batch, ["well_id"]), batch, batch_id)
 
 
 class DepthTail(_PerWellJob, LoggingJob):
@@ -64,15 +63,14 @@ class DepthTail(_PerWellJob, LoggingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return located(stream).select("well_id", "seq", "ingested_at", "depth")
 
-    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        deeper = (
-            attach(with_depth_marks(batch), state, ["well_id"])
-            .selectExpr(*batch.columns, "greatest(mark_depth, deepest) AS mark_depth")
-            .where("mark_depth IS NULL OR depth > mark_depth")
-        )
-        self.output.put(deeper, batch_id)
-        depths = state.unionByName(batch.selectExpr("well_id", "depth AS deepest"))
-        return depths.groupBy("well_id").agg(F.max("deepest").alias("deepest"))
+    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        # A well's mark enters as a row without a ``seq`` that was stored before all others.
+        past = state.selectExpr("well_id", "timestamp'1900' AS ingested_at", "deepest AS depth")
+        rows = batch.unionByName(past, allowMissingColumns=True)
+        is_deeper = "seq IS NOT NULL AND (mark_depth IS NULL OR depth > mark_depth)"
+        self.output.put(with_depth_marks(rows).where(is_deeper), batch_id)
+        marks = rows.groupBy("well_id").agg(F.max("depth").alias("deepest"))
+        self.state.upsert(marks, batch_id)
 
 
 class LoggingSessions(_PerWellJob):
@@ -93,7 +91,7 @@ class LoggingSessions(_PerWellJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_well_id(stream).select("well_id", "msg_time")
 
-    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> None:
         # No pause fits inside a slot, so each is part of one session. That leaves a well with a
         # number of pieces that the calendar limits, however many messages it sent.
         slots = batch.groupBy("well_id", time_slot("msg_time", self.max_pause)).agg(
@@ -104,7 +102,7 @@ class LoggingSessions(_PerWellJob):
         pieces = state.unionByName(slots.select(state.columns))
         open_until = f"unix_micros(ended_at) + {micros(self.max_pause)}L"
         in_order = Series.uncut(pieces, ["well_id"], ["started_at", "ended_at", "messages"])
-        return (
+        sessions = (
             number_overlaps(in_order, "unix_micros(started_at)", open_until)
             .groupBy("well_id", "interval_no")
             .agg(
@@ -112,8 +110,8 @@ class LoggingSessions(_PerWellJob):
                 F.max("ended_at").alias("ended_at"),
                 F.sum("messages").alias("messages"),
             )
-            .drop("interval_no")
         )
+        self.state.exchange(state, sessions, batch_id)
 
     def result(self) -> DataFrame:
         return self.state.read()
@@ -152,7 +150,7 @@ class SensorOutages(_PerWellJob, LoggingJob):
         missed = (reading(curve).isNull().cast("bigint").alias(curve) for curve in self.curves)
         return stream.select("well_id", "ingested_at", "seq", *missed)
 
-    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, state: DataFrame, batch: DataFrame, batch_id: int) -> None:
         marks = state.where(F.col("curve") == _WHOLE_WELL).select("well_id", "counted")
         rows = attach(batch.distinct(), marks, ["well_id"])
         self.out_of_order.put(rows.where(f"{_ARRIVAL} < counted"), batch_id)
@@ -166,7 +164,8 @@ class SensorOutages(_PerWellJob, LoggingJob):
             .groupBy("well_id", F.lit(_WHOLE_WELL).alias("curve"))
             .agg(F.max("counted").alias("counted"))
         )
-        return runs.where("recovered_at IS NULL").unionByName(new_marks, allowMissingColumns=True)
+        kept = runs.where("recovered_at IS NULL").unionByName(new_marks, allowMissingColumns=True)
+        self.state.exchange(state, kept, batch_id)
 
     def _runs(self, state: DataFrame, batch: DataFrame) -> DataFrame:
         """Group the silent rows of each curve by the next row on which it reports again."""

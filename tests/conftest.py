@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from sondeline.session import START_SETTINGS
 from tests.awkward_data import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -15,8 +16,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.ui.enabled": "false",
+        **START_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",

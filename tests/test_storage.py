@@ -99,11 +99,13 @@ def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark
     assert len(superseded_folders(spark, str(tmp_path))) == 4
 
 
-def test_updates_survive_the_folding_of_small_folders(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("listed_keys", [2, 1000])
+def test_updates_survive_the_folding_of_small_folders(spark, tmp_path, monkeypatch, listed_keys):
     def rows(*ids: int, note: str = "first"):
         return spark.range(2000).where(F.col("id").isin(*ids)).withColumn("note", F.lit(note))
 
     monkeypatch.setattr("sondeline.sources.snapshots.MAX_FOLDERS", 4)
+    monkeypatch.setattr("sondeline.sources.snapshots._LISTED_KEYS", listed_keys)
     table = KeyedTable(spark, str(tmp_path), "id bigint, note string", "id div 10000", ["id"])
     table.replace(rows(*range(1000)))
     [large] = table.current.folders_of()
