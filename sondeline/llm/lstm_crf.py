@@ -71,10 +71,15 @@ def emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Viterbi decoding: the sequences that may hold a span, and their tags ``[time, sequence]``.
 
-    Where tag 0 scores highest at every place, the best path provably never leaves it.
+    A path starts and ends outside. If no stretch of a sequence can gain more than the least that
+    entering and leaving a span costs, its best path provably stays there and need not be sought.
     """
-    chosen = np.flatnonzero((scores.max(1) > scores[:, 0]).any(0))
-    best = scores[:, :, chosen]
+    gains = np.cumulative_sum(scores[:, 1:].max(1) - scores[:, 0], axis=0, include_initial=True)
+    greatest = (gains - np.minimum.accumulate(gains)).max(0)
+    chosen = np.flatnonzero(greatest + transitions[0, 1:].max() + transitions[1:, 0].max() > 0)
+    best = scores.take(chosen, 2)
+    best[0] += transitions[0, :, None]
+    best[-1] += transitions[:, 0, None]
     for time in range(1, len(best)):
         best[time] += (best[time - 1][:, None] + transitions[:, :, None]).max(0)
     tags = [best[-1].argmax(0)]
@@ -125,9 +130,9 @@ def loss_gradient(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tu
 
 
 def _constrain(weights: Weights) -> None:
-    """Make staying outside free and no transition a gain, which ``best_tags`` relies on."""
+    """Make keeping a tag free and changing it no gain, which ``best_tags`` relies on."""
     np.minimum(weights["transitions"], 0, out=weights["transitions"])
-    weights["transitions"][0, 0] = 0
+    np.fill_diagonal(weights["transitions"], 0)
 
 
 def _quarters(gates: np.ndarray) -> list[np.ndarray]:

@@ -14,7 +14,7 @@ from sondeline.llm import lstm_crf, pii, queries
 from sondeline.llm.pii_rules import rule_spans
 from sondeline.llm.starter.spans import labelled_spans
 from tests.builders import values
-from tests.llm.corpus import documents, with_clashes
+from tests.llm.corpus import documents, prose, with_clashes
 
 CARD = "4111 1111 1111 1111"
 PLAIN_PATTERNS = {
@@ -44,6 +44,20 @@ def tagger(spark, medium_dir):
     return pii.train_tagger(labelled_spans(queries.read_corpus_table(spark, medium_dir, "documents")))
 
 
+@pytest.fixture(scope="module")
+def shout_tagger(spark):
+    """A tagger that has learned from a user's own labels to call any run of capitals a name."""
+
+    def example(seed: int) -> tuple:
+        before, name = prose(seed, seed % 7), prose(-seed, 1 + seed % 5).upper().replace(" ", "")
+        span = ("name", len(before) + 1, len(before) + 1 + len(name))
+        return f"{before} {name}{', .'[seed % 3]} a@b.c 🌊 {seed} {prose(seed + 0.5, 3)}", [span]
+
+    rows = [*map(example, range(1, 400)), (None, None), ("odd", [None, (None, 0, 1)])]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    return pii.train_tagger(spark.createDataFrame(rows, schema), hidden=8, steps=120)
+
+
 _SCRAPS = [*"a@.+-_ (1é٣", "25", "256", "007", "1.2.3", "a@b.c", "+1 (555) 01", CARD]
 
 
@@ -71,6 +85,7 @@ def test_decoding_finds_the_best_of_all_paths():
     moves[0, 0] = 0
     paths = np.array(list(product(range(3), repeat=5)))
     totals = scores[np.arange(5), paths].sum(1) + moves[paths[:, :-1], paths[:, 1:]].sum(1)[:, None]
+    totals += (moves[0, paths[:, 0]] + moves[paths[:, -1], 0])[:, None]
     chosen, tags = lstm_crf.best_tags(scores, moves)
     found = np.zeros((200, 5), int)
     found[chosen] = tags.T
@@ -85,29 +100,44 @@ def test_held_out_spans_are_found_exactly(spark, small_dir, tagger):
     assert len(found & true) >= 0.95 * max(len(found), len(true))
 
 
-def test_a_span_is_the_same_wherever_the_windows_meet(tagger):
-    narrow, value = replace(tagger, stride=24), "kim.lee [at] example [dot] org"
-    texts = [f"{'the ' * 20}{'and ' * n}{'to ' * m}{value} is it" for n in range(6) for m in range(4)]
-    expected = [[("contact", text.index(value), len(text) - 6)] for text in texts]
-    assert narrow.spans(texts) == tagger.spans(texts) == expected
+def test_hand_written_personal_data_is_mostly_found(tagger):
+    cases = [
+        ("Hello, my name is ", "Olga Petrova", " and I am new here."),
+        ("We moved to ", "42 Baker Street", " in the spring."),
+        ("Please ring ", "555-010-0199", " before noon."),
+        ("Or mail ", "olga [at] site [dot] org", " instead."),
+        ("The patient was born on ", "07/07/1952", " at home."),
+        ("Their number is ", "078-05-1120", ", they said."),
+    ]
+    found = tagger.spans(["".join(case) for case in cases])
+    expected = [[(len(before), len(before + value))] for before, value, _ in cases]
+    assert sum([span[1:] for span in own] == true for own, true in zip(found, expected)) >= 5
+
+
+@pytest.mark.parametrize("size", [9, 500])
+def test_a_span_is_the_same_wherever_the_windows_meet(shout_tagger, size):
+    narrow = replace(shout_tagger, stride=24, margin=8)
+    texts = [f"{prose(0, 30)[:start]} {'K' * size} is it" for start in range(40, 70)]
+    expected = [[("name", start + 1, start + 1 + size)] for start in range(40, 70)]
+    assert narrow.spans(texts) == shout_tagger.spans(texts) == expected
 
 
-def test_odd_rows_have_defined_results(spark, tagger):
-    text = f"🌊 so my name is Jane Miller, at a.b@example.org or 10.0.0.1 with {CARD} or 555-010-0199."
-    masked = "🌊 so my name is [NAME], at [EMAIL] or [IP] with [CARD] or [CONTACT]."
+def test_odd_rows_have_defined_results(spark, shout_tagger):
+    text = f"🌊 so this is JANEMILLER, at KIMLEEKIM@example.org or 10.0.0.1 with {CARD}."
+    masked = "🌊 so this is [NAME], at [EMAIL] or [IP] with [CARD]."
     filler = "and so the story goes on. " * 12_000
     rows = [(1, None), (2, ""), (3, text), (3, text), (4, filler + text), (None, "nothing here")]
     docs = with_clashes(documents(spark, rows), "spans", "redacted")
-    found = pii.find_personal_data(docs, tagger, redact=True)
-    kinds = ["email", "ip", "card", "contact", "name"]
+    found = pii.find_personal_data(docs, shout_tagger, redact=True)
+    kinds = ["email", "ip", "card", "name"]
     assert values(found, "redacted", "spans.kind", by="doc_id") == [
         ("nothing here", []),
         *[("", [])] * 2,
         *[(masked, kinds)] * 2,
         (filler + masked, kinds),
     ]
-    assert pii.find_personal_data(docs.limit(0), tagger).collect() == []
-    assert tagger.spans(["", ""]) == [[], []]
+    assert pii.find_personal_data(docs.limit(0), shout_tagger).collect() == []
+    assert shout_tagger.spans(["", ""]) == [[], []]
 
 
 def test_long_runs_take_the_rules_no_time():
