@@ -1,5 +1,7 @@
 """What may be a credential, and the column expressions that describe such a candidate."""
 
+import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,8 +11,8 @@ CONTEXT_CHARACTERS = 48
 
 # How the keys of well-known issuers begin, as their public documentation gives it.
 _ISSUER = (
-    r"A[KS]IA[A-Z0-9]{16}|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_(?:live|test)_"
-    r"|SG\.|sk-|xox[abprs]-|-----BEGIN"
+    r"A[KS]IA[A-Z0-9]{16}|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|hf_|npm_|pypi-"
+    r"|[rs]k_(?:live|test)_|SG\.|sk-|xox[abprs]-|-----BEGIN"
 )
 _KEY_LINE = r"[A-Z ]{1,20}PRIVATE KEY[A-Z ]{0,6}-----"
 _FORMS = (
@@ -67,7 +69,7 @@ def features(
     length = F.greatest(F.length(candidate), F.lit(1))
 
     def known_letters(total: Column, word: Column) -> Column:
-        return total + F.when(F.lower(word).isin(*dictionary), F.length(word)).otherwise(0)
+        return total + F.when(_is_listed(F.lower(word), dictionary), F.length(word)).otherwise(0)
 
     words = F.regexp_extract_all(candidate, F.lit("[A-Z]?[a-z]{2,}|[A-Z]{3,}"), 0)
     signs = [
@@ -84,3 +86,12 @@ def features(
         *(text.rlike(pattern) for text, patterns in signs for pattern in patterns),
     ]
     return F.array(*(value.cast("double") for value in values))
+
+
+def _is_listed(word: Column, dictionary: Sequence[str]) -> Column:
+    """A look-up in a hash table that is one constant of the plan, instead of one per word."""
+    buckets = [[] for _ in range(len(dictionary) // 4 + 1)]
+    for entry in dictionary:
+        buckets[zlib.crc32(entry.encode()) % len(buckets)].append(entry)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<array<string>>")
+    return F.array_contains(table[(F.crc32(word.cast("binary")) % len(buckets)).cast("int")], word)
