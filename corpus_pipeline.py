@@ -1,10 +1,12 @@
 """From raw documents to training batches, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, extra ones included. An empty table passes through
-every stage, and texts of any length are read whole.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, extra ones included. An empty table passes
+through every stage, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from sondeline.llm import decontamination, jaccard_join, language_id, packing, s
 from sondeline.llm.queries import read_corpus_table
 from sondeline.llm.starter.findings import labelled_findings
 from sondeline.llm.vocabulary import Tokenizer, common_words
+from sondeline.session import build_session
 from sondeline.workspace import scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -40,17 +43,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop each row that holds an item of the table ``benchmark``. Null and empty texts stay."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     judged = decontamination.find_benchmark_items(_boxed(docs), benchmark)
     return judged.where("NOT contaminated").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct ``n_chars`` where any were found. All other rows are unchanged."""
+    """Mask credentials, and correct ``n_chars`` where any were found. Other rows stay as is."""
     forest = secret_scan.train_secret_forest(labelled_findings(spark), common_words())
     scanned = secret_scan.scan_secrets(_boxed(docs), forest, path="document.source")
-    length = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("document.n_chars"))
+    length = F.expr("IF(size(secrets) > 0, length(redacted), document.n_chars)")
     document = F.col("document").withField("text", F.col("redacted")).withField("n_chars", length)
     return scanned.select(document.alias("document")).select("document.*")
 
@@ -82,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, where no column that an operator adds can replace one."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the batches")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

@@ -137,8 +137,8 @@ def find_benchmark_items(
     Words are runs of letters and digits, compared without case. An item of ``m`` words matches if
     at most ``floor(m * error_rate)`` insertions, deletions and replacements of words turn it into a
     stretch of the document. Items under ``min_words`` words occur by chance and match nothing.
-    ``matches`` has each such item's ``item_id``, least ``distance``, and the ``start`` and ``end`` of
-    the earliest stretch at that distance, in code points.
+    ``matches`` has each such item's ``item_id``, least ``distance``, and the ``start`` and ``end``
+    of the earliest stretch at that distance, in code points.
 
     Tasks get about ``index_characters`` of the benchmark at a time; a larger one takes several
     passes over the documents. Texts of any length are searched whole. Null and empty texts match

@@ -20,8 +20,9 @@ _NOT_PROSE = frozenset("audio button canvas datalist object select svg template
 
 # The open elements that a start tag closes without saying so.
 _ENDS_PARAGRAPH = HEADINGS | frozenset(
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr li main menu nav ol p pre section table td th tr ul".split()
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form header hgroup hr li main menu nav ol p pre section "
+    "table td th tr ul".split()
 )
 _CELLS = {"td", "th"}
 _IMPLIED_ENDS = {

@@ -47,7 +47,7 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
 
 
 def _nearest_d8(points: np.ndarray) -> np.ndarray:
-    """Round to integers with an even sum: if it is odd, round the worst coordinate the other way."""
+    """Round to integers with an even sum, if need be rounding the worst one the other way."""
     rounded = np.rint(points)
     errors = points - rounded
     worst = np.abs(errors).argmax(-1)[..., None] == np.arange(8)
@@ -141,9 +141,9 @@ def embedding_components(
     smallest key that links lead to, and the vector with that key is ``kept``.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing;
-    nor do vectors of different lengths. Rows that repeat a key count once, with one of their vectors
-    chosen by hash. Rows without a key give one kept, unlinked row. Other columns are ignored, and
-    an empty table gives no rows.
+    nor do vectors of different lengths. Rows that repeat a key count once, with one of their
+    vectors chosen by hash. Rows without a key give one kept, unlinked row. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("payload"))
     rows = rows.withColumn("version", F.xxhash64("payload", F.array_size("payload")))

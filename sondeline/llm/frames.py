@@ -30,9 +30,10 @@ def text_of(column: str | Column) -> Column:
 def for_tasks(rows: DataFrame) -> DataFrame:
     """Get a table of long rows ready for costly work on each.
 
-    A small table that lies in too few files to keep all cores busy is dealt out. And unless the user
-    has set it, the session's limit on Arrow batches is lowered: executors and their Python workers
-    each hold several copies of a batch outside the heap. The limit stays, since plans run later.
+    A small table that lies in too few files to keep all cores busy is dealt out. And unless the
+    user has set it, the session's limit on Arrow batches is lowered: executors and their Python
+    workers each hold several copies of a batch outside the heap. The limit stays, since plans run
+    later.
     """
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)

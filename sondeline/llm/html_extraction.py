@@ -51,7 +51,8 @@ class _Graph:
         numbers: dict[Element, int] = {}
         self.elements = np.array([numbers.setdefault(own, len(numbers)) for own in nodes.elements])
         pairs = ((n, name) for element, n in numbers.items() for name in element_features(element))
-        self.named, self.names = np.array([(n, names[name]) for n, name in pairs if name in names]).T
+        known = [(n, names[name]) for n, name in pairs if name in names]
+        self.named, self.names = np.array(known).T
 
     def marginals(self, weights: np.ndarray) -> np.ndarray:
         by_element = np.tile(_ALLOWED, (self.elements.max() + 1, 1, 1))
@@ -99,8 +100,8 @@ def train_content_model(
 ) -> ContentModel:
     """Fit the model to pages whose ``html`` comes with its true main ``text``.
 
-    At most ``max_pages`` distinct pages are used, chosen by their hash. Nulls are read as empty, and
-    a table without rows raises ``ValueError``.
+    At most ``max_pages`` distinct pages are used, chosen by their hash. Nulls are read as empty,
+    and a table without rows raises ``ValueError``.
     """
     pages = labelled.select(text_of("html").alias("html"), text_of("text").alias("text"))
     sample = hash_sample(pages, max_pages).collect()
@@ -131,15 +132,15 @@ def extract_main_text(pages: DataFrame, model: ContentModel, *, html: str = "htm
     Character references are decoded, blocks are joined in page order, and all white space becomes
     single spaces. Pages of any length are read whole, however broken their markup. A page that is
     null, empty or without content gets an empty text and no confidence. Repeated rows each get the
-    same answer, other columns are kept unless they have the name of an added one, and an empty table
-    gives no rows.
+    same answer, other columns are kept unless they have the name of an added one, and an empty
+    table gives no rows.
     """
     fields = "text string, n_chars long, confidence double"
     return with_fields(for_tasks(pages), per_text(model.extract, fields, html))
 
 
 def _true_states(nodes: Nodes, texts: Sequence[str]) -> np.ndarray:
-    """Align each page with its main text. Content starts at the lowest element that holds it all."""
+    """Align each page with its main text. Content starts at the lowest element around it."""
     is_content = []
     for (first, last), text in zip(pairwise([*nodes.roots, len(nodes.texts)]), texts):
         tokens = [_TOKEN.findall(own) for own in nodes.texts[first:last]]

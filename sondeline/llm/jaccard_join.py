@@ -118,11 +118,11 @@ def jaccard_classes(
 
     Two documents are linked if their shingle sets reach the threshold; a tie with it counts.
     ``n_links`` counts the other documents linked directly, ``class_id`` is the smallest key that
-    links lead to, and the document with that key is ``kept``. Words are separated by white space and
-    compared without case. Texts of any length are read whole. One with fewer words than a shingle
-    is a single shingle, and a null or empty one links with nothing. Rows that repeat a key count
-    once, with one of their texts chosen by hash. Rows without a key give one kept, unlinked row.
-    Other columns are ignored, and an empty table gives no rows.
+    links lead to, and the document with that key is ``kept``. Words are separated by white space
+    and compared without case. Texts of any length are read whole. One with fewer words than a
+    shingle is a single shingle, and a null or empty one links with nothing. Rows that repeat a key
+    count once, with one of their texts chosen by hash. Rows without a key give one kept, unlinked
+    row. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_of(text).alias("payload"))
     texts = texts.withColumn("version", F.xxhash64("payload"))
@@ -230,7 +230,7 @@ def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
 
 
 def _postings(sets: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """An inverted index: the distinct shingles, the start and size of their lists, and the lists."""
+    """An inverted index: the distinct shingles, their lists' starts and sizes, and the lists."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     starts = run_starts(shingles[order])

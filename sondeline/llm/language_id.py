@@ -82,7 +82,8 @@ class Lattice:
 
     def forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The log of the summed probability of all paths to each node, per column of the input."""
-        totals = np.full((self.size, *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
+        shape = (self.size, *log_probabilities.shape[1:])
+        totals = np.full(shape, -np.inf, log_probabilities.dtype)
         totals[self.first] = 0
         for start, end, piece in self.steps:
             arriving = totals.take(start, 0) + log_probabilities.take(piece, 0)
@@ -212,7 +213,8 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
         for part in slices(rows["text"], _BYTES_AT_ONCE):
-            numbers, words, parts = _distinct(split_words(rows["text"][part].to_pylist(), is_letter))
+            texts = rows["text"][part].to_pylist()
+            numbers, words, parts = _distinct(split_words(texts, is_letter))
             names, counts = pa.repeat(language, len(words)), np.bincount(numbers)[parts]
             words = pa.array(words, pa.string())
             yield pa.record_batch({"lang": names, "word": words, "count": counts})

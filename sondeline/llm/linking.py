@@ -143,8 +143,8 @@ def _smallest_reached(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that reaches a smaller one over ``edges``, and the smallest as its ``parent``.
 
-    In a pass, every node takes its smallest neighbour as parent and then skips to that one's parent,
-    while its other edges move up to the parents. So paths halve in each pass.
+    In a pass, every node takes its smallest neighbour as parent and then skips to that one's
+    parent, while its other edges move up to the parents. So paths halve in each pass.
     """
 
     def descending(one: str | Column, other: str | Column) -> list[Column]:

@@ -98,7 +98,7 @@ def loss_gradient(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tu
     scores = _scores(weights, states, symbols.shape)
     loss, by_score, by_transition = _chain_gradient(scores, weights["transitions"], tags)
 
-    # Each gate's slope is a local factor times the slope of the cell or, for ``show``, of the state.
+    # A gate's slope is a local factor times that of the cell or, for ``show``, of the state.
     admit, keep, show, new = _quarters(gates)
     squashed, by_gate, by_input = np.tanh(cells), 2 * gates * (1 - gates), np.empty_like(inputs)
     by_admit, by_keep, by_show, by_new = _quarters(by_gate)
@@ -144,7 +144,8 @@ def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray,
 
     They hold the gates, the cells, and the new hidden state above the symbol's vector and a one.
     """
-    hidden, count, table = weights["output"].shape[2], symbols.shape[1], weights["embedding"].T.copy()
+    hidden, count = weights["output"].shape[2], symbols.shape[1]
+    table = weights["embedding"].T.copy()
     gates, cell = (np.zeros((2, rows, count), table.dtype) for rows in (4 * hidden, hidden))
     inputs = np.zeros((2, weights["gates"].shape[2], count), table.dtype)
     state, opened, inputs[:, -1] = inputs[:, :hidden], gates[:, : 3 * hidden], 1
@@ -171,7 +172,7 @@ def _scores(weights: Weights, states, shape: tuple[int, int]) -> np.ndarray:
 
 
 def _chain_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple:
-    """The CRF's loss and its slopes by score and transition, from the forward-backward algorithm."""
+    """The CRF's loss and its slopes by score and transition, by forward-backward."""
     shifted = scores.astype(np.float64) - scores.max(1, keepdims=True)
     local, moves = np.exp(shifted), np.exp(transitions.astype(np.float64))
     forward, backward, totals = local.copy(), np.ones_like(local), np.empty(tags.shape)

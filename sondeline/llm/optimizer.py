@@ -10,7 +10,7 @@ Weights = dict[str, np.ndarray]
 def descend(
     weights: Weights, gradient: Callable[[int], Weights], steps: int, rate: float
 ) -> None:
-    """Update ``weights`` in place by Adam. The rate falls to zero over the last half of the steps."""
+    """Update ``weights`` in place by Adam. The rate falls to zero over the second half."""
     mean = {name: np.zeros_like(value) for name, value in weights.items()}
     square = {name: np.zeros_like(value) for name, value in weights.items()}
     for step in range(steps):

@@ -64,8 +64,8 @@ def pack(
     A document, closed by the end-of-text token, is cut into sequences of at most ``max_length``
     tokens, so nothing is truncated and a null or empty text is one token. A sequence covers
     ``n_tokens`` from ``token_start`` and is padded to the ``padded_length`` of its ``bucket``. It
-    takes one ``slot`` of batch ``batch_id``. No batch exceeds ``token_budget`` with its padding, and
-    all but the last of a bucket are full. ``with_tokens`` adds the ``tokens`` themselves.
+    takes one ``slot`` of batch ``batch_id``. No batch exceeds ``token_budget`` with its padding,
+    and all but the last of a bucket are full. ``with_tokens`` adds the ``tokens`` themselves.
 
     Sequences are shuffled by a hash of their key, so ties in length are no concern. Repeated rows
     and rows without a key each get their own slots. Other columns are ignored, and an empty table
@@ -100,7 +100,7 @@ def pack(
 
 
 def padded_batches(packed: DataFrame, pad_token: int) -> DataFrame:
-    """One row per batch of ``pack(..., with_tokens=True)``: its ``input_ids`` and true ``lengths``."""
+    """One row per batch of ``pack(..., with_tokens=True)``: ``input_ids`` and true ``lengths``."""
     padding = F.array_repeat(F.lit(pad_token), F.col("padded_length") - F.col("n_tokens"))
     row = F.struct("slot", "n_tokens", F.concat("tokens", padding).alias("ids"))
     batches = packed.groupBy("batch_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))

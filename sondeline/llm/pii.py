@@ -51,7 +51,8 @@ class Tagger:
             start, end = max(start, 0), min(end, len(texts[owner]))
             if own and start < own[-1][2]:
                 kind = kind if evidence > strongest else own[-1][0]
-                own[-1], strongest = (kind, own[-1][1], max(end, own[-1][2])), max(evidence, strongest)
+                own[-1] = (kind, own[-1][1], max(end, own[-1][2]))
+                strongest = max(evidence, strongest)
             elif start < end:
                 own.append((kind, start, end))
                 strongest = evidence
@@ -80,8 +81,8 @@ def train_tagger(
 ) -> Tagger:
     """Fit a tagger to rows of ``text`` and ``spans``, each with a ``kind``, ``start`` and ``end``.
 
-    At most ``max_texts`` distinct rows are used, chosen by their hash. Null and incomplete spans are
-    ignored, and a table without any span raises ``ValueError``.
+    At most ``max_texts`` distinct rows are used, chosen by their hash. Null and incomplete spans
+    are ignored, and a table without any span raises ``ValueError``.
     """
     rows = hash_sample(labelled.select(text_of("text").alias("text"), "spans"), max_texts).toArrow()
     texts = rows["text"].to_pylist()

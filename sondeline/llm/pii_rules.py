@@ -7,7 +7,7 @@ Span = tuple[str, int, int]
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 
-# The look-behinds only skip starts that cannot match, which keeps long runs from taking square time.
+# The look-behinds only skip starts that cannot match, so that long runs take linear time.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _NEXT_EMAIL = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")

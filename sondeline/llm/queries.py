@@ -77,7 +77,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the rules'."""
+    """Each document's personal data as ``kind:start:end``, and a summary of the rules' part."""
     docs = read_corpus_table(spark, data_dir, "documents")
     found = pii.find_personal_data(docs, pii.train_tagger(labelled_spans(docs)))
     ruled, parts = F.expr("filter(spans, span -> span.by_rule)"), ("kind", "start", "end")

@@ -1,9 +1,9 @@
 """Finding credentials in text, with a random forest that removes the false alarms.
 
 A broad pattern proposes candidates. Each is described by its length, its transitions between kinds
-of characters, its dictionary coverage, the path of its document and its neighbouring words. Spark ML
-fits the forest, which is then applied as a SQL expression over each row's own candidates. So the scan
-stays in the JVM and shuffles nothing.
+of characters, its dictionary coverage, the path of its document and its neighbouring words. Spark
+ML fits the forest, which is then applied as a SQL expression over each row's own candidates. So the
+scan stays in the JVM and shuffles nothing.
 """
 
 import json
@@ -27,7 +27,7 @@ _NODES = "array<struct<feature: int, cut: double, low: int, high: int, share: do
 
 @dataclass(frozen=True)
 class SecretForest:
-    """The nodes of all trees in one list. A leaf leads to itself, and holds its share of secrets."""
+    """The nodes of all trees in one list. A leaf leads to itself and has its share of secrets."""
 
     nodes: tuple[dict, ...]
     roots: tuple[int, ...]

@@ -1,4 +1,4 @@
-"""Labelled findings of a secret scan. Every value is derived from a row number, and opens nothing."""
+"""Labelled findings of a secret scan. Each value comes from a row number, and opens nothing."""
 
 from collections.abc import Sequence
 
@@ -14,8 +14,8 @@ _WORDS = (
 _NAMES = {
     "secret": "token TOKEN api_key API_KEY apiKey secret client_secret password DB_PASSWORD passwd "
     "pwd auth access_token aws_secret_access_key private_key credentials key Bearer",
-    "harmless": "commit sha256 md5 checksum hash integrity etag id request_id uuid version revision "
-    "digest public_key fingerprint",
+    "harmless": "commit sha256 md5 checksum hash integrity etag id request_id uuid version "
+    "revision digest public_key fingerprint",
     "neutral": "name value the and see title url file class type data author from de und",
 }
 _ASSIGNMENTS = [' = "', '="', "=", ": ", '": "', " = '", " = ", " ", " ", " is "]
@@ -57,20 +57,24 @@ _VALUES = {
         "upper(concat_ws('_', a, b, c))",
         "elt(n % 4 + 1, a, initcap(a), a || b, a || '.')",
         "elt(n % 3 + 1, 'your_' || a || '_here', 'YOUR-' || upper(a) || '-KEY', 'changeme')",
-        "elt(n % 4 + 1, '$' || upper(a), '{{' || a || '}}', '<' || a || '>', '[' || upper(a) || ']')",
+        "elt(n % 4 + 1, '$' || upper(a), '{{' || a || '}}', '<' || a || '>', '[' || a || ']')",
         "elt(n % 3 + 1, '', 'sk-', 'ghp_') || repeat(substr('xX*0', 1 + n % 4, 1), 8 + n % 31)",
         "'AKIA' || upper(left(letters, 9)) || 'EXAMPLE'",
         "concat_ws('.', a || n % 10, b, 'com')",
         "concat_ws('/', a || '.org', b, left(digits, 4), c || '.html')",
         "concat_ws('.', n % 256, n % 251, n % 241, n % 239)",
     ],
-    "number": ["left(digits, 6 + n % 14)", "regexp_replace(left(digits, 16), '(....)(?=.)', '$1-')"],
+    "number": [
+        "left(digits, 6 + n % 14)",
+        "regexp_replace(left(digits, 16), '(....)(?=.)', '$1-')",
+    ],
 }
 
 _IS_SECRET = """CASE sort
     WHEN 'issued' THEN true
     WHEN 'random' THEN setting IN ('secret', 'url') OR setting = 'neutral' AND place = 'private'
-    WHEN 'password' THEN setting IN ('secret', 'url') AND place != 'test' AND after NOT LIKE '%example'
+    WHEN 'password'
+        THEN setting IN ('secret', 'url') AND place != 'test' AND after NOT LIKE '%example'
     ELSE false
 END"""
 

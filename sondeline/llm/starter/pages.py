@@ -47,7 +47,8 @@ class _Page:
         """A little text with nothing around it."""
         tags = [self.pick(["p", "p", "div", "h1", "pre", "font"]) for _ in range(self.count(1, 3))]
         html = " ".join(self.kept(tag, 1, 80) for tag in tags)
-        return self.element(self.pick(["article", "div", "main"]), html) if self.maybe(0.3) else html
+        around = self.pick(["article", "div", "main"])
+        return self.element(around, html) if self.maybe(0.3) else html
 
     def framed(self) -> str:
         before = self.some(0.45, "notice", "header", "menu", "advert")
@@ -113,7 +114,8 @@ class _Page:
         title = self.pick(["{}"] * 7 + ['<a href="/">{}</a>']).format(self.main_text[-1])
         html = self.element(self.pick(["h1"] * 4 + ["h2"]), title)
         if self.marked and self.maybe(0.2):
-            html += self.element(self.pick(["p", "div", "span"]), self.prose(2, 8), self.name("sharing"))
+            tag = self.pick(["p", "div", "span"])
+            html += self.element(tag, self.prose(2, 8), self.name("sharing"))
         if self.marked and self.maybe(0.2):
             tag = "header" if self.semantic else "div"
             return self.element(tag, html, self.name("header") * self.named)
@@ -154,7 +156,8 @@ class _Page:
                 outer, inner = self.pick([("blockquote", "p"), ("figure", "figcaption")])
                 return paragraph + self.element(outer, self.kept(inner, 2, 40))
             case 8:
-                return paragraph + self.element("dl", self.kept("dt", 1, 3) + self.kept("dd", 2, 30))
+                entry = self.kept("dt", 1, 3) + self.kept("dd", 2, 30)
+                return paragraph + self.element("dl", entry)
             case 9:
                 self.main_text.append(self.prose(1, high))
                 return f"{paragraph}{self.main_text[-1]}<br>"
@@ -192,17 +195,20 @@ class _Page:
         if self.maybe(0.2):
             text += self.element(self.pick(["span", "em", "b"]), self.prose(1, 6), "note")
         heading = f"<h{self.count(2, 4)}>{self.prose(1, 3, meaning)}</h3>" * self.maybe(0.6)
-        paragraphs = "".join(f"<p>{self.prose(4, longest, meaning)}" for _ in range(self.count(1, 3)))
+        several = range(self.count(1, 3))
+        paragraphs = "".join(f"<p>{self.prose(4, longest, meaning)}" for _ in several)
         match meaning:
             case "menu" | "sharing":
                 inner = self.links()
             case "header":
                 title = self.element(self.pick(["h1", "div", "p"]), self.prose(1, 4))
-                inner = title + self.pick(["", f"<p>{text}</p>", self.clutter("menu"), self.links()])
+                below = ["", f"<p>{text}</p>", self.clutter("menu"), self.links()]
+                inner = title + self.pick(below)
             case "sidebar":
                 teaser = f"{self.element('h3', self.link(9))}{paragraphs}"
                 teasers = self.element("article" if self.semantic else "div", teaser) * 2
-                inner = heading + self.pick([self.links(9), self.links(), paragraphs, teasers, text])
+                below = [self.links(9), self.links(), paragraphs, teasers, text]
+                inner = heading + self.pick(below)
             case "form":
                 prompt = self.pick([f"<label>{text}</label>", paragraphs])
                 inner = heading + prompt + "<input><button>Go</button>" * self.maybe(0.7)
@@ -222,12 +228,15 @@ class _Page:
 
     def links(self, longest: int = 3) -> str:
         links = [self.link(longest) for _ in range(self.count(2, 9))]
-        return self.pick([f"<ul><li>{'<li>'.join(links)}</ul>", self.pick([" ", " | "]).join(links)])
+        in_a_row = self.pick([" ", " | "]).join(links)
+        return self.pick([f"<ul><li>{'<li>'.join(links)}</ul>", in_a_row])
 
     def comments(self) -> str:
         tag = self.pick(["div", "li", "article" if self.semantic else "div"])
-        name, body = (self.name(m) * (self.named and self.maybe(0.5)) for m in ("comments", "content"))
-        author = self.element(self.pick(["b", "div", "h4", "span"]), "{}", self.pick(["", "author"]))
+        name = self.name("comments") * (self.named and self.maybe(0.5))
+        body = self.name("content") * (self.named and self.maybe(0.5))
+        author_tag = self.pick(["b", "div", "h4", "span"])
+        author = self.element(author_tag, "{}", self.pick(["", "author"]))
         author *= not self.marked or self.maybe(0.75)
         reply = '<a href="/">Reply</a>' * self.maybe(0.4)
         bare, items = self.marked and self.maybe(0.3), []

@@ -16,7 +16,7 @@ _EXAMPLE_CHARACTERS = 96
 
 # In these forms, # is a digit, ^ a capital, {a|b} a choice and <name> one of the parts below.
 _PARTS = {
-    "first": "{Anna|David|Elena|James|Jane|John|Laura|Luis|Maria|Michael|Peter|Sarah|<Word>|<Word>}",
+    "first": "{Anna|David|Elena|James|Jane|John|Laura|Luis|Maria|Mark|Peter|Sarah|<Word>|<Word>}",
     "last": "{Brown|Doe|Dubois|García|Johnson|Miller|Müller|Smith|<Word>|<Word>|<Word>|<Word>}",
     "month": "{January|February|March|April|May|June|July|August|September|October|December}",
     "user": "{<word>|<word>.<word>|<word>_<word>|<word>##|<word>.##}",
@@ -89,7 +89,8 @@ class _Writer:
         characters = list(corpus)
         for _, start, end in rule_spans(corpus):
             characters[start:end] = [""] * (end - start)
-        invented = ["".join(chance.choices(string.ascii_lowercase, k=3 + n % 6)) for n in range(999)]
+        letters = string.ascii_lowercase
+        invented = ["".join(chance.choices(letters, k=3 + n % 6)) for n in range(999)]
         self.corpus = " ".join(["".join(characters), *invented])
         self.words = invented + re.findall(r"\b[^\W\d_]{3,9}\b", self.corpus[:10_000].lower())
 

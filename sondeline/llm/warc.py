@@ -138,8 +138,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing damaged is dropped silently. Its row has no payload and one of these as its ``problem``:
     ``missing_segment``, ``conflicting_segments``, ``wrong_total_length``, ``broken_framing``,
-    ``wrong_digest``, or ``unreadable_file`` for the rest of a file, which ``url`` then names. A task
-    holds one compressed file and one record at a time. An empty folder gives no rows.
+    ``wrong_digest``, or ``unreadable_file`` for the rest of a file, which ``url`` then names. A
+    task holds one compressed file and one record at a time. An empty folder gives no rows.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(folder).select("path", "content")

@@ -18,7 +18,8 @@ def edited(text: str, seed: object, edits: int) -> str:
     """The text after so many replacements, insertions and deletions of words."""
     chance, words = random.Random(str(seed)), text.split()
     for _ in range(edits):
-        place, (removed, added) = chance.randrange(len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        place = chance.randrange(len(words))
+        removed, added = chance.choice([(1, 1), (0, 1), (1, 0)])
         words[place : place + removed] = [prose(chance.random(), 1)] * added
     return " ".join(words)
 

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sondeline.llm import queries
+from sondeline.llm.__main__ import main
 from sondeline.llm.decontamination import best_alignment, find_benchmark_items
 from tests.builders import values
 from tests.llm.corpus import documents, edited, prose, with_clashes
@@ -54,7 +55,8 @@ def test_odd_rows_have_defined_results(spark):
     item = "What is the boiling point of water at sea level?"
     leak, filler = "WHAT is the boiling-point\nof water, at sea level", prose(0, 200_000)
     rows = [(1, None), (2, ""), (3, f"🌊 {leak}!"), (3, f"🌊 {leak}!"), (4, f"{filler} {leak}")]
-    rows += [(5, "too short. What is the boiling point"), (6, "of water at sea level?"), (None, item)]
+    rows += [(5, "too short. What is the boiling point"), (6, "of water at sea level?")]
+    rows.append((None, item))
     docs = with_clashes(documents(spark, rows).coalesce(1), "matches", "contaminated")
     benchmark = _benchmark(spark, [(7, item), (7, item), (8, None), (9, ""), (None, "too short")])
     found = find_benchmark_items(docs, benchmark)
@@ -82,3 +84,9 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
         assert {(key, 0) for key, item in items.items() if item in docs[row.doc_id]} <= set(matches)
         for key, distance in matches:
             assert distance == min(_distances(items[key].split(), docs[row.doc_id].split()))
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["benchmark_leaks", "--data", small_dir, "--save", f"{tmp_path}/leaks"])
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    assert values(spark.read.parquet(f"{tmp_path}/leaks"), "doc_id") == values(docs, "doc_id")

@@ -30,8 +30,8 @@ def _found(classes) -> dict[int, tuple[int, int]]:
 
 
 def test_the_query_finds_every_link(spark, medium_dir):
-    texts = dict(values(queries.read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"))
-    expected = _by_hand(texts)
+    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    expected = _by_hand(dict(values(docs, "doc_id", "text")))
     assert _found(queries.near_duplicate_classes(spark, medium_dir)) == expected
     assert any(links for _, links in expected.values())
 

@@ -3,7 +3,6 @@
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from sondeline.llm import queries
@@ -55,8 +54,8 @@ def test_held_out_documents_are_identified_whatever_their_own_label(spark, mediu
 
 
 def test_a_rare_language_is_learned_beside_a_dominant_one(spark, tokenizer):
-    rows = [("big", prose(n, 30, "abcdef")) for n in range(600)] + [("rare", prose(0, 90, "uvwxyz"))]
-    rows += [("copied", prose(0, 90, "klmnop"))] * 600
+    rows = [("big", prose(n, 30, "abcdef")) for n in range(600)]
+    rows += [("rare", prose(0, 90, "uvwxyz"))] + [("copied", prose(0, 90, "klmnop"))] * 600
     models = train_language_models(_labelled(spark, rows), tokenizer.pieces, texts_per_language=20)
     texts = enumerate(prose("unseen", 9, letters) for letters in ("abcdef", "uvwxyz", "klmnop"))
     found = identify_language(documents(spark, texts), models)

@@ -24,7 +24,8 @@ def _model(corpus: list[tuple], prior: float, vocabulary: int):
 
     def probability(gram: tuple, own: int) -> float:
         lower = probability(gram[1:], own) if len(gram) > 1 else 1 / vocabulary
-        return (max(seen[gram] - own, 0) + prior * lower) / (max(chances[gram[:-1]] - own, 0) + prior)
+        hits, trials = max(seen[gram] - own, 0), max(chances[gram[:-1]] - own, 0)
+        return (hits + prior * lower) / (trials + prior)
 
     return lambda grams, own: np.mean([-log2(probability(gram, own)) for gram in grams])
 
@@ -65,7 +66,8 @@ def test_repeated_keys_no_target_and_an_empty_table(spark, tokenizer):
 
 
 def test_the_query_scores_good_documents_below_poor_ones(spark, medium_dir):
-    docs, labels = (queries.read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    labels = queries.read_corpus_table(spark, medium_dir, "labels")
     scored = queries.target_likeness(spark, medium_dir).join(labels, "doc_id", "left").toPandas()
     assert sorted(scored.doc_id) == values(docs, "doc_id")
     good, poor = (scored.score[scored.quality == quality].to_numpy() for quality in (1, 0))

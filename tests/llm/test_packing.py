@@ -34,7 +34,10 @@ def _assert_well_formed(rows: list, budget: int) -> None:
     assert max(unfilled.values()) <= 1
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10), st.integers(1, 6))
+_HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10)
+
+
+@given(_HISTOGRAMS, st.integers(1, 6))
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     options = combinations(shorter, min(buckets - 1, len(shorter)))

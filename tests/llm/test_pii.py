@@ -41,7 +41,8 @@ def _by_hand(text: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def tagger(spark, medium_dir):
-    return pii.train_tagger(labelled_spans(queries.read_corpus_table(spark, medium_dir, "documents")))
+    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    return pii.train_tagger(labelled_spans(docs))
 
 
 @pytest.fixture(scope="module")
@@ -152,10 +153,11 @@ def test_training_needs_a_span_but_no_corpus(spark):
         pii.train_tagger(labelled.where("size(spans) = 0"))
 
 
-def test_the_query_keeps_the_rules_spans_and_spares_clean_text(spark, medium_dir, tagger, monkeypatch):
+def test_the_query_keeps_rule_spans_and_spares_clean_text(spark, medium_dir, tagger, monkeypatch):
     # The fixture has run the same training on the same table.
     monkeypatch.setattr(pii, "train_tagger", lambda labelled: tagger)
-    texts = dict(values(queries.read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"))
+    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    texts = dict(values(docs, "doc_id", "text"))
     rows, extended = queries.personal_data_spans(spark, medium_dir).collect(), 0
     assert sorted(row.doc_id for row in rows) == list(texts)
     for row in rows:

@@ -28,13 +28,14 @@ TEXTS = CLEAN | {
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    documents(spark, {1: ITEM}).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = documents(spark, {1: ITEM}).toDF("item_id", "text")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, tokens_of):
     languages = {key: "el" if key % 2 else "en" for key in CLEAN}
-    rows = [(key, text, languages.get(key), None, text and len(text) or 0) for key, text in TEXTS.items()]
+    rows = [(key, text, languages.get(key), None, len(text or "")) for key, text in TEXTS.items()]
     rows += [rows[2], (None, prose("no id", 50), None, "web", None)]
     clashes = ("score", "lang_pred", "kept", "matches", "contaminated", "secrets", "document")
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA), *clashes)
@@ -59,7 +60,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, tokens_of
 
 
 def test_without_labels_only_texts_without_letters_go(spark, folder):
-    docs = spark.createDataFrame([(key, TEXTS[key], None, None, None) for key in (1, 30, 32)], SCHEMA)
+    rows = [(key, TEXTS[key], None, None, None) for key in (1, 30, 32)]
+    docs = spark.createDataFrame(rows, SCHEMA)
     assert values(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [1]
 
 

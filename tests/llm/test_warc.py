@@ -89,7 +89,8 @@ def test_segments_are_ordered_and_every_kind_of_damage_is_named(spark, tmp_path)
 
 def test_small_payloads_need_not_be_revisits(spark, tmp_path):
     rows = [(key, "u", "long one" if key > 2 else "short") for key in range(1, 5)]
-    write_archives(spark.createDataFrame(rows, PAGE_SCHEMA), str(tmp_path), Layout(min_revisit_bytes=8))
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    write_archives(pages, str(tmp_path), Layout(min_revisit_bytes=8))
     kinds = values(read_archives(spark, str(tmp_path)), "record_type", by="page_id")
     assert kinds == ["response", "response", "revisit", "response"]
 
