@@ -10,6 +10,10 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression takes longer than building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own, which compiles everything afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # What suits these jobs, for ``tuned`` to apply. Results depend on none of it, nor on ANSI mode.
