@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.learning.moments import moment_aggregates
-from sondeline.operators.groups import look_up, with_register
+from sondeline.operators.groups import BROADCAST_ROWS, attach, with_register
 from sondeline.schema import FEATURES
-from sondeline.workspace import materialize
 
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.
 OUTLIER_SCORE = 18.47
@@ -60,22 +59,22 @@ def multivariate_outliers(
     def whiten(covariances: pd.Series) -> pd.Series:
         return covariances.map(lambda flat: _whitener(flat.reshape(size, size)))
 
-    placed = materialize(
-        with_register(rows.select("well_id", "depth", *FEATURES), wells, "field_name")
-    )
+    placed = with_register(rows.select("well_id", "depth", *FEATURES), wells, "field_name")
     fields = (
         placed.groupBy("field_name")
         .agg(*moment_aggregates(FEATURES))
         .where(F.col("rows") >= min_rows)
         .select("field_name", "mean", whiten("covariance").alias("whitener"))
     )
+    # The register tells how many fields there can be, so one query both fits and scores.
+    are_few = wells.select("field_name").distinct().count() < BROADCAST_ROWS
     whitened = [
         " + ".join(f"whitener[{i * size + j}] * ({FEATURES[j]} - mean[{j}])" for j in range(i + 1))
         for i in range(size)
     ]
     score = " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
     return (
-        look_up(placed, fields, ["field_name"])
+        attach(placed, F.broadcast(fields) if are_few else fields, ["field_name"])
         .selectExpr("well_id", "depth", "field_name", f"{score} AS score")
         .where(F.col("score") > min_score)
     )

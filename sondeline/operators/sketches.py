@@ -1,10 +1,7 @@
 """Estimates over the whole store, from one pass and summaries of a fixed size."""
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +10,6 @@ from sondeline.operators.groups import per_curve
 from sondeline.operators.statistics import QUARTILES
 from sondeline.operators.view import by_day, located
 from sondeline.schema import CURVES, PLOTTED_CURVES
-from sondeline.workspace import materialize
 
 # A KLL sketch of this size misplaces a rank by about 0.14% of the values.
 _QUANTILE_SKETCH_SIZE = 2048
@@ -80,46 +76,19 @@ def _distinct(sketch: Column) -> Column:
 
 
 def frequent_readings(samples: DataFrame, share: float = 0.005) -> DataFrame:
-    """Finite values that make up at least ``share`` of a plotted curve, by lossy counting.
+    """Finite values that make up at least ``share`` of a plotted curve, by a frequent-items sketch.
 
-    Each batch of rows forgets the values that hold less than 0.4 * ``share`` of it, so a count
-    falls short by less than that part of the curve. Every value at ``share`` is therefore found,
-    and none below half of it is reported.
+    With room for 15 / ``share`` values, a count is never too low, and too high by less than a fifth
+    of that part of the curve. Every value at ``share`` is therefore found, and none below four
+    fifths of it is reported.
     """
-    counts = materialize(
-        samples.select(*PLOTTED_CURVES)
-        .mapInArrow(
-            partial(_count_batches, 0.4 * share), "curve string, reading double, occurrences bigint"
-        )
-        .groupBy("curve", "reading")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    # One row per plotted curve.
-    totals = counts.where("reading IS NULL").selectExpr("curve", "occurrences AS n")
+    # Adding zero turns -0.0, which the sketch would count apart, into 0.0.
+    finite = (f"IF(abs({c}) < double('inf'), {c} + 0D, NULL) AS {c}" for c in PLOTTED_CURVES)
+    sketch = f"approx_top_k({{c}}, {math.ceil(2 / share)}, {math.ceil(15 / share)})"
+    parts = {"n": "count({c})", "commonest": f"{sketch} FILTER (WHERE {{c}} IS NOT NULL)"}
     return (
-        counts.where("reading IS NOT NULL")
-        .join(F.broadcast(totals), "curve")
-        .where(F.col("occurrences") >= 0.55 * share * F.col("n"))
+        per_curve(samples.selectExpr(*finite), [], PLOTTED_CURVES, parts)
+        .selectExpr("curve", "n", "inline(commonest) AS (reading, occurrences)")
+        .where(F.col("occurrences") >= share * F.col("n"))
         .select("curve", "reading", "n", "occurrences")
     )
-
-
-def _count_batches(floor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each batch's common values. A null reading carries its number of finite values."""
-    for batch in batches:
-        curves, readings, occurrences = [], [], []
-        for curve, column in zip(batch.schema.names, batch.columns):
-            values = column.to_numpy(zero_copy_only=False)
-            values = values[np.isfinite(values)]
-            distinct, counts = np.unique(values, return_counts=True)
-            common = counts >= floor * len(values)
-            curves += [curve] * (int(common.sum()) + 1)
-            readings += [None, *distinct[common].tolist()]
-            occurrences += [len(values), *counts[common].tolist()]
-        yield pa.record_batch(
-            {
-                "curve": pa.array(curves, pa.string()),
-                "reading": pa.array(readings, pa.float64()),
-                "occurrences": pa.array(occurrences, pa.int64()),
-            }
-        )

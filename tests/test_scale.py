@@ -11,7 +11,16 @@ from sondeline.jobs.publish import publish_las_folder
 from sondeline.operators import groups
 from sondeline.operators.las_data import data_lines
 from sondeline.operators.series import Series, running_sum
-from sondeline.plans import inputs, interpretation, pages, preparation, summaries, topics, viewer
+from sondeline.plans import (
+    inputs,
+    interpretation,
+    models,
+    pages,
+    preparation,
+    summaries,
+    topics,
+    viewer,
+)
 from sondeline.session import tuned
 from tests.builders import TWELVE, las_files
 
@@ -85,12 +94,19 @@ def test_no_window_or_join_takes_a_whole_well(spark, small_dir, final_plan, quer
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
-@pytest.mark.parametrize("query", [viewer.curve_tracks, summaries.curve_histograms])
+@pytest.mark.parametrize(
+    "query", [viewer.curve_tracks, summaries.curve_histograms, models.multivariate_outliers]
+)
 def test_facts_about_wells_need_no_copy_of_the_log(spark, small_dir, final_plan, query):
     plan = final_plan(query(spark, small_dir))
     assert "ExistingRDD" not in plan and "ReusedExchange" in plan
 
 
+def test_frequent_values_take_one_scan_inside_the_jvm(spark, small_dir, final_plan):
+    plan = final_plan(summaries.approx_frequent_readings(spark, small_dir))
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow|ExistingRDD", plan)
+
+
 def test_lines_are_published_without_being_shuffled(spark, tmp_path, final_plan):
     (tmp_path / "w.las").write_text(f"1 {TWELVE} 0")
     plans = []

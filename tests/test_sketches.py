@@ -72,12 +72,21 @@ def test_all_frequent_values_are_found_and_no_rare_one(spark, data_dir):
         frequent = {value for value, count in exact.items() if count >= 0.005 * total}
         assert frequent <= {row.reading for row in reported}
         for row in reported:
-            assert row.n == total and exact[row.reading] >= 0.0025 * total
-            assert 0 <= exact[row.reading] - row.occurrences <= 0.0025 * total
+            assert row.n == total and exact[row.reading] >= 0.004 * total
+            assert 0 <= row.occurrences - exact[row.reading] <= 0.001 * total
 
 
 def test_a_frequent_value_is_found_though_most_tasks_forget_it(spark):
     # Nine tasks hold it 9 times in 5,000 rows, too few to keep. The first brings it to 0.5%.
     value = "IF(id % 5000 < 9 OR id < 169, -1D, id)"
     rows = spark.range(0, 50_000, 1, 10).selectExpr(*(f"{value} AS {c}" for c in PLOTTED_CURVES))
-    assert {tuple(row)[1:] for row in frequent_readings(rows).collect()} == {(-1, 50_000, 169)}
+    found = frequent_readings(rows).collect()
+    assert [(row.reading, row.n) for row in found] == [(-1, 50_000)] * len(PLOTTED_CURVES)
+    assert all(250 <= row.occurrences < 300 for row in found)
+
+
+def test_both_zeros_are_one_frequent_value(spark):
+    value = "CASE id % 300 WHEN 0 THEN 0D WHEN 1 THEN double('-0.0') ELSE id END"
+    rows = spark.range(3000).selectExpr(*(f"{value} AS {c}" for c in PLOTTED_CURVES))
+    assert {tuple(row)[1:] for row in frequent_readings(rows).collect()} == {(0, 3000, 20)}
+    assert frequent_readings(rows.limit(0)).collect() == []
