@@ -122,6 +122,10 @@ class LatticeTables:
         cosines = matrix[left] @ matrix[right].T / np.sqrt(squares[left, None] * squares[right])
         return (cosines >= self.threshold) & (widths[left, None] == widths[right])
 
+    def halved(self) -> LatticeTables:
+        """Settings that link within just under half the angle, which is a metric."""
+        return replace(self, threshold=math.sqrt((1 + self.threshold) / 2) + linking.ROUNDING)
+
 
 def embedding_components(
     embeddings: DataFrame,
@@ -168,7 +172,7 @@ def embedding_components(
         )
     )
     classes = linking.link_classes(
-        folded, cells, rows, tables.compare, _BLOCK_COMPONENTS, block_rows
+        folded, cells, rows, tables.compare, tables.halved().compare, _BLOCK_COMPONENTS, block_rows
     )
     return classes.select(
         F.col("id").alias(key),

@@ -7,7 +7,7 @@ exactly. See Bawa, Condie and Ganesan, "LSH Forest", 2005.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -105,6 +105,10 @@ class Forest:
         common = _intersections([sets[i] for i in left], [sets[i] for i in right])
         return common / (sizes[left, None] + sizes[right] - common) >= self.threshold
 
+    def halved(self) -> "Forest":
+        """Settings that link within just under half the Jaccard distance, which is a metric."""
+        return replace(self, threshold=min((1 + self.threshold) / 2 + linking.ROUNDING, 1))
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -143,7 +147,7 @@ def jaccard_classes(
         lambda leaves: _shared_nodes(leaves, depth), "id long, weight int, bucket long"
     )
     classes = linking.link_classes(
-        folded, nodes, texts, forest.compare, _BLOCK_SHINGLES, block_rows
+        folded, nodes, texts, forest.compare, forest.halved().compare, _BLOCK_SHINGLES, block_rows
     )
     kept = F.expr("id <=> class_id").alias("kept")
     return classes.select(F.col("id").alias(key), "class_id", "n_links", kept)

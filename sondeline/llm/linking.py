@@ -3,11 +3,14 @@
 Both similarity joins end the same way:
 
 1. Exact copies are folded into one representative, so a group of them costs as much as one row.
-2. Each representative that shares a bucket is put in one *block* of bounded size, with the other
-   members of its largest bucket. A crowded bucket becomes several blocks.
-3. Two blocks that meet in some bucket form a *tile*, which one task compares as a matrix. A pair
-   lies in exactly one tile however many buckets it shares, so links can simply be added up.
-4. A tile reports one row per member: its links there, and the smallest id that it reaches.
+2. Each representative that shares a bucket takes the most central row that it meets as its *home*.
+   The members of a home are cut into *blocks* of bounded size.
+3. In a home of several blocks, the members within half the linking distance of the central row are
+   its *core*. By the triangle inequality they are all linked, so their links are counted without
+   comparing them, and a tight group of near copies costs work in proportion to its size.
+4. Any other two blocks that meet in some bucket form a *tile*, which one task compares as a matrix.
+   A pair lies in at most one tile however many buckets it shares, so links can simply be added up.
+5. Cores and tiles report one row per member: its links there, and the smallest id that it reaches.
 """
 
 from collections.abc import Callable
@@ -23,6 +26,9 @@ from sondeline.workspace import save_pass
 
 BLOCK_ROWS = 512
 
+# The similarity to spare where a link is proved, so that rounding cannot undo the proof.
+ROUNDING = 1e-9
+
 # Given the payloads of a tile and the places of its two sides, says which pairs are linked.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
@@ -54,6 +60,7 @@ def link_classes(
     buckets: DataFrame,
     payloads: DataFrame,
     compare: Comparison,
+    within_half: Comparison,
     block_weight: int,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -61,19 +68,21 @@ def link_classes(
 
     ``buckets`` has a ``bucket``, ``id`` and ``weight`` per membership of a representative, and
     ``payloads`` has an ``id``, ``version`` and ``payload`` per row. A block holds about
-    ``block_rows`` rows or ``block_weight`` of weight, whichever is less.
+    ``block_rows`` rows or ``block_weight`` of weight, whichever is less. Any two payloads that are
+    ``within_half`` of a third must be linked by ``compare``.
     """
     share = F.greatest(F.col("weight") / block_weight, F.lit(1 / block_rows))
     copies = folded.where("id = rep").select("id", "version", "copies")
-    routes = save_pass(_routes(save_pass(buckets), share).join(copies, "id"))
-    wanted = payloads.join(broadcast_if_few(routes.select("id")), "id", "left_semi")
+    members = save_pass(_members(save_pass(buckets), share).join(copies, "id"))
+    members = _with_cores(save_pass(_with_homes(members)), payloads, within_half)
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     reports = save_pass(
-        wanted.join(routes, ["id", "version"])
+        _with_payloads(save_pass(_routes(members)), payloads)
         .withColumn("partner", F.explode("partners"))
         .select(*tile, "block", "id", "copies", "payload")
         .groupBy("low", "high")
         .applyInArrow(lambda rows: _report(rows, compare), "id long, links long, reached long")
+        .unionByName(_core_reports(members.where("in_core")))
     )
     links = reports.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links"))
     roots = connected_components(reports.select("id", "reached")).toDF("rep", "root")
@@ -84,33 +93,103 @@ def link_classes(
     )
 
 
-def _routes(buckets: DataFrame, share: Column) -> DataFrame:
-    """Each member's own ``block``, and the ``partners``: the blocks that it meets in a bucket."""
+def _members(buckets: DataFrame, share: Column) -> DataFrame:
+    """The rows that are not alone: their ``buckets``, and those buckets' size as ``company``."""
     shared = (
         buckets.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("id").alias("leader"), F.max("id").alias("last"))
-        .where("leader < last")
+        .agg(F.count("*").alias("size"), F.expr("min(id) < max(id) AS is_shared"))
+        .where("is_shared")
     )
-    homes = (
+    return (
         attach(buckets, shared, ["bucket"], "inner")
         .groupBy("id")
         .agg(
-            F.min(F.struct(-F.col("size"), "leader"))["leader"].alias("home"),
+            F.sum("size").alias("company"),
             F.max(share).alias("share"),
             F.collect_set("bucket").alias("buckets"),
         )
     )
-    homes = save_pass(homes)
+
+
+def _with_homes(members: DataFrame) -> DataFrame:
+    """Add ``home``: of all rows in a member's buckets, the id of the one with the most company."""
+    places = members.select("id", "company", F.explode("buckets").alias("bucket"))
+    centres = places.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("centre"))
+    offers = attach(places.drop("company"), centres, ["bucket"], "inner")
+    return members.join(offers.groupBy("id").agg(F.max("centre")["id"].alias("home")), "id")
+
+
+def _with_parts(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the number of blocks that a member's group needs, as ``parts``, and its own ``part``."""
     load = F.sum(F.col("share").cast("decimal(20, 9)"))
-    parts = homes.groupBy("home").agg(F.ceil(load).cast("long").alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-    members = attach(homes, parts, ["home"], "inner")
-    members = members.select("id", block, F.explode("buckets").alias("bucket"))
-    meetings = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+    parts = members.groupBy(*keys).agg(F.ceil(load).cast("long").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), "parts")
+    return attach(members, parts, keys, "inner").withColumn("part", part)
+
+
+def _with_payloads(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Fetch the ``payload`` of stored rows. If they are few, no other payload is shuffled."""
+    wanted = payloads.join(broadcast_if_few(rows.select("id")), "id", "left_semi")
+    return wanted.join(rows, ["id", "version"])
+
+
+def _with_cores(members: DataFrame, payloads: DataFrame, within_half: Comparison) -> DataFrame:
+    """Add ``in_core``. Each block of a crowded home is measured against a copy of its centre."""
+
+    def near_the_centre(block: pa.Table) -> pa.Table:
+        is_centre = block["is_centre"].to_numpy()
+        centre, others = np.flatnonzero(is_centre)[:1], np.flatnonzero(~is_centre)
+        if len(others):
+            others = others[within_half(block["payload"].combine_chunks(), centre, others)[0]]
+        return pa.table({"id": np.unique(block["id"].to_numpy()[others])})
+
+    crowded = _with_parts(members, ["home"]).where("parts > 1")
+    crowded = save_pass(crowded.selectExpr("id", "version", "home", "part", "false AS is_centre"))
+    if crowded.isEmpty():
+        return members.withColumn("in_core", F.lit(False))
+    centres = crowded.selectExpr("home AS id", "home", "part", "true AS is_centre").distinct()
+    centres = save_pass(centres.join(members.select("id", "version"), "id"))
+    cores = save_pass(
+        _with_payloads(crowded.unionByName(centres), payloads)
+        .groupBy("home", "part")
+        .applyInArrow(near_the_centre, "id long")
+        .withColumn("in_core", F.lit(True))
+    )
+    return members.join(cores, "id", "left").fillna(False, ["in_core"])
+
+
+def _core_reports(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("home").agg(F.sum("copies").alias("total"), F.min("id").alias("reached"))
+    return attach(cores, totals, ["home"]).selectExpr("id", "total - copies AS links", "reached")
+
+
+def _routes(members: DataFrame) -> DataFrame:
+    """The members that need comparing, with their ``block`` and the ``partners`` that it meets.
+
+    A core is one entry in the list of a bucket, and is spelled out as blocks only for outsiders.
+    """
+    places = _with_parts(members, ["home", "in_core"]).selectExpr(
+        "id",
+        "xxhash64(home, in_core, part) AS block",
+        "IF(in_core, struct(home, parts), NULL) AS core",
+        "explode(buckets) AS bucket",
+    )
+    meetings = places.groupBy("bucket").agg(
+        F.expr("collect_set(block) FILTER (WHERE core IS NULL) AS blocks"),
+        F.collect_set("core").alias("cores"),
+    )
+    met = (F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("blocks", "cores"))
+    foreign_blocks = """flatten(transform(
+        filter(cores, other -> NOT other <=> core),
+        other -> transform(sequence(0L, other.parts - 1), part -> xxhash64(other.home, true, part))
+    ))"""
     return (
-        attach(members, meetings, ["bucket"], "inner")
-        .groupBy("id", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
+        attach(places, meetings, ["bucket"], "inner")
+        .groupBy("id", "block", "core")
+        .agg(*met)
+        .selectExpr("id", "block", f"concat(blocks, {foreign_blocks}) AS partners")
+        .where("size(partners) > 0")
+        .join(members.select("id", "version", "copies"), "id")
     )
 
 
@@ -119,7 +198,10 @@ def _report(tile: pa.Table, compare: Comparison) -> pa.Table:
     tile = tile.take(first)
     block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    linked = compare(tile["payload"].combine_chunks(), left, right) & (left[:, None] != right)
+    linked = left[:, None] != right
+    # An outsider visits every block of a core, also those in which it meets nobody.
+    if linked.any():
+        linked &= compare(tile["payload"].combine_chunks(), left, right)
 
     links = np.zeros(len(ids), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
