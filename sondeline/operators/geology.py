@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_present, sql_double
-from sondeline.operators.groups import attach, keep_last
+from sondeline.operators.groups import attach, keep_last, merge_join
 from sondeline.operators.series import (
     BLOCK,
     DOWN_THE_BLOCK,
@@ -72,14 +72,14 @@ def prognose_tops(wells: DataFrame, picks: DataFrame, offsets: int = 3) -> DataF
     """
     placed, radius = placed_in_fields(wells)
     own = ["field_name", "formation"]
-    tops = save_pass(attach(current_tops(picks), placed, ["well_id"], "inner"))
-    unpicked = placed.join(tops, "well_id", "left_anti")
-    wanted = save_pass(attach(unpicked, tops.select(*own).distinct(), ["field_name"], "inner"))
+    tops = save_pass(merge_join(current_tops(picks), placed, ["well_id"], "inner"))
+    unpicked = placed.join(tops.hint("merge"), "well_id", "left_anti")
+    wanted = save_pass(merge_join(unpicked, tops.select(*own).distinct(), ["field_name"], "inner"))
     offered = tops.selectExpr("well_id AS offset_well_id", "formation", "top_depth")
     neighbours = nearest_wells(wanted, tops, offsets, radius, own)
     return (
-        attach(neighbours, offered, ["offset_well_id", "formation"])
-        .join(placed.select("well_id", "is_placed"), "well_id")
+        merge_join(neighbours, offered, ["offset_well_id", "formation"])
+        .join(placed.select("well_id", "is_placed").hint("merge"), "well_id")
         .withColumn("weight", F.expr("pow(greatest(distance_m, 1), -2)"))
         .groupBy("well_id", "formation")
         .agg(

@@ -50,6 +50,17 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, same_keys, how).drop(*(f"_their_{key}" for key in keys))
 
 
+def merge_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like ``attach``, for two tables that both grow with the data. Neither is ever broadcast.
+
+    Spark judges a table by the size of its files. One that repeats its values or is exploded looks
+    small by that measure, yet takes hundreds of times as much memory when gathered for a broadcast.
+    """
+    return attach(rows, others.hint("merge"), keys, how)
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Like ``attach``, for facts that are computed and far fewer than the rows.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_finite, sql_double
-from sondeline.operators.groups import attach, first_rows
+from sondeline.operators.groups import first_rows, merge_join
 from sondeline.operators.view import logged_ranges
 from sondeline.workspace import materialize, save_pass
 
@@ -57,7 +57,7 @@ def nearest_wells(
     pairs = _search(placed.select(*spot).distinct(), targets, radius, within, wanted, cell_capacity)
     by_distance = ["distance_m", "offset_well_id"]
     nearest = first_rows(pairs, spot, by_distance, wanted).select(*spot, *by_distance)
-    others = attach(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
+    others = merge_join(placed, nearest, spot, "inner").where("well_id <> offset_well_id")
     return first_rows(others, ["well_id", *within], by_distance, count).select(
         "well_id", *within, "rank_no", "offset_well_id", "distance_m"
     )
@@ -76,7 +76,7 @@ def placed_in_fields(wells: DataFrame) -> tuple[DataFrame, float]:
         f"IF(is_placed, {at}, nvl((min_{axis} + max_{axis}) / 2, 0)) AS {at}"
         for axis, at in _AXES.items()
     )
-    placed = attach(listed, fields, ["field_name"])
+    placed = merge_join(listed, fields, ["field_name"])
     placed = placed.selectExpr("well_id", "field_name", "is_placed", *positions)
     return save_pass(placed), 1.001 * (widest or 1.0)
 
@@ -87,7 +87,7 @@ def nearest_logged_wells(
     """For every registered well, the nearest wells with logs and the depths those logs cover."""
     logged = materialize(wells.join(logged_ranges(samples), "well_id"))
     ranges = logged.selectExpr("well_id AS offset_well_id", "top_depth", "base_depth")
-    return attach(nearest_wells(wells, logged, count, radius), ranges, ["offset_well_id"])
+    return merge_join(nearest_wells(wells, logged, count, radius), ranges, ["offset_well_id"])
 
 
 def _extents(columns: Mapping[str, str]) -> list[Column]:
@@ -123,11 +123,12 @@ def _search(
         widest = crowded.selectExpr("max(greatest(max_x - min_x, max_y - min_y))").first()[0]
         is_last = widest is None or side <= _SMALLEST_CELL
         if visits is None:
-            searches = searches if is_last else _shortened(searches, targets, side, within, wanted)
+            if not is_last:
+                searches = _shortened(searches, targets, crowded, side, within, wanted)
             visits = _cells_in_reach(searches, side)
-        sparse = targets if is_last else attach(targets, crowded, cell, "left_anti")
+        sparse = targets if is_last else merge_join(targets, crowded, cell, "left_anti")
         found.append(
-            attach(visits, sparse, cell, "inner")
+            merge_join(visits, sparse, cell, "inner")
             .withColumn("distance_m", F.expr(_length("east_m - x", "north_m - y")))
             .where("distance_m <= reach")
         )
@@ -137,27 +138,42 @@ def _search(
         side /= _PARTS
         while side > max(widest, _SMALLEST_CELL):
             side /= _PARTS
-        remaining = _still_in_reach(attach(visits, crowded, cell, "inner"), spots.columns)
+        remaining = _still_in_reach(merge_join(visits, crowded, cell, "inner"), spots.columns)
         visits = save_pass(_cells_in_reach(remaining, side).select(visits.columns))
-        targets = save_pass(attach(targets, crowded, cell, "left_semi"))
+        targets = save_pass(merge_join(targets, crowded, cell, "left_semi"))
 
 
 def _shortened(
-    searches: DataFrame, targets: DataFrame, side: float, within: Sequence[str], wanted: int
+    searches: DataFrame,
+    targets: DataFrame,
+    crowded: DataFrame,
+    side: float,
+    within: Sequence[str],
+    wanted: int,
 ) -> DataFrame:
-    """Limit each reach by the smallest of a spot's ever halved cells that holds enough targets."""
+    """Limit each reach by the smallest of a spot's ever halved cells that holds enough targets.
+
+    A group without a crowded cell is cheaper to search as it is.
+    """
 
     def in_all_grids(points: DataFrame, east: str, north: str) -> DataFrame:
         sides = F.explode(F.lit([side / 2**halvings for halvings in range(_HALVINGS)]))
         cells = [f"floor({east} / side) AS cell_x", f"floor({north} / side) AS cell_y"]
         return points.withColumn("side", sides).selectExpr("*", *cells)
 
+    unchanged = searches.limit(0)
+    if within:
+        busy = crowded.select(*within).distinct()
+        unchanged = merge_join(searches, busy, within, "left_anti")
+        searches = merge_join(searches, busy, within, "left_semi")
+        targets = merge_join(targets, busy, within, "left_semi")
     cell = [*within, "side", "cell_x", "cell_y"]
     counts = in_all_grids(targets.select(*within, *_AXES), *_AXES).groupBy(*cell).count()
-    own = attach(in_all_grids(searches, *_AXES.values()), counts.where(f"count >= {wanted}"), cell)
+    filled = counts.where(f"count >= {wanted}")
+    own = merge_join(in_all_grids(searches, *_AXES.values()), filled, cell)
     # No two points of a cell lie more than 1.415 sides apart.
     reach = F.expr("min(least(reach, IF(count IS NULL, NULL, 1.415D * side))) AS reach")
-    return save_pass(own.groupBy(*within, *_AXES.values()).agg(reach))
+    return save_pass(own.groupBy(*within, *_AXES.values()).agg(reach).unionByName(unchanged))
 
 
 def _cells_in_reach(searches: DataFrame, side: float) -> DataFrame:
@@ -178,4 +194,4 @@ def _still_in_reach(visits: DataFrame, spot: Sequence[str]) -> DataFrame:
     near = _length(*(f"greatest(min_{axis} - {at}, {at} - max_{axis}, 0)" for axis, at in axes))
     far = _length(*(f"greatest({at} - min_{axis}, max_{axis} - {at})" for axis, at in axes))
     reaches = visits.groupBy(*spot).agg(F.expr(f"min(least(reach, {far})) AS reach"))
-    return attach(visits.drop("reach"), reaches, spot).where(f"{near} <= reach")
+    return merge_join(visits.drop("reach"), reaches, spot).where(f"{near} <= reach")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.jobs.publish import publish_las_folder
-from sondeline.operators import groups
+from sondeline.operators import geology, groups, spatial
 from sondeline.operators.las_data import data_lines
 from sondeline.operators.series import Series, running_sum
 from sondeline.plans import (
@@ -22,7 +22,8 @@ from sondeline.plans import (
     viewer,
 )
 from sondeline.session import tuned
-from tests.builders import TWELVE, las_files
+from sondeline.workspace import save_pass
+from tests.builders import NOON, TWELVE, las_files, table, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -152,3 +153,26 @@ def test_facts_are_broadcast_only_if_few_enough(spark, monkeypatch, final_plan,
     facts = spark.range(100).selectExpr("id", "-id AS negated")
     with tuned(spark, NO_AUTOMATIC_BROADCAST):
         assert join in final_plan(groups.look_up(spark.range(1000), facts, ["id"]))
+
+
+def test_a_prognosis_broadcasts_nothing(spark, monkeypatch, final_plan):
+    def saved(rows: DataFrame) -> DataFrame:
+        plans.append(final_plan(rows))
+        return save_pass(rows)
+
+    plans = []
+    for module in (geology, spatial):
+        monkeypatch.setattr(module, "save_pass", saved)
+    sizes = {"crowded": spatial.CELL_CAPACITY + 6, "sparse": 3}
+    places = [(field, number) for field, size in sizes.items() for number in range(size)]
+    wells = (dict(well_id=f"{f}{n}", field_name=f, east_m=10 * n, north_m=0) for f, n in places)
+    picks = (
+        dict(pick_id=i, well_id=f"{f}{n}", formation="chalk", top_depth=n, picked_at=NOON)
+        for i, (f, n) in enumerate(places)
+        if n
+    )
+    register = table(spark, "wells", wells)
+    tops = geology.prognose_tops(register, table(spark, "formation_tops", picks))
+    assert not any("Broadcast" in plan for plan in [*plans, final_plan(tops)])
+    found = values(tops, "well_id", "offset_wells", "nearest_m", "disagreement")
+    assert found == [("crowded0", 3, 10, 2), ("sparse0", 2, 10, 1)]
