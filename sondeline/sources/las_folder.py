@@ -7,7 +7,14 @@ too long for a folder name is replaced there by its digest, and stands in a comm
 file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions import las_text
@@ -17,6 +24,7 @@ from sondeline.operators.series import Series, depth_block, running_sum
 from sondeline.operators.view import logged_ranges
 from sondeline.schema import CURVES, MEASURES, NO_READING
 from sondeline.session import parallelism, quick_listing, tuned
+from sondeline.sources.files import Folder
 from sondeline.workspace import materialize
 
 # The units that an exported header declares. The velocity ratio and the flag have none.
@@ -62,6 +70,9 @@ _LONGEST_LABEL = 160
 _DIGEST = "~~"
 _DIGEST_LABEL = len(_DIGEST) + 64
 
+# What stands for null in the name of a subfolder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _encoded(well_id: Column) -> Column:
     """The id in characters that any file system and URI takes: URL-encoded, ``~`` for ``%``."""
@@ -188,11 +199,23 @@ def number_data_lines(text: DataFrame, in_turn: bool = False) -> DataFrame:
 
 
 def unpack_files(files: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write each row of a table of LAS texts as a file, under the columns in ``subfolders``."""
+    """Write each row of a table of LAS texts as a file, under the columns in ``subfolders``.
+
+    ``folder`` must be new, and shared by all executors. On a mounted file system the tasks write
+    the files themselves. There Spark's writer can start several processes for each file just to set
+    permissions, and it leaves all files to be moved into place one after another.
+    """
     label = F.concat_ws("@", _label(F.col("well_id")), F.unix_micros("delivered_at"), "file_id")
     text = _with_preamble(F.col("well_id"), F.col("las_text"))
     texts = files.select(*subfolders, label.alias("well"), text.alias("las_text"))
-    _write_files(texts, folder, [*subfolders, "well"])
+    partitions = [*subfolders, "well"]
+    scheme, _, path = Folder(files.sparkSession, folder).uri.partition(":")
+    if scheme == "file":
+        Path(path).mkdir(parents=True)
+        contents = _by_file(texts, partitions).selectExpr(*partitions, "binary(las_text)")
+        contents.foreachPartition(partial(_write_mounted, path, partitions))
+    else:
+        _write_files(texts, folder, partitions)
 
 
 def export_logs(log: DataFrame, folder: str) -> None:
@@ -218,8 +241,25 @@ def export_logs(log: DataFrame, folder: str) -> None:
     _write_files(texts.withColumn("well", _label(F.col("well_id"))), folder, ["well"], "block")
 
 
-def _write_files(texts: DataFrame, folder: str, partitions: list[str], *order: str) -> None:
+def _by_file(texts: DataFrame, partitions: list[str], *order: str) -> DataFrame:
     # Opening files costs more than their bytes suggest, so the work is spread over all cores.
     tasks = parallelism(texts.sparkSession)
     in_order = texts.repartition(tasks, "well").sortWithinPartitions(*partitions, *order)
-    in_order.select(*partitions, "las_text").write.partitionBy(*partitions).text(folder)
+    return in_order.select(*partitions, "las_text")
+
+
+def _write_files(texts: DataFrame, folder: str, partitions: list[str], *order: str) -> None:
+    _by_file(texts, partitions, *order).write.partitionBy(*partitions).text(folder)
+
+
+def _write_mounted(root: str, partitions: list[str], rows: Iterator[Row]) -> None:
+    """Lay files out as Spark does. Each appears whole, and a repeated task adds no second copy."""
+    for place, parts in groupby(rows, key=lambda row: row[:-1]):
+        labels = (_NULL_FOLDER if at in (None, "") else quote(str(at), "@+ ") for at in place)
+        folder = Path(root, *map("{}={}".format, partitions, labels))
+        folder.mkdir(parents=True, exist_ok=True)
+        draft = folder / f"_draft_{uuid.uuid4().hex}"
+        with draft.open("wb") as file:
+            for *_, text in parts:
+                file.writelines([text or b"", b"\n"])
+        draft.replace(folder / "part-00000.txt")

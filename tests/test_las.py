@@ -76,6 +76,23 @@ def test_a_folder_gives_the_same_lines_as_the_table(spark, awkward_dir, tmp_path
     assert values(found, *expected.columns) == values(expected, *expected.columns)
 
 
+def test_unpacking_to_a_mounted_folder_writes_only_the_files_that_a_store_gets(spark, tmp_path):
+    def contents(pattern: str) -> list[tuple]:
+        paths = (path for path in tmp_path.glob(pattern) if path.is_file())
+        return sorted((*path.parts[-3:-1], path.read_bytes()) for path in paths)
+
+    files = las_files(spark, EDGE_FILE, "", "井\r\n")
+    files = files.withColumns({"well_id": F.lit("15/9 F+1"), "wave": F.expr("nullif(file_id, 2)")})
+    link = "fs.viewfs.mounttable.deliveries.link./top"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    unpack_files(files, "viewfs://deliveries/top/store", "wave")
+    unpack_files(files, f"{tmp_path}/mounted", "wave")
+    assert contents("mounted/**/*") == contents("store/**/part-*")
+    with pytest.raises(FileExistsError):
+        unpack_files(files, f"{tmp_path}/mounted")
+    assert len(contents("mounted/**/*")) == 3
+
+
 def test_a_dropped_file_is_known_by_its_name_and_time(spark, tmp_path):
     (tmp_path / "rig 2").mkdir()
     paths = [tmp_path / "15-9 F+1.a.las", tmp_path / "rig 2" / "100%.LAS"]
