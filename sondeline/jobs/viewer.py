@@ -1,6 +1,6 @@
 """The viewer's refresh cycle, for all wells at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 from itertools import count
 from time import monotonic, sleep
@@ -14,13 +14,13 @@ from sondeline.operators.groups import attach, keep_last
 from sondeline.operators.page_walk import walk_days
 from sondeline.operators.paging import PAGE_SIZE, next_page, page_ends
 from sondeline.operators.reading_tables import labelled_readings, parameter_table
-from sondeline.operators.series import Series, running_sum
+from sondeline.operators.series import BLOCK, Series, running_sum
 from sondeline.operators.statistics import statistics_panel
 from sondeline.operators.tracks import curve_tracks, track_layout
-from sondeline.operators.view import blank_markers, clean_log, clean_readings, enrich
+from sondeline.operators.view import blank_markers, clean_readings, enrich, located
 from sondeline.schema import DERIVED, VIEW_WINDOW, DepthWindow
 from sondeline.sources.database import Database
-from sondeline.sources.snapshots import KeyedTable, depth_buckets, well_buckets
+from sondeline.sources.snapshots import UNPARTITIONED, KeyedTable, well_buckets
 from sondeline.streaming.live_view import LiveStatistics
 from sondeline.workspace import materialize, save_pass
 
@@ -37,7 +37,8 @@ _REFRESH_SCHEMA = "well_id string, table_date date, page_rows bigint, cursor_dep
     ", ".join(f"{name} {kind}" for name, (kind, _) in _TOTALS.items())
 )
 _READING_SCHEMA = (
-    "well_id string, depth double, mnemonic string, descr string, unit string, reading double"
+    "well_id string, depth double, mnemonic string, descr string, unit string, reading double, "
+    "seq bigint"
 )
 
 
@@ -58,14 +59,17 @@ class PollingViewer:
         catalog: DataFrame,
         window: DepthWindow = VIEW_WINDOW,
     ):
-        def table(name: str, schema: str, buckets: Callable, *key: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", schema, buckets(spark), ["well_id", *key])
+        def per_well(name: str, *key: str) -> KeyedTable:
+            layout = _REFRESH_SCHEMA, well_buckets(spark), ["well_id", *key]
+            return KeyedTable(spark, f"{folder}/{name}", *layout)
 
         self._catalog = catalog
         self._live = LiveStatistics(spark, folder, window)
-        self._readings = table("readings", _READING_SCHEMA, depth_buckets, "depth", "mnemonic")
-        self._refreshes = table("refreshes", _REFRESH_SCHEMA, well_buckets, "refresh_no")
-        self.cursors = table("cursors", _REFRESH_SCHEMA, well_buckets)
+        # With a row for each curve, the readings cost many times as much to shuffle as the view.
+        layout = _READING_SCHEMA, UNPARTITIONED, ["well_id", "depth", "mnemonic"], ["seq"]
+        self._readings = KeyedTable(spark, f"{folder}/readings", *layout)
+        self._refreshes = per_well("refreshes", "refresh_no")
+        self.cursors = per_well("cursors")
 
     def refresh(self, samples: DataFrame, day: date, page_size: int = PAGE_SIZE) -> int:
         """Add each well's next page of a day's samples to the view, and count the rows fetched.
@@ -89,7 +93,7 @@ class PollingViewer:
     def catch_up(self, daily: DataFrame, page_size: int = PAGE_SIZE) -> int:
         """Do in one pass what refreshing each ``ingest_date`` in turn until nothing comes would."""
         pages, fetched = walk_days(daily, self.cursors.read(), page_size)
-        return self._take_in(pages, save_pass(blank_markers(enrich(fetched))))
+        return self._take_in(pages, blank_markers(enrich(fetched)))
 
     def view(self) -> DataFrame:
         """The rows gathered so far."""
@@ -106,7 +110,7 @@ class PollingViewer:
         """Everything that the viewer shows of its rows as they stand, by the name of its panel."""
         rows, catalog = self.view(), self._catalog
         return {
-            "readings": self._readings.read(),
+            "readings": self._readings.read().drop("seq"),
             "tracks": curve_tracks(clean_readings(rows), catalog),
             "layout": track_layout(clean_readings(rows), catalog, axes),
             "parameters": parameter_table(rows, catalog, self._live.window),
@@ -120,23 +124,24 @@ class PollingViewer:
     def _take_in(self, pages: DataFrame, fetched: DataFrame) -> int:
         size = fetched.count()
         if size:
-            shown = clean_log(fetched, self._live.window)
+            shown = clean_readings(located(fetched, self._live.window))
             refreshes = save_pass(self._numbered(pages, shown))
             self._live.merge(fetched)
-            self._readings.upsert(labelled_readings(shown, self._catalog))
+            self._readings.upsert(labelled_readings(shown, self._catalog, keep=["seq"]))
             self._refreshes.upsert(refreshes)
             self.cursors.upsert(keep_last(refreshes, ["well_id"], ["refresh_no"]))
         return size
 
     def _numbered(self, pages: DataFrame, shown: DataFrame) -> DataFrame:
         """Each page lies below all earlier ones, so its totals are running sums down to its end."""
-        ends = pages.selectExpr(
-            "well_id", "ingest_date", "page_rows", "cursor_depth AS depth", "1 AS is_page"
-        )
-        rows = shown.selectExpr("well_id", "depth", *DERIVED, "0 AS is_page")
-        merged = ends.unionByName(rows, allowMissingColumns=True)
+        pages = pages.selectExpr("well_id", "ingest_date", "page_rows", "cursor_depth AS depth")
+        ends = pages.selectExpr("well_id", "depth", "1 AS is_page")
+        rows = shown.selectExpr("well_id", "depth", "seq", *DERIVED, "0 AS is_page")
+        order = ["depth", "is_page"]
+        merged = Series.by_depth(ends.unionByName(rows, allowMissingColumns=True), order)
+        latest = merged.then(lambda both: keep_last(both, [BLOCK, "well_id", *order], ["seq"]))
         sums = {f"new_{name}": running_sum(term) for name, (_, term) in _TOTALS.items()}
-        added = Series.by_depth(merged, ["depth", "is_page"]).scan(**sums).rows.where("is_page = 1")
+        added = attach(latest.scan(**sums).rows.where("is_page = 1"), pages, ["well_id", "depth"])
         before = self.cursors.read().select("well_id", *_TOTALS)
         return attach(added, before, ["well_id"]).selectExpr(
             "well_id",

@@ -8,7 +8,7 @@ then every stretch is walked on its own from its true start.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.readings import is_comparable
-from sondeline.operators.groups import attach, look_up
+from sondeline.operators.groups import BROADCAST_ROWS, attach, look_up
 from sondeline.operators.paging import PAGE_SIZE
 from sondeline.operators.series import Series, max_before, ranked, running_sum
-from sondeline.workspace import materialize
+from sondeline.workspace import materialize, save_pass
 
 # The distinct depths in one stretch.
 STRETCH_DEPTHS = 8192
@@ -96,7 +96,7 @@ def walk_days(
     days = Series.uncut(attach(days, cursors, ["well_id"]), ["well_id"], ["ingest_date"])
     starts = days.scan(earlier=max_before("deepest")).rows
     starts = starts.selectExpr(*keys, "greatest(earlier, cursor_depth) AS start")
-    due = look_up(rows, starts, keys).where("start IS NULL OR depth > start").drop("start")
+    due = _past_starts(rows, materialize(starts), keys)
     pages = materialize(page_walk(due, page_size, keys=keys))
 
     ends = pages.selectExpr(*keys, "cursor_depth AS depth", "skipped_rows")
@@ -109,6 +109,29 @@ def walk_days(
     return pages, DataFrame.union(*(part.select(due.columns) for part in parts))
 
 
+def _past_starts(rows: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A saved copy of the rows that lie below the ``start`` of their well and day.
+
+    As many days are taken at a time as have few enough starts to broadcast, so that a long history
+    does not have to be shuffled.
+    """
+    spans, held = [[]], 0
+    for day, wells in starts.groupBy("ingest_date").count().orderBy("ingest_date").collect():
+        if held and held + wells > BROADCAST_ROWS:
+            spans.append([])
+            held = 0
+        spans[-1].append(day)
+        held += wells
+
+    def due_on(days: list) -> DataFrame:
+        day = F.col("ingest_date")
+        chosen = day.isin(days) | (day.isNull() & F.lit(None in days))
+        started = look_up(rows.where(chosen), starts.where(chosen), keys)
+        return save_pass(started.where("start IS NULL OR depth > start").drop("start"))
+
+    return reduce(DataFrame.union, map(due_on, spans))
+
+
 def _rows_shown(counts: np.ndarray, page_size: int) -> np.ndarray:
     """How many of a stretch's rows get shown, for each number of rows on the open page."""
     passed = np.cumsum(counts)

@@ -1,7 +1,7 @@
 """The viewer's tables of labelled readings, and the filters and sorts that a user applies."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +51,15 @@ def curve_labels(catalog: DataFrame) -> DataFrame:
 
 
 def labelled_readings(
-    view: DataFrame, catalog: DataFrame, filters: Mapping[str, Filter] | None = None
+    view: DataFrame,
+    catalog: DataFrame,
+    filters: Mapping[str, Filter] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per well, depth and curve, if it passes the filter on each column that has one.
 
-    Filters on the labels are tried first, so that the curves they rule out are never read.
+    Filters on the labels are tried first, so that the curves they rule out are never read. The
+    view's columns in ``keep`` are carried along.
     """
     filters = filters or {}
 
@@ -67,8 +71,8 @@ def labelled_readings(
         raise ValueError(f"The table has no columns {sorted(unknown)}.")
     labels = filtered(curve_labels(catalog))
     curves = [curve for (curve,) in labels.select("curve").collect()] if filters else CURVES
-    readings = view.unpivot(["well_id", "depth"], list(curves or CURVES), "curve", "reading")
-    return filtered(readings).join(F.broadcast(labels), "curve").select(*TABLE_COLUMNS)
+    readings = view.unpivot(["well_id", "depth", *keep], list(curves or CURVES), "curve", "reading")
+    return filtered(readings).join(F.broadcast(labels), "curve").select(*TABLE_COLUMNS, *keep)
 
 
 def parameter_table(

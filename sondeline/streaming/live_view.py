@@ -8,7 +8,7 @@ from sondeline.operators.statistics import PANEL_ROWS, curve_statistics
 from sondeline.operators.view import blank_markers, enrich, located
 from sondeline.schema import DEPTH_KEY, ENRICHED, VIEW_WINDOW, DepthWindow, doubles
 from sondeline.sources.snapshots import BAND_METRES, KeyedTable, depth_buckets, well_buckets
-from sondeline.streaming.job import StreamJob, cached
+from sondeline.streaming.job import StreamJob
 from sondeline.workspace import materialize
 
 
@@ -56,14 +56,19 @@ class LiveStatistics(LiveView):
         self.statistics = KeyedTable(spark, f"{folder}/statistics", *layout)
 
     def merge(self, rows: DataFrame) -> None:
+        is_first = not self.view.current.folders
         super().merge(rows)
+        logs = self.view.contenders() if is_first else self._logs_touched_by(rows)
+        # The statistics count only the row with the highest ``seq`` at each depth.
+        logs = logs.withColumn("seq", F.col("precedence"))
+        self.statistics.upsert(curve_statistics(logs, self.window))
+
+    def _logs_touched_by(self, rows: DataFrame) -> DataFrame:
         wells = materialize(rows.select("well_id").distinct())
         top, base = (int(depth // BAND_METRES) * BAND_METRES for depth in self.window)
         band_tops = F.expr(f"explode(sequence({top}, {base}, {BAND_METRES}))")
         buckets = self.view.partitions_of(wells.withColumn("depth", band_tops))
-        logs = look_up(self.view.read(buckets), wells, ["well_id"], "left_semi")
-        with cached(logs):
-            self.statistics.upsert(curve_statistics(logs, self.window))
+        return look_up(self.view.contenders(buckets), wells, ["well_id"], "left_semi")
 
     def result(self) -> DataFrame:
         return self.statistics.read()

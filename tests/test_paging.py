@@ -1,15 +1,21 @@
 """Cursors and page ends, with pages small enough to follow by hand."""
 
 import random
+import re
 from datetime import date
 from math import nan
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sondeline.jobs.viewer import PollingViewer, ticks
-from sondeline.operators.page_walk import page_walk
+from sondeline.operators.page_walk import page_walk, walk_days
 from sondeline.operators.paging import first_page, next_page, page_index, serve_requests
+from sondeline.operators.reading_tables import TABLE_COLUMNS
 from sondeline.operators.view import by_day
+from sondeline.session import tuned
+from sondeline.sources.tables import empty_table
+from sondeline.workspace import save_pass
 from tests.builders import NOON, later, samples, table, values
 
 
@@ -92,6 +98,42 @@ def test_catching_up_loses_what_single_refreshes_lose_and_fills_the_panels(spark
     assert values(panels["statistics"].where("statistic = 'max'"), "r09p") == ["3.00"]
 
 
+def test_readings_are_stored_unshuffled_and_the_latest_wins(spark, tmp_path, monkeypatch, capsys):
+    def explained(writer, path, *more, **options):
+        if "/readings/" in path:
+            writer._df.explain()
+        write(writer, path, *more, **options)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    rows = (dict(depth=8000, seq=seq, r09p=seq) for seq in (2, 3, 1))
+    viewer = _viewer(spark, tmp_path)
+    assert viewer.catch_up(by_day(samples(spark, rows))) == 3
+    plan = capsys.readouterr().out
+    assert "mnemonic" in plan and not re.search(r"partitioning\((part|well_id)", plan)
+    readings = viewer.panels(table(spark, "track_axes", []))["readings"]
+    assert readings.columns == list(TABLE_COLUMNS)
+    assert values(readings.where("mnemonic = 'R09P'"), "reading") == [3]
+
+
+def test_a_long_history_is_walked_without_shuffling_its_rows(spark, monkeypatch, capsys):
+    for module in ("groups", "page_walk"):
+        monkeypatch.setattr(f"sondeline.operators.{module}.BROADCAST_ROWS", 2, raising=False)
+
+    def saved(rows):
+        rows.explain()
+        return save_pass(rows)
+
+    monkeypatch.setattr("sondeline.operators.page_walk.save_pass", saved, raising=False)
+    stored = [(0, 2), (1, 1), (1, 3), (2, 3), (2, 4)]
+    daily = by_day(samples(spark, (dict(ingested_at=later(days=n), depth=d) for n, d in stored)))
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        _, fetched = walk_days(daily, empty_table(spark, "well_id string, cursor_depth double"))
+        fetched.explain()
+    assert "partitioning(" not in capsys.readouterr().out
+    assert values(fetched, "seq") == [1, 3, 5]
+
+
 def test_refreshes_are_half_a_second_apart(monkeypatch):
     pauses = []
     monkeypatch.setattr("sondeline.jobs.viewer.sleep", pauses.append)
